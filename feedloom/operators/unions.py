@@ -1,0 +1,19 @@
+"""Stack frames by column name."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Mapping
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """All rows of all frames. A column that a frame lacks is null in its rows."""
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
+
+
+def union_labelled(frames: Mapping[str, DataFrame], column: str) -> DataFrame:
+    """Like :func:`union_all`, with a first column that holds the name of each row's frame."""
+    return union_all(frame.select(F.lit(name).alias(column), "*") for name, frame in frames.items())

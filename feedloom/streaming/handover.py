@@ -1,0 +1,48 @@
+"""Rows that wait for something: what one micro-batch leaves for the next.
+
+Waiting rows are kept as a table, not as a list in keyed state, because a single key may have any number of them.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from feedloom.storage.files import Location
+from feedloom.storage.tables import numbered_parts, publishing
+
+
+class Handover:
+    """One part per batch, each replacing the one before. A replayed batch finds the same rows as its first attempt."""
+
+    def __init__(self, folder: Location):
+        self._folder = folder
+        self._written: list[Location] = []
+
+    def joined_by(self, newcomers: DataFrame, batch_no: int) -> DataFrame:
+        """``newcomers`` together with the rows that earlier batches left waiting."""
+        earlier = [number for number in numbered_parts(self._folder, "batch_no") if number < batch_no]
+        if not earlier or (self._part(earlier[-1]) / "_CLOSED").exists():
+            return newcomers
+        waiting = newcomers.sparkSession.read.schema(newcomers.schema).parquet(self._part(earlier[-1]).path)
+        return newcomers.unionByName(waiting)
+
+    def leave(self, rows: DataFrame, batch_no: int) -> None:
+        """Keep ``rows`` for the next batch, and free the parts of this run that no replay can need any more."""
+        part = self._part(batch_no)
+        if part.exists():
+            return
+        with publishing(part) as staging:
+            rows.write.parquet(staging.path)
+        self._written.append(part)
+        if len(self._written) > 2:
+            self._written.pop(0).remove()
+
+    def close(self) -> tuple[DataFrame, int]:
+        """Stop waiting: return the rows that are left and the batch that left them. No later batch will get them."""
+        batch_no = numbered_parts(self._folder, "batch_no")[-1]
+        part = self._part(batch_no)
+        (part / "_CLOSED").make_folder()
+        return part.spark.read.parquet(part.path), batch_no
+
+    def _part(self, batch_no: int) -> Location:
+        return self._folder / f"batch_no={batch_no}"

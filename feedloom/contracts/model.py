@@ -28,6 +28,16 @@ class Field:
     def is_text(self) -> bool:
         return self.kind in ("string", "email")
 
+    @property
+    def sql_type(self) -> str:
+        if self.kind == "object":
+            return f"struct<{Contract(self.fields).schema}>"
+        return {"number": "double", "timestamp": "timestamp"}.get(self.kind, "string")
+
+    def on_the_wire(self) -> Field:
+        """Just the field's shape: its column is named like its key, and it has no constraints."""
+        return Field(self.key, self.key, self.kind, fields=tuple(field.on_the_wire() for field in self.fields))
+
 
 FieldPath = tuple[Field, ...]
 
@@ -46,6 +56,11 @@ class Contract:
     def keys(self) -> list[str]:
         return [field.key for field in self.fields]
 
+    @property
+    def schema(self) -> str:
+        """The typed columns in DDL."""
+        return ", ".join(f"`{field.column}` {field.sql_type}" for field in self.fields)
+
     def paths(self) -> Iterator[FieldPath]:
         """Every field with the objects that enclose it, each object ahead of its own fields."""
         for field in self.fields:

@@ -47,6 +47,10 @@ class Declaration:
     def contract(self) -> Contract:
         return self.revisions.get(self.live_revision, Contract(()))
 
+    @property
+    def proposals(self) -> dict[int, Contract]:
+        return {revision: contract for revision, contract in self.revisions.items() if revision != self.live_revision}
+
 
 def load_service_levels(registry: DataFrame) -> dict[str, ServiceLevel]:
     return {

@@ -38,7 +38,7 @@ def conform_records(records: DataFrame, contract: Contract) -> DataFrame:
 
 def judge_messages(messages: DataFrame, contracts: Mapping[str, Contract]) -> DataFrame:
     """Add one boolean column per named contract that says whether it accepts the payload, which is parsed once."""
-    shapes = dict.fromkeys(_shape(field) for contract in contracts.values() for field in contract.fields)
+    shapes = dict.fromkeys(shape for contract in contracts.values() for shape in _shapes(contract.fields))
     parsed = parse_fields(Contract(tuple(shapes)), coerce=True)
     verdicts = {name: F.size(_violations(contract, parsed)) == 0 for name, contract in contracts.items()}
     return messages.transform(derivation(*parsed.steps, verdicts))
@@ -79,13 +79,9 @@ def _record_checker(contract: Contract) -> Transform:
     )
 
 
-def _shape(field: Field) -> Field:
-    """The part of a field that matters for parsing. Revisions that differ only in constraints share their shapes."""
-    return Field(field.key, field.key, field.kind, fields=_shapes(field.fields))
-
-
-def _shapes(fields: FieldPath) -> FieldPath:
-    return tuple(_shape(field) for field in fields)
+def _shapes(fields: tuple[Field, ...]) -> tuple[Field, ...]:
+    """What matters for parsing. Revisions that differ only in their constraints have the same shapes."""
+    return tuple(field.on_the_wire() for field in fields)
 
 
 def _violations(contract: Contract, parsed: ParsedFields) -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.contracts.model import Contract, dotted
+from feedloom.functions import json_text
 from feedloom.operators.fields import MALFORMED, Transform, derivation, parse_fields, typed_columns
 
 DECODE_ERRORS = (MALFORMED, "missing_field", "wrong_type", "bad_timestamp")
@@ -32,6 +33,21 @@ def peek(messages: DataFrame, contract: Contract, column: str) -> DataFrame:
     return messages.transform(derivation(*parsed.steps, {column: value}))
 
 
+def explode_members(messages: DataFrame) -> DataFrame:
+    """Replace ``payload`` by one row per top-level key: ``member_no``, ``field_name``, ``json_type`` and ``value``.
+
+    This needs no contract. Malformed payloads give no row; an empty object gives one row of nulls.
+    """
+    payload = F.col("payload")
+    parse = derivation(
+        {"_document": json_text.parse_document(payload)},
+        {"_members": json_text.top_level_members(F.col("_document"), payload)},
+    )
+    objects = messages.transform(parse).where("_members IS NOT NULL")
+    members = objects.select("*", F.posexplode_outer("_members").alias("member_no", "field_name", "value"))
+    return members.drop("payload", "_members").withColumn("json_type", json_text.json_type(F.col("value")))
+
+
 @cache
 def _decoder(contract: Contract) -> Transform:
     parsed = parse_fields(contract, coerce=False)

@@ -38,12 +38,12 @@ def to_messages(records: DataFrame, contract: Contract, topic: str, key: str, ke
 
 def to_wire_names(records: DataFrame, contract: Contract) -> DataFrame:
     """Rename the contract's typed columns, nested ones too, to their JSON keys: the layout of published tables."""
-    return _rename(records, contract, lambda field: field.column, lambda field: field.key)
+    return _rename(records, [(field, field.on_the_wire()) for field in contract.fields])
 
 
 def from_wire_names(records: DataFrame, contract: Contract) -> DataFrame:
     """Undo :func:`to_wire_names`."""
-    return _rename(records, contract, lambda field: field.key, lambda field: field.column)
+    return _rename(records, [(field.on_the_wire(), field) for field in contract.fields])
 
 
 def _json_object(fields: Sequence[Field], member: Callable[[str], Column]) -> Column:
@@ -58,13 +58,6 @@ def _json_object(fields: Sequence[Field], member: Callable[[str], Column]) -> Co
     return F.struct(*members)
 
 
-def _rename(
-    records: DataFrame, contract: Contract, old: Callable[[Field], str], new: Callable[[Field], str]
-) -> DataFrame:
-    def sql_type(field: Field) -> str:
-        if field.kind == "object":
-            return "struct<" + ", ".join(f"`{new(inner)}`: {sql_type(inner)}" for inner in field.fields) + ">"
-        return {"number": "double", "timestamp": "timestamp"}.get(field.kind, "string")
-
-    nested = {old(field): F.col(old(field)).cast(sql_type(field)) for field in contract.fields if field.fields}
-    return records.withColumns(nested).withColumnsRenamed({old(field): new(field) for field in contract.fields})
+def _rename(records: DataFrame, old_and_new: Sequence[tuple[Field, Field]]) -> DataFrame:
+    nested = {old.column: F.col(old.column).cast(new.sql_type) for old, new in old_and_new if old.fields}
+    return records.withColumns(nested).withColumnsRenamed({old.column: new.column for old, new in old_and_new})

@@ -18,9 +18,9 @@ from feedloom.operators.joins import asof_join, lookup
 from feedloom.operators.latest import earliest_by, latest_by
 
 
-def latest_customers(customers: DataFrame, arrival: Sequence[str], *extras: Column) -> DataFrame:
+def latest_customers(customers: DataFrame, arrival: Sequence[str], **extras: Column) -> DataFrame:
     """Each customer's last record by the ``arrival`` columns, with the aggregates in ``extras``."""
-    return latest_by(customers.where("customer_id IS NOT NULL"), ["customer_id"], arrival, *extras)
+    return latest_by(customers.where("customer_id IS NOT NULL"), ["customer_id"], arrival, **extras)
 
 
 def current_tiers(customers: DataFrame, arrival: Sequence[str]) -> DataFrame:

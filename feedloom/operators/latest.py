@@ -6,18 +6,18 @@ key sends one row per task.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def latest_by(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *extras: Column) -> DataFrame:
+def latest_by(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **extras: Column) -> DataFrame:
     """Per key, the whole row that is greatest by ``order`` (nulls lowest), with the aggregates in ``extras``."""
     return _one_per_key(rows, keys, order, F.max_by, extras)
 
 
-def earliest_by(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *extras: Column) -> DataFrame:
+def earliest_by(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **extras: Column) -> DataFrame:
     """Per key, the whole row that is smallest by ``order`` (nulls lowest), with the aggregates in ``extras``."""
     return _one_per_key(rows, keys, order, F.min_by, extras)
 
@@ -27,8 +27,9 @@ def _one_per_key(
     keys: Sequence[str],
     order: Sequence[str],
     pick: Callable[[Column, Column], Column],
-    extras: Sequence[Column],
+    extras: Mapping[str, Column],
 ) -> DataFrame:
-    others = [name for name in rows.columns if name not in keys]
-    picked = rows.groupBy(*keys).agg(pick(F.struct(*others), F.struct(*order)).alias("_row"), *extras)
-    return picked.selectExpr(*("_row.*" if name == "_row" else name for name in picked.columns))
+    others = [name for name in rows.columns if name not in (*keys, *extras)]
+    aggregates = (aggregate.alias(name) for name, aggregate in extras.items())
+    picked = rows.groupBy(*keys).agg(pick(F.struct(*others), F.struct(*order)).alias("_row"), *aggregates)
+    return picked.select(*keys, "_row.*", *extras)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from enum import StrEnum
 from functools import cache
 
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from feedloom.contracts.model import Product, Rule
 from feedloom.operators.decode import decode
+from feedloom.sources.feeds import TOPIC_ARRIVAL
 
 ERROR_COLUMNS = ("error_stage", "error_code", "error_field", "error_message")
 
@@ -31,14 +33,16 @@ def validate(records: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
     return records.withColumns({"error_code": code, "error_message": message})
 
 
-def screen(messages: DataFrame, product: Product, *, apply_rules: bool = True) -> DataFrame:
+def screen(
+    messages: DataFrame, product: Product, *, apply_rules: bool = True, keep: Sequence[str] = TOPIC_ARRIVAL
+) -> DataFrame:
     """Decode a product's messages and, unless told not to, check the decoded ones against its rules.
 
-    Adds the typed columns and ``ERROR_COLUMNS``; ``error_stage`` is ``decode`` or ``rule``. Only bad messages keep
-    their ``payload``, so the result is much smaller than the input and cheap to store or cache.
+    Returns the columns in ``keep``, the typed columns and ``ERROR_COLUMNS``; ``error_stage`` is ``decode`` or
+    ``rule``. Only bad messages keep their ``payload``, so the result is cheap to store or cache.
     """
     rules = product.rules if apply_rules else ()
-    return decode(messages, product.contract).withColumns(_verdict(rules))
+    return decode(messages.select(*keep, "payload"), product.contract).withColumns(_verdict(rules))
 
 
 def good_records(screened: DataFrame) -> DataFrame:

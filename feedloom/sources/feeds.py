@@ -48,6 +48,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    return [read_table(spark, data_dir, name) for name in names]
+
+
+def read_input_topics(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The raw messages of both products, by product name."""
+    return {
+        "orders": read_table(spark, data_dir, "order_topic"),
+        "customers": read_table(spark, data_dir, "customer_topic"),
+    }
+
+
 def read_messages(spark: SparkSession, path: str) -> DataFrame:
     """Read stored raw messages."""
     return spark.read.schema(MESSAGE_SCHEMA).parquet(path)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import time
 from collections.abc import Mapping, Sequence
 from datetime import datetime
+from itertools import pairwise
 from math import ceil
 
 from pyspark.sql import DataFrame
@@ -63,3 +64,11 @@ class Replay:
             self._file_clock += 1
             (delivery / name).set_modified(self._file_clock)
         return self
+
+
+def consecutive_loads(log: DataFrame, count: int) -> list[DataFrame]:
+    """Cut a log into ``count`` loads that cover equal spans of ``arrived_at``, oldest first."""
+    arrived = F.unix_micros("arrived_at")
+    first, last = (bound or 0 for bound in log.agg(F.min(arrived), F.max(arrived)).first())
+    cuts = [F.timestamp_micros(F.lit(first + (last + 1 - first) * n // count)) for n in range(count + 1)]
+    return [log.where((F.col("arrived_at") >= start) & (F.col("arrived_at") < end)) for start, end in pairwise(cuts)]

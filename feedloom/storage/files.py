@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 from functools import cached_property
 from typing import Any
@@ -20,6 +21,10 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    def child(self, label: str) -> Location:
+        """A direct child for a label from outside, escaped so that it can neither leave this folder nor be hidden."""
+        return self / re.sub(r"^_|[^A-Za-z0-9_-]", lambda match: f"~{ord(match[0]):x}~", label or " ")
+
     @property
     def name(self) -> str:
         return self.path.rstrip("/").rpartition("/")[2]

@@ -9,7 +9,7 @@ checkpoints, this needs a store that renames folders atomically.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 from datetime import date
 from typing import Protocol
@@ -69,7 +69,9 @@ class AppendTable:
 
 
 @dataclass(frozen=True)
-class _VersionedTable:
+class VersionedFolder:
+    """A folder of ``version=<n>`` parts, counted from 1."""
+
     folder: Location
 
     def exists(self) -> bool:
@@ -79,12 +81,20 @@ class _VersionedTable:
         """The number of writes so far."""
         return max(numbered_parts(self.folder, "version"), default=0)
 
+    def current(self) -> Location:
+        """The newest part."""
+        return self._part(self.version())
+
+    def next_version(self) -> AbstractContextManager[Location]:
+        """A folder to write to, which becomes the newest part if the block ends without an error."""
+        return publishing(self._part(self.version() + 1))
+
     def _part(self, version: int) -> Location:
         return self.folder / f"version={version}"
 
 
 @dataclass(frozen=True)
-class SnapshotTable(_VersionedTable):
+class SnapshotTable(VersionedFolder):
     """A table that each write replaces as a whole. Readers see the newest version."""
 
     file_format: str = "parquet"
@@ -93,15 +103,11 @@ class SnapshotTable(_VersionedTable):
 
     def replace(self, rows: DataFrame, verify: Callable[[DataFrame], None] | None = None) -> None:
         """Publish ``rows``, unless ``verify`` raises an error when it is shown what was written."""
-        with publishing(self._part(self.version() + 1)) as staging:
+        with self.next_version() as staging:
             rows.write.format(self.file_format).partitionBy(*self.partition_by).save(staging.path)
             if verify is not None:
                 verify(self._read(staging))
 
-    def current(self) -> Location:
-        """The folder that holds the newest version's files."""
-        return self._part(self.version())
-
     def read(self) -> DataFrame:
         return self._read(self.current())
 
@@ -113,20 +119,29 @@ class SnapshotTable(_VersionedTable):
 
 
 @dataclass(frozen=True)
-class DailyTable(_VersionedTable):
+class DailyTable(VersionedFolder):
     """A table stored by ``arrival_day`` in which days are replaced or added to without rewriting the others."""
 
     schema: str
 
-    def replace_days(self, rows: DataFrame, days: Iterable[date]) -> None:
-        """Make ``rows`` the whole content of ``days``. A day without rows becomes empty."""
-        with publishing(self._part(self.version() + 1)) as staging:
+    def replace_days(self, rows: DataFrame, first_day: date | None = None, last_day: date | None = None) -> None:
+        """Make ``rows`` the whole content of a range of days, whose ends are included and may be left open."""
+        live, _ = self._day_folders()
+        in_range = {day for day in live if (first_day or date.min) <= day <= (last_day or date.max)}
+        with self.next_version() as staging:
             self._write(rows, staging)
-            for name in {f"arrival_day={day}" for day in days}.difference(staging.children()):
+            # A day that no longer has rows is replaced by an empty folder.
+            for name in {f"arrival_day={day}" for day in in_range}.difference(staging.children()):
                 (staging / name).make_folder()
 
+    def put_days(self, rows: DataFrame) -> None:
+        """Replace just the days that occur in ``rows``."""
+        with self.next_version() as staging:
+            self._write(rows, staging)
+
     def add(self, rows: DataFrame) -> None:
-        with publishing(self._part(self.version() + 1)) as staging:
+        """Add ``rows`` to what their days already hold."""
+        with self.next_version() as staging:
             self._write(rows, staging)
             (staging / "_ADDITION").make_folder()
 
@@ -135,22 +150,25 @@ class DailyTable(_VersionedTable):
         live, _ = self._day_folders()
         if not live:
             return spark.createDataFrame([], self.schema)
-        return spark.read.schema(self.schema).option("basePath", self.folder.path).parquet(*live).drop("version")
+        paths = [path for folders in live.values() for path in folders]
+        return spark.read.schema(self.schema).option("basePath", self.folder.path).parquet(*paths).drop("version")
 
     def superseded(self) -> list[str]:
         return self._day_folders()[1]
 
-    def _day_folders(self) -> tuple[list[str], list[str]]:
-        live: dict[str, list[str]] = {}
+    def _day_folders(self) -> tuple[dict[date, list[str]], list[str]]:
+        """The folders that make up each day now, and those that were replaced."""
+        live: dict[date, list[str]] = {}
         superseded = []
         for version in numbered_parts(self.folder, "version"):
             part = self._part(version)
             replaces = not (part / "_ADDITION").exists()
-            for day in part.children():
+            for name in part.children():
+                day = date.fromisoformat(name.removeprefix("arrival_day="))
                 if replaces:
                     superseded += live.pop(day, [])
-                live.setdefault(day, []).append((part / day).path)
-        return [path for paths in live.values() for path in paths], superseded
+                live.setdefault(day, []).append((part / name).path)
+        return live, superseded
 
     @staticmethod
     def _write(rows: DataFrame, staging: Location) -> None:
@@ -159,7 +177,7 @@ class DailyTable(_VersionedTable):
 
 
 @dataclass(frozen=True)
-class UpsertTable(_VersionedTable):
+class UpsertTable(VersionedFolder):
     """A table with one row per key, merged on read so that a load costs about its own size, not the table's.
 
     ``merge`` reduces rows to one per key. It must give the same result however its input is grouped, ordered or

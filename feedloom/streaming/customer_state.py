@@ -71,7 +71,7 @@ class CustomerState:
             window = F.window("arrived_at", as_interval(2 * self._lifetime), as_interval(self._lifetime))
             groups = touches.withWatermark("arrived_at", "1 hour").groupBy("customer_id", window)
         newest = groups.agg(F.max(F.struct("written_in", *self._kept)).alias("record"))
-        return newest.where("record IS NOT NULL").select("customer_id", "record.*")
+        return newest.where("record.written_in IS NOT NULL").select("customer_id", "record.*")
 
     def resolve(self, orders: DataFrame, recalled: DataFrame, customers: DataFrame, **also: DataFrame) -> DataFrame:
         """Add to a batch's orders the struct ``customer``: the record known when each arrived, or null.

@@ -35,9 +35,10 @@ def start_dedupe(
     # Grouping turns -0.0 into 0.0, so floating-point values travel with the arrival instead of the key.
     from_key = [name for name, kind in records.dtypes if name in alike_on and kind not in ("double", "float")]
     others = [name for name in records.columns if name not in (*from_key, "arrived_at", "record_no")]
-    arrival = F.struct(F.current_timestamp().alias("batch_time"), "arrived_at", "record_no", *others)
+    arrival = F.struct("batch_time", "arrived_at", "record_no", *others)
     pairs = (
         records.withWatermark("arrived_at", as_interval(silence))
+        .withColumn("batch_time", F.current_timestamp())
         .withColumn("window", F.window("arrived_at", as_interval(2 * silence), as_interval(silence)))
         .groupBy("window", *alike_on)
         .agg(

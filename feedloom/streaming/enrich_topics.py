@@ -11,7 +11,8 @@ from feedloom.contracts import CUSTOMERS, ENRICHED, ORDER, ORDERS
 from feedloom.operators.decode import peek
 from feedloom.operators.encode import from_wire_names, to_messages
 from feedloom.operators.enrich import latest_customers, matched, shape_enriched
-from feedloom.operators.validate import ErrorPolicy, dead_letters, good_records, require_valid, screen
+from feedloom.operators.screening import ScreenedFeeds, screen_feeds
+from feedloom.operators.validate import ErrorPolicy, dead_letters, good_records, screen
 from feedloom.sources.feeds import LOG_ARRIVAL, POSITION, TOPIC_ARRIVAL
 from feedloom.sources.kafka import Brokers
 from feedloom.storage.tables import Sink
@@ -62,9 +63,8 @@ def start_enrichment(
     too. ``history``, a typed customer log, gives the state its starting records, whose ``tier_source`` is
     ``history`` instead of ``stream``.
     """
-    orders = screen(order_messages, ORDERS)
-    customers = screen(customer_messages, CUSTOMERS, apply_rules=check_customers)
-    customers = customers.selectExpr("*", "'stream' AS tier_source")
+    streams = screen_feeds(order_messages, customer_messages, check_customers=check_customers)
+    customers = streams.customers.selectExpr("*", "'stream' AS tier_source")
     state = CustomerState(customers, ["tier", "tier_source"], TOPIC_ARRIVAL, settings)
     if history is not None:
         known = latest_customers(history.select("customer_id", "tier", *LOG_ARRIVAL), LOG_ARRIVAL)
@@ -73,15 +73,13 @@ def start_enrichment(
     def handle(batch: MicroBatch) -> None:
         if batch.lacks("orders", "customers"):
             return
-        orders, customers = batch["orders"], batch["customers"]
+        feeds = ScreenedFeeds(batch["orders"], batch["customers"])
         if on_error == ErrorPolicy.FAIL:
-            require_valid(customers, CUSTOMERS)
-            require_valid(orders, ORDERS)
-        else:
-            rejected = dead_letters(orders, ORDERS).unionByName(dead_letters(customers, CUSTOMERS))
-            sinks.dead_letters.append(rejected, batch.number)
-        good_customers = good_records(customers)
-        resolved = state.resolve(good_records(orders), batch["recalled"], good_customers)
+            feeds.require_valid()
+        if on_error == ErrorPolicy.QUARANTINE or batch.number == 0:
+            sinks.dead_letters.append(feeds.dead_letters(), batch.number)
+        good_customers = feeds.good_customers()
+        resolved = state.resolve(feeds.good_orders(), batch["recalled"], good_customers)
         enriched = matched(resolved).selectExpr("*", "customer.tier_source")
         sinks.enriched.append(shape_enriched(enriched, [*POSITION, "tier_source"]), batch.number)
         if sinks.unmatched is not None:
@@ -91,7 +89,7 @@ def start_enrichment(
             state.remember(good_customers, batch.number)
 
     recalled = state.recall(peek(order_messages, ORDER, "customer_id"))
-    return start({"orders": orders, "customers": customers, "recalled": recalled}, handle, settings)
+    return start({"orders": streams.orders, "customers": customers, "recalled": recalled}, handle, settings)
 
 
 def start_on_brokers(

@@ -8,13 +8,15 @@ from __future__ import annotations
 
 import json
 import logging
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import astuple, dataclass, replace
 from datetime import datetime, timedelta
+from threading import Event
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import listener
+from pyspark.sql.streaming import StreamingQuery, listener
 
 from feedloom.contracts.registry import ServiceLevel
 
@@ -126,3 +128,33 @@ class HealthListener(listener.StreamingQueryListener):
 
     def onQueryTerminated(self, event: listener.QueryTerminatedEvent) -> None:
         _log.log(logging.ERROR if event.exception else logging.INFO, "query %s ended", event.id)
+
+
+class HealthRecorder(HealthListener):
+    """Keeps the entries of the queries that run inside a ``with`` block."""
+
+    def __init__(self, spark: SparkSession, levels: Mapping[str, ServiceLevel]):
+        super().__init__(levels)
+        self._streams = spark.streams
+        self._entries: dict[str, list[BatchHealth]] = defaultdict(list)
+        self._ended: dict[str, Event] = {}
+
+    def __enter__(self) -> HealthRecorder:
+        self._streams.addListener(self)
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self._streams.removeListener(self)
+
+    def entries_of(self, stopped: StreamingQuery, timeout_seconds: float = 60) -> list[BatchHealth]:
+        """All entries of a stopped query. Events are delivered asynchronously, so this waits for its last one."""
+        run = str(stopped.runId)
+        if not self._ended.setdefault(run, Event()).wait(timeout_seconds):
+            raise TimeoutError(f"no report of the end of run {run}")
+        return self._entries[run]
+
+    def onQueryProgress(self, event: listener.QueryProgressEvent) -> None:
+        self._entries[str(event.progress.runId)] += assess(event.progress, self._levels)
+
+    def onQueryTerminated(self, event: listener.QueryTerminatedEvent) -> None:
+        self._ended.setdefault(str(event.runId), Event()).set()

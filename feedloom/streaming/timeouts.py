@@ -25,14 +25,10 @@ def start_unpaid_alerts(
     Only the orders whose deadline is still open are passed from batch to batch.
     """
     created, *follow_ups = STATUSES
-    opening = F.struct(
-        F.current_timestamp().alias("batch_time"),
-        shifted("arrived_at", patience).alias("deadline_at"),
-        "record_no",
-        "customer_id",
-    )
+    opening = F.struct("batch_time", shifted("arrived_at", patience).alias("deadline_at"), "record_no", "customer_id")
     progress = (
-        orders.groupBy("order_id")
+        orders.withColumn("batch_time", F.current_timestamp())
+        .groupBy("order_id")
         .agg(
             F.min(F.when(F.col("status") == created, opening)).alias("opening"),
             F.min(F.when(F.col("status").isin(follow_ups), F.col("arrived_at"))).alias("followed_at"),

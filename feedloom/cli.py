@@ -1,0 +1,295 @@
+"""The command line: ``python -m feedloom <command> --help``."""
+
+from __future__ import annotations
+
+import inspect
+import logging
+import sys
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
+
+from feedloom.contracts import CUSTOMERS, ENRICHED, ORDERS, PRODUCTS, Product
+from feedloom.contracts.registry import ServiceLevel, UnknownProductError, load_declarations
+from feedloom.jobs.backfill import BackfillOutput, replay_dead_letters, run_backfill
+from feedloom.jobs.compact import DEFAULT_FILE_BYTES, compact_by_day
+from feedloom.jobs.customer_tables import CurrentCustomers, TierHistory
+from feedloom.jobs.enrich_bounded import run_bounded_enrichment
+from feedloom.jobs.gate import gate_deliveries, released_table
+from feedloom.jobs.ingest import ingest_products
+from feedloom.jobs.publish import produce
+from feedloom.operators.unions import union_labelled
+from feedloom.operators.validate import ErrorPolicy, InvalidRecordError
+from feedloom.plans.catalog import PLANS
+from feedloom.session import build_session
+from feedloom.sources import feeds
+from feedloom.sources.kafka import Brokers
+from feedloom.sources.text import read_text_messages
+from feedloom.storage.files import Location
+from feedloom.storage.tables import AppendTable, Sink, SnapshotTable
+from feedloom.streaming import landing, monitor
+from feedloom.streaming.enrich_topics import EnrichedTopic, EnrichmentSinks, start_enrichment
+from feedloom.streaming.runner import StreamSettings, drain, follow
+
+Command = Callable[[SparkSession, Namespace], None]
+
+# What compaction can read: the declared schema, and the columns that identify a record.
+_LAYOUTS = {
+    "enriched-output": (f"{feeds.ARRIVAL_SCHEMA}, tier_source string, {ENRICHED.on_the_wire().schema}", feeds.POSITION),
+    "enriched-log": (feeds.SCHEMAS["enriched_log"], ["record_no"]),
+}
+
+
+class UsageError(ValueError):
+    """The options of a command do not fit together."""
+
+
+@dataclass(frozen=True)
+class _Shown:
+    """A sink that also prints the first rows of each batch."""
+
+    sink: Sink
+    rows: int
+
+    def append(self, rows: DataFrame, batch_no: int) -> None:
+        self.sink.append(rows, batch_no)
+        _show(rows, self.rows)
+
+
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
+    """Run one command and return the exit status: 1 for bad data, 2 for bad usage."""
+    args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("feedloom").setLevel(logging.INFO)
+    if args.command is _plan and args.name is None:
+        for name, plan in PLANS.items():
+            print(f"{name:32}{inspect.getdoc(plan).splitlines()[0]}")
+        return 0
+    try:
+        args.command(spark or build_session(), args)
+    except InvalidRecordError as error:
+        print(error, file=sys.stderr)
+        return 1
+    except (UnknownProductError, UsageError) as error:
+        print(error, file=sys.stderr)
+        return 2
+    return 0
+
+
+def _enrich(spark: SparkSession, args: Namespace) -> None:
+    """Attach each valid order's customer tier, once over bounded feeds or continuously."""
+    output = Location(spark, args.output)
+    policy = {"on_error": args.on_error, "check_customers": args.check_customers}
+    if args.mode == "bounded":
+        if args.kafka or args.history:
+            raise UsageError("--kafka and --history need --mode stream")
+        enriched, rejected = SnapshotTable(output / "enriched"), SnapshotTable(output / "dead_letters")
+        orders, customers = _read(spark, args, ORDERS), _read(spark, args, CUSTOMERS)
+        run_bounded_enrichment(orders, customers, enriched, rejected, **policy)
+        _show(enriched.read(), args.show)
+        return
+
+    if args.records:
+        sink: Sink = _Shown(AppendTable(output / "enriched"), args.show)
+    else:
+        topic = _brokers(args) if args.kafka else AppendTable(output / ORDERS.topic_out)
+        sink = EnrichedTopic(_Shown(topic, args.show))
+    sinks = EnrichmentSinks(sink, AppendTable(output / "dead_letters"), AppendTable(output / "unmatched"))
+    orders, customers = (monitor.measured(_subscribe(spark, args, p), p.name) for p in (ORDERS, CUSTOMERS))
+    history = args.history and feeds.read_log(spark, args.history, CUSTOMERS)
+    with monitor.HealthListener(spark, {name: ServiceLevel(product.topic_in) for name, product in PRODUCTS.items()}):
+        _run(start_enrichment(orders, customers, sinks, _settings(spark, args), history=history, **policy), args)
+
+
+def _backfill(spark: SparkSession, args: Namespace) -> None:
+    """Rebuild the continuous job's output for a range of days from retained topics."""
+    output = BackfillOutput(Location(spark, args.output))
+    run_backfill(_read(spark, args, ORDERS), _read(spark, args, CUSTOMERS), output, args.first_day, args.last_day)
+    _show(output.enriched.read(), args.show)
+
+
+def _rescue(spark: SparkSession, args: Namespace) -> None:
+    """Replay a backfill's dead-lettered orders under the lenient contract."""
+    outcomes = replay_dead_letters(BackfillOutput(Location(spark, args.output)), _read(spark, args, CUSTOMERS))
+    outcomes.groupBy("error_code", "outcome").count().orderBy("error_code", "outcome").show(100, truncate=False)
+
+
+def _gate(spark: SparkSession, args: Namespace) -> None:
+    """Release each feed's clean daily deliveries as typed rows, and write a verdict for every day."""
+    output = Location(spark, args.output)
+    verdicts = {
+        product.name: gate_deliveries(
+            _read(spark, args, product), product, released_table(output / product.name, product), apply_rules=checked
+        )
+        for product, checked in ((ORDERS, True), (CUSTOMERS, args.check_customers))
+    }
+    table = SnapshotTable(output / "verdicts")
+    table.replace(union_labelled(verdicts, "feed"))
+    _show(table.read(), args.show)
+
+
+def _ingest(spark: SparkSession, args: Namespace) -> None:
+    """Ingest registered products into typed tables by their declared contracts."""
+    registry, fields = feeds.read_tables(spark, args.data, "product_registry", "contract_fields")
+    declarations = load_declarations(registry, fields, args.products or None)
+    messages = union_labelled(feeds.read_input_topics(spark, args.data), "feed")
+    for ingested in ingest_products(messages, declarations, Location(spark, args.output)).values():
+        _show(ingested.records.read(), args.show)
+
+
+def _produce(spark: SparkSession, args: Namespace) -> None:
+    """Publish the typed records that conform to a product's contract as JSON messages."""
+    product, output = PRODUCTS[args.product], Location(spark, args.output)
+    topic = SnapshotTable(output / product.topic_in)
+    produce(feeds.read_log(spark, args.records, product), product, topic, SnapshotTable(output / "withheld"))
+    _show(topic.read(), args.show)
+
+
+def _consume(spark: SparkSession, args: Namespace) -> None:
+    """Load the enriched topic into a typed table, with a quarantine for what breaks its contract."""
+    if args.kafka:
+        messages = _brokers(args).subscribe(spark, ORDERS.topic_out, "enriched")
+    else:
+        messages = feeds.stream_messages(spark, _required(args, "messages"))
+    output = Location(spark, args.output)
+    accepted, rejected = _Shown(AppendTable(output / "records"), args.show), AppendTable(output / "quarantine")
+    _run(landing.start_consumer(messages, ENRICHED, accepted, rejected, _settings(spark, args)), args)
+
+
+def _archive(spark: SparkSession, args: Namespace) -> None:
+    """Land both input topics unparsed in an archive by feed and day."""
+    streams = {name: _subscribe(spark, args, product) for name, product in PRODUCTS.items()}
+    _run(landing.start_archive(streams, Location(spark, args.output) / "archive", _settings(spark, args)), args)
+
+
+def _merge_customers(spark: SparkSession, args: Namespace) -> None:
+    """Merge a load of the customer changelog into the tables of current customers and of tier history."""
+    load, output = feeds.read_log(spark, args.load, CUSTOMERS), Location(spark, args.output)
+    for table in (CurrentCustomers(output / "current"), TierHistory(output / "tier_history")):
+        table.merge(load)
+        _show(table.read(), args.show)
+
+
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Rewrite a streaming sink's small files as a table by day, without copies."""
+    schema, identity = _LAYOUTS[args.layout]
+    source, target = Location(spark, args.source), Location(spark, args.output)
+    _show(compact_by_day(source, schema, identity, target, args.target_file_mb << 20).read(), args.show)
+
+
+def _plan(spark: SparkSession, args: Namespace) -> None:
+    """Run a ready-made query over a folder of stored feeds; without a name, list them."""
+    result = PLANS[args.name](spark, _required(args, "data"))
+    if args.output is None:
+        _show(result, args.show or 20)
+    else:
+        SnapshotTable(Location(spark, args.output)).replace(result)
+
+
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="feedloom", description="Check, enrich and publish order and customer feeds.")
+    commands = parser.add_subparsers(required=True, metavar="command")
+
+    def add(name: str, command: Command, *option_groups: Callable[[ArgumentParser], None]) -> ArgumentParser:
+        options = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
+        options.set_defaults(command=command)
+        options.add_argument("--output", required=command is not _plan, help="folder for everything that is written")
+        options.add_argument("--show", type=int, default=0, metavar="N", help="also print the first N rows")
+        for add_options in option_groups:
+            add_options(options)
+        return options
+
+    enrich = add("enrich", _enrich, _feed_options, _stream_options, _rule_options)
+    enrich.add_argument("--mode", choices=["bounded", "stream"], default="bounded")
+    enrich.add_argument("--on-error", type=ErrorPolicy, choices=list(ErrorPolicy), default=ErrorPolicy.FAIL)
+    enrich.add_argument("--history", help="a typed customer log to start the stream's state from")
+    enrich.add_argument("--records", action="store_true", help="stream nested records to a table instead of JSON")
+
+    backfill = add("backfill", _backfill, _feed_options)
+    backfill.add_argument("--first-day", type=date.fromisoformat, help="UTC day of arrival; default: the beginning")
+    backfill.add_argument("--last-day", type=date.fromisoformat, help="included; default: the end")
+
+    add("rescue", _rescue, _feed_options)
+    add("gate", _gate, _feed_options, _rule_options)
+    add("archive", _archive, _feed_options, _stream_options)
+    add("consume", _consume, _stream_options).add_argument("--messages", help="folder of enriched messages")
+    add("merge-customers", _merge_customers).add_argument("--load", required=True, help="typed customer records")
+
+    ingest = add("ingest", _ingest)
+    ingest.add_argument("products", nargs="*", help="default: all registered products")
+    ingest.add_argument("--data", required=True, help="folder with the registry, contract fields and topics")
+
+    producer = add("produce", _produce)
+    producer.add_argument("product", choices=list(PRODUCTS))
+    producer.add_argument("--records", required=True, help="the product's typed log")
+
+    compact = add("compact", _compact)
+    compact.add_argument("--source", required=True, help="the sink's folder")
+    compact.add_argument("--layout", choices=list(_LAYOUTS), default="enriched-output")
+    compact.add_argument("--target-file-mb", type=int, default=DEFAULT_FILE_BYTES >> 20)
+
+    plan = add("plan", _plan)
+    plan.add_argument("name", nargs="?", choices=list(PLANS), metavar="name")
+    plan.add_argument("--data", help="folder of stored feeds")
+    return parser
+
+
+def _feed_options(options: ArgumentParser) -> None:
+    options.add_argument("--orders", help="file or folder of raw order messages")
+    options.add_argument("--customers", help="file or folder of raw customer messages")
+    options.add_argument("--text", action="store_true", help="bounded feeds are JSON lines, not Parquet")
+
+
+def _rule_options(options: ArgumentParser) -> None:
+    options.add_argument("--check-customers", action="store_true", help="apply the customer rules too")
+
+
+def _stream_options(options: ArgumentParser) -> None:
+    options.add_argument("--kafka", action="store_true", help="use the brokers in BOOTSTRAP_SERVERS, not folders")
+    options.add_argument("--kafka-option", action="append", default=[], metavar="NAME=VALUE")
+    options.add_argument("--checkpoint", help="default: checkpoint below the output folder")
+    options.add_argument("--trigger", default=StreamSettings.trigger_interval, help="default: %(default)s")
+    options.add_argument("--until-idle", action="store_true", help="stop once all available input is processed")
+
+
+def _read(spark: SparkSession, args: Namespace, product: Product) -> DataFrame:
+    path = _required(args, product.name)
+    return read_text_messages(spark, path, product.topic_in) if args.text else feeds.read_messages(spark, path)
+
+
+def _subscribe(spark: SparkSession, args: Namespace, product: Product) -> DataFrame:
+    if args.text:
+        raise UsageError("streams are read from Parquet folders or from Kafka, not from text")
+    if args.kafka:
+        return _brokers(args).subscribe(spark, product.topic_in, product.name)
+    return feeds.stream_messages(spark, _required(args, product.name))
+
+
+def _brokers(args: Namespace) -> Brokers:
+    return Brokers.from_environment(dict(option.split("=", 1) for option in args.kafka_option))
+
+
+def _settings(spark: SparkSession, args: Namespace) -> StreamSettings:
+    return StreamSettings(Location(spark, args.checkpoint or f"{args.output}/checkpoint"), args.trigger)
+
+
+def _run(query: StreamingQuery, args: Namespace) -> None:
+    if args.until_idle:
+        drain(query)
+    else:
+        follow(query)
+
+
+def _required(args: Namespace, option: str) -> str:
+    if getattr(args, option) is None:
+        raise UsageError(f"--{option} is required here")
+    return getattr(args, option)
+
+
+def _show(rows: DataFrame, count: int) -> None:
+    if count:
+        rows.show(count, truncate=False)

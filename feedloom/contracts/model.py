@@ -61,6 +61,9 @@ class Contract:
         """The typed columns in DDL."""
         return ", ".join(f"`{field.column}` {field.sql_type}" for field in self.fields)
 
+    def on_the_wire(self) -> Contract:
+        return Contract(tuple(field.on_the_wire() for field in self.fields))
+
     def paths(self) -> Iterator[FieldPath]:
         """Every field with the objects that enclose it, each object ahead of its own fields."""
         for field in self.fields:

@@ -56,13 +56,13 @@ def parse_epoch(text: Column) -> Column:
 
 def format_instant(instant: Column) -> Column:
     """Print ISO-8601 in UTC with the shortest lossless fraction among none, three and six digits."""
-    wall_clock = F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.lit("1970-01-01").cast("timestamp_ntz"))
-    fraction = F.pmod(F.unix_micros(instant), F.lit(1_000_000))
-    return (
-        F.when(fraction == 0, F.date_format(wall_clock, "yyyy-MM-dd'T'HH:mm:ss'Z'"))
-        .when(fraction % 1_000 == 0, F.date_format(wall_clock, "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"))
-        .otherwise(F.date_format(wall_clock, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"))
-    )
+    # date_format would go through the session's time zone. A timestamp without a zone is cast to text as it is.
+    second = _floor_micros(instant, timedelta(seconds=1))
+    wall_clock = F.timestamp_add("MICROSECOND", second, F.lit("1970-01-01").cast("timestamp_ntz")).cast("string")
+    micros = F.unix_micros(instant) - second
+    width = F.when(micros == 0, 0).when(micros % 1_000 == 0, len(".123")).otherwise(len(".123456"))
+    fraction = F.left(F.concat(F.lit("."), F.lpad(micros.cast("string"), 6, "0")), width)
+    return F.concat(F.replace(wall_clock, F.lit(" "), F.lit("T")), fraction, F.lit("Z"))
 
 
 def micros_between(start: Column | str, end: Column | str) -> Column:

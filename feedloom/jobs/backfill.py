@@ -8,27 +8,19 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedloom.contracts import CUSTOMERS, ORDER, ORDERS
+from feedloom.contracts import CUSTOMERS, ENRICHED, ORDER, ORDERS
 from feedloom.functions.instants import midnight, utc_day
 from feedloom.operators.conform import conform_messages, conforms
-from feedloom.operators.enrich import enrich_asof, shape_enriched, with_customer_at
+from feedloom.operators.enrich import enrich_asof, shape_enriched, tier_versions, with_customer_at
 from feedloom.operators.screening import screen_feeds
 from feedloom.operators.unions import union_all
-from feedloom.operators.validate import good_records, screen
-from feedloom.sources.feeds import POSITION, TOPIC_ARRIVAL
+from feedloom.operators.validate import DEAD_LETTER_SCHEMA, good_records, screen
+from feedloom.parallel import in_parallel
+from feedloom.sources.feeds import ARRIVAL_SCHEMA, POSITION, TOPIC_ARRIVAL
 from feedloom.storage.files import Location
-from feedloom.storage.scratch import materialize
+from feedloom.storage.scratch import materialize, materialize_all
 from feedloom.storage.tables import DailyTable
 
-_ENRICHED_SCHEMA = (
-    "partition_no bigint, offset_no bigint, `order` struct<orderId string, customerId string, amount double, "
-    "currency string, status string, createdAt timestamp>, customerTier string, enrichedAt timestamp, arrival_day date"
-)
-_DEAD_LETTER_SCHEMA = (
-    "feed string, partition_no bigint, offset_no bigint, arrived_at timestamp, payload string, error_stage string, "
-    "error_code string, error_field string, error_message string, arrival_day date"
-)
-
 
 @dataclass(frozen=True)
 class BackfillOutput:
@@ -38,11 +30,11 @@ class BackfillOutput:
 
     @property
     def enriched(self) -> DailyTable:
-        return DailyTable(self.folder / "enriched", _ENRICHED_SCHEMA)
+        return DailyTable(self.folder / "enriched", f"{ARRIVAL_SCHEMA}, {ENRICHED.on_the_wire().schema}")
 
     @property
     def dead_letters(self) -> DailyTable:
-        return DailyTable(self.folder / "dead_letters", _DEAD_LETTER_SCHEMA)
+        return DailyTable(self.folder / "dead_letters", DEAD_LETTER_SCHEMA)
 
 
 def run_backfill(
@@ -63,9 +55,11 @@ def run_backfill(
     arrival_day = utc_day("arrived_at")
     rejected = feeds.dead_letters().where(since).withColumn("arrival_day", arrival_day)
     orders = enrich_asof(feeds.good_orders(), feeds.good_customers(), TOPIC_ARRIVAL)
-    records = shape_enriched(orders.withColumn("arrival_day", arrival_day), [*POSITION, "arrival_day"])
-    output.dead_letters.replace_days(rejected, first_day, last_day)
-    output.enriched.replace_days(records, first_day, last_day)
+    records = shape_enriched(orders.withColumn("arrival_day", arrival_day), [*TOPIC_ARRIVAL, "arrival_day"])
+    in_parallel(
+        lambda: output.enriched.replace_days(records, first_day, last_day),
+        lambda: output.dead_letters.replace_days(rejected, first_day, last_day),
+    )
 
 
 def replay_dead_letters(output: BackfillOutput, customer_messages: DataFrame) -> DataFrame:
@@ -80,7 +74,7 @@ def replay_dead_letters(output: BackfillOutput, customer_messages: DataFrame) ->
     is_order = F.col("feed") == ORDERS.name
     retried = conform_messages(letters.where(is_order), ORDER)
     customers = good_records(screen(customer_messages, CUSTOMERS, apply_rules=False))
-    retried, customers = materialize(retried), materialize(customers.select("customer_id", "tier", *TOPIC_ARRIVAL))
+    retried, customers = materialize_all(retried, tier_versions(customers, TOPIC_ARRIVAL))
     outcome = F.when(~conforms(), "still_bad").when(F.col("customer").isNull(), "unmatched").otherwise("enriched")
     judged = materialize(
         with_customer_at(retried, customers, TOPIC_ARRIVAL)
@@ -89,7 +83,7 @@ def replay_dead_letters(output: BackfillOutput, customer_messages: DataFrame) ->
     )
     present = output.enriched.read().select(*POSITION)
     rescued = judged.where("outcome = 'enriched'").join(present, list(POSITION), "left_anti")
-    output.enriched.add(shape_enriched(rescued, [*POSITION, "arrival_day"]))
+    output.enriched.add(shape_enriched(rescued, [*TOPIC_ARRIVAL, "arrival_day"]))
     remaining = judged.where("outcome != 'enriched'").select(*letters.columns)
     output.dead_letters.replace_days(union_all([remaining, letters.where(~is_order)]))
     return judged

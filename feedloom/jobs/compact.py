@@ -2,39 +2,45 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from math import ceil
 
 from pyspark.sql import DataFrame
 
 from feedloom.functions.instants import utc_day
-from feedloom.sources.feeds import SCHEMAS
 from feedloom.storage.files import Location
 from feedloom.storage.tables import SnapshotTable
 
-
-class CountMismatchError(RuntimeError):
-    """The compacted table does not hold exactly the records of its source."""
+DEFAULT_FILE_BYTES = 256 << 20
 
 
-def compacted_table(folder: Location) -> SnapshotTable:
-    return SnapshotTable(folder, partition_by=["arrival_day"], schema=f"{SCHEMAS['enriched_log']}, arrival_day date")
+class CountMismatchError(RuntimeError):
+    """The compacted table would not hold exactly one row for each record of its source."""
 
 
-def compact_enriched(source: Location, table: SnapshotTable, target_file_bytes: int = 256 << 20) -> None:
-    """Replace ``table`` by the enriched records below ``source``, with each ``record_no`` once.
+def compact_by_day(
+    source: Location,
+    schema: str,
+    identity: Sequence[str],
+    target: Location,
+    target_file_bytes: int = DEFAULT_FILE_BYTES,
+) -> SnapshotTable:
+    """Replace the table at ``target`` by the rows below ``source``, without copies and stored by ``arrival_day``.
 
-    The source is left as it is, and readers switch to the new table only after its records have been counted.
+    Readers switch to the new table only if it holds as many rows as the source has distinct ``identity`` values, so
+    lost rows and conflicting rows both stop the job. The source is left as it is.
     """
-    spark = source.spark
-    records = spark.read.schema(SCHEMAS["enriched_log"]).option("recursiveFileLookup", True).parquet(source.path)
-    expected = records.select("record_no").distinct().count()
+    rows = source.spark.read.schema(schema).option("recursiveFileLookup", True).parquet(source.path)
+    expected = rows.select(*identity).distinct().count()
 
     def verify(written: DataFrame) -> None:
         if (actual := written.count()) != expected:
-            raise CountMismatchError(f"{source.path} holds {expected} records, but {actual} were written")
+            raise CountMismatchError(f"{source.path} holds {expected} records, but {actual} rows were written")
 
-    # Equal ranges of the sorted records: a large day spreads over many files and small days share a task.
+    # Equal ranges of the sorted rows: a large day spreads over many files and small days share a task.
     ranges = max(1, ceil(source.size_in_bytes() / target_file_bytes))
-    by_day = records.distinct().withColumn("arrival_day", utc_day("arrived_at"))
-    layout = ("arrival_day", "record_no")
+    layout = ("arrival_day", *identity)
+    by_day = rows.distinct().withColumn("arrival_day", utc_day("arrived_at"))
+    table = SnapshotTable(target, partition_by=["arrival_day"], schema=f"{schema}, arrival_day date")
     table.replace(by_day.repartitionByRange(ranges, *layout).sortWithinPartitions(*layout), verify)
+    return table

@@ -8,15 +8,14 @@ from pyspark.sql import functions as F
 from feedloom.contracts import Product
 from feedloom.functions.instants import utc_day
 from feedloom.operators.validate import good_records, screen
-from feedloom.sources.feeds import TOPIC_ARRIVAL
+from feedloom.sources.feeds import ARRIVAL_SCHEMA, TOPIC_ARRIVAL
 from feedloom.storage.files import Location
 from feedloom.storage.scratch import materialize
 from feedloom.storage.tables import DailyTable
 
 
 def released_table(folder: Location, product: Product) -> DailyTable:
-    schema = f"arrived_at timestamp, partition_no bigint, offset_no bigint, {product.contract.schema}, arrival_day date"
-    return DailyTable(folder, schema)
+    return DailyTable(folder, f"{ARRIVAL_SCHEMA}, {product.contract.schema}")
 
 
 def gate_deliveries(

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from feedloom.functions.instants import parse_loose_instant
 from feedloom.functions.values import ascii_upper, is_email, is_finite
 from feedloom.operators.decode import explode_members
-from feedloom.operators.joins import lookup
 from feedloom.operators.quantiles import exact_quantiles
 from feedloom.storage.scratch import materialize
 
@@ -35,8 +34,8 @@ def propose_contract(messages: DataFrame, tolerance: Fraction = Fraction(1, 20))
     message_count = values.agg(F.sum("messages")).first()[0] or 1
     values = values.where("field_name IS NOT NULL")
     fields = materialize(_field_types(values, enough))
-    texts = lookup(values.where("json_type = 'string'"), fields.where("field_type = 'string'"), ["field_name"])
-    numbers = values.where(is_finite(F.col("number")))
+    well_typed = values.join(fields, "field_name").where("json_type = field_type")
+    texts, numbers = well_typed.where("json_type = 'string'"), well_typed.where(is_finite(F.col("number")))
     ranges = {"usual_min": tolerance / 2, "usual_max": 1 - tolerance / 2}
     is_declarable = F.col("field_type").isin("string", "number", "timestamp", "email")
     is_required = is_declarable & (F.col("typed_count") / message_count >= enough)
@@ -65,11 +64,11 @@ def _value_frequencies(messages: DataFrame) -> DataFrame:
     """The only pass over the payloads: how often each key has each scalar value. ``messages`` counts first keys."""
     text = F.expr("if(json_type IN ('string', 'number'), CAST(value AS string), NULL) AS text")
     counts = (
-        explode_members(messages.select("payload"))
+        explode_members(messages.selectExpr("payload", "payload AS written"))
         .groupBy("field_name", "json_type", text)
         .agg(
             F.count("*").alias("frequency"),
-            F.sum("member_no").alias("positions"),
+            F.expr("""sum(instr(written, concat('"', field_name, '"'))) AS positions"""),
             F.expr("count_if(coalesce(member_no, 0) = 0) AS messages"),
         )
     )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from feedloom.contracts import CUSTOMERS, ORDERS
 from feedloom.operators.validate import dead_letters, good_records, require_valid, screen
-from feedloom.storage.scratch import materialize
+from feedloom.storage.scratch import materialize_all
 
 
 @dataclass(frozen=True)
@@ -18,7 +18,7 @@ class ScreenedFeeds:
 
     def materialized(self) -> ScreenedFeeds:
         """Store both feeds, so that a job with several outputs parses each payload only once."""
-        return ScreenedFeeds(materialize(self.orders), materialize(self.customers))
+        return ScreenedFeeds(*materialize_all(self.orders, self.customers))
 
     def good_orders(self) -> DataFrame:
         return good_records(self.orders)

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from feedloom.contracts.model import Product, Rule
 from feedloom.operators.decode import decode
-from feedloom.sources.feeds import TOPIC_ARRIVAL
+from feedloom.sources.feeds import ARRIVAL_SCHEMA, TOPIC_ARRIVAL
 
 ERROR_COLUMNS = ("error_stage", "error_code", "error_field", "error_message")
+DEAD_LETTER_SCHEMA = f"feed string, {ARRIVAL_SCHEMA}, payload string, {' string, '.join(ERROR_COLUMNS)} string"
 
 
 class ErrorPolicy(StrEnum):
@@ -53,7 +54,7 @@ def good_records(screened: DataFrame) -> DataFrame:
 def dead_letters(screened: DataFrame, product: Product) -> DataFrame:
     """The bad messages with their position, untouched payload and error: enough to inspect or replay them."""
     return screened.where("error_code IS NOT NULL").select(
-        F.lit(product.name).alias("feed"), "partition_no", "offset_no", "arrived_at", "payload", *ERROR_COLUMNS
+        F.lit(product.name).alias("feed"), *TOPIC_ARRIVAL, "payload", *ERROR_COLUMNS
     )
 
 

@@ -35,7 +35,7 @@ def enrich_batch_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the bounded job under the quarantine policy: checked orders with their customer's latest tier."""
     folder = scratch_folder(spark, "bounded")
     enriched, rejected = SnapshotTable(folder / "enriched"), SnapshotTable(folder / "dead_letters")
-    orders, customers = read_tables(spark, data_dir, "order_topic", "customer_topic")
+    orders, customers = read_input_topics(spark, data_dir).values()
     run_bounded_enrichment(orders, customers, enriched, rejected, on_error=ErrorPolicy.QUARANTINE)
     return flatten_enriched(enriched.read())
 
@@ -43,7 +43,7 @@ def enrich_batch_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def enrich_backfill_job(spark: SparkSession, data_dir: str, redo_day: date = date(2025, 4, 10)) -> DataFrame:
     """Rebuild the continuous job's output by day from the retained topics, then redo one day alone."""
     output = BackfillOutput(scratch_folder(spark, "backfill"))
-    orders, customers = read_tables(spark, data_dir, "order_topic", "customer_topic")
+    orders, customers = read_input_topics(spark, data_dir).values()
     run_backfill(orders, customers, output)
     run_backfill(orders, customers, output, first_day=redo_day, last_day=redo_day)
     return flatten_enriched(output.enriched.read()).select(*POSITION, *ORDER.columns, "customer_tier", "arrival_day")
@@ -52,7 +52,7 @@ def enrich_backfill_job(spark: SparkSession, data_dir: str, redo_day: date = dat
 def dead_letter_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill, then replay the dead-lettered orders under the lenient contract and report what became of each."""
     output = BackfillOutput(scratch_folder(spark, "backfill"))
-    orders, customers = read_tables(spark, data_dir, "order_topic", "customer_topic")
+    orders, customers = read_input_topics(spark, data_dir).values()
     run_backfill(orders, customers, output)
     outcomes = replay_dead_letters(output, customers)
     return outcomes.selectExpr(*POSITION, "error_code AS first_error", "outcome", *ORDER.columns, "customer_tier")

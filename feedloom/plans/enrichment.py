@@ -9,7 +9,7 @@ from feedloom.contracts import CUSTOMER, ORDER
 from feedloom.jobs.checked_customers import enrich_from_checked_customers
 from feedloom.operators import enrich
 from feedloom.reports import join_audit
-from feedloom.sources.feeds import LOG_ARRIVAL, read_table, read_tables
+from feedloom.sources.feeds import LOG_ARRIVAL, read_input_topics, read_table, read_tables
 from feedloom.storage.scratch import scratch_folder
 from feedloom.storage.tables import SnapshotTable
 
@@ -75,4 +75,4 @@ def stale_customer_overwrites(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_accounting_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every raw order message per day: undecodable, invalid, dropped by the join or enriched."""
-    return join_audit.order_accounting_daily(*read_tables(spark, data_dir, "order_topic", "customer_topic"))
+    return join_audit.order_accounting_daily(*read_input_topics(spark, data_dir).values())

@@ -9,7 +9,7 @@ from feedloom.contracts.registry import load_declarations
 from feedloom.operators.unions import union_labelled
 from feedloom.operators.validate import dead_letters, screen
 from feedloom.reports import orders, profiles, quality, service_levels, topics
-from feedloom.sources.feeds import read_input_topics, read_table, read_tables
+from feedloom.sources.feeds import INPUT_TOPICS, read_for_parsing, read_input_topics, read_table, read_tables
 from feedloom.storage.scratch import materialize
 
 
@@ -31,7 +31,7 @@ def contract_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dead_letter_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw a repeatable sample of twenty rejected order messages for each error."""
-    letters = dead_letters(screen(read_table(spark, data_dir, "order_topic"), ORDERS), ORDERS)
+    letters = dead_letters(screen(read_for_parsing(spark, data_dir, "order_topic"), ORDERS), ORDERS)
     return quality.sample_dead_letters(materialize(letters))
 
 
@@ -86,8 +86,8 @@ def approx_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the retained topics for offset gaps and timestamps that run backwards."""
-    enriched = read_table(spark, data_dir, "enriched_topic")
-    return topics.offset_audit({**read_input_topics(spark, data_dir), "enriched": enriched})
+    tables = {**INPUT_TOPICS, "enriched": "enriched_topic"}
+    return topics.offset_audit({feed: read_table(spark, data_dir, table) for feed, table in tables.items()})
 
 
 def hot_customer_keys(spark: SparkSession, data_dir: str) -> DataFrame:

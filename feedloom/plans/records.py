@@ -1,4 +1,4 @@
-"""Plans that decode, check and encode record by record. None of them shuffles."""
+"""Plans that decode, check and encode record by record."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from feedloom.jobs.publish import export_enriched
 from feedloom.operators.conform import conform_messages, conform_records
 from feedloom.operators.decode import decode
 from feedloom.operators.validate import validate
-from feedloom.sources.feeds import POSITION, read_table
+from feedloom.sources.feeds import POSITION, read_for_parsing, read_table
 from feedloom.storage.scratch import scratch_folder
 from feedloom.storage.tables import SnapshotTable
 
@@ -22,13 +22,13 @@ _ENRICHED_WITH_TIMES_AS_TEXT = (
 
 def decode_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Strictly decode raw order messages into typed columns, with an error on each bad row."""
-    decoded = decode(read_table(spark, data_dir, "order_topic"), ORDER)
+    decoded = decode(read_for_parsing(spark, data_dir, "order_topic"), ORDER)
     return decoded.select(*POSITION, *ORDER.columns, "error_code", "error_field")
 
 
 def decode_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Strictly decode raw customer messages into typed columns, with an error on each bad row."""
-    decoded = decode(read_table(spark, data_dir, "customer_topic"), CUSTOMER)
+    decoded = decode(read_for_parsing(spark, data_dir, "customer_topic"), CUSTOMER)
     return decoded.select(*POSITION, *CUSTOMER.columns, "error_code", "error_field")
 
 
@@ -44,7 +44,7 @@ def validate_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conform_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the order contract to raw messages: coerce types, list all violations and upper-case the currency."""
-    checked = conform_messages(read_table(spark, data_dir, "order_topic"), ORDER)
+    checked = conform_messages(read_for_parsing(spark, data_dir, "order_topic"), ORDER)
     return checked.selectExpr(*POSITION, *ORDER.columns, _VIOLATIONS_AS_TEXT)
 
 

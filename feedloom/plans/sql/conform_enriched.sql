@@ -1,3 +1,4 @@
+-- DuckDB maps case one character at a time; the full Unicode mapping turns a sharp s into two letters.
 WITH judged AS (
     SELECT * EXCLUDE (order_rec), concat_ws(',',
         if(order_rec IS NULL, 'order:missing_field', nullif(concat_ws(',',
@@ -15,4 +16,5 @@ WITH judged AS (
         CASE WHEN enriched_at IS NULL THEN 'enrichedAt:missing_field' END) AS violations
     FROM enriched_records
 )
-SELECT * EXCLUDE (arrived_at) REPLACE (if(violations = '', upper(currency), currency) AS currency) FROM judged
+SELECT * EXCLUDE (arrived_at) REPLACE (if(violations = '', upper(replace(currency, 'ß', 'ss')), currency) AS currency)
+FROM judged

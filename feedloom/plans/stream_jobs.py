@@ -17,7 +17,7 @@ from feedloom.operators.decode import decode
 from feedloom.operators.enrich import flatten_enriched, latest_customers, unnest_order
 from feedloom.operators.unions import union_all, union_labelled
 from feedloom.operators.validate import ErrorPolicy, InvalidRecordError
-from feedloom.sources.feeds import LOG_ARRIVAL, POSITION, TOPIC_ARRIVAL, read_input_topics, read_table
+from feedloom.sources.feeds import INPUT_TOPICS, LOG_ARRIVAL, POSITION, TOPIC_ARRIVAL, read_table
 from feedloom.sources.replay import Replay
 from feedloom.storage.scratch import scratch_folder
 from feedloom.storage.tables import AppendTable, SnapshotTable
@@ -117,15 +117,16 @@ def live_latency_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     A replay makes all messages available at once, so latency counts from that moment, not from their stored times.
     """
     levels = load_service_levels(read_table(spark, data_dir, "product_registry"))
-    offered = {product: feed.count() for product, feed in read_input_topics(spark, data_dir).items()}
+    offered = {product: read_table(spark, data_dir, table).count() for product, table in INPUT_TOPICS.items()}
     run = _delivered(spark, data_dir, "customer_topic", "order_topic")
     delivered_at = F.lit(datetime.now(UTC))
     orders = monitor.measured(run["order_topic"], "orders", delivered_at)
     customers = monitor.measured(run["customer_topic"], "customers", delivered_at)
     sinks = EnrichmentSinks(EnrichedTopic(run.output("topic")), run.output("dead_letters"))
-    with monitor.HealthRecorder(spark, levels) as recorder:
-        query = drain(start_enrichment(orders, customers, sinks, run.settings, on_error=ErrorPolicy.QUARANTINE))
-        return monitor.health_report(spark, recorder.entries_of(query), offered)
+    entries: list[monitor.BatchHealth] = []
+    with monitor.HealthListener(spark, levels, entries.append):
+        drain(start_enrichment(orders, customers, sinks, run.settings, on_error=ErrorPolicy.QUARANTINE))
+    return monitor.health_report(spark, entries, offered)
 
 
 def enrich_stream_static(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,9 @@
-"""The Spark session that the command line runs on."""
+"""Building a Spark session, and changing its settings for a while."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
@@ -25,3 +26,19 @@ def build_session(app_name: str = "feedloom", settings: Mapping[str, str] | None
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply SQL settings for the length of a block, then put back what was there."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -6,32 +6,34 @@ with the same ``record_no`` are copies of each other.
 
 from __future__ import annotations
 
+from math import ceil
+
 from pyspark.sql import DataFrame, SparkSession
 
+from feedloom.contracts import CUSTOMER, ENRICHED, ORDER, Contract, Product
+
 # The columns that identify a message, and the columns that give the order of arrival in topics and in logs.
 POSITION = ("partition_no", "offset_no")
 TOPIC_ARRIVAL = ("arrived_at", *POSITION)
 LOG_ARRIVAL = ("arrived_at", "record_no")
 
+ARRIVAL_SCHEMA = "arrived_at timestamp, partition_no bigint, offset_no bigint"
 MESSAGE_SCHEMA = (
     "partition_no bigint, offset_no bigint, topic string, msg_key string, payload string, arrived_at timestamp"
 )
-_ORDER_COLUMNS = (
-    "order_id string, customer_id string, amount double, currency string, status string, created_at timestamp"
-)
+
+
+def _log_schema(contract: Contract) -> str:
+    return f"record_no bigint, {contract.schema}, arrived_at timestamp"
+
+
 SCHEMAS = {
     "order_topic": MESSAGE_SCHEMA,
     "customer_topic": MESSAGE_SCHEMA,
     "enriched_topic": MESSAGE_SCHEMA,
-    "order_log": f"record_no bigint, {_ORDER_COLUMNS}, arrived_at timestamp",
-    "customer_log": (
-        "record_no bigint, customer_id string, full_name string, email string, tier string, created_at timestamp, "
-        "arrived_at timestamp"
-    ),
-    "enriched_log": (
-        f"record_no bigint, order_rec struct<{_ORDER_COLUMNS}>, customer_tier string, enriched_at timestamp, "
-        "arrived_at timestamp"
-    ),
+    "order_log": _log_schema(ORDER),
+    "customer_log": _log_schema(CUSTOMER),
+    "enriched_log": _log_schema(ENRICHED),
     "product_registry": (
         "product string, owner_team string, topic_in string, topic_out string, p99_limit_ms bigint, "
         "freshness_limit_ms bigint, live_revision bigint"
@@ -41,6 +43,10 @@ SCHEMAS = {
         "exact_length bigint, allowed array<string>, upper_case boolean"
     ),
 }
+INPUT_TOPICS = {"orders": "order_topic", "customers": "customer_topic"}
+
+_SMALLEST_SPLIT_BYTES = 4 << 20
+_BYTES_WORTH_A_TASK = 256 << 10
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -52,12 +58,28 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
+def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Like :func:`read_table`, for a topic whose payloads will be parsed.
+
+    Payloads compress so well that a topic too small to be split still keeps one core busy for seconds. Such a topic
+    is dealt out to the idle cores. Any larger one is read as it lies, without a shuffle.
+    """
+    messages = read_table(spark, data_dir, name)
+    stored_bytes = Location(spark, f"{data_dir}/{name}.parquet").size_in_bytes()
+    useful_tasks = min(spark.sparkContext.defaultParallelism, stored_bytes // _BYTES_WORTH_A_TASK)
+    if useful_tasks > 2 * ceil(stored_bytes / _SMALLEST_SPLIT_BYTES):
+        return messages.repartition(useful_tasks, *POSITION)
+    return messages
+
+
 def read_input_topics(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """The raw messages of both products, by product name."""
-    return {
-        "orders": read_table(spark, data_dir, "order_topic"),
-        "customers": read_table(spark, data_dir, "customer_topic"),
-    }
+    """The raw messages of both products for parsing, by product name: orders, then customers."""
+    return {product: read_for_parsing(spark, data_dir, table) for product, table in INPUT_TOPICS.items()}
+
+
+def read_log(spark: SparkSession, path: str, product: Product) -> DataFrame:
+    """Read a product's typed records."""
+    return spark.read.schema(_log_schema(product.contract)).parquet(path)
 
 
 def read_messages(spark: SparkSession, path: str) -> DataFrame:

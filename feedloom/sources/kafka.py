@@ -8,8 +8,6 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedloom.contracts import Product
-
 DEFAULT_SERVERS = "localhost:9092"
 
 
@@ -28,11 +26,10 @@ class Brokers:
     def from_environment(cls, options: Mapping[str, str] | None = None) -> Brokers:
         return cls(os.environ.get("BOOTSTRAP_SERVERS", DEFAULT_SERVERS), options=options or {})
 
-    def source_options(self, product: Product) -> dict[str, str]:
-        """Read the product's input topic from its earliest offset, in a consumer group of its own."""
+    def source_options(self, topic: str, group: str) -> dict[str, str]:
         return {
-            "kafka.group.id": f"{self.group_prefix}-{product.name}",
-            "subscribe": product.topic_in,
+            "kafka.group.id": f"{self.group_prefix}-{group}",
+            "subscribe": topic,
             "startingOffsets": "earliest",
             **self.sink_options(),
         }
@@ -40,9 +37,10 @@ class Brokers:
     def sink_options(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, **self.options}
 
-    def subscribe(self, spark: SparkSession, product: Product) -> DataFrame:
-        """The product's raw messages as a stream."""
-        return from_kafka_records(spark.readStream.format("kafka").options(**self.source_options(product)).load())
+    def subscribe(self, spark: SparkSession, topic: str, group: str) -> DataFrame:
+        """A topic's raw messages from its earliest offset on, read as the consumer group ``<prefix>-<group>``."""
+        reader = spark.readStream.format("kafka").options(**self.source_options(topic, group))
+        return from_kafka_records(reader.load())
 
     def append(self, rows: DataFrame, batch_no: int) -> None:
         """Publish messages, each to the topic that it names."""

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from feedloom.operators.unions import union_all
 from feedloom.storage.files import Location
 
-_MIN_ROWS_PER_FILE = 4_000
+_MIN_ROWS_PER_FILE = 15_000
 _MAX_ROWS_PER_FILE = 2_000_000
 
 

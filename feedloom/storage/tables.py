@@ -120,7 +120,10 @@ class SnapshotTable(VersionedFolder):
 
 @dataclass(frozen=True)
 class DailyTable(VersionedFolder):
-    """A table stored by ``arrival_day`` in which days are replaced or added to without rewriting the others."""
+    """A table stored by ``arrival_day`` in which days are replaced or added to without rewriting the others.
+
+    ``schema`` declares the columns other than the day.
+    """
 
     schema: str
 
@@ -146,12 +149,12 @@ class DailyTable(VersionedFolder):
             (staging / "_ADDITION").make_folder()
 
     def read(self) -> DataFrame:
-        spark = self.folder.spark
+        spark, schema = self.folder.spark, f"{self.schema}, arrival_day date"
         live, _ = self._day_folders()
         if not live:
-            return spark.createDataFrame([], self.schema)
+            return spark.createDataFrame([], schema)
         paths = [path for folders in live.values() for path in folders]
-        return spark.read.schema(self.schema).option("basePath", self.folder.path).parquet(*paths).drop("version")
+        return spark.read.schema(schema).option("basePath", self.folder.path).parquet(*paths).drop("version")
 
     def superseded(self) -> list[str]:
         return self._day_folders()[1]
@@ -198,6 +201,10 @@ class UpsertTable(VersionedFolder):
         with publishing(self._part(version)) as staging:
             self.merge(rows).write.parquet(staging.path)
 
+    def append(self, rows: DataFrame, batch_no: int) -> None:
+        """As a sink, upsert each batch. A replayed one changes no row."""
+        self.upsert(rows)
+
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows; with ``matching``, only those that agree with one of its rows on all its (key) columns."""
         parts = self._parts_of(self.version())

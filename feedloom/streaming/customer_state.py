@@ -83,8 +83,8 @@ class CustomerState:
         versions["customer"] = fresh.unionByName(self._from_the_beginning(recalled, "written_in").drop("written_in"))
         return asof_join(orders, versions, "customer_id", "arrived_at", ["valid_from", *self._arrival[1:]])
 
-    def remember(self, customers: DataFrame, batch_no: int) -> None:
-        """Make a batch's customer records known to all later batches."""
+    def append(self, customers: DataFrame, batch_no: int) -> None:
+        """As a sink for a batch's customer records, make them known to all later batches."""
         latest = latest_customers(customers.select("customer_id", *self._kept, *self._arrival[1:]), self._arrival)
         self._changelog.append(self._entries(latest, batch_no), batch_no)
 

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from feedloom.functions.instants import as_interval, micros_between, to_micros
 from feedloom.storage.tables import Sink
-from feedloom.streaming.runner import StreamSettings, start
+from feedloom.streaming.runner import MicroBatch, StreamSettings, start
 
 
 def start_dedupe(
@@ -51,4 +51,9 @@ def start_dedupe(
     firsts = pairs.where(is_new & after_silence).select(
         *(name if name in from_key else f"first.{name}" for name in records.columns)
     )
-    return start({"firsts": firsts}, lambda batch: kept.append(batch["firsts"], batch.number), settings)
+
+    def handle(batch: MicroBatch) -> None:
+        if not batch.lacks("firsts"):
+            batch.write((batch["firsts"], kept))
+
+    return start({"firsts": firsts}, handle, settings)

@@ -28,9 +28,7 @@ def start_log_enrichment(
             return
         found = matched(state.resolve(batch["orders"], batch["recalled"], batch["customers"]))
         attributes = ("customer_tier", "customer.full_name AS customer_name", "customer.email AS customer_email")
-        enriched.append(found.selectExpr(*orders.columns, *attributes), batch.number)
-        if batch.counts["customers"]:
-            state.remember(batch["customers"], batch.number)
+        batch.write((found.selectExpr(*orders.columns, *attributes), enriched), (batch["customers"], state))
 
     return start({"orders": orders, "customers": customers, "recalled": state.recall(orders)}, handle, settings)
 
@@ -60,9 +58,7 @@ def start_expiring_enrichment(
         if batch.lacks("orders", "customers"):
             return
         resolved = state.resolve(batch["orders"], batch["recalled"], batch["customers"])
-        sink.append(resolved.withColumns(verdict).drop("customer"), batch.number)
-        if batch.counts["customers"]:
-            state.remember(batch["customers"], batch.number)
+        batch.write((resolved.withColumns(verdict).drop("customer"), sink), (batch["customers"], state))
 
     return start({"orders": orders, "customers": customers, "recalled": state.recall(orders)}, handle, settings)
 
@@ -102,11 +98,12 @@ def start_buffered_enrichment(
             f"if(customer IS NOT NULL, 0, {wait}) AS wait_us",
         )
         with cached(judged):
-            released.append(judged.where("outcome != 'expired'"), batch.number)
-            expired.append(judged.where("outcome = 'expired'").select(*orders.columns), batch.number)
-            waiting.leave(judged.where("outcome IS NULL").select(*orders.columns), batch.number)
-        if batch.counts["customers"]:
-            state.remember(batch["customers"], batch.number)
+            batch.write(
+                (judged.where("outcome != 'expired'"), released),
+                (judged.where("outcome = 'expired'").select(*orders.columns), expired),
+                (judged.where("outcome IS NULL").select(*orders.columns), waiting),
+                (batch["customers"], state),
+            )
 
     return start({"orders": orders, "customers": customers, "recalled": state.recall(orders)}, handle, settings)
 

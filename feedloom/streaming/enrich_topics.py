@@ -4,17 +4,16 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from feedloom.contracts import CUSTOMERS, ENRICHED, ORDER, ORDERS
+from feedloom.contracts import ENRICHED, ORDER, ORDERS
 from feedloom.operators.decode import peek
 from feedloom.operators.encode import from_wire_names, to_messages
 from feedloom.operators.enrich import latest_customers, matched, shape_enriched
 from feedloom.operators.screening import ScreenedFeeds, screen_feeds
 from feedloom.operators.validate import ErrorPolicy, dead_letters, good_records, screen
-from feedloom.sources.feeds import LOG_ARRIVAL, POSITION, TOPIC_ARRIVAL
-from feedloom.sources.kafka import Brokers
+from feedloom.sources.feeds import LOG_ARRIVAL, TOPIC_ARRIVAL
 from feedloom.storage.tables import Sink
 from feedloom.streaming.customer_state import CustomerState
 from feedloom.streaming.runner import MicroBatch, StreamSettings, start
@@ -24,7 +23,7 @@ from feedloom.streaming.runner import MicroBatch, StreamSettings, start
 class EnrichmentSinks:
     """Where the continuous job writes.
 
-    ``enriched`` gets nested records with the order message's position and the ``tier_source``. ``dead_letters`` gets
+    ``enriched`` gets nested records with the order message's arrival and the ``tier_source``. ``dead_letters`` gets
     the bad messages of both feeds. ``unmatched``, if given, gets the valid orders whose customer was not known.
     """
 
@@ -76,44 +75,18 @@ def start_enrichment(
         feeds = ScreenedFeeds(batch["orders"], batch["customers"])
         if on_error == ErrorPolicy.FAIL:
             feeds.require_valid()
-        if on_error == ErrorPolicy.QUARANTINE or batch.number == 0:
-            sinks.dead_letters.append(feeds.dead_letters(), batch.number)
         good_customers = feeds.good_customers()
         resolved = state.resolve(feeds.good_orders(), batch["recalled"], good_customers)
-        enriched = matched(resolved).selectExpr("*", "customer.tier_source")
-        sinks.enriched.append(shape_enriched(enriched, [*POSITION, "tier_source"]), batch.number)
+        enriched = shape_enriched(matched(resolved), keep=[*TOPIC_ARRIVAL, "customer.tier_source"])
+        outputs = [(enriched, sinks.enriched), (feeds.dead_letters(), sinks.dead_letters), (good_customers, state)]
         if sinks.unmatched is not None:
-            unmatched = resolved.where("customer IS NULL").select(*TOPIC_ARRIVAL, *ORDER.columns)
-            sinks.unmatched.append(unmatched, batch.number)
-        if batch.counts["customers"]:
-            state.remember(good_customers, batch.number)
+            outputs.append((resolved.where("customer IS NULL").drop("customer"), sinks.unmatched))
+        batch.write(*outputs)
 
     recalled = state.recall(peek(order_messages, ORDER, "customer_id"))
     return start({"orders": streams.orders, "customers": customers, "recalled": recalled}, handle, settings)
 
 
-def start_on_brokers(
-    spark: SparkSession,
-    brokers: Brokers,
-    rejected: Sink,
-    settings: StreamSettings,
-    *,
-    on_error: ErrorPolicy = ErrorPolicy.FAIL,
-    check_customers: bool = False,
-    history: DataFrame | None = None,
-) -> StreamingQuery:
-    """Run :func:`start_enrichment` from the products' input topics to the order product's output topic."""
-    return start_enrichment(
-        brokers.subscribe(spark, ORDERS),
-        brokers.subscribe(spark, CUSTOMERS),
-        EnrichmentSinks(EnrichedTopic(brokers), rejected),
-        settings,
-        on_error=on_error,
-        check_customers=check_customers,
-        history=history,
-    )
-
-
 def start_static_enrichment(
     order_messages: DataFrame, snapshot: DataFrame, enriched: Sink, rejected: Sink, settings: StreamSettings
 ) -> StreamingQuery:
@@ -125,7 +98,7 @@ def start_static_enrichment(
 
     def handle(batch: MicroBatch) -> None:
         orders = batch["orders"]
-        rejected.append(dead_letters(orders, ORDERS), batch.number)
-        enriched.append(shape_enriched(good_records(orders).join(tiers, "customer_id"), POSITION), batch.number)
+        records = shape_enriched(good_records(orders).join(tiers, "customer_id"), keep=TOPIC_ARRIVAL)
+        batch.write((records, enriched), (dead_letters(orders, ORDERS), rejected))
 
     return start({"orders": screen(order_messages, ORDERS)}, handle, settings)

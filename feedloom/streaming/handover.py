@@ -26,8 +26,8 @@ class Handover:
         waiting = newcomers.sparkSession.read.schema(newcomers.schema).parquet(self._part(earlier[-1]).path)
         return newcomers.unionByName(waiting)
 
-    def leave(self, rows: DataFrame, batch_no: int) -> None:
-        """Keep ``rows`` for the next batch, and free the parts of this run that no replay can need any more."""
+    def append(self, rows: DataFrame, batch_no: int) -> None:
+        """As a sink, keep ``rows`` for the next batch. Frees the parts of this run that no replay can need any more."""
         part = self._part(batch_no)
         if part.exists():
             return

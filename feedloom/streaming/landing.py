@@ -39,8 +39,8 @@ def start_quarantine(
     """Split a raw stream into the typed rows that pass the product's rules and dead letters for all others."""
 
     def handle(batch: MicroBatch) -> None:
-        good.append(good_records(batch["screened"]), batch.number)
-        dead.append(dead_letters(batch["screened"], product), batch.number)
+        screened = batch["screened"]
+        batch.write((good_records(screened), good), (dead_letters(screened, product), dead))
 
     return start({"screened": screen(messages, product)}, handle, settings)
 
@@ -54,8 +54,8 @@ def start_consumer(
     def handle(batch: MicroBatch) -> None:
         rows = batch["checked"]
         records = rows.where(conforms()).select(*TOPIC_ARRIVAL, *contract.columns)
-        accepted.append(to_wire_names(records, contract), batch.number)
-        rejected.append(rows.where(~conforms()).select(*TOPIC_ARRIVAL, "payload", "violations"), batch.number)
+        violating = rows.where(~conforms()).select(*TOPIC_ARRIVAL, "payload", "violations")
+        batch.write((to_wire_names(records, contract), accepted), (violating, rejected))
 
     return start({"checked": checked}, handle, settings)
 
@@ -72,7 +72,7 @@ def start_order_serving(
 
     def handle(batch: MicroBatch) -> None:
         records = batch["enriched"]
-        table.upsert(unnest_order(records.where("order_rec.order_id IS NOT NULL")))
-        without_id.append(records.where("order_rec.order_id IS NULL"), batch.number)
+        with_id = unnest_order(records.where("order_rec.order_id IS NOT NULL"))
+        batch.write((with_id, table), (records.where("order_rec.order_id IS NULL"), without_id))
 
     return start({"enriched": enriched}, handle, settings)

@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import json
 import logging
-from collections import defaultdict
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import astuple, dataclass, replace
 from datetime import datetime, timedelta
@@ -16,12 +15,14 @@ from threading import Event
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery, listener
+from pyspark.sql.streaming import listener
 
 from feedloom.contracts.registry import ServiceLevel
 
 _log = logging.getLogger(__name__)
 
+_DELIVERY_TIMEOUT_SECONDS = 30
+
 
 @dataclass(frozen=True)
 class BatchHealth:
@@ -113,48 +114,35 @@ def log_health(entry: BatchHealth) -> None:
 
 
 class HealthListener(listener.StreamingQueryListener):
-    """Reports every batch of every measured query while it runs. Register it with ``spark.streams.addListener``."""
-
-    def __init__(self, levels: Mapping[str, ServiceLevel], report: Callable[[BatchHealth], None] = log_health):
+    """Passes each batch of the measured queries that run inside a ``with`` block to ``report``, as it ends."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        levels: Mapping[str, ServiceLevel],
+        report: Callable[[BatchHealth], None] = log_health,
+    ):
+        self._streams = spark.streams
         self._levels = levels
         self._report = report
-
-    def onQueryStarted(self, event: listener.QueryStartedEvent) -> None:
-        _log.info("query %s started", event.id)
-
-    def onQueryProgress(self, event: listener.QueryProgressEvent) -> None:
-        for entry in assess(event.progress, self._levels):
-            self._report(entry)
-
-    def onQueryTerminated(self, event: listener.QueryTerminatedEvent) -> None:
-        _log.log(logging.ERROR if event.exception else logging.INFO, "query %s ended", event.id)
-
-
-class HealthRecorder(HealthListener):
-    """Keeps the entries of the queries that run inside a ``with`` block."""
-
-    def __init__(self, spark: SparkSession, levels: Mapping[str, ServiceLevel]):
-        super().__init__(levels)
-        self._streams = spark.streams
-        self._entries: dict[str, list[BatchHealth]] = defaultdict(list)
         self._ended: dict[str, Event] = {}
 
-    def __enter__(self) -> HealthRecorder:
+    def __enter__(self) -> None:
         self._streams.addListener(self)
-        return self
 
     def __exit__(self, *_: object) -> None:
+        # Events are delivered asynchronously; a stopped query's last batches may still be on their way.
+        running = {str(query.runId) for query in self._streams.active}
+        for run in self._ended.keys() - running:
+            self._ended[run].wait(_DELIVERY_TIMEOUT_SECONDS)
         self._streams.removeListener(self)
 
-    def entries_of(self, stopped: StreamingQuery, timeout_seconds: float = 60) -> list[BatchHealth]:
-        """All entries of a stopped query. Events are delivered asynchronously, so this waits for its last one."""
-        run = str(stopped.runId)
-        if not self._ended.setdefault(run, Event()).wait(timeout_seconds):
-            raise TimeoutError(f"no report of the end of run {run}")
-        return self._entries[run]
+    def onQueryStarted(self, event: listener.QueryStartedEvent) -> None:
+        self._ended[str(event.runId)] = Event()
 
     def onQueryProgress(self, event: listener.QueryProgressEvent) -> None:
-        self._entries[str(event.progress.runId)] += assess(event.progress, self._levels)
+        for entry in assess(event.progress, self._levels):
+            self._report(entry)
 
     def onQueryTerminated(self, event: listener.QueryTerminatedEvent) -> None:
         self._ended.setdefault(str(event.runId), Event()).set()

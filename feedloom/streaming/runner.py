@@ -6,14 +6,18 @@ import re
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from feedloom.operators.unions import union_all
 from feedloom.operators.validate import InvalidRecordError
+from feedloom.parallel import in_parallel
+from feedloom.session import session_settings
 from feedloom.storage.files import Location
+from feedloom.storage.tables import Sink
 
 # Spark's default store keeps all state on the executors' heaps; RocksDB keeps it on their disks.
 STATE_DEFAULTS = {
@@ -22,6 +26,8 @@ STATE_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_ADAPTIVE = "spark.sql.adaptive.enabled"
+_MIN_ROWS_PER_TASK = 50_000
 
 
 @dataclass(frozen=True)
@@ -55,6 +61,10 @@ class MicroBatch:
         """Whether these streams are all empty. Never true for the first batch, which has to create the outputs."""
         return self.number > 0 and not any(self.counts[stream] for stream in streams)
 
+    def write(self, *outputs: tuple[DataFrame, Sink]) -> None:
+        """Append each frame to its sink, side by side. If one fails, the whole batch is offered again."""
+        in_parallel(*(partial(sink.append, rows, self.number) for rows, sink in outputs))
+
 
 def start(
     streams: Mapping[str, DataFrame], handle: Callable[[MicroBatch], None], settings: StreamSettings
@@ -66,13 +76,21 @@ def start(
     together = union_all(stream.selectExpr(f"struct(*) AS {name}") for name, stream in streams.items())
     arrivals = [f"unix_micros({name}.arrived_at)" for name, stream in streams.items() if "arrived_at" in stream.columns]
     clock = f"coalesce(max(coalesce({', '.join([*arrivals, 'NULL'])})), 0)"
+    spark = together.sparkSession
+    adaptive = {_ADAPTIVE: spark.conf.get(_ADAPTIVE)}
 
     def run_batch(rows: DataFrame, number: int) -> None:
         with cached(rows):
             clock_micros, *counts = rows.selectExpr(clock, *(f"count({name})" for name in streams)).first()
-            handle(MicroBatch(number, dict(zip(streams, counts)), clock_micros, rows))
-
-    with _session_defaults(together.sparkSession, STATE_DEFAULTS):
+            # A small batch is handled by few tasks and leaves few files, however many partitions the state has.
+            gathered = rows.coalesce(1 + sum(counts) // _MIN_ROWS_PER_TASK)
+            # Spark turns adaptive execution off for the stateful operators, which have finished by now.
+            with session_settings(rows.sparkSession, adaptive):
+                handle(MicroBatch(number, dict(zip(streams, counts)), clock_micros, gathered))
+
+    # A starting query copies the session's settings, so the defaults need to be there only for that moment.
+    defaults = {name: value for name, value in STATE_DEFAULTS.items() if spark.conf.get(name, None) is None}
+    with session_settings(spark, defaults):
         return settings.writer(together).outputMode("update").foreachBatch(run_batch).start()
 
 
@@ -111,16 +129,3 @@ def _stopping(query: StreamingQuery) -> Iterator[None]:
         raise InvalidRecordError(bad_record[1]) from failure
     finally:
         query.stop()
-
-
-@contextmanager
-def _session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open, for as long as it takes a starting query to copy them."""
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

@@ -34,7 +34,6 @@ def start_tier_changes(customers: DataFrame, events: Sink, settings: StreamSetti
         timeline = batch["customers"].unionByName(batch["recalled"].drop("arrived_at"), allowMissingColumns=True)
         steps = with_preceding(timeline, ["customer_id"], LOG_ARRIVAL, {"old_tier": last_of("tier")})
         changes = steps.where("record_no IS NOT NULL AND tier IS DISTINCT FROM old_tier")
-        events.append(changes.select(*event, "arrived_at"), batch.number)
-        state.remember(batch["customers"], batch.number)
+        batch.write((changes.select(*event, "arrived_at"), events), (batch["customers"], state))
 
     return start({"customers": usable, "recalled": state.recall(usable)}, handle, settings)

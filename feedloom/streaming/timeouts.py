@@ -49,7 +49,6 @@ def start_unpaid_alerts(
         unpaid = open_orders.joined_by(opened, batch.number).join(in_time, "order_id", "left_anti")
         overdue = f"unix_micros(deadline_at) < {batch.clock_micros}"
         with cached(unpaid):
-            alerts.append(unpaid.where(overdue), batch.number)
-            open_orders.leave(unpaid.where(f"NOT {overdue}"), batch.number)
+            batch.write((unpaid.where(overdue), alerts), (unpaid.where(f"NOT {overdue}"), open_orders))
 
     return start({"progress": progress}, handle, settings)

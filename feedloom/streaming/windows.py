@@ -53,10 +53,8 @@ def start_revenue_windows(
     mistimed = paid.where(~on_time).selectExpr("*", "if(created_at < arrived_at, 'late', 'future_dated') AS reason")
 
     def handle(batch: MicroBatch) -> None:
-        if not batch.lacks("hourly"):
-            totals.upsert(batch["hourly"])
-        if not batch.lacks("mistimed"):
-            set_aside.append(batch["mistimed"], batch.number)
+        if not batch.lacks("hourly", "mistimed"):
+            batch.write((batch["hourly"], totals), (batch["mistimed"], set_aside))
 
     return start({"hourly": hourly, "mistimed": mistimed}, handle, settings)
 

@@ -8,9 +8,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from feedloom.operators.running import MIN_PIECE_ROWS_SETTING
-from feedloom.session import build_session
+from feedloom.session import build_session, session_settings
 from feedloom.storage.files import Location
-from tests.support import session_settings
 
 
 @pytest.fixture(scope="session")

@@ -1,15 +1,13 @@
-"""Helpers shared by the tests: session settings, and comparing results with DuckDB's."""
+"""Helpers shared by the tests: reading results and plans, and comparing results with DuckDB's."""
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from feedloom.sources.feeds import SCHEMAS
 
@@ -17,21 +15,6 @@ from feedloom.sources.feeds import SCHEMAS
 _SUMMED_COLUMNS = {"amount_sum", "revenue", "avg_amount"}
 
 
-@contextmanager
-def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 def run_sql(data_dir: Path | str, sql: str) -> pa.Table:
     """Run DuckDB SQL over the stored feeds in a folder."""
     with duckdb.connect() as connection:

@@ -7,7 +7,6 @@ from dataclasses import astuple, dataclass, replace
 from functools import partial
 
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -71,8 +70,8 @@ def ordering_behaviour(orders: DataFrame) -> DataFrame:
     return per_customer.select("customer_id", "order_count", idle_days, "active_days")
 
 
-def fit_segments(behaviour: DataFrame, segments: int = 4, restarts: int = 4, seed: int = 0) -> Segmentation:
-    """Learn the segments, numbered by rising mean ``order_count``. The best of several starts wins.
+def fit_segments(behaviour: DataFrame, segments: int = 4, seeds: Sequence[int] = range(4)) -> Segmentation:
+    """Learn the segments, numbered by rising mean ``order_count``. Each seed is one start; the best wins.
 
     The measures are small integers, so most customers share a point. Clustering the distinct points with their
     counts as weights gives the same optimum from a tiny fraction of the rows.
@@ -83,18 +82,20 @@ def fit_segments(behaviour: DataFrame, segments: int = 4, restarts: int = 4, see
         *(f"if(min({name}) < max({name}), stddev_pop(log1p({name})), 0)" for name in MEASURES),
     ).first()
     scaling = Segmentation(moments[: len(MEASURES)], moments[len(MEASURES) :])
-    if points.isEmpty():
-        return scaling
-
-    vectors = points.select(array_to_vector(F.array(*scaling.coordinates())).alias("features"), "weight")
-    starts = (KMeans(k=segments, weightCol="weight", seed=seed + n, initSteps=segments, tol=1e-3) for n in range(restarts))
-    best = min(in_parallel(*(partial(start.fit, vectors) for start in starts)), key=_shortfall)
-    centres = [centre.tolist() for centre in best.clusterCenters()]
+    centres = _centres(points.select(F.array(*scaling.coordinates()).alias("features"), "weight"), segments, seeds)
     members = replace(scaling, centres=centres).assign(points).groupBy("segment_no")
     mean_orders = members.agg(F.expr("sum(order_count * weight) / sum(weight) AS orders")).collect()
     return replace(scaling, centres=[centres[number] for number, _ in sorted(mean_orders, key=lambda row: row[::-1])])
 
 
+def _centres(points: DataFrame, count: int, seeds: Sequence[int]) -> list[list[float]]:
+    if len(few := points.take(count + 1)) <= count:
+        return [point.features for point in few]
+    starts = (KMeans(k=count, weightCol="weight", seed=seed, initSteps=count, tol=1e-3) for seed in seeds)
+    best = min(in_parallel(*(partial(start.fit, points) for start in starts)), key=_shortfall)
+    return [centre.tolist() for centre in best.clusterCenters()]
+
+
 def _shortfall(model: KMeansModel) -> tuple[int, float]:
     """Ranks fits: first by how many segments have members, then by squared distance."""
     return -sum(size > 0 for size in model.summary.clusterSizes), model.summary.trainingCost

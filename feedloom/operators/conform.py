@@ -8,7 +8,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedloom.contracts.model import Contract, Field, FieldPath, dotted
+from feedloom.contracts.model import Contract, Field, dotted
 from feedloom.functions.values import is_email, is_finite, lower_email_domain
 from feedloom.operators.fields import MALFORMED, ParsedFields, Transform, derivation, parse_fields, typed_columns
 

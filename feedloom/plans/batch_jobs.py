@@ -5,7 +5,6 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from feedloom.contracts import CUSTOMERS, ORDER, ORDERS, Product
 from feedloom.contracts.registry import load_declarations

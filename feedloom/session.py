@@ -2,30 +2,38 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark import SparkConf
+from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
-SQL_DEFAULTS = {
+DEFAULTS = {
+    "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     # Unlike the legacy INT96 encoding, this one has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Micro-batches repeat the same few plans. These two let them reuse compiled code instead of generating it anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording the Python call site of every column expression triples the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(app_name: str = "feedloom", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Return a session with ``settings`` applied, and our SQL defaults where the deployment has no opinion.
+    """Return a session with ``settings`` applied, and our defaults where ``spark-submit`` was given nothing else.
 
-    The library itself works on any session: no result depends on these defaults.
+    The library works on any session: the defaults change its speed, never its results.
     """
-    conf = SparkConf().setAppName(app_name).setAll([("spark.ui.enabled", "false"), *(settings or {}).items()])
-    spark = SparkSession.builder.config(conf=conf).getOrCreate()
-    for name, value in SQL_DEFAULTS.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
-    return spark
+    if "PYSPARK_GATEWAY_PORT" in os.environ:
+        # Under spark-submit the JVM already runs, and only once attached to it does SparkConf see its settings.
+        SparkContext._ensure_initialized()
+    conf = SparkConf().setAppName(app_name).setAll(list((settings or {}).items()))
+    for name, value in DEFAULTS.items():
+        conf.setIfMissing(name, value)
+    return SparkSession.builder.config(conf=conf).getOrCreate()
 
 
 @contextmanager

@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 from feedloom.operators.running import MIN_PIECE_ROWS_SETTING
 from feedloom.session import build_session, session_settings
 from feedloom.storage.files import Location
+from tests.feeds import awkward_tables, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -19,6 +20,8 @@ def spark() -> SparkSession:
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
+            # The tests are many tiny jobs, for which the optimizing compiler costs more than it saves.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             # A zone with a half-hour offset and daylight saving exposes any result that depends on the session's.
@@ -35,6 +38,12 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Path:
+    """A data folder that is small but full of hot keys, ties, nulls, copies and broken payloads."""
+    return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables())
+
+
 @pytest.fixture
 def folder(spark: SparkSession, tmp_path: Path) -> Location:
     return Location(spark, str(tmp_path))

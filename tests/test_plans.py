@@ -2,22 +2,14 @@
 
 from __future__ import annotations
 
-from pathlib import Path
-
 import pytest
 
 from feedloom.plans.catalog import PLANS, has_reference_sql, reference_sql
-from tests.feeds import awkward_tables, write_tables
 from tests.support import assert_matches_sql
 
 STATED_IN_SQL = [name for name in PLANS if has_reference_sql(name)]
 
 
-@pytest.fixture(scope="module")
-def awkward_dir(spark, tmp_path_factory) -> Path:
-    return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables())
-
-
 @pytest.mark.parametrize("name", STATED_IN_SQL)
 def test_plan_on_stored_feeds(spark, data_root, name):
     data_dir = data_root / "sf0.001"

@@ -5,7 +5,6 @@ from __future__ import annotations
 import json
 from datetime import timedelta
 from functools import partial
-from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -21,27 +20,11 @@ from feedloom.streaming.enrich_topics import EnrichedTopic, EnrichmentSinks, sta
 from feedloom.streaming.runner import STATE_DEFAULTS, StreamSettings
 from feedloom.streaming.tier_changes import start_tier_changes
 from feedloom.streaming.timeouts import start_unpaid_alerts
-from tests.feeds import (
-    at,
-    awkward_tables,
-    customer,
-    customer_json,
-    enriched,
-    frame,
-    message,
-    order,
-    order_json,
-    write_tables,
-)
+from tests.feeds import at, awkward_tables, customer, customer_json, enriched, frame, message, order, order_json
 from tests.streams import Stage, Unreliable, state_rows
 from tests.support import assert_matches_sql, rows_of
 
-AWKWARD = awkward_tables(seed=7, size=240)
-
-
-@pytest.fixture(scope="module")
-def awkward_dir(spark, tmp_path_factory) -> Path:
-    return write_tables(tmp_path_factory.mktemp("awkward"), AWKWARD)
+AWKWARD = awkward_tables()
 
 
 def awkward_stage(folder, *tables) -> Stage:

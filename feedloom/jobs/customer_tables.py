@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.operators.enrich import tier_versions
+from feedloom.operators.joins import asof_join
 from feedloom.operators.latest import latest_by
 from feedloom.operators.running import last_of, sum_of, with_preceding
 from feedloom.operators.unions import union_all
@@ -16,6 +17,10 @@ from feedloom.storage.files import Location
 from feedloom.storage.scratch import materialize
 from feedloom.storage.tables import UpsertTable
 
+_PERIOD = "struct<tier string, valid_from timestamp>"
+_ARRIVAL = "struct<arrived_at timestamp, record_no bigint>"
+_OPEN_PERIOD = f"struct<version_no bigint, period {_PERIOD}, prior {_PERIOD}, merged {_ARRIVAL}>"
+
 
 @dataclass(frozen=True)
 class CurrentCustomers:
@@ -41,9 +46,10 @@ class CurrentCustomers:
 class TierHistory:
     """The periods in which each customer held one tier. Loads must follow arrival order, but may be repeated.
 
-    Of a customer's records with the same ``arrived_at`` only the last counts, so no period is empty. If a load is cut
-    between two such records, the next one may have to take the open period back. Each stored period therefore also
-    holds the ``prior`` one and the last record ``merged``: a load needs just the open periods of its own customers.
+    The table has a row for each closed period, keyed by ``closed_no``, and one per customer for the open period. A
+    load reads only the latter. It holds the last record ``merged``, which makes repeats recognizable, and the
+    ``prior`` period: of a customer's records with the same ``arrived_at`` only the last counts, so if a load is cut
+    between two of them, the next may have to take the open period back and reopen the one before.
     """
 
     folder: Location
@@ -51,52 +57,50 @@ class TierHistory:
     def merge(self, load: DataFrame) -> None:
         versions = tier_versions(load, LOG_ARRIVAL).where("customer_id IS NOT NULL")
         customers = materialize(self._customers_with_news(versions))
-        starts = _period_starts(_timeline(versions, customers), versions)
-        # Every start opens its own period and closes the prior one; the table's merge prefers the closed form. The
-        # period that was open is marked as withdrawn, which any of those two forms overrides.
+        starts = _period_starts(materialize(_timeline(versions, customers)))
+        # Every start closes the prior period and bids to be the open one; the table keeps the highest bid.
         periods = starts.selectExpr(
             "customer_id",
             "merged",
-            """inline(array(
-                named_struct('version_no', version_no, 'period', period, 'valid_to', NULL, 'prior', prior),
-                named_struct('version_no', version_no - 1, 'period', prior, 'valid_to', arrived_at, 'prior', NULL)
-            ))""",
-        ).where("period IS NOT NULL")
-        withdrawn = customers.where("open IS NOT NULL").select("customer_id", "merged", "open.version_no")
-        self._table.upsert(union_all([periods, withdrawn]))
+            """stack(2, version_no - 1, version_no - 1, prior,  arrived_at, NULL,
+                        NULL,           version_no,     period, NULL,       prior)
+                    AS (closed_no,      version_no,     period, valid_to,   prior)""",
+        )
+        # The last closing is withdrawn by a row without a period. Unless it was taken back, it comes again above.
+        withdrawn = customers.where("open.prior IS NOT NULL").selectExpr(
+            "customer_id", "merged", "open.version_no - 1 AS closed_no"
+        )
+        self._table.upsert(union_all([periods.where("period IS NOT NULL"), withdrawn]))
 
     def read(self) -> DataFrame:
         """One row per period. ``valid_to`` is exclusive, and null for the current one."""
         periods = self._table.read().where("period IS NOT NULL")
         return periods.selectExpr("customer_id", "version_no", "period.*", "valid_to", "valid_to IS NULL AS is_current")
 
+    def enrich(self, orders: DataFrame, at: str = "arrived_at") -> DataFrame:
+        """Add the ``version_no`` and ``customer_tier`` of the period that holds each order's time ``at``, if any."""
+        periods = materialize(self.read().select("customer_id", "version_no", "tier", "valid_from"))
+        joined = asof_join(orders, {"period": periods}, "customer_id", at, ["valid_from"])
+        return joined.selectExpr(*orders.columns, "period.version_no", "period.tier AS customer_tier")
+
     @property
     def _table(self) -> UpsertTable:
-        key, order = ["customer_id", "version_no"], ["merged", "valid_to", "period"]
-        return UpsertTable(self.folder, lambda rows: latest_by(rows, key, order))
+        key, recency = ["customer_id", "closed_no"], ["merged", "version_no"]
+        return UpsertTable(self.folder, lambda rows: latest_by(rows, key, recency))
 
     def _customers_with_news(self, versions: DataFrame) -> DataFrame:
         """The customers with records not merged yet: the last of those as ``merged``, and their ``open`` period."""
         customers = versions.groupBy("customer_id").agg(F.max(F.struct(*LOG_ARRIVAL)).alias("merged"))
         if not self._table.exists():
             return customers.withColumn("open", F.lit(None).cast(_OPEN_PERIOD))
-        stored = self._table.read(matching=customers.select("customer_id"))
-        open_periods = stored.where("period IS NOT NULL AND valid_to IS NULL").selectExpr(
-            "customer_id", "struct(version_no, period, prior, merged) AS open"
-        )
+        stored = self._table.read().where("closed_no IS NULL")
+        open_periods = stored.selectExpr("customer_id", "struct(version_no, period, prior, merged) AS open")
         return customers.join(open_periods, "customer_id", "left").where("open IS NULL OR merged > open.merged")
 
 
-_PERIOD = "struct<tier string, valid_from timestamp>"
-_OPEN_PERIOD = (
-    f"struct<version_no bigint, period {_PERIOD}, prior {_PERIOD}, "
-    "merged struct<arrived_at timestamp, record_no bigint>>"
-)
-
-
 def _timeline(versions: DataFrame, customers: DataFrame) -> DataFrame:
-    """One tier per customer and instant: the starts of the last two stored periods, then the new records."""
-    shared = ("customer_id", "merged", "greatest(open.version_no - 1, 1) AS first_no")
+    """One tier per customer and instant: the starts of the prior and the open period, then the new records."""
+    shared = ("customer_id", "merged", "coalesce(open.version_no - int(open.prior IS NOT NULL), 1) AS first_no")
     fresh = (
         versions.join(customers, "customer_id")
         .where("open IS NULL OR struct(arrived_at, record_no) > open.merged")
@@ -107,12 +111,11 @@ def _timeline(versions: DataFrame, customers: DataFrame) -> DataFrame:
     return latest_by(both, ["customer_id", "arrived_at"], ["record_no"])
 
 
-def _period_starts(timeline: DataFrame, versions: DataFrame) -> DataFrame:
+def _period_starts(timeline: DataFrame) -> DataFrame:
     """The instants at which the tier changes, with their ``version_no``, ``period`` and ``prior`` period."""
     key, order = ["customer_id"], ["arrived_at"]
-    timeline = timeline.selectExpr("*", "struct(tier, arrived_at AS valid_from) AS period")
-    steps = with_preceding(timeline, key, order, {"before": last_of("period")}, sample_from=versions)
-    starts = steps.where("before IS NULL OR tier IS DISTINCT FROM before.tier")
-    folds = {"prior": last_of("period"), "earlier_starts": sum_of(F.lit(1))}
-    numbered = with_preceding(starts, key, order, folds, sample_from=versions)
+    steps = with_preceding(timeline, key, order, {"before": last_of(F.struct("tier"))})
+    starts = materialize(steps.where("before IS NULL OR tier IS DISTINCT FROM before.tier").drop("before"))
+    starts = starts.selectExpr("*", "struct(tier, arrived_at AS valid_from) AS period")
+    numbered = with_preceding(starts, key, order, {"prior": last_of("period"), "earlier_starts": sum_of(F.lit(1))})
     return numbered.selectExpr("*", "first_no + coalesce(earlier_starts, 0) AS version_no")

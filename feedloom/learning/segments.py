@@ -7,6 +7,7 @@ from dataclasses import astuple, dataclass, replace
 from functools import partial
 
 from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -91,8 +92,9 @@ def fit_segments(behaviour: DataFrame, segments: int = 4, seeds: Sequence[int] =
 def _centres(points: DataFrame, count: int, seeds: Sequence[int]) -> list[list[float]]:
     if len(few := points.take(count + 1)) <= count:
         return [point.features for point in few]
+    vectors = points.withColumn("features", array_to_vector(F.col("features")))
     starts = (KMeans(k=count, weightCol="weight", seed=seed, initSteps=count, tol=1e-3) for seed in seeds)
-    best = min(in_parallel(*(partial(start.fit, points) for start in starts)), key=_shortfall)
+    best = min(in_parallel(*(partial(start.fit, vectors) for start in starts)), key=_shortfall)
     return [centre.tolist() for centre in best.clusterCenters()]
 
 

@@ -25,14 +25,6 @@ def decode(messages: DataFrame, contract: Contract) -> DataFrame:
     return messages.transform(_decoder(contract))
 
 
-def peek(messages: DataFrame, contract: Contract, column: str) -> DataFrame:
-    """Add a single typed column without checking the others. It equals :func:`decode`'s wherever that succeeds."""
-    parsed = parse_fields(contract, coerce=False)
-    path = (contract.fields[contract.columns.index(column)],)
-    value = F.when(parsed.faults[path].isNull(), parsed.values[path])
-    return messages.transform(derivation(*parsed.steps, {column: value}))
-
-
 def explode_members(messages: DataFrame) -> DataFrame:
     """Replace ``payload`` by one row per top-level key: ``member_no``, ``field_name``, ``json_type`` and ``value``.
 

@@ -17,6 +17,9 @@ from feedloom.functions.instants import parse_epoch, parse_instant, parse_loose_
 
 MALFORMED = "malformed_json"
 
+# The inside of a JSON string without escapes.
+_UNESCAPED = r'[^"\\\x00-\x1f]*+'
+
 Step = Mapping[str, Column]
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -114,17 +117,22 @@ def _token_steps(contract: Contract) -> tuple[Step, ...]:
 
 
 def _plain_form(contract: Contract) -> str:
-    """The pattern of a compact payload with exactly the declared keys and nothing escaped; one group per field."""
-    members = []
-    for field in contract.fields:
+    """The pattern of a compact object with nothing escaped, with one group per field.
+
+    It has the declared keys in order and at most one more at the end, which is how a record usually grows.
+    """
+    members, keys = [], [re.escape(json.dumps(key)) for key in contract.keys]
+    for key, field in zip(keys, contract.fields):
         if field.kind == "object":
-            value = "()" + _plain_form(Contract(field.fields))
+            members.append(f"{key}:(){_plain_form(Contract(field.fields))}")
+        elif field.kind == "number":
+            members.append(f"{key}:({json_text.JSON_NUMBER})")
         else:
-            value = f"({json_text.JSON_NUMBER})" if field.kind == "number" else r'"([^"\\\x00-\x1f]*+)"'
-        members.append(f"{re.escape(json.dumps(field.key))}:{value}")
+            members.append(f'{key}:"({_UNESCAPED})"')
+    extra = f'(?:,(?!{"|".join(keys)})"{_UNESCAPED}":(?:"{_UNESCAPED}"|{json_text.JSON_NUMBER}|true|false|null))?'
     # A key that is declared twice must not make a payload that repeats it acceptable.
-    guard = "(?!)" if len(set(contract.keys)) < len(contract.keys) else ""
-    return guard + r"\{" + ",".join(members) + r"\}"
+    guard = "(?!)" if len(set(keys)) < len(keys) else ""
+    return guard + r"\{" + ",".join(members) + extra + r"\}"
 
 
 def _json_type_of(field: Field) -> str:

@@ -25,13 +25,13 @@ def value_counts(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
 def exact_quantiles(counts: DataFrame, keys: Sequence[str], value: str, shares: Mapping[str, Fraction]) -> DataFrame:
     """Per group of :func:`value_counts` and named share p, the value at rank ceil(p * n). Null keys form groups too."""
     # Keys are wrapped in a struct because a join treats its null fields as equal.
-    counts = counts.select(F.struct(*keys).alias("_group"), value, "frequency")
+    counts = counts.select(*keys, F.struct(*keys).alias("_group"), value, "frequency")
     totals = counts.groupBy("_group").agg(F.sum("frequency").alias("_total"))
-    ranked = lookup(with_preceding(counts, ["_group"], [value], {"_below": sum_of("frequency")}), totals, ["_group"])
+    ranked = lookup(with_preceding(counts, keys, [value], {"_below": sum_of("frequency")}), totals, ["_group"])
     smallest_reaching = (
         F.expr(
             f"min({value}) FILTER (WHERE (coalesce(_below, 0) + frequency) * {p.denominator} >= _total * {p.numerator})"
         ).alias(name)
         for name, p in shares.items()
     )
-    return ranked.groupBy("_group").agg(*smallest_reaching).select("_group.*", *shares)
+    return ranked.groupBy(*keys).agg(*smallest_reaching)

@@ -46,36 +46,42 @@ def sum_of(value: Column | str) -> Fold:
     return Fold(value, F.sum, lambda name, _: F.sum(name))
 
 
-def with_preceding(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    folds: Mapping[str, Fold],
-    sample_from: DataFrame | None = None,
-) -> DataFrame:
+def with_preceding(rows: DataFrame, keys: Sequence[str], order: Sequence[str], folds: Mapping[str, Fold]) -> DataFrame:
     """Add one column per fold, computed over the rows of the same key that come strictly earlier in ``order``.
 
-    The first row of a key gets nulls. Rows that tie in ``order`` follow each other in any order.
-
-    Finding hot keys counts and samples the input. If ``rows`` is expensive to compute, name the table that it derives
-    from in ``sample_from``.
+    The first row of a key gets nulls. Rows that tie in ``order`` follow each other in any order. ``rows`` is counted
+    and sampled before it is shuffled, so pass a table or a cached frame rather than an expensive plan.
     """
-    cuts = _cut_hot_keys(rows if sample_from is None else sample_from, keys, order)
+    cuts = _cut_hot_keys(rows, keys, order)
     rows = rows.withColumns({name: _as_column(fold.value) for name, fold in folds.items()})
     if cuts is None:
         return _fold_preceding(rows, keys, order, folds)
 
-    rows = _assign_pieces(rows, keys, order, *cuts)
-    position = F.struct(*order)
+    # Only rows with a value affect later pieces, so an as-of join does not read its facts for the carried rows.
+    with_value = rows.where(" OR ".join(f"{name} IS NOT NULL" for name in folds))
+    carried = _carried_in(_assign_pieces(with_value, keys, order, *cuts), keys, order, folds)
+    inputs = _assign_pieces(rows, keys, order, *cuts).drop("_last_piece").withColumn("_is_input", F.lit(True))
+    together = inputs.unionByName(carried, allowMissingColumns=True)
+    folded = _fold_preceding(together, [*keys, "_piece"], ["_is_input", *order], folds)
+    return folded.where("_is_input").drop("_piece", "_is_input")
+
+
+def _carried_in(rows: DataFrame, keys: Sequence[str], order: Sequence[str], folds: Mapping[str, Fold]) -> DataFrame:
+    """One row for each piece of a hot key, with the folds of all pieces before it."""
     summaries = (
         rows.where("_piece IS NOT NULL")
-        .groupBy(*keys, "_piece")
-        .agg(*(fold.of_piece(name, position).alias(name) for name, fold in folds.items()))
+        .groupBy(*keys, "_piece", "_last_piece")
+        .agg(*(fold.of_piece(name, F.struct(*order)).alias(name) for name, fold in folds.items()))
     )
-    carried = _fold_preceding(summaries, keys, ["_piece"], folds)
-    together = rows.withColumn("_is_input", F.lit(True)).unionByName(carried, allowMissingColumns=True)
-    folded = _fold_preceding(together, [*keys, "_piece"], ["_is_input", *order], folds)
-    return folded.where("_is_input").drop("_piece", "_is_input")
+    by_piece = Window.partitionBy(*keys).orderBy("_piece")
+    totals = summaries.withColumns(
+        {
+            **{name: fold.in_window(name).over(by_piece) for name, fold in folds.items()},
+            "_holds_until": F.coalesce(F.lead("_piece").over(by_piece), "_last_piece"),
+        }
+    )
+    following_pieces = F.expr("explode(sequence(_piece + 1, _holds_until)) AS _piece")
+    return totals.where("_piece < _holds_until").select(*keys, *folds, following_pieces)
 
 
 def _as_column(value: Column | str) -> Column:
@@ -126,7 +132,7 @@ def _assign_pieces(
 ) -> DataFrame:
     """Add ``_piece``: how many of its key's cuts lie before a row, by binary search; null for keys without cuts."""
     rows = _locate(rows, keys, order).join(F.broadcast(cuts), "_key_hash", "left")
-    rows = rows.withColumn("_piece", F.expr("if(_cuts IS NULL, NULL, 0)"))
+    rows = rows.selectExpr("*", "if(_cuts IS NULL, NULL, 0) AS _piece", "array_size(_cuts) AS _last_piece")
     for step in (1 << bit for bit in reversed(range(most_cuts.bit_length()))):
         rows = rows.withColumn("_piece", F.expr(f"_piece + if(get(_cuts, _piece + {step - 1}) < _position, {step}, 0)"))
     return rows.drop("_key_hash", "_position", "_cuts")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from feedloom.contracts import CUSTOMER, ORDER
 from feedloom.jobs.checked_customers import enrich_from_checked_customers
+from feedloom.jobs.customer_tables import TierHistory
 from feedloom.operators import enrich
 from feedloom.reports import join_audit
 from feedloom.sources.feeds import LOG_ARRIVAL, read_input_topics, read_table, read_tables
@@ -16,9 +17,9 @@ from feedloom.storage.tables import SnapshotTable
 
 def latest_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact the customer changelog to each customer's last record: the join's state as a table."""
-    # Copies are removed first, because a distinct count beside the winning row would sort the changelog twice.
-    versions = read_table(spark, data_dir, "customer_log").distinct()
-    latest = enrich.latest_customers(versions, LOG_ARRIVAL, version_count=F.count("*"))
+    changelog = read_table(spark, data_dir, "customer_log")
+    counts = changelog.groupBy("customer_id").agg(F.count_distinct("record_no").alias("version_count"))
+    latest = enrich.latest_customers(changelog, LOG_ARRIVAL).join(counts, "customer_id")
     return latest.select(*CUSTOMER.columns, "record_no", "arrived_at", "version_count")
 
 
@@ -43,11 +44,24 @@ def enrich_checked_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def enrich_at_creation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Match each order to the tier period in which it was made, which no delay in its delivery can change."""
+    orders, customers = read_tables(spark, data_dir, "order_log", "customer_log")
+    history = TierHistory(scratch_folder(spark, "tier-history"))
+    history.merge(customers)
+    return history.enrich(orders.drop("arrived_at"), at="created_at")
+
+
 def unmatched_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the orders that the join drops, with the reason and how long each would have had to wait."""
     return join_audit.unmatched_orders(*read_tables(spark, data_dir, "order_log", "customer_log"))
 
 
+def near_miss_customer_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the unknown customer ids of orders that differ from a known id only in case or padding."""
+    return join_audit.near_miss_customer_ids(*read_tables(spark, data_dir, "order_log", "customer_log"))
+
+
 def snapshot_asof_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how far a backfill against today's snapshot would differ from the tiers that orders had on arrival."""
     return join_audit.snapshot_asof_drift(*read_tables(spark, data_dir, "order_log", "customer_log"))

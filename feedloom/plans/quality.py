@@ -95,5 +95,10 @@ def hot_customer_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return topics.hot_keys(read_table(spark, data_dir, "order_topic"))
 
 
+def message_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the messages that are not keyed by their customer, and the customers spread over several partitions."""
+    return topics.key_audit(_by_product(spark, data_dir))
+
+
 def _by_product(spark: SparkSession, data_dir: str) -> dict[Product, DataFrame]:
     return {PRODUCTS[name]: feed for name, feed in read_input_topics(spark, data_dir).items()}

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.functions.instants import utc_day
+from feedloom.functions.values import ascii_lower
 from feedloom.operators.enrich import current_tiers, first_sightings, latest_customers, with_customer_at
 from feedloom.operators.joins import lookup
 from feedloom.operators.screening import screen_feeds
@@ -40,6 +41,23 @@ def unmatched_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
+def near_miss_customer_ids(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """The unknown ids of orders that would be known ones but for outer spaces or ASCII case.
+
+    The join matches ids exactly, so these orders are lost to a producer's formatting, not to a missing customer.
+    ``suggested_id`` is the candidate with the most customer records, and of those the smallest.
+    """
+    folded = ascii_lower(F.trim("customer_id")).alias("folded_id")
+    record_count = F.count_distinct("record_no").alias("record_count")
+    known = customers.groupBy("customer_id").agg(record_count)
+    candidates = known.groupBy(folded).agg(
+        F.expr("min_by(customer_id, struct(-record_count, customer_id)) AS suggested_id"),
+        F.count("*").alias("candidate_count"),
+    )
+    unknown = orders.groupBy("customer_id").agg(record_count).join(known, "customer_id", "left_anti")
+    return unknown.select("*", folded).join(candidates, "folded_id").drop("folded_id")
+
+
 def snapshot_asof_drift(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Count order records and customers by the tier at arrival and the tier that today's snapshot would give them."""
     at_arrival = with_customer_at(orders.select("customer_id", *LOG_ARRIVAL), customers, LOG_ARRIVAL)

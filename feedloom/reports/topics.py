@@ -1,4 +1,4 @@
-"""Whether retained topics are fit for replay and for keyed processing. Payloads are not read."""
+"""Whether retained topics are fit for replay and for keyed processing."""
 
 from __future__ import annotations
 
@@ -8,6 +8,8 @@ from math import ceil
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedloom.contracts import Product
+from feedloom.operators.decode import decode
 from feedloom.operators.running import max_of, with_preceding
 from feedloom.operators.unions import union_labelled
 from feedloom.sources.feeds import TOPIC_ARRIVAL
@@ -51,9 +53,38 @@ def hot_keys(messages: DataFrame, min_share: float = 0.005, tolerance: float = 0
         .groupBy("merge_group")
         .agg(F.count("*").alias("messages"), F.expr(f"approx_top_k_accumulate(msg_key, {capacity}) AS sketch"))
     )
-    merged = partial.selectExpr("sum(messages) AS total_count", f"approx_top_k_combine(sketch, {capacity}) AS sketch")
+    # Grouping by a constant gives no row for an empty topic, where a global aggregate would have no sketch to return.
+    merged = partial.groupBy(F.lit("all")).agg(
+        F.sum("messages").alias("total_count"), F.expr(f"approx_top_k_combine(sketch, {capacity}) AS sketch")
+    )
     return (
         merged.selectExpr("total_count", f"inline(approx_top_k_estimate(sketch, {most_keys})) AS (msg_key, est_count)")
         .selectExpr("msg_key", "est_count", "est_count / total_count AS est_share", "total_count")
         .where(F.col("est_share") >= min_share - tolerance / 2)
     )
+
+
+def key_audit(feeds: Mapping[Product, DataFrame]) -> DataFrame:
+    """Per feed, how many decodable messages are not keyed by their customer, and how many customers that splits.
+
+    A broker keeps order only within a partition. A customer whose messages lie in several can be overtaken by their
+    own older records, which then win, since the last to arrive is the current one.
+    """
+    decoded = union_labelled({product.name: decode(feed, product.contract) for product, feed in feeds.items()}, "feed")
+    customers = (
+        decoded.where("error_code IS NULL")
+        .groupBy("feed", "customer_id")
+        .agg(
+            F.count("*").alias("messages"),
+            F.expr("count_if(msg_key IS NULL) AS unkeyed"),
+            F.expr("count_if(msg_key != customer_id) AS miskeyed"),
+            F.expr("min(partition_no) < max(partition_no) AS is_split"),
+        )
+    )
+    return customers.groupBy("feed").agg(
+        F.sum("messages").alias("message_count"),
+        F.sum("unkeyed").alias("unkeyed_count"),
+        F.sum("miskeyed").alias("miskeyed_count"),
+        F.count("*").alias("customer_count"),
+        F.count_if("is_split").alias("split_customer_count"),
+    )

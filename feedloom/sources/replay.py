@@ -58,7 +58,9 @@ class Replay:
         self._deliveries += 1
         delivery = self._folder / f"delivery-{self._deliveries}"
         files = self._files_per_batch * max(1, round(count / self._rows_per_batch))
-        rows.repartitionByRange(files, *self._order).write.option("maxRecordsPerFile", 0).parquet(delivery.path)
+        # The input partition is the last sort key, so that even a mass of identical rows can be cut.
+        ranges = rows.withColumn("_source", F.spark_partition_id()).repartitionByRange(files, *self._order, "_source")
+        ranges.drop("_source").write.option("maxRecordsPerFile", 0).parquet(delivery.path)
         # The file source takes files by modification time, and a file's name holds the number of its range.
         for name in sorted(delivery.children(), key=lambda name: int(name.split("-")[1])):
             self._file_clock += 1

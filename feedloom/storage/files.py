@@ -40,7 +40,10 @@ class Location:
         """The sorted names in this folder, without those that Spark's readers skip; empty if it does not exist."""
         if not self.exists():
             return []
-        names = (status.getPath().getName() for status in self._file_system.listStatus(self._hadoop_path))
+        # Joining the paths inside the JVM takes a few calls in all, instead of a few per entry.
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(self._file_system.listStatus(self._hadoop_path))
+        listing = self._java("scala.Predef").genericWrapArray(paths).mkString("\n")
+        names = (path.rpartition("/")[2] for path in listing.splitlines())
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def size_in_bytes(self) -> int:
@@ -67,9 +70,12 @@ class Location:
     def set_modified(self, epoch_millis: int) -> None:
         self._file_system.setTimes(self._hadoop_path, epoch_millis, -1)
 
+    def _java(self, class_name: str) -> Any:
+        return getattr(self.spark._jvm, class_name)
+
     @cached_property
     def _hadoop_path(self) -> Any:
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        return self._java("org.apache.hadoop.fs.Path")(self.path)
 
     @cached_property
     def _file_system(self) -> Any:

@@ -205,12 +205,10 @@ class UpsertTable(VersionedFolder):
         """As a sink, upsert each batch. A replayed one changes no row."""
         self.upsert(rows)
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows; with ``matching``, only those that agree with one of its rows on all its (key) columns."""
+    def read(self) -> DataFrame:
+        """The current rows. A filter on key columns reaches the parts before they are merged."""
         parts = self._parts_of(self.version())
         rows = self.folder.spark.read.parquet(*self._paths(parts))
-        if matching is not None:
-            rows = rows.join(matching, matching.columns, "left_semi")
         return rows if len(parts) == 1 else self.merge(rows)
 
     def superseded(self) -> list[str]:

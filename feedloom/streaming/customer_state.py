@@ -7,11 +7,11 @@ customer to one task, and every row through Python. Here orders never enter the
    that update mode emits those records. Partial aggregation leaves one touch per customer and task.
 2. The batch function puts those records ahead of the batch's own customer records and runs the same as-of join as
    the batch jobs, which splits hot keys.
-3. It then appends each customer's last record to a changelog, which the aggregation reads as a further source. The
+3. It then appends each customer's last record to a folder, which the aggregation reads as a further source. The
    state therefore always describes the moment just before the current batch, as step 2 needs it.
 
 A batch costs time in proportion to its own size, not to the number of customers. Since every batch must find the
-changelog of the one before, queries use a processing-time trigger; ``availableNow`` lists its files only once.
+records of the one before, queries use a processing-time trigger; ``availableNow`` lists its files only once.
 """
 
 from __future__ import annotations
@@ -26,7 +26,8 @@ from feedloom.functions.instants import as_interval
 from feedloom.operators.enrich import latest_customers
 from feedloom.operators.joins import asof_join
 from feedloom.storage.tables import AppendTable
-from feedloom.streaming.runner import StreamSettings
+from feedloom.streaming.handover import Handover
+from feedloom.streaming.runner import MicroBatch, Outputs, StreamSettings
 
 _SEED_BATCH = -1
 
@@ -49,18 +50,18 @@ class CustomerState:
         self._kept = [*attributes, "arrived_at"]
         self._arrival = list(arrival)
         self._lifetime = lifetime
-        self._changelog = AppendTable(settings.checkpoint / "customer_changelog")
-        self._changelog_schema = self._entries(customers, 0).schema
+        self._updates = Handover(settings.checkpoint / "customer_updates")
+        self._update_schema = self._entries(customers, 0).schema
 
     def seed(self, history: DataFrame) -> None:
         """Start from one record per customer. This is done once, and anything from the stream takes precedence."""
-        self._changelog.append(self._entries(history, _SEED_BATCH), _SEED_BATCH)
+        AppendTable(self._updates.folder).append(self._entries(history, _SEED_BATCH), _SEED_BATCH)
 
     def recall(self, requests: DataFrame) -> DataFrame:
         """A stream of what was known, before each batch, about the ``customer_id`` values of that batch's requests."""
-        folder = self._changelog.folder
+        folder = self._updates.folder
         folder.make_folder()
-        reader = requests.sparkSession.readStream.schema(self._changelog_schema).option("recursiveFileLookup", True)
+        reader = requests.sparkSession.readStream.schema(self._update_schema).option("recursiveFileLookup", True)
         touches = reader.parquet(folder.path).unionByName(
             requests.select("customer_id", "arrived_at"), allowMissingColumns=True
         )
@@ -83,10 +84,11 @@ class CustomerState:
         versions["customer"] = fresh.unionByName(self._from_the_beginning(recalled, "written_in").drop("written_in"))
         return asof_join(orders, versions, "customer_id", "arrived_at", ["valid_from", *self._arrival[1:]])
 
-    def append(self, customers: DataFrame, batch_no: int) -> None:
-        """As a sink for a batch's customer records, make them known to all later batches."""
-        latest = latest_customers(customers.select("customer_id", *self._kept, *self._arrival[1:]), self._arrival)
-        self._changelog.append(self._entries(latest, batch_no), batch_no)
+    def update(self, batch: MicroBatch, accepted: DataFrame | None = None) -> Outputs:
+        """The output that makes a batch's ``customers``, or just the ``accepted`` ones, known to all later batches."""
+        if batch.counts["customers"]:
+            records = (accepted or batch["customers"]).select("customer_id", *self._kept, *self._arrival[1:])
+            yield self._entries(latest_customers(records, self._arrival), batch.number), self._updates
 
     def _entries(self, customers: DataFrame, batch_no: int) -> DataFrame:
         return customers.selectExpr("customer_id", *self._kept, f"CAST({batch_no} AS bigint) AS written_in")

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from feedloom.functions.instants import as_interval, micros_between, to_micros
 from feedloom.storage.tables import Sink
-from feedloom.streaming.runner import MicroBatch, StreamSettings, start
+from feedloom.streaming.runner import MicroBatch, Outputs, StreamSettings, start
 
 
 def start_dedupe(
@@ -52,8 +52,7 @@ def start_dedupe(
         *(name if name in from_key else f"first.{name}" for name in records.columns)
     )
 
-    def handle(batch: MicroBatch) -> None:
-        if not batch.lacks("firsts"):
-            batch.write((batch["firsts"], kept))
+    def route(batch: MicroBatch) -> Outputs:
+        yield batch["firsts"], kept
 
-    return start({"firsts": firsts}, handle, settings)
+    return start({"firsts": firsts}, route, settings)

@@ -14,7 +14,7 @@ from feedloom.sources.feeds import LOG_ARRIVAL
 from feedloom.storage.tables import Sink
 from feedloom.streaming.customer_state import CustomerState
 from feedloom.streaming.handover import Handover
-from feedloom.streaming.runner import MicroBatch, StreamSettings, cached, start
+from feedloom.streaming.runner import MicroBatch, Outputs, StreamSettings, start
 
 
 def start_log_enrichment(
@@ -23,14 +23,13 @@ def start_log_enrichment(
     """Add the known customer's tier, name and email to each order. Orders of unknown customers are dropped."""
     state = CustomerState(customers, ["tier", "full_name", "email"], LOG_ARRIVAL, settings)
 
-    def handle(batch: MicroBatch) -> None:
-        if batch.lacks("orders", "customers"):
-            return
+    def route(batch: MicroBatch) -> Outputs:
         found = matched(state.resolve(batch["orders"], batch["recalled"], batch["customers"]))
         attributes = ("customer_tier", "customer.full_name AS customer_name", "customer.email AS customer_email")
-        batch.write((found.selectExpr(*orders.columns, *attributes), enriched), (batch["customers"], state))
+        yield found.selectExpr(*orders.columns, *attributes), enriched
+        yield from state.update(batch)
 
-    return start({"orders": orders, "customers": customers, "recalled": state.recall(orders)}, handle, settings)
+    return start({"orders": orders, "customers": customers}, route, settings, {"recalled": state.recall(orders)})
 
 
 def start_expiring_enrichment(
@@ -54,13 +53,12 @@ def start_expiring_enrichment(
         "age_us": F.when(is_alive, age),
     }
 
-    def handle(batch: MicroBatch) -> None:
-        if batch.lacks("orders", "customers"):
-            return
+    def route(batch: MicroBatch) -> Outputs:
         resolved = state.resolve(batch["orders"], batch["recalled"], batch["customers"])
-        batch.write((resolved.withColumns(verdict).drop("customer"), sink), (batch["customers"], state))
+        yield resolved.withColumns(verdict).drop("customer"), sink
+        yield from state.update(batch)
 
-    return start({"orders": orders, "customers": customers, "recalled": state.recall(orders)}, handle, settings)
+    return start({"orders": orders, "customers": customers}, route, settings, {"recalled": state.recall(orders)})
 
 
 def start_buffered_enrichment(
@@ -81,9 +79,7 @@ def start_buffered_enrichment(
     waiting = _waiting_orders(settings)
     limit = to_micros(patience)
 
-    def handle(batch: MicroBatch) -> None:
-        if batch.lacks("orders", "customers"):
-            return
+    def route(batch: MicroBatch) -> Outputs:
         candidates = waiting.joined_by(batch["orders"], batch.number)
         debuts = first_sightings(batch["customers"], LOG_ARRIVAL)
         resolved = state.resolve(candidates, batch["recalled"], batch["customers"], debut=debuts)
@@ -97,15 +93,13 @@ def start_buffered_enrichment(
             "if(customer IS NOT NULL, customer.tier, debut.first_tier) AS customer_tier",
             f"if(customer IS NOT NULL, 0, {wait}) AS wait_us",
         )
-        with cached(judged):
-            batch.write(
-                (judged.where("outcome != 'expired'"), released),
-                (judged.where("outcome = 'expired'").select(*orders.columns), expired),
-                (judged.where("outcome IS NULL").select(*orders.columns), waiting),
-                (batch["customers"], state),
-            )
-
-    return start({"orders": orders, "customers": customers, "recalled": state.recall(orders)}, handle, settings)
+        batch.cache(judged)
+        yield judged.where("outcome != 'expired'"), released
+        yield judged.where("outcome = 'expired'").select(*orders.columns), expired
+        yield judged.where("outcome IS NULL").select(*orders.columns), waiting
+        yield from state.update(batch)
+
+    return start({"orders": orders, "customers": customers}, route, settings, {"recalled": state.recall(orders)})
 
 
 def expire_waiting_orders(expired: Sink, settings: StreamSettings) -> None:

@@ -5,10 +5,11 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from feedloom.contracts import ENRICHED, ORDER, ORDERS
-from feedloom.operators.decode import peek
+from feedloom.contracts import ENRICHED, ORDERS
+from feedloom.functions.json_text import candidate_strings
 from feedloom.operators.encode import from_wire_names, to_messages
 from feedloom.operators.enrich import latest_customers, matched, shape_enriched
 from feedloom.operators.screening import ScreenedFeeds, screen_feeds
@@ -16,7 +17,7 @@ from feedloom.operators.validate import ErrorPolicy, dead_letters, good_records,
 from feedloom.sources.feeds import LOG_ARRIVAL, TOPIC_ARRIVAL
 from feedloom.storage.tables import Sink
 from feedloom.streaming.customer_state import CustomerState
-from feedloom.streaming.runner import MicroBatch, StreamSettings, start
+from feedloom.streaming.runner import MicroBatch, Outputs, StreamSettings, start
 
 
 @dataclass(frozen=True)
@@ -69,22 +70,23 @@ def start_enrichment(
         known = latest_customers(history.select("customer_id", "tier", *LOG_ARRIVAL), LOG_ARRIVAL)
         state.seed(known.selectExpr("*", "'history' AS tier_source"))
 
-    def handle(batch: MicroBatch) -> None:
-        if batch.lacks("orders", "customers"):
-            return
+    def route(batch: MicroBatch) -> Outputs:
         feeds = ScreenedFeeds(batch["orders"], batch["customers"])
         if on_error == ErrorPolicy.FAIL:
             feeds.require_valid()
         good_customers = feeds.good_customers()
         resolved = state.resolve(feeds.good_orders(), batch["recalled"], good_customers)
-        enriched = shape_enriched(matched(resolved), keep=[*TOPIC_ARRIVAL, "customer.tier_source"])
-        outputs = [(enriched, sinks.enriched), (feeds.dead_letters(), sinks.dead_letters), (good_customers, state)]
+        yield shape_enriched(matched(resolved), keep=[*TOPIC_ARRIVAL, "customer.tier_source"]), sinks.enriched
+        yield feeds.dead_letters(), sinks.dead_letters
         if sinks.unmatched is not None:
-            outputs.append((resolved.where("customer IS NULL").drop("customer"), sinks.unmatched))
-        batch.write(*outputs)
+            batch.cache(resolved)
+            yield resolved.where("customer IS NULL").drop("customer"), sinks.unmatched
+        yield from state.update(batch, good_customers)
 
-    recalled = state.recall(peek(order_messages, ORDER, "customer_id"))
-    return start({"orders": streams.orders, "customers": customers, "recalled": recalled}, handle, settings)
+    # Asking for too many customers is harmless, so this branch of the plan does without a second full decoding.
+    requests = order_messages.withColumn("customer_id", F.explode(candidate_strings(F.col("payload"), "customerId")))
+    inputs = {"orders": streams.orders, "customers": customers}
+    return start(inputs, route, settings, {"recalled": state.recall(requests)})
 
 
 def start_static_enrichment(
@@ -96,9 +98,9 @@ def start_static_enrichment(
     """
     tiers = snapshot.selectExpr("customer_id", "tier AS customer_tier")
 
-    def handle(batch: MicroBatch) -> None:
+    def route(batch: MicroBatch) -> Outputs:
         orders = batch["orders"]
-        records = shape_enriched(good_records(orders).join(tiers, "customer_id"), keep=TOPIC_ARRIVAL)
-        batch.write((records, enriched), (dead_letters(orders, ORDERS), rejected))
+        yield shape_enriched(good_records(orders).join(tiers, "customer_id"), keep=TOPIC_ARRIVAL), enriched
+        yield dead_letters(orders, ORDERS), rejected
 
-    return start({"orders": screen(order_messages, ORDERS)}, handle, settings)
+    return start({"orders": screen(order_messages, ORDERS)}, route, settings)

@@ -1,4 +1,4 @@
-"""Rows that wait for something: what one micro-batch leaves for the next.
+"""What one micro-batch leaves for the next, such as orders that wait for something.
 
 Waiting rows are kept as a table, not as a list in keyed state, because a single key may have any number of them.
 """
@@ -15,12 +15,12 @@ class Handover:
     """One part per batch, each replacing the one before. A replayed batch finds the same rows as its first attempt."""
 
     def __init__(self, folder: Location):
-        self._folder = folder
+        self.folder = folder
         self._written: list[Location] = []
 
     def joined_by(self, newcomers: DataFrame, batch_no: int) -> DataFrame:
         """``newcomers`` together with the rows that earlier batches left waiting."""
-        earlier = [number for number in numbered_parts(self._folder, "batch_no") if number < batch_no]
+        earlier = [number for number in numbered_parts(self.folder, "batch_no") if number < batch_no]
         if not earlier or (self._part(earlier[-1]) / "_CLOSED").exists():
             return newcomers
         waiting = newcomers.sparkSession.read.schema(newcomers.schema).parquet(self._part(earlier[-1]).path)
@@ -39,10 +39,10 @@ class Handover:
 
     def close(self) -> tuple[DataFrame, int]:
         """Stop waiting: return the rows that are left and the batch that left them. No later batch will get them."""
-        batch_no = numbered_parts(self._folder, "batch_no")[-1]
+        batch_no = numbered_parts(self.folder, "batch_no")[-1]
         part = self._part(batch_no)
         (part / "_CLOSED").make_folder()
         return part.spark.read.parquet(part.path), batch_no
 
     def _part(self, batch_no: int) -> Location:
-        return self._folder / f"batch_no={batch_no}"
+        return self.folder / f"batch_no={batch_no}"

@@ -19,7 +19,7 @@ from feedloom.operators.validate import dead_letters, good_records, screen
 from feedloom.sources.feeds import LOG_ARRIVAL, MESSAGE_SCHEMA, TOPIC_ARRIVAL
 from feedloom.storage.files import Location
 from feedloom.storage.tables import Sink, UpsertTable
-from feedloom.streaming.runner import MicroBatch, StreamSettings, start
+from feedloom.streaming.runner import MicroBatch, Outputs, StreamSettings, start
 
 
 def start_archive(feeds: Mapping[str, DataFrame], archive: Location, settings: StreamSettings) -> StreamingQuery:
@@ -38,11 +38,11 @@ def start_quarantine(
 ) -> StreamingQuery:
     """Split a raw stream into the typed rows that pass the product's rules and dead letters for all others."""
 
-    def handle(batch: MicroBatch) -> None:
-        screened = batch["screened"]
-        batch.write((good_records(screened), good), (dead_letters(screened, product), dead))
+    def route(batch: MicroBatch) -> Outputs:
+        yield good_records(batch["screened"]), good
+        yield dead_letters(batch["screened"], product), dead
 
-    return start({"screened": screen(messages, product)}, handle, settings)
+    return start({"screened": screen(messages, product)}, route, settings)
 
 
 def start_consumer(
@@ -51,13 +51,12 @@ def start_consumer(
     """Load the messages that conform to a contract as normalized records; quarantine the rest with their violations."""
     checked = conform_messages(messages, contract).withColumn("payload", F.when(~conforms(), F.col("payload")))
 
-    def handle(batch: MicroBatch) -> None:
+    def route(batch: MicroBatch) -> Outputs:
         rows = batch["checked"]
-        records = rows.where(conforms()).select(*TOPIC_ARRIVAL, *contract.columns)
-        violating = rows.where(~conforms()).select(*TOPIC_ARRIVAL, "payload", "violations")
-        batch.write((to_wire_names(records, contract), accepted), (violating, rejected))
+        yield to_wire_names(rows.where(conforms()).select(*TOPIC_ARRIVAL, *contract.columns), contract), accepted
+        yield rows.where(~conforms()).select(*TOPIC_ARRIVAL, "payload", "violations"), rejected
 
-    return start({"checked": checked}, handle, settings)
+    return start({"checked": checked}, route, settings)
 
 
 def serving_table(folder: Location) -> UpsertTable:
@@ -70,9 +69,8 @@ def start_order_serving(
 ) -> StreamingQuery:
     """Upsert enriched records, arriving in any order, into a :func:`serving_table`. Nothing is validated."""
 
-    def handle(batch: MicroBatch) -> None:
-        records = batch["enriched"]
-        with_id = unnest_order(records.where("order_rec.order_id IS NOT NULL"))
-        batch.write((with_id, table), (records.where("order_rec.order_id IS NULL"), without_id))
+    def route(batch: MicroBatch) -> Outputs:
+        yield unnest_order(batch["enriched"].where("order_rec.order_id IS NOT NULL")), table
+        yield batch["enriched"].where("order_rec.order_id IS NULL"), without_id
 
-    return start({"enriched": enriched}, handle, settings)
+    return start({"enriched": enriched}, route, settings)

@@ -1,10 +1,10 @@
-"""Start a query that feeds several streams into one batch function under one checkpoint."""
+"""Start a query that leads several streams to several sinks under one checkpoint."""
 
 from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from functools import partial
 
@@ -29,6 +29,8 @@ STATE_DEFAULTS = {
 _ADAPTIVE = "spark.sql.adaptive.enabled"
 _MIN_ROWS_PER_TASK = 50_000
 
+Outputs = Iterator[tuple[DataFrame, Sink]]
+
 
 @dataclass(frozen=True)
 class StreamSettings:
@@ -53,26 +55,29 @@ class MicroBatch:
     counts: Mapping[str, int]
     clock_micros: int
     rows: DataFrame
+    at_end: ExitStack
 
     def __getitem__(self, stream: str) -> DataFrame:
         return self.rows.where(f"{stream} IS NOT NULL").select(f"{stream}.*")
 
-    def lacks(self, *streams: str) -> bool:
-        """Whether these streams are all empty. Never true for the first batch, which has to create the outputs."""
-        return self.number > 0 and not any(self.counts[stream] for stream in streams)
-
-    def write(self, *outputs: tuple[DataFrame, Sink]) -> None:
-        """Append each frame to its sink, side by side. If one fails, the whole batch is offered again."""
-        in_parallel(*(partial(sink.append, rows, self.number) for rows, sink in outputs))
+    def cache(self, rows: DataFrame) -> None:
+        """Keep a frame that several outputs share until the batch ends. Parts lost with an executor are recomputed."""
+        self.at_end.callback(rows.persist().unpersist)
 
 
 def start(
-    streams: Mapping[str, DataFrame], handle: Callable[[MicroBatch], None], settings: StreamSettings
+    inputs: Mapping[str, DataFrame],
+    route: Callable[[MicroBatch], Outputs],
+    settings: StreamSettings,
+    lookups: Mapping[str, DataFrame] | None = None,
 ) -> StreamingQuery:
-    """Call ``handle`` for each micro-batch. An aggregated stream contributes the groups that the batch touched.
+    """For each micro-batch, append every frame that ``route`` yields to its sink. If one fails, the batch is redone.
 
-    The batch is computed once and cached, however many outputs ``handle`` writes.
+    The batch is computed once and cached, and its outputs are written side by side. An aggregated stream contributes
+    the groups that the batch touched. Batches with rows in none of the ``inputs``, or only in ``lookups``, are not
+    routed, except for the first, which creates the outputs.
     """
+    streams = {**inputs, **(lookups or {})}
     together = union_all(stream.selectExpr(f"struct(*) AS {name}") for name, stream in streams.items())
     arrivals = [f"unix_micros({name}.arrived_at)" for name, stream in streams.items() if "arrived_at" in stream.columns]
     clock = f"coalesce(max(coalesce({', '.join([*arrivals, 'NULL'])})), 0)"
@@ -80,13 +85,18 @@ def start(
     adaptive = {_ADAPTIVE: spark.conf.get(_ADAPTIVE)}
 
     def run_batch(rows: DataFrame, number: int) -> None:
-        with cached(rows):
-            clock_micros, *counts = rows.selectExpr(clock, *(f"count({name})" for name in streams)).first()
+        with ExitStack() as at_end:
+            at_end.callback(rows.persist().unpersist)
+            clock_micros, *totals = rows.selectExpr(clock, *(f"count({name})" for name in streams)).first()
+            counts = dict(zip(streams, totals))
+            if number > 0 and not any(counts[name] for name in inputs):
+                return
             # A small batch is handled by few tasks and leaves few files, however many partitions the state has.
-            gathered = rows.coalesce(1 + sum(counts) // _MIN_ROWS_PER_TASK)
+            gathered = rows.coalesce(1 + sum(totals) // _MIN_ROWS_PER_TASK)
+            batch = MicroBatch(number, counts, clock_micros, gathered, at_end)
             # Spark turns adaptive execution off for the stateful operators, which have finished by now.
             with session_settings(rows.sparkSession, adaptive):
-                handle(MicroBatch(number, dict(zip(streams, counts)), clock_micros, gathered))
+                in_parallel(*(partial(sink.append, output, number) for output, sink in route(batch)))
 
     # A starting query copies the session's settings, so the defaults need to be there only for that moment.
     defaults = {name: value for name, value in STATE_DEFAULTS.items() if spark.conf.get(name, None) is None}
@@ -94,16 +104,6 @@ def start(
         return settings.writer(together).outputMode("update").foreachBatch(run_batch).start()
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[None]:
-    """Keep ``rows`` on the executors while a block writes several outputs from them. Lost parts are recomputed."""
-    rows.persist()
-    try:
-        yield
-    finally:
-        rows.unpersist()
-
-
 def drain(query: StreamingQuery) -> StreamingQuery:
     """Let a query process all input that is available, then stop it. It can be started again from its checkpoint."""
     with _stopping(query):

@@ -12,7 +12,7 @@ from feedloom.operators.running import last_of, with_preceding
 from feedloom.sources.feeds import LOG_ARRIVAL
 from feedloom.storage.tables import Sink
 from feedloom.streaming.customer_state import CustomerState
-from feedloom.streaming.runner import MicroBatch, StreamSettings, start
+from feedloom.streaming.runner import MicroBatch, Outputs, StreamSettings, start
 
 
 def start_tier_changes(customers: DataFrame, events: Sink, settings: StreamSettings) -> StreamingQuery:
@@ -27,13 +27,12 @@ def start_tier_changes(customers: DataFrame, events: Sink, settings: StreamSetti
     kind = F.when(F.col("old_tier").isNull(), "new").when(is_upgrade, "upgrade").otherwise("downgrade")
     event = ["record_no", "customer_id", "old_tier", F.col("tier").alias("new_tier"), kind.alias("change_kind")]
 
-    def handle(batch: MicroBatch) -> None:
-        if batch.lacks("customers"):
-            return
+    def route(batch: MicroBatch) -> Outputs:
         # Without arrival columns, a recalled tier sorts ahead of its customer's new records.
         timeline = batch["customers"].unionByName(batch["recalled"].drop("arrived_at"), allowMissingColumns=True)
         steps = with_preceding(timeline, ["customer_id"], LOG_ARRIVAL, {"old_tier": last_of("tier")})
         changes = steps.where("record_no IS NOT NULL AND tier IS DISTINCT FROM old_tier")
-        batch.write((changes.select(*event, "arrived_at"), events), (batch["customers"], state))
+        yield changes.select(*event, "arrived_at"), events
+        yield from state.update(batch)
 
-    return start({"customers": usable, "recalled": state.recall(usable)}, handle, settings)
+    return start({"customers": usable}, route, settings, {"recalled": state.recall(usable)})

@@ -12,7 +12,7 @@ from feedloom.contracts import STATUSES
 from feedloom.functions.instants import shifted
 from feedloom.storage.tables import Sink
 from feedloom.streaming.handover import Handover
-from feedloom.streaming.runner import MicroBatch, StreamSettings, cached, start
+from feedloom.streaming.runner import MicroBatch, Outputs, StreamSettings, start
 
 
 def start_unpaid_alerts(
@@ -38,9 +38,7 @@ def start_unpaid_alerts(
     )
     open_orders = Handover(settings.checkpoint / "open_orders")
 
-    def handle(batch: MicroBatch) -> None:
-        if batch.lacks("progress"):
-            return
+    def route(batch: MicroBatch) -> Outputs:
         touched = batch["progress"].where("order_id IS NOT NULL")
         opened = touched.where("just_opened").select(
             "order_id", "opening.record_no", "opening.customer_id", "opening.deadline_at"
@@ -48,7 +46,8 @@ def start_unpaid_alerts(
         in_time = touched.where("followed_at <= opening.deadline_at").select("order_id")
         unpaid = open_orders.joined_by(opened, batch.number).join(in_time, "order_id", "left_anti")
         overdue = f"unix_micros(deadline_at) < {batch.clock_micros}"
-        with cached(unpaid):
-            batch.write((unpaid.where(overdue), alerts), (unpaid.where(f"NOT {overdue}"), open_orders))
+        batch.cache(unpaid)
+        yield unpaid.where(overdue), alerts
+        yield unpaid.where(f"NOT {overdue}"), open_orders
 
-    return start({"progress": progress}, handle, settings)
+    return start({"progress": progress}, route, settings)

@@ -21,7 +21,7 @@ from feedloom.operators.validate import screen
 from feedloom.reports.revenue import payments
 from feedloom.storage.files import Location
 from feedloom.storage.tables import Sink, UpsertTable
-from feedloom.streaming.runner import MicroBatch, StreamSettings, start
+from feedloom.streaming.runner import MicroBatch, Outputs, StreamSettings, start
 
 
 def revenue_table(folder: Location) -> UpsertTable:
@@ -52,11 +52,11 @@ def start_revenue_windows(
     )
     mistimed = paid.where(~on_time).selectExpr("*", "if(created_at < arrived_at, 'late', 'future_dated') AS reason")
 
-    def handle(batch: MicroBatch) -> None:
-        if not batch.lacks("hourly", "mistimed"):
-            batch.write((batch["hourly"], totals), (batch["mistimed"], set_aside))
+    def route(batch: MicroBatch) -> Outputs:
+        yield batch["hourly"], totals
+        yield batch["mistimed"], set_aside
 
-    return start({"hourly": hourly, "mistimed": mistimed}, handle, settings)
+    return start({"hourly": hourly, "mistimed": mistimed}, route, settings)
 
 
 def reject_rate_table(folder: Location) -> UpsertTable:
@@ -97,8 +97,7 @@ def start_reject_alerts(
         )
     )
 
-    def handle(batch: MicroBatch) -> None:
-        if not batch.lacks("rates"):
-            windows.upsert(batch["rates"])
+    def route(batch: MicroBatch) -> Outputs:
+        yield batch["rates"], windows
 
-    return start({"rates": rates}, handle, settings)
+    return start({"rates": rates}, route, settings)

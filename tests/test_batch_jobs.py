@@ -168,12 +168,16 @@ def test_late_and_repeated_loads_never_set_a_customer_back(spark, folder):
 
 def test_a_load_cut_inside_one_instant_can_take_a_period_back(spark, folder):
     history = TierHistory(folder)
-    first = [customer(1, "c", "GOLD"), customer(5, "c", "SILVER")]
+    first = [customer(0, "c", "BRONZE"), customer(1, "c", "GOLD"), customer(5, "c", "SILVER")]
     for load in (first, [customer(6, "c", "GOLD", at(seconds=5))], first):
         history.merge(frame(spark, "customer_log", load))
-    assert rows_of(history.read()) == [("c", 1, "GOLD", at(seconds=1), None, True)]
+    assert rows_of(history.read(), "version_no", "tier", "is_current") == [(1, "BRONZE", False), (2, "GOLD", True)]
     history.merge(frame(spark, "customer_log", [customer(9, "c", None)]))
-    assert rows_of(history.read(), "version_no", "tier", "valid_to") == [(1, "GOLD", at(seconds=9)), (2, None, None)]
+    assert rows_of(history.read(), "version_no", "tier", "valid_from", "valid_to") == [
+        (1, "BRONZE", START, at(seconds=1)),
+        (2, "GOLD", at(seconds=1), at(seconds=9)),
+        (3, None, at(seconds=9), None),
+    ]
 
 
 def test_tier_history_does_not_depend_on_cuts_repeats_or_hot_keys(spark, folder, tmp_path, tiny_pieces):

@@ -9,7 +9,8 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from feedloom.contracts import CUSTOMER, ENRICHED, ORDER, Contract, Field
-from feedloom.operators.decode import decode, explode_members, peek
+from feedloom.functions.json_text import candidate_strings
+from feedloom.operators.decode import decode, explode_members
 from tests.feeds import ABSENT, START, customer_json, order_json, payloads
 from tests.support import rows_of
 
@@ -37,7 +38,7 @@ def test_anything_but_one_strict_object_is_malformed(spark):
         *(None, "", " ", "plain text", "null", "7", json.dumps(GOOD), f"[{GOOD}]", GOOD[:-1], f"﻿{GOOD}"),
         *(GOOD + tail for tail in (" x", ",", ",1", "]", "] [", "}", GOOD, " // note", "\x00")),
         *(GOOD.replace("12.5", number) for number in ("NaN", "Infinity", "012.5", "+1", ".5", "1.", "0x1")),
-        *(GOOD[:-1] + tail for tail in (",}", ',"amount":12.5}', ',"\\u0061mount":1}', ',"x":[{"a":1,"a":1}]}')),
+        *(GOOD[:-1] + tail for tail in (",}", ',"amount":12.5}', ',"x":tru}', ',"x":1,"x":1}', ',"\\u0061mount":1}', ',"x":[{"a":1,"a":1}]}')),
         *(GOOD.replace("o-1", text) for text in ("a\tb", "a\nb", "\\x41", "\\u12")),
         GOOD.replace('"', "'"),
     ]
@@ -52,6 +53,7 @@ def test_layout_escapes_and_unknown_keys_do_not_matter(spark):
         json.dumps(dict(reversed(members.items()))),
         GOOD.replace('"orderId":"o-1"', '"\\u006frderId":"o\\u002d1"'),
         GOOD.replace("12.5", "1.25E+1"),
+        order_json(channel="web"),
         order_json(extra={"orderId": 7, "deep": [None, {"x": "y" * 100_000}]}, Status=1),
     ]
     assert decoded(spark, texts, *ORDER.columns) == decoded(spark, [GOOD], *ORDER.columns) * len(texts)
@@ -115,14 +117,17 @@ def test_nested_fields_are_reported_by_path(spark):
     ]
 
 
-def test_peek_reads_one_field_whatever_the_others_hold(spark):
-    messages = payloads(spark, [GOOD, order_json(customerId="é", amount=None), order_json(customerId={}), "junk"])
-    assert rows_of(peek(messages, ORDER, "customer_id"), "offset_no", "customer_id") == [
-        (0, "c-1"),
-        (1, "é"),
-        (2, None),
-        (3, None),
+def test_the_cheap_guess_includes_the_decoded_value(spark):
+    texts = [
+        GOOD,
+        json.dumps({"nested": {"customerId": "other"}, "note": "customerId"} | json.loads(GOOD), indent=1),
+        order_json(customerId='é"'),
+        GOOD.replace("customerId", "\\u0063ustomerId"),
+        order_json(customerId=""),
     ]
+    orders = decode(payloads(spark, texts), ORDER)
+    guesses = rows_of(orders.select("customer_id", candidate_strings(orders.payload, "customerId")))
+    assert all(key is not None and key in candidates for key, candidates in guesses)
 
 
 def test_members_are_listed_with_their_json_type(spark):

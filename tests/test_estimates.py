@@ -16,6 +16,7 @@ from feedloom.plans.catalog import PLANS, with_definitions
 from feedloom.reports.customers import identity_clusters
 from feedloom.reports.quality import sample_dead_letters
 from feedloom.reports.topics import hot_keys
+from feedloom.session import session_settings
 from feedloom.storage.tables import SnapshotTable
 from tests.feeds import customer, frame
 from tests.support import rows_of, run_sql
@@ -73,7 +74,9 @@ def test_hot_keys_at_the_limits_among_more_keys_than_a_sketch_holds(spark):
     key = """CASE WHEN id % 200 = 0 THEN 'thinly spread' WHEN id < 2011 THEN '' WHEN id >= 398400 THEN 'too few'
              ELSE CAST(id AS string) END AS msg_key"""
     messages = spark.range(400_000, numPartitions=7).selectExpr(key)
-    assert_within_hot_key_bounds(hot_keys(messages), Counter(key for (key,) in rows_of(messages)))
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert_within_hot_key_bounds(hot_keys(messages), Counter(key for (key,) in rows_of(messages)))
+        assert rows_of(hot_keys(messages.where("msg_key = 'absent'"))) == []
 
 
 def test_the_screen_flags_unknown_customers_and_never_a_known_one(spark, data_dir):

@@ -39,12 +39,15 @@ def test_a_replay_delivers_both_feeds_in_one_arrival_order(spark, folder):
     }
     replay, batches = Replay(feeds, LOG_ARRIVAL, folder / "input", batches=4), []
 
-    def handle(batch):
-        batches.append(sorted(row for name in feeds for row in rows_of(batch[name], "arrived_at", f"'{name}'", "record_no")))
+    def route(batch):
+        rows = [row for name in feeds for row in rows_of(batch[name], "arrived_at", f"'{name}'", "record_no")]
+        batches.append(sorted(rows))
+        return []
 
+    settings = StreamSettings(folder / "state", "0 seconds")
     for before in (at(seconds=1), None):
         replay.deliver(before)
-        drain(start({name: replay.stream(name) for name in feeds}, handle, StreamSettings(folder / "state", "0 seconds")))
+        drain(start({name: replay.stream(name) for name in feeds}, route, settings))
     delivered = [row for batch in batches for row in batch]
     assert len(batches) == 4 and len(delivered) == 90 and delivered == sorted(delivered)
 

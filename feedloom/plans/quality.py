@@ -15,7 +15,8 @@ from feedloom.storage.scratch import materialize
 
 def quality_scorecard_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each product's owner a daily count of passed messages and of each error."""
-    return quality.quality_scorecard_daily(_by_product(spark, data_dir), read_table(spark, data_dir, "product_registry"))
+    registry = read_table(spark, data_dir, "product_registry")
+    return quality.quality_scorecard_daily(_by_product(spark, data_dir), registry)
 
 
 def rule_set_parity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -67,4 +67,5 @@ def encode_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     encoded = export_enriched(read_table(spark, data_dir, "enriched_log"), lines, unencodable)
     parsed = encoded.selectExpr("record_no", "payload", f"from_json(payload, '{_ENRICHED_WITH_TIMES_AS_TEXT}') AS json")
     flat = parsed.select("record_no", "payload", "json.order.*", "json.customerTier", "json.enrichedAt")
-    return flat.toDF("record_no", "payload", *ORDER.columns[:-1], "created_at_text", "customer_tier", "enriched_at_text")
+    values = (*ORDER.columns[:-1], "created_at_text", "customer_tier", "enriched_at_text")
+    return flat.toDF("record_no", "payload", *values)

@@ -75,7 +75,7 @@ def start_reject_alerts(
     A window is an alert if it has at least ``min_rejected`` rejects and they exceed ``max_share`` of its messages.
     """
     codes = [*DECODE_ERRORS, *(rule.code for rule in ORDERS.rules)]
-    ranking = F.array(*(F.expr(f"struct(-count_if(error_code = '{code}') AS rank, '{code}' AS code)") for code in codes))
+    ranking = F.array([F.expr(f"struct(-count_if(error_code = '{code}') AS rank, '{code}' AS code)") for code in codes])
     messages, rejected = F.col("message_count"), F.col("rejected_count")
     is_alert = (rejected >= min_rejected) & (rejected * max_share.denominator > messages * max_share.numerator)
     rates = (

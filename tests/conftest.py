@@ -21,7 +21,7 @@ def spark() -> SparkSession:
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
             # The tests are many tiny jobs, for which the optimizing compiler costs more than it saves.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             # A zone with a half-hour offset and daylight saving exposes any result that depends on the session's.

@@ -51,10 +51,13 @@ def customer_json(**changes: object) -> str:
 def message(offset: int, payload: str | None, arrived_at: datetime | None = None, **changes: object) -> dict:
     """A raw message that by default arrives ``offset`` seconds after the start."""
     arrived_at = arrived_at or at(seconds=offset)
-    return {"partition_no": 0, "offset_no": offset, "topic": "t", "payload": payload, "arrived_at": arrived_at} | changes
+    position = {"partition_no": 0, "offset_no": offset, "topic": "t"}
+    return position | {"payload": payload, "arrived_at": arrived_at} | changes
 
 
-def order(record_no: int, customer_id: str | None = "c-1", arrived_at: datetime | None = None, **changes: object) -> dict:
+def order(
+    record_no: int, customer_id: str | None = "c-1", arrived_at: datetime | None = None, **changes: object
+) -> dict:
     """A typed order that by default arrives ``record_no`` seconds after the start."""
     fields = {"order_id": f"o-{record_no}", "amount": 12.5, "currency": "USD", "status": "CREATED", "created_at": START}
     arrival = {"record_no": record_no, "customer_id": customer_id, "arrived_at": arrived_at or at(seconds=record_no)}
@@ -116,7 +119,9 @@ def awkward_tables(seed: int = 0, size: int = 400) -> dict[str, list[dict]]:
         "customer_log": draw.with_copies([draw.customer(n) for n in draw.numbers(size // 2)]),
         "enriched_log": draw.with_copies(received),
         "order_topic": [draw.message(n, "orders.input", draw.order_members()) for n in draw.numbers(size)],
-        "customer_topic": [draw.message(n, "customers.input", draw.customer_members()) for n in draw.numbers(size // 2)],
+        "customer_topic": [
+            draw.message(n, "customers.input", draw.customer_members()) for n in draw.numbers(size // 2)
+        ],
         "enriched_topic": [draw.message(n, "orders.enriched", draw.enriched_members()) for n in draw.numbers(size)],
         "product_registry": [
             _registered("orders", "orders.input", live_revision=2),
@@ -176,7 +181,7 @@ class _Awkward:
             self._mostly(self._customer_id(), None),
             self._mostly(self._tier(), None),
             arrived_at,
-            full_name=self._mostly("Mira Okonedo", "", ' "Q" \\\n\t\x00', "Zoë 🌿 ", None),
+            full_name=self._mostly("Mira Okonedo", "", ' "Q" \\\n\t\x00', "Zoë 🌿\N{LINE SEPARATOR}", None),
             email=self._mostly(self._email(), None),
             created_at=self._made_before(arrived_at),
         )

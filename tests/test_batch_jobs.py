@@ -57,7 +57,7 @@ def test_the_bounded_job_publishes_nested_records_and_a_rerun_doubles_nothing(sp
     ("orders", "customers", "error"),
     [([order_json(amount=-1)], [], "^Invalid order: amount must be > 0"), ([], ["{"], "^Invalid customer payload: ")],
 )
-def test_by_default_a_bad_message_fails_the_run_even_if_nothing_could_match(spark, folder, tables, orders, customers, error):
+def test_a_bad_message_fails_the_run_even_if_nothing_could_match(spark, folder, tables, orders, customers, error):
     with pytest.raises(InvalidRecordError, match=error):
         run_bounded_enrichment(payloads(spark, orders), payloads(spark, customers), *tables)
     assert folder.children() == []
@@ -108,7 +108,10 @@ def test_the_gate_releases_clean_days_whole_and_nothing_of_the_others(spark, fol
     released = released_table(folder, ORDERS)
     for _ in range(2):
         verdicts = gate_deliveries(frame(spark, "order_topic", rows), ORDERS, released)
-    assert rows_of(verdicts, "passed", "bad_offset_no", "error_prefix") == [(False, 1, "Invalid order: "), (True, None, None)]
+    assert rows_of(verdicts, "passed", "bad_offset_no", "error_prefix") == [
+        (False, 1, "Invalid order: "),
+        (True, None, None),
+    ]
     assert rows_of(released.read(), "offset_no", "amount") == [(2, 12.5), (3, 12.5)]
 
 

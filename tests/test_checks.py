@@ -106,7 +106,8 @@ def test_the_contract_lists_every_violation(spark):
 
 def test_email_syntax_and_domain_case(spark):
     good = ["Mi.Ra+x@Shop.EXAMPLE", "!#$%&'*+/=?^_`{|}~-@a-b.c", "a." * 20_000 + "z@x.test"]
-    bad = ["a", "a@", "@b.c", "a@b", ".a@b.c", "a..b@c.d", "a@-b.c", "a@b-.c", "a@b.c.", "a@b.c\n", "A <a@b.c>", "é@b.c"]
+    bad = ["a", "a@", "@b.c", "a@b", ".a@b.c", "a..b@c.d", "a@-b.c", "a@b-.c", "a@b.c."]
+    bad += ["a@b.c\n", "A <a@b.c>", "é@b.c"]
     rows = [customer(n, "", "GOLD", email=email) for n, email in enumerate(good + bad)]
     checked = conform_records(frame(spark, "customer_log", rows), CUSTOMER)
     assert in_order(checked, "email", "violations") == [
@@ -127,13 +128,15 @@ def test_the_enriched_contract_reaches_into_the_order_and_takes_any_tier(spark):
         enriched(order(2, currency="usd", amount=0.0), tier=None),
         enriched(order(3), order_rec=None),
     ]
-    assert in_order(conform_records(frame(spark, "enriched_log", rows), ENRICHED), "order_rec.currency", "violations") == [
+    checked = conform_records(frame(spark, "enriched_log", rows), ENRICHED)
+    assert in_order(checked, "order_rec.currency", "violations") == [
         ("USD", []),
         ("usd", ["order.amount:amount_positive", "customerTier:missing_field"]),
         (None, ["order:missing_field"]),
     ]
     sent_as_text = json.dumps({"order": order_json(), "customerTier": "X", "enrichedAt": 0})
-    assert rows_of(conform_messages(payloads(spark, [sent_as_text]), ENRICHED), "violations") == [(["order:wrong_type"],)]
+    checked = conform_messages(payloads(spark, [sent_as_text]), ENRICHED)
+    assert rows_of(checked, "violations") == [(["order:wrong_type"],)]
 
 
 def test_several_contracts_judge_one_parse(spark):

@@ -21,7 +21,8 @@ def run(spark, tmp_path, capsys):
         return status, "".join(capsys.readouterr())
 
     write_file(tmp_path / "customers/1.parquet", "customer_topic", [message(0, customer_json())])
-    write_file(tmp_path / "orders/1.parquet", "order_topic", [message(1, order_json()), message(2, order_json(amount="3"))])
+    orders = [message(1, order_json()), message(2, order_json(amount="3"))]
+    write_file(tmp_path / "orders/1.parquet", "order_topic", orders)
     return command
 
 
@@ -53,7 +54,8 @@ def test_an_archive_can_be_backfilled_and_its_dead_letters_rescued(run, folder):
     feeds = "--orders @kept/archive/feed=orders --customers @kept/archive/feed=customers"
     assert run(f"backfill {feeds} --output @out --first-day 2025-04-01 --last-day 2025-04-01")[0] == 0
     assert run(f"rescue {feeds} --output @out")[0] == 0
-    assert rows_of(BackfillOutput(folder / "out").enriched.read(), "offset_no", "`order`.amount") == [(1, 12.5), (2, 3.0)]
+    enriched = BackfillOutput(folder / "out").enriched.read()
+    assert rows_of(enriched, "offset_no", "`order`.amount") == [(1, 12.5), (2, 3.0)]
 
 
 def test_the_other_commands_write_their_outputs(run, folder, tmp_path):

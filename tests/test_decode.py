@@ -35,14 +35,16 @@ def test_a_good_customer_gives_five_typed_columns(spark):
 
 def test_anything_but_one_strict_object_is_malformed(spark):
     texts = [
-        *(None, "", " ", "plain text", "null", "7", json.dumps(GOOD), f"[{GOOD}]", GOOD[:-1], f"﻿{GOOD}"),
+        *(None, "", " ", "plain text", "null", "7", json.dumps(GOOD), f"[{GOOD}]", GOOD[:-1], f"\N{BYTE ORDER MARK}{GOOD}"),
         *(GOOD + tail for tail in (" x", ",", ",1", "]", "] [", "}", GOOD, " // note", "\x00")),
         *(GOOD.replace("12.5", number) for number in ("NaN", "Infinity", "012.5", "+1", ".5", "1.", "0x1")),
-        *(GOOD[:-1] + tail for tail in (",}", ',"amount":12.5}', ',"x":tru}', ',"x":1,"x":1}', ',"\\u0061mount":1}', ',"x":[{"a":1,"a":1}]}')),
+        *(GOOD[:-1] + tail for tail in (",}", ',"x":tru}', ',"amount":12.5}', ',"\\u0061mount":1}')),
+        *(GOOD[:-1] + tail for tail in (',"x":1,"x":1}', ',"x":[{"a":1,"a":1}]}')),
         *(GOOD.replace("o-1", text) for text in ("a\tb", "a\nb", "\\x41", "\\u12")),
         GOOD.replace('"', "'"),
     ]
-    assert decoded(spark, texts, "order_id", "error_code", "error_field") == [(None, "malformed_json", None)] * len(texts)
+    results = decoded(spark, texts, "order_id", "error_code", "error_field")
+    assert results == [(None, "malformed_json", None)] * len(texts)
 
 
 def test_layout_escapes_and_unknown_keys_do_not_matter(spark):
@@ -161,7 +163,8 @@ def damaged_json(draw):
     text = draw(st.sampled_from(['{"a":"x y","n":-10.5e1}', '{"n":0,"z":[{"a":null}],"a":"\\"\\u00e9"}']))
     for _ in range(draw(st.integers(0, 2))):
         place = draw(st.integers(0, len(text)))
-        text = text[:place] + draw(st.text('{}[]",:\\ \n01.e-an$é', max_size=2)) + text[place + draw(st.integers(0, 1)) :]
+        inserted, removed = draw(st.text('{}[]",:\\ \n01.e-an$é', max_size=2)), draw(st.integers(0, 1))
+        text = text[:place] + inserted + text[place + removed :]
     return text
 
 

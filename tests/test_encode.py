@@ -40,7 +40,7 @@ def test_an_enriched_record_is_one_line_of_compact_nested_json(spark):
 
 
 def test_decoding_inverts_encoding(spark):
-    texts = ["", ' "\\/ ', "\n\r\t\x00\x1f ", "🌿é", "$1", "x" * 100_000]
+    texts = ["", ' "\\/ ', "\n\r\t\x00\x1f\N{LINE SEPARATOR}", "🌿é", "$1", "x" * 100_000]
     amounts = [-1.5, 1e7, 5e-324, 1.7976931348623157e308, 0.1 + 0.2, 0.0]
     rows = [enriched(order(n, text, amount=amount), text) for n, (text, amount) in enumerate(zip(texts, amounts))]
     records = frame(spark, "enriched_log", rows)

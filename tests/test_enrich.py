@@ -66,7 +66,7 @@ def test_the_snapshot_join_is_the_asof_join_with_all_customers_first(spark):
 
 def test_the_stream_agrees_with_the_asof_join_across_restarts(folder):
     stage = Stage(folder, customer_log=CUSTOMERS, order_log=ORDERS)
-    output = stage.table("enriched")
+    streams, output = (stage["order_log"], stage["customer_log"]), stage.table("enriched")
     for until in (at(seconds=11), at(seconds=21), at(seconds=31), at(seconds=62), None):
-        stage.run(lambda: start_log_enrichment(stage["order_log"], stage["customer_log"], output, stage.settings), until)
+        stage.run(lambda: start_log_enrichment(*streams, output, stage.settings), until)
     assert rows_of(output.read(), "record_no", "customer_tier") == TIERS_ON_ARRIVAL

@@ -45,7 +45,8 @@ def test_active_customers_are_within_five_percent(spark, data_dir):
 
 
 def test_lag_quantiles_are_within_their_rank_error(spark, data_dir):
-    times = exact(data_dir, "SELECT epoch_us(created_at), epoch_us(enriched_at), epoch_us(arrived_at) FROM enriched_records")
+    columns = "epoch_us(created_at), epoch_us(enriched_at), epoch_us(arrived_at)"
+    times = exact(data_dir, f"SELECT {columns} FROM enriched_records")
     legs = {"enrich": (0, 1), "deliver": (1, 2), "total": (0, 2)}
     estimates = rows_of(PLANS["approx_lag_quantiles"](spark, data_dir))
     assert [row[:2] for row in estimates] == [(leg, rank) for leg in sorted(legs) for rank in (500, 900, 990, 999)]
@@ -100,7 +101,8 @@ def test_the_stored_filter_takes_at_most_four_bytes_per_key(spark, folder, known
 
 
 def test_the_sample_holds_twenty_real_dead_letters_per_error(spark, data_dir):
-    letters = exact(data_dir, "SELECT error_code, partition_no, offset_no, payload FROM quarantine WHERE outcome = 'dead'")
+    columns = "error_code, partition_no, offset_no, payload"
+    letters = exact(data_dir, f"SELECT {columns} FROM quarantine WHERE outcome = 'dead'")
     populations = Counter(letter[0] for letter in letters)
     sample = rows_of(PLANS["dead_letter_sample"](spark, data_dir))
     assert [row[:3] for row in sample] == [
@@ -118,7 +120,8 @@ def test_the_sample_is_uniform_and_depends_only_on_the_seed(spark):
     assert sample == rows_of(sample_dead_letters(letters.repartition(5)), "offset_no")
     assert sample != rows_of(sample_dead_letters(letters, seed=1), "offset_no")
     per_quarter_and_partition = Counter((offset % 200 // 50, offset % 2) for (offset,) in sample)
-    assert all(420 <= per_quarter_and_partition[quarter, partition] <= 580 for quarter in range(4) for partition in (0, 1))
+    assert len(per_quarter_and_partition) == 8
+    assert all(420 <= count <= 580 for count in per_quarter_and_partition.values())
 
 
 def brute_force_clusters(uses: list[tuple]) -> list[tuple]:

@@ -26,7 +26,7 @@ WITH tiers AS (SELECT customer_id, arg_max_null(tier, (arrived_at, record_no)) A
 SELECT customer_id, {columns} FROM order_log LEFT JOIN tiers USING (customer_id)
 WHERE customer_id IS NOT NULL AND {condition} GROUP BY customer_id, tier
 """
-KNOWN_TIERS = ORDERING_CUSTOMERS.format(columns=f"CASE WHEN tier IN {TIERS} THEN tier END AS known_tier", condition="true")
+KNOWN_TIERS = ORDERING_CUSTOMERS.format(columns=f"if(tier IN {TIERS}, tier, NULL) AS known_tier", condition="true")
 BEHAVIOUR = ORDERING_CUSTOMERS.format(
     columns="""tier, count(DISTINCT order_id) AS order_count, count(DISTINCT arrived_at::DATE) AS active_days,
                max(max(arrived_at::DATE)) OVER () - max(arrived_at::DATE) AS idle_days""",
@@ -34,7 +34,8 @@ BEHAVIOUR = ORDERING_CUSTOMERS.format(
 )
 ORDERS_TO_SCORE = """
 WITH records AS (
-    SELECT *, order_rec.order_id, bool_or(order_rec.status = 'CANCELLED') OVER (PARTITION BY order_rec.order_id) AS was_cancelled
+    SELECT *, order_rec.order_id,
+           bool_or(order_rec.status = 'CANCELLED') OVER (PARTITION BY order_rec.order_id) AS was_cancelled
     FROM enriched_log
 )
 SELECT order_id, record_no, customer_tier, was_cancelled FROM records
@@ -85,7 +86,8 @@ def test_rows_from_after_the_cutoff_do_not_move_any_score(spark, folder):
         cancellations.train_cancellation_model(opened, at(days=1), store)
         return dict(rows_of(cancellations.score_cancellations(opened, store), "order_id", "cancel_score"))
 
-    earlier = [enriched(order(n, amount=n + 1.0)) for n in range(9)] + [enriched(order(9, order_id="o-8", status="CANCELLED"))]
+    earlier = [enriched(order(n, amount=n + 1.0)) for n in range(9)]
+    earlier.append(enriched(order(9, order_id="o-8", status="CANCELLED")))
     new = enriched(order(20, arrived_at=at(days=1)))
     later = [
         enriched(order(30, arrived_at=at(days=2), order_id="o-1", status="CANCELLED")),
@@ -137,7 +139,8 @@ def test_a_registered_draft_accepts_unseen_good_messages_and_rejects_bad_ones(sp
 
     # The parcels and the broken payloads among them are made up for this test.
     def parcel(**changes):
-        fields = {"code": f"p{draw.randrange(10**6):06}", "kg": draw.uniform(1, 9), "depot": draw.choice(["OSL", "BGO"])}
+        code, depot = f"p{draw.randrange(10**6):06}", draw.choice(["OSL", "BGO"])
+        fields = {"code": code, "kg": draw.uniform(1, 9), "depot": depot}
         return json.dumps(fields | ({"fragile": True} if draw.random() < 0.3 else {}) | changes)
 
     bad = [parcel(kg=-1), parcel(kg=None), parcel(depot="?"), parcel(code="short"), "{}", "[", None]

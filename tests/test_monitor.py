@@ -27,7 +27,8 @@ def test_alerts_start_at_each_limit_and_the_backlog_comes_from_the_offsets():
     }
     levels = {"orders": ServiceLevel("orders.input"), "customers": ServiceLevel("customers.input")}
     customers, orders = assess(SimpleNamespace(json=json.dumps(report)), levels)
-    assert (orders.p99_latency_ms, orders.p99_alert, orders.freshness_alert, orders.backlog_count) == (200, True, False, 15)
+    assert (orders.p99_latency_ms, orders.p99_alert, orders.freshness_alert) == (200, True, False)
+    assert orders.backlog_count == 15
     assert (customers.max_latency_ms, customers.p99_alert, customers.freshness_alert) == (1000, False, True)
     assert (customers.backlog_count, customers.state_rows) == (None, 7)
 

@@ -23,7 +23,8 @@ def plan_of(spark, data_root):
 
 def test_filters_reach_the_scan_but_never_repeat_the_parse(spark, data_root):
     orders = screen(read_table(spark, str(data_root / "sf0.001"), "order_topic"), ORDERS)
-    plan = final_plan(good_records(orders).where(orders.arrived_at > at(days=9)).where("amount > 5 AND status = 'PAID'"))
+    recent = good_records(orders).where(orders.arrived_at > at(days=9))
+    plan = final_plan(recent.where("amount > 5 AND status = 'PAID'"))
     assert plan.count("parseJson") == 1 and "GreaterThan(arrived_at" in plan
 
 

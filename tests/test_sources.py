@@ -80,9 +80,17 @@ def test_each_subscription_reads_from_the_earliest_offset_in_its_own_group():
 
 def test_connector_rows_become_messages_and_back(spark):
     records = spark.createDataFrame(
-        [(b"k", "é".encode(), "t", 1, 2**40, START), (None, None, "t", 2, 0, START), (None, b"a\xff", "t", 3, 0, START)],
+        [
+            (b"k", "é".encode(), "t", 1, 2**40, START),
+            (None, None, "t", 2, 0, START),
+            (None, b"a\xff", "t", 3, 0, START),
+        ],
         "key binary, value binary, topic string, partition int, offset long, timestamp timestamp",
     )
     messages = from_kafka_records(records)
-    assert rows_of(messages) == [(1, 2**40, "t", "k", "é", START), (2, 0, "t", None, None, START), (3, 0, "t", None, "a�", START)]
+    assert rows_of(messages) == [
+        (1, 2**40, "t", "k", "é", START),
+        (2, 0, "t", None, None, START),
+        (3, 0, "t", None, "a\N{REPLACEMENT CHARACTER}", START),
+    ]
     assert rows_of(to_kafka_records(messages.where("partition_no = 1"))) == [("t", b"k", "é".encode())]

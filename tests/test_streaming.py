@@ -128,7 +128,8 @@ def test_a_poison_message_commits_nothing_until_quarantine_is_switched_on(folder
 
 def test_history_is_loaded_once_and_never_over_newer_state(spark, folder):
     customers = [message(2, customer_json(tier="SILVER")), message(3, customer_json(tier="OBSIDIAN"))]
-    stage = Stage(folder, customer_topic=customers, order_topic=[message(n, order_json(orderId=f"o-{n}")) for n in (1, 4)])
+    orders = [message(n, order_json(orderId=f"o-{n}")) for n in (1, 4)]
+    stage = Stage(folder, customer_topic=customers, order_topic=orders)
     topic = stage.table("topic")
     sinks = EnrichmentSinks(EnrichedTopic(topic), stage.table("dead"))
     start = partial(start_enrichment, stage["order_topic"], stage["customer_topic"], sinks, stage.settings)

@@ -1,6 +1,6 @@
 """Products declared as data: a registry table of products and a table of their contracts' fields.
 
-Both tables are configuration, with one row per product or field, so they are read to the driver and turned into
+Both tables are configuration, with one row per product or field, so they are collected and turned into
 the same declarations that the built-in products use.
 """
 

@@ -12,7 +12,7 @@ from feedloom.contracts.registry import Declaration
 from feedloom.operators.conform import conform_messages, conforms
 from feedloom.storage.files import Location
 from feedloom.storage.scratch import materialize
-from feedloom.storage.tables import SnapshotTable
+from feedloom.storage.tables import SnapshotTable, replace_all
 
 
 @dataclass(frozen=True)
@@ -39,6 +39,8 @@ def ingest_product(messages: DataFrame, product: Declaration, folder: Location)
     own = messages.where(F.col("topic") == product.topic_in).select(*origin, "payload")
     checked = conform_messages(own, product.contract)
     checked = materialize(checked.withColumn("payload", F.when(~conforms(), F.col("payload"))))
-    output.quarantine.replace(checked.where(~conforms()).select(*origin, "payload", "violations"))
-    output.records.replace(checked.where(conforms()).select(*origin, *product.contract.columns))
+    replace_all(
+        (checked.where(conforms()).select(*origin, *product.contract.columns), output.records),
+        (checked.where(~conforms()).select(*origin, "payload", "violations"), output.quarantine),
+    )
     return output

@@ -10,7 +10,7 @@ from feedloom.operators.conform import conform_records, conforms
 from feedloom.operators.encode import is_encodable, to_messages, to_payload
 from feedloom.operators.enrich import latest_customers
 from feedloom.sources.feeds import LOG_ARRIVAL
-from feedloom.storage.tables import SnapshotTable
+from feedloom.storage.tables import SnapshotTable, replace_all
 
 # The message of the customer product's output topic. It reports the state as it is, so any value may be null.
 CUSTOMER_SUMMARY = Contract(
@@ -30,9 +30,8 @@ def produce(records: DataFrame, product: Product, topic: SnapshotTable, withheld
     All other records go to ``withheld`` with their ``violations``. Messages keep the source's ``record_no``.
     """
     checked = conform_records(records, product.contract)
-    withheld.replace(checked.where(~conforms()))
-    good = checked.where(conforms())
-    topic.replace(to_messages(good, product.contract, product.topic_in, "customer_id", keep=["record_no"]))
+    messages = to_messages(checked.where(conforms()), product.contract, product.topic_in, "customer_id", ["record_no"])
+    replace_all((messages, topic), (checked.where(~conforms()), withheld))
 
 
 def export_enriched(records: DataFrame, lines: SnapshotTable, unencodable: SnapshotTable) -> DataFrame:
@@ -42,8 +41,7 @@ def export_enriched(records: DataFrame, lines: SnapshotTable, unencodable: Snaps
     """
     encodable = is_encodable(ENRICHED)
     encoded = records.where(encodable).withColumn("payload", to_payload(ENRICHED))
-    unencodable.replace(records.where(~encodable))
-    lines.replace(encoded.select("payload"))
+    replace_all((encoded.select("payload"), lines), (records.where(~encodable), unencodable))
     return encoded
 
 

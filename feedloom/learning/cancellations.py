@@ -13,10 +13,12 @@ from feedloom.learning.classifier import (
     OrderClassifier,
     amount_baselines,
     fit_regression,
+    record_quality,
     with_probabilities,
     with_relative_amount,
 )
 from feedloom.operators.enrich import unnest_order
+from feedloom.storage.scratch import materialize
 from feedloom.storage.tables import VersionedFolder
 
 _QUARTER_OF_DAY = "pmod(unix_seconds(coalesce(created_at, arrived_at)), 24 * 3600) DIV (6 * 3600)"
@@ -64,7 +66,16 @@ def score_cancellations(opened: DataFrame, store: VersionedFolder) -> DataFrame:
     )
 
 
-def area_under_roc(scores: DataFrame) -> float:
+def backtest(enriched: DataFrame, cutoff: datetime, store: VersionedFolder) -> DataFrame:
+    """Train up to ``cutoff``, score the orders opened since, and save their area under the ROC curve with the model."""
+    opened = materialize(opened_orders(enriched))
+    train_cancellation_model(opened, cutoff, store)
+    scores = score_cancellations(opened.where(F.col("arrived_at") >= cutoff), store)
+    record_quality(store, {"area_under_roc": _area_under_roc(scores)})
+    return scores
+
+
+def _area_under_roc(scores: DataFrame) -> float:
     labelled = scores.selectExpr("cancel_score", "CAST(was_cancelled AS double) AS label")
     return BinaryClassificationEvaluator(rawPredictionCol="cancel_score").evaluate(labelled)
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import json
+import logging
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -13,6 +16,8 @@ from feedloom.functions.values import ascii_upper, is_currency_code, is_positive
 from feedloom.storage.scratch import materialize
 from feedloom.storage.tables import VersionedFolder
 
+_log = logging.getLogger(__name__)
+
 # About twenty times the usual amount or a twentieth of it. Beyond that an amount is more likely wrong than telling.
 _MAX_LOG_RATIO = 3.0
 
@@ -36,6 +41,13 @@ class OrderClassifier:
         return cls(baselines, LogisticRegressionModel.load((folder / "regression").path))
 
 
+def record_quality(store: VersionedFolder, measures: Mapping[str, float | None]) -> None:
+    """Log how the newest model did on held-out data, and keep that beside it as ``quality.json``."""
+    model = store.current()
+    _log.info("quality of %s: %s", model.path, measures)
+    (model / "quality.json").create_file(json.dumps(measures))
+
+
 def amount_baselines(orders: DataFrame) -> DataFrame:
     """The mean logarithm of the usable amounts of each ``currency_code``."""
     usable = orders.where(is_currency_code(F.col("currency")))

@@ -12,7 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.functions.instants import utc_day
+from feedloom.operators.enrich import current_tiers
 from feedloom.parallel import in_parallel
+from feedloom.sources.feeds import LOG_ARRIVAL
 from feedloom.storage.scratch import materialize
 from feedloom.storage.tables import SnapshotTable
 
@@ -54,6 +56,14 @@ class Segmentation:
         return cls(*table.read().first())
 
 
+def segment_customers(orders: DataFrame, customers: DataFrame, store: SnapshotTable) -> DataFrame:
+    """Learn and save the segments, and return each ordering customer's measures, declared tier and segment."""
+    behaviour = ordering_behaviour(orders)
+    segmentation = fit_segments(behaviour)
+    segmentation.save(store)
+    return segmentation.assign(behaviour.join(current_tiers(customers, LOG_ARRIVAL), "customer_id", "left"))
+
+
 def ordering_behaviour(orders: DataFrame) -> DataFrame:
     """Per customer: distinct orders, days since the last one as of the log's last day, and days with any."""
     per_customer = materialize(

@@ -12,6 +12,7 @@ from feedloom.learning.classifier import (
     OrderClassifier,
     amount_baselines,
     fit_regression,
+    record_quality,
     with_probabilities,
     with_relative_amount,
 )
@@ -37,7 +38,8 @@ def infer_tiers(
     """Give every ordering customer a ``predicted_tier`` and its ``confidence``, beside the ``known_tier`` if any.
 
     Customers with a known tier are predicted by a model that was fitted on the other folds only, so their rows
-    measure its accuracy honestly. The others are predicted by the model of all known tiers, which is saved.
+    measure accuracy honestly. The others are predicted by the model of all known tiers, which is saved with that
+    accuracy.
     """
     baselines = amount_baselines(orders)
     known = current_tiers(customers, LOG_ARRIVAL).where(F.col("tier").isin(*TIERS))
@@ -57,6 +59,7 @@ def infer_tiers(
     models = in_parallel(*(partial(fit_without, fold) for fold in range(folds + 1)))
     models[folds].save(store)
     predictions = union_all(_predict(examples.where(f"fold = {fold}"), model) for fold, model in enumerate(models))
+    record_quality(store, _accuracy(predictions))
     return predictions.select("customer_id", "known_tier", "predicted_tier", "confidence")
 
 
@@ -66,18 +69,19 @@ def score_customers(orders: DataFrame, store: VersionedFolder) -> DataFrame:
     return _predict(_profiles(orders, model.baselines), model).select("customer_id", "predicted_tier", "confidence")
 
 
-def tier_accuracy(predictions: DataFrame) -> DataFrame:
-    """One row: the held-out accuracy, beside the accuracy of always guessing the commonest tier."""
+def _accuracy(predictions: DataFrame) -> dict[str, float | None]:
+    """The held-out accuracy, beside the accuracy of always guessing the commonest tier."""
     per_tier = (
         predictions.where("known_tier IS NOT NULL")
         .groupBy("known_tier")
         .agg(F.count("*").alias("customers"), F.expr("count_if(predicted_tier = known_tier) AS hits"))
     )
-    return per_tier.selectExpr(
+    measures = per_tier.selectExpr(
         "sum(customers) AS known_count",
         "sum(hits) / sum(customers) AS held_out_accuracy",
         "max(customers) / sum(customers) AS commonest_tier_share",
     )
+    return measures.first().asDict()
 
 
 def _profiles(orders: DataFrame, baselines: DataFrame) -> DataFrame:

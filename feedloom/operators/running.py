@@ -18,6 +18,7 @@ MIN_PIECE_ROWS_SETTING = "spark.feedloom.minPieceRows"
 _DEFAULT_MIN_PIECE_ROWS = 50_000
 _PIECES_PER_PARTITION = 4
 _SAMPLES_PER_PIECE = 32
+_LAST_SALT = 2**31 - 1
 
 
 @dataclass(frozen=True)
@@ -47,10 +48,10 @@ def sum_of(value: Column | str) -> Fold:
 
 
 def with_preceding(rows: DataFrame, keys: Sequence[str], order: Sequence[str], folds: Mapping[str, Fold]) -> DataFrame:
-    """Add one column per fold, computed over the rows of the same key that come strictly earlier in ``order``.
+    """Add one column per fold, computed over the rows of the same key that come earlier in ``order``.
 
-    The first row of a key gets nulls. Rows that tie in ``order`` follow each other in any order. ``rows`` is counted
-    and sampled before it is shuffled, so pass a table or a cached frame rather than an expensive plan.
+    The first row of a key gets nulls. Whether a row also sees those it ties with is open. ``rows`` is counted and
+    sampled before it is shuffled, so pass a table or a cached frame rather than an expensive plan.
     """
     cuts = _cut_hot_keys(rows, keys, order)
     rows = rows.withColumns({name: _as_column(fold.value) for name, fold in folds.items()})
@@ -59,9 +60,9 @@ def with_preceding(rows: DataFrame, keys: Sequence[str], order: Sequence[str], f
 
     # Only rows with a value affect later pieces, so an as-of join does not read its facts for the carried rows.
     with_value = rows.where(" OR ".join(f"{name} IS NOT NULL" for name in folds))
-    carried = _carried_in(_assign_pieces(with_value, keys, order, *cuts), keys, order, folds)
-    inputs = _assign_pieces(rows, keys, order, *cuts).drop("_last_piece").withColumn("_is_input", F.lit(True))
-    together = inputs.unionByName(carried, allowMissingColumns=True)
+    carried = _carried_in(cuts.assign(_locate(with_value, keys, order, F.lit(_LAST_SALT))), keys, order, folds)
+    inputs = cuts.assign(_locate(rows, keys, order, F.spark_partition_id())).drop("_last_piece")
+    together = inputs.withColumn("_is_input", F.lit(True)).unionByName(carried, allowMissingColumns=True)
     folded = _fold_preceding(together, [*keys, "_piece"], ["_is_input", *order], folds)
     return folded.where("_is_input").drop("_piece", "_is_input")
 
@@ -93,46 +94,54 @@ def _fold_preceding(rows: DataFrame, keys: Sequence[str], order: Sequence[str],
     return rows.withColumns({name: fold.in_window(name).over(earlier) for name, fold in folds.items()})
 
 
-def _locate(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    # The input partition breaks ties, so even identical rows can be cut apart. Unlike a random salt, it does not
-    # depend on the order of rows and is the same when a lost task runs again.
-    return rows.withColumns(
-        {"_key_hash": F.xxhash64(*keys), "_position": F.struct(*order, F.spark_partition_id().alias("_source"))}
-    )
+def _locate(rows: DataFrame, keys: Sequence[str], order: Sequence[str], salt: Column) -> DataFrame:
+    """Add what cuts are compared with.
 
+    The salt lets even identical rows be cut apart. Input rows use their partition's number, which unlike a random
+    number does not depend on the order of rows and so is the same when a lost task runs again.
+    """
+    return rows.withColumns({"_key_hash": F.xxhash64(*keys), "_position": F.struct(*order, salt.alias("_salt"))})
 
-def _cut_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tuple[DataFrame, int] | None:
-    """The sorted cut positions of each oversized key and the most cuts that any has; None if no key needs cutting.
 
-    There are about ``_PIECES_PER_PARTITION`` cuts per shuffle partition at most, however large the input is.
+@dataclass(frozen=True)
+class _Cuts:
+    """The sorted positions ``_cuts`` for each oversized ``_key_hash``, and the length of the longest such array.
+
+    There are a few cuts per shuffle partition in all, however large the input is, so they can be broadcast.
     """
+
+    table: DataFrame
+    longest: int
+
+    def assign(self, located: DataFrame) -> DataFrame:
+        """Add ``_piece``, the number of cuts before a row, by binary search; null for keys without cuts."""
+        rows = located.join(F.broadcast(self.table), "_key_hash", "left")
+        rows = rows.selectExpr("*", "if(_cuts IS NULL, NULL, 0) AS _piece", "array_size(_cuts) AS _last_piece")
+        for step in (1 << bit for bit in reversed(range(self.longest.bit_length()))):
+            advance = f"if(get(_cuts, _piece + {step - 1}) < _position, {step}, 0)"
+            rows = rows.withColumn("_piece", F.expr(f"_piece + {advance}"))
+        return rows.drop("_key_hash", "_position", "_cuts")
+
+
+def _cut_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> _Cuts | None:
+    """Sample the rows and cut each key after every so many of its samples; None if no key has that many."""
     spark = rows.sparkSession
     total = rows.count()
     piece_rows = max(
         int(spark.conf.get(MIN_PIECE_ROWS_SETTING, str(_DEFAULT_MIN_PIECE_ROWS))),
         total // (int(spark.conf.get("spark.sql.shuffle.partitions")) * _PIECES_PER_PARTITION),
     )
-    if total <= piece_rows:
+    if total <= piece_rows * _PIECES_PER_PARTITION:
         return None
-    sample = _locate(rows.sample(min(1.0, _SAMPLES_PER_PIECE / piece_rows), seed=0), keys, order)
+    sample = rows.sample(min(1.0, _SAMPLES_PER_PIECE / piece_rows), seed=0)
+    # A second cut behind all rows that tie with the first keeps salts from deciding what later rows get to see.
+    cut_and_end_of_ties = F.array("_position", F.col("_position").withField("_salt", F.lit(_LAST_SALT)))
     cuts = (
-        sample.withColumn("_rank", F.row_number().over(Window.partitionBy("_key_hash").orderBy("_position")))
+        _locate(sample, keys, order, F.spark_partition_id())
+        .withColumn("_rank", F.row_number().over(Window.partitionBy("_key_hash").orderBy("_position")))
         .where(F.col("_rank") % min(_SAMPLES_PER_PIECE, piece_rows) == 0)
         .groupBy("_key_hash")
-        .agg(F.sort_array(F.collect_list("_position")).alias("_cuts"))
+        .agg(F.sort_array(F.flatten(F.collect_list(cut_and_end_of_ties))).alias("_cuts"))
         .toArrow()
     )
-    if cuts.num_rows == 0:
-        return None
-    return spark.createDataFrame(cuts), max(len(positions) for positions in cuts["_cuts"])
-
-
-def _assign_pieces(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: DataFrame, most_cuts: int
-) -> DataFrame:
-    """Add ``_piece``: how many of its key's cuts lie before a row, by binary search; null for keys without cuts."""
-    rows = _locate(rows, keys, order).join(F.broadcast(cuts), "_key_hash", "left")
-    rows = rows.selectExpr("*", "if(_cuts IS NULL, NULL, 0) AS _piece", "array_size(_cuts) AS _last_piece")
-    for step in (1 << bit for bit in reversed(range(most_cuts.bit_length()))):
-        rows = rows.withColumn("_piece", F.expr(f"_piece + if(get(_cuts, _piece + {step - 1}) < _position, {step}, 0)"))
-    return rows.drop("_key_hash", "_position", "_cuts")
+    return _Cuts(spark.createDataFrame(cuts), max(map(len, cuts["_cuts"]))) if cuts.num_rows else None

@@ -2,25 +2,20 @@
 
 from __future__ import annotations
 
-import logging
 from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from feedloom.learning import cancellations, contracts, segments, tiers
-from feedloom.operators.enrich import current_tiers
 from feedloom.operators.membership import build_filter
 from feedloom.operators.unions import union_labelled
 from feedloom.parallel import in_parallel
 from feedloom.reports import customers, revenue
-from feedloom.sources.feeds import LOG_ARRIVAL, read_input_topics, read_table, read_tables
-from feedloom.storage.scratch import materialize, scratch_folder
+from feedloom.sources.feeds import read_input_topics, read_table, read_tables
+from feedloom.storage.scratch import scratch_folder
 from feedloom.storage.tables import SnapshotTable, VersionedFolder
 
-_log = logging.getLogger(__name__)
-
 DEFAULT_TRAINING_CUTOFF = datetime(2025, 3, 1, tzinfo=UTC)
 
 
@@ -64,34 +59,23 @@ def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def infer_missing_tier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn customers' tiers from their orders, and log the held-out accuracy."""
+    """Learn customers' tiers from their orders, and report the held-out accuracy."""
     store = VersionedFolder(scratch_folder(spark, "tier-model"))
-    predictions = tiers.infer_tiers(*read_tables(spark, data_dir, "order_log", "customer_log"), store)
-    accuracy = SnapshotTable(store.folder / "accuracy")
-    accuracy.replace(tiers.tier_accuracy(predictions))
-    _log.info("tier model %s: %s", store.current().path, accuracy.read().first().asDict())
-    return predictions
+    return tiers.infer_tiers(*read_tables(spark, data_dir, "order_log", "customer_log"), store)
 
 
 def predict_order_cancellation(
     spark: SparkSession, data_dir: str, cutoff: datetime = DEFAULT_TRAINING_CUTOFF
 ) -> DataFrame:
-    """Train on what arrived before the cutoff, score the orders opened since, and log the area under the ROC curve."""
+    """Train on what arrived before the cutoff, score the orders opened since, and report the area under ROC."""
     store = VersionedFolder(scratch_folder(spark, "cancellation-model"))
-    opened = materialize(cancellations.opened_orders(read_table(spark, data_dir, "enriched_log")))
-    cancellations.train_cancellation_model(opened, cutoff, store)
-    scores = cancellations.score_cancellations(opened.where(F.col("arrived_at") >= cutoff), store)
-    _log.info("cancellation model %s: area under ROC %.3f", store.current().path, cancellations.area_under_roc(scores))
-    return scores
+    return cancellations.backtest(read_table(spark, data_dir, "enriched_log"), cutoff, store)
 
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn four behavioural segments of customers and set them beside the declared tiers."""
-    orders, changelog = read_tables(spark, data_dir, "order_log", "customer_log")
-    behaviour = segments.ordering_behaviour(orders)
-    segmentation = segments.fit_segments(behaviour)
-    segmentation.save(SnapshotTable(scratch_folder(spark, "segments")))
-    return segmentation.assign(behaviour.join(current_tiers(changelog, LOG_ARRIVAL), "customer_id", "left"))
+    store = SnapshotTable(scratch_folder(spark, "segments"))
+    return segments.segment_customers(*read_tables(spark, data_dir, "order_log", "customer_log"), store)
 
 
 def propose_contract(spark: SparkSession, data_dir: str) -> DataFrame:

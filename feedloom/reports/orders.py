@@ -44,10 +44,9 @@ def status_transitions(orders: DataFrame) -> DataFrame:
         "order_id", "status", "created_at", *LOG_ARRIVAL
     )
     previous = last_of(F.struct("record_no", "status", "created_at"))
-    # Copies of a record are neighbours in this order, so they drop out without a shuffle of their own.
-    steps = with_preceding(records, ["order_id"], LOG_ARRIVAL, {"previous": previous}).where(
-        "previous.record_no IS DISTINCT FROM record_no"
-    )
+    steps = with_preceding(records, ["order_id"], LOG_ARRIVAL, {"previous": previous})
+    # A copy sees either another copy before it or the same previous record as the original.
+    steps = steps.where("previous.record_no IS DISTINCT FROM record_no").distinct()
     return steps.groupBy(F.col("previous.status").alias("from_status"), F.col("status").alias("to_status")).agg(
         F.count("*").alias("transition_count"),
         F.count_distinct("order_id").alias("order_count"),

@@ -88,6 +88,6 @@ def read_messages(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(MESSAGE_SCHEMA).parquet(path)
 
 
-def stream_messages(spark: SparkSession, folder: str) -> DataFrame:
-    """Follow a folder of raw messages that stands in for a topic, from its first file on."""
-    return spark.readStream.schema(MESSAGE_SCHEMA).option("recursiveFileLookup", True).parquet(folder)
+def stream_folder(spark: SparkSession, folder: str, schema: str = MESSAGE_SCHEMA) -> DataFrame:
+    """Follow a growing folder from its first file on; by default one of raw messages that stands in for a topic."""
+    return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(folder)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from contextlib import closing
 from dataclasses import dataclass
 from functools import cached_property
 from typing import Any
@@ -49,6 +50,11 @@ class Location:
     def size_in_bytes(self) -> int:
         return self._file_system.getContentSummary(self._hadoop_path).getLength()
 
+    def create_file(self, text: str) -> None:
+        """Write a small new file. It is an error if the path exists."""
+        with closing(self._file_system.create(self._hadoop_path, False)) as stream:
+            stream.write(bytearray(text, "utf-8"))
+
     def make_folder(self) -> None:
         self._file_system.mkdirs(self._hadoop_path)
 

@@ -12,11 +12,13 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 from typing import Protocol
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
 
+from feedloom.parallel import in_parallel
 from feedloom.storage.files import Location
 
 
@@ -49,7 +51,10 @@ def numbered_parts(folder: Location, label: str) -> list[int]:
 
 @dataclass(frozen=True)
 class AppendTable:
-    """An exactly-once sink: a plain Parquet table with one ``batch_no`` partition per micro-batch."""
+    """An exactly-once sink: a plain Parquet table with one ``batch_no`` partition per micro-batch.
+
+    Negative numbers are free for rows that are added outside any micro-batch.
+    """
 
     folder: Location
 
@@ -57,6 +62,9 @@ class AppendTable:
         if not self.has_batch(batch_no):
             with publishing(self.folder / f"batch_no={batch_no}") as staging:
                 rows.write.parquet(staging.path)
+        elif 0 <= batch_no < self.batches()[-1]:
+            # Only the last batch is ever offered again. Skipping an earlier one would silently lose new rows.
+            raise ConcurrentWriteError(f"{self.folder.path} was written by a query with another checkpoint")
 
     def has_batch(self, batch_no: int) -> bool:
         return (self.folder / f"batch_no={batch_no}").exists()
@@ -118,6 +126,11 @@ class SnapshotTable(VersionedFolder):
         return part.spark.read.load(part.path, self.file_format, self.schema)
 
 
+def replace_all(*outputs: tuple[DataFrame, SnapshotTable]) -> None:
+    """Replace several tables side by side."""
+    in_parallel(*(partial(table.replace, rows) for rows, table in outputs))
+
+
 @dataclass(frozen=True)
 class DailyTable(VersionedFolder):
     """A table stored by ``arrival_day`` in which days are replaced or added to without rewriting the others.

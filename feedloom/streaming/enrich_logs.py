@@ -105,7 +105,6 @@ def start_buffered_enrichment(
 def expire_waiting_orders(expired: Sink, settings: StreamSettings) -> None:
     """Give up on the orders that a stopped buffered enrichment still holds. Calling it again changes nothing."""
     rows, batch_no = _waiting_orders(settings).close()
-    # Real batches count up from zero, so negative numbers are free for what is written between them.
     expired.append(rows, -1 - batch_no)
 
 

@@ -31,7 +31,7 @@ def start_tier_changes(customers: DataFrame, events: Sink, settings: StreamSetti
         # Without arrival columns, a recalled tier sorts ahead of its customer's new records.
         timeline = batch["customers"].unionByName(batch["recalled"].drop("arrived_at"), allowMissingColumns=True)
         steps = with_preceding(timeline, ["customer_id"], LOG_ARRIVAL, {"old_tier": last_of("tier")})
-        changes = steps.where("record_no IS NOT NULL AND tier IS DISTINCT FROM old_tier")
+        changes = steps.where("record_no IS NOT NULL AND tier IS DISTINCT FROM old_tier").distinct()
         yield changes.select(*event, "arrived_at"), events
         yield from state.update(batch)
 

@@ -7,7 +7,7 @@ import pytest
 from feedloom.cli import main
 from feedloom.jobs.backfill import BackfillOutput
 from feedloom.storage.tables import AppendTable, SnapshotTable
-from tests.feeds import at, customer, customer_json, message, order_json, write_file
+from tests.feeds import at, customer, customer_json, enriched, message, order, order_json, write_file
 from tests.support import rows_of
 
 
@@ -71,10 +71,34 @@ def test_products_and_plans_are_chosen_by_name(run, folder, data_root):
     data_dir = data_root / "sf0.001"
     assert run(f"ingest customers --data {data_dir} --output @products")[0] == 0
     assert (folder / "products").children() == ["customers"]
-    assert "enrich_asof" in run("plan")[1]
+    assert "orderCount" in run(f"publish-customers --data {data_dir} --output @summaries --show 1")[1]
     assert "version_count" in run(f"plan latest_customers --data {data_dir}")[1]
 
 
+@pytest.mark.parametrize(
+    ("job", "column"),
+    [("enrich-buffered", "wait_us"), ("quarantine", "error_stage"), ("dedupe", "o-2"), ("revenue", "amount_sum")],
+)
+def test_smaller_streaming_jobs_follow_growing_tables(run, tmp_path, job, column):
+    rows = {
+        "customer_log": customer(1, "c-1", "GOLD"),
+        "order_log": order(2),
+        "order_topic": message(0, "{"),
+        "enriched_log": enriched(order(3, status="PAID")),
+    }
+    for table, row in rows.items():
+        write_file(tmp_path / f"data/{table}.parquet/1.parquet", table, [row])
+    status, printed = run(f"follow {job} --data @data --output @out --until-idle --show 1")
+    assert status == 0 and column in printed
+
+
+@pytest.mark.parametrize(("kind", "column"), [("cancellations", "cancel_score"), ("segments", "segment_no")])
+def test_a_trained_model_scores_in_a_later_run(run, data_root, kind, column):
+    shared = f"{kind} --data {data_root / 'sf0.001'} --model @model"
+    assert run(f"train {shared} --cutoff 2025-03-01 --output @trained")[0] == 0
+    assert column in run(f"score {shared}")[1]
+
+
 def test_wrong_usage_is_explained(run, data_root):
     assert run(f"ingest parcels --data {data_root / 'sf0.001'} --output @out")[0] == 2
     assert run("enrich --orders @orders --output @out") == (2, "--customers is required here\n")

@@ -35,7 +35,8 @@ def test_a_good_customer_gives_five_typed_columns(spark):
 
 def test_anything_but_one_strict_object_is_malformed(spark):
     texts = [
-        *(None, "", " ", "plain text", "null", "7", json.dumps(GOOD), f"[{GOOD}]", GOOD[:-1], f"\N{BYTE ORDER MARK}{GOOD}"),
+        *(None, "", " ", "plain text", "null", "7", json.dumps(GOOD), f"[{GOOD}]", GOOD[:-1]),
+        "\N{BYTE ORDER MARK}" + GOOD,
         *(GOOD + tail for tail in (" x", ",", ",1", "]", "] [", "}", GOOD, " // note", "\x00")),
         *(GOOD.replace("12.5", number) for number in ("NaN", "Infinity", "012.5", "+1", ".5", "1.", "0x1")),
         *(GOOD[:-1] + tail for tail in (",}", ',"x":tru}', ',"amount":12.5}', ',"\\u0061mount":1}')),

@@ -13,8 +13,9 @@ from feedloom.operators.components import connected_components
 from feedloom.operators.joins import asof_join, lookup
 from feedloom.operators.quantiles import exact_quantiles, value_counts
 from feedloom.operators.running import MIN_PIECE_ROWS_SETTING, last_of, max_of, sum_of, with_preceding
+from feedloom.plans.catalog import PLANS, reference_sql
 from feedloom.session import session_settings
-from tests.support import final_plan, rows_of
+from tests.support import assert_matches_sql, final_plan, rows_of
 
 
 def skewed_key(draw: random.Random) -> str | None:
@@ -35,6 +36,18 @@ def test_running_aggregates_match_brute_force(spark, piece_rows):
         assert rows_of(with_preceding(table, ["key"], ["step"], folds), "step", *folds) == expected
 
 
+def test_tied_rows_that_are_cut_apart_still_count_once_for_later_rows(spark, tiny_pieces):
+    readers = spark.range(10, numPartitions=5).selectExpr("'hot' AS key", "2 * id + 1 AS step", "NULL AS value")
+    tied = spark.range(200, numPartitions=7).selectExpr("'hot' AS key", "2 * (id % 10) AS step", "1 AS value")
+    totals = with_preceding(readers.union(tied), ["key"], ["step"], {"total": sum_of("value")})
+    assert rows_of(totals.where("value IS NULL"), "total") == [(20 * n,) for n in range(1, 11)]
+
+
+@pytest.mark.parametrize("name", ["enrich_checked_customers", "order_status_transitions", "topic_offset_audit"])
+def test_plans_give_the_same_rows_when_their_keys_are_cut(spark, awkward_dir, tiny_pieces, name):
+    assert_matches_sql(PLANS[name](spark, str(awkward_dir)), awkward_dir, reference_sql(name))
+
+
 def test_the_asof_join_matches_brute_force(spark, tiny_pieces):
     draw = random.Random(2)
     facts = [(n, skewed_key(draw), draw.choice([None, *range(30)])) for n in range(300)]

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import random
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -15,8 +16,9 @@ from feedloom.contracts.registry import load_declarations
 from feedloom.learning import cancellations, segments, tiers
 from feedloom.learning.contracts import propose_contract
 from feedloom.operators.conform import conform_messages, conforms
+from feedloom.plans.analytics import DEFAULT_TRAINING_CUTOFF
 from feedloom.plans.catalog import PLANS
-from feedloom.sources.feeds import read_tables
+from feedloom.sources.feeds import read_table, read_tables
 from feedloom.storage.tables import SnapshotTable, VersionedFolder
 from tests.feeds import at, enriched, frame, order, payloads
 from tests.support import assert_matches_sql, rows_of
@@ -44,6 +46,10 @@ QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY arrived_at, record_no)
 """
 
 
+def recorded_quality(folder) -> dict:
+    return json.loads(Path(VersionedFolder(folder).current().path, "quality.json").read_text())
+
+
 def test_inferred_tiers_beat_the_commonest_and_the_saved_model_scores_alike(spark, data_root, folder):
     orders, customers = read_tables(spark, str(data_root / "sf0.01"), "order_log", "customer_log")
     predictions = tiers.infer_tiers(orders, customers, VersionedFolder(folder))
@@ -52,7 +58,7 @@ def test_inferred_tiers_beat_the_commonest_and_the_saved_model_scores_alike(spar
     accuracy = sum(tier == predicted for tier, predicted in known) / len(known)
     commonest = max(Counter(tier for tier, _ in known).values()) / len(known)
     assert accuracy >= commonest + 0.10
-    assert rows_of(tiers.tier_accuracy(predictions)) == [(len(known), accuracy, commonest)]
+    assert list(recorded_quality(folder).values()) == [len(known), accuracy, commonest]
     unlabelled = rows_of(predictions.where("known_tier IS NULL"), "customer_id", "predicted_tier")
     scored = rows_of(tiers.score_customers(orders, VersionedFolder(folder)), "customer_id", "predicted_tier")
     assert unlabelled and set(unlabelled) <= set(scored)
@@ -64,14 +70,15 @@ def test_every_awkward_customer_gets_a_tier_and_a_probability(spark, awkward_dir
     assert all(tier in TIERS and 0.25 <= p <= 1 for tier, p in rows_of(predictions, "predicted_tier", "confidence"))
 
 
-def test_cancellation_scores_rank_later_orders(spark, data_root):
-    scores = PLANS["predict_order_cancellation"](spark, str(data_root / "sf0.1"))
+def test_cancellation_scores_rank_later_orders(spark, data_root, folder):
+    log = read_table(spark, str(data_root / "sf0.1"), "enriched_log")
+    scores = cancellations.backtest(log, DEFAULT_TRAINING_CUTOFF, VersionedFolder(folder))
     assert_matches_sql(scores, data_root / "sf0.1", ORDERS_TO_SCORE)
     table = scores.toArrow().to_pandas()
     cancelled = table.was_cancelled.sum()
     rank_sum = table.cancel_score.rank()[table.was_cancelled].sum()
     area = (rank_sum - cancelled * (cancelled + 1) / 2) / (cancelled * (len(table) - cancelled))
-    assert area >= 0.68 and cancellations.area_under_roc(scores) == pytest.approx(area, abs=0.005)
+    assert area >= 0.68 and recorded_quality(folder)["area_under_roc"] == pytest.approx(area, abs=0.005)
 
 
 def test_every_awkward_order_gets_a_cancellation_score(spark, awkward_dir):

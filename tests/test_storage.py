@@ -43,6 +43,8 @@ def test_a_batch_is_appended_once_and_a_failed_attempt_stays_invisible(spark, fo
     for _ in range(2):
         table.append(spark.range(5, 6), 1)
     assert rows_of(spark.read.parquet(folder.path), "id", "batch_no") == [(0, 0), (5, 1)]
+    with pytest.raises(ConcurrentWriteError, match="another checkpoint"):
+        table.append(spark.range(1), 0)
 
 
 def test_the_slower_of_two_writers_fails(spark, folder):

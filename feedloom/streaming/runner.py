@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator, Mapping
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from functools import partial
+from threading import Lock
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
@@ -28,6 +29,7 @@ STATE_DEFAULTS = {
 }
 _ADAPTIVE = "spark.sql.adaptive.enabled"
 _MIN_ROWS_PER_TASK = 50_000
+_STARTING = Lock()
 
 Outputs = Iterator[tuple[DataFrame, Sink]]
 
@@ -99,9 +101,10 @@ def start(
                 in_parallel(*(partial(sink.append, output, number) for output, sink in route(batch)))
 
     # A starting query copies the session's settings, so the defaults need to be there only for that moment.
-    defaults = {name: value for name, value in STATE_DEFAULTS.items() if spark.conf.get(name, None) is None}
-    with session_settings(spark, defaults):
-        return settings.writer(together).outputMode("update").foreachBatch(run_batch).start()
+    with _STARTING:
+        defaults = {name: value for name, value in STATE_DEFAULTS.items() if spark.conf.get(name, None) is None}
+        with session_settings(spark, defaults):
+            return settings.writer(together).outputMode("update").foreachBatch(run_batch).start()
 
 
 def drain(query: StreamingQuery) -> StreamingQuery:

@@ -1,21 +1,31 @@
-"""Every plan that SQL can state returns the same rows as its reference SQL."""
+"""Every plan that SQL can state returns the same rows as its reference SQL, on stored and on awkward feeds."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from feedloom.plans.catalog import PLANS, has_reference_sql, reference_sql
 from tests.support import assert_matches_sql
 
-STATED_IN_SQL = [name for name in PLANS if has_reference_sql(name)]
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_root, awkward_dir) -> Iterator[dict[str, Future]]:
+    """Start the selected tests' comparisons a few at a time, since one tiny job leaves most cores idle."""
+    folders = {"stored": data_root / "sf0.001", "awkward": awkward_dir}
+
+    def compare(name: str, feeds: str) -> None:
+        assert_matches_sql(PLANS[name](spark, str(folders[feeds])), folders[feeds], reference_sql(name))
 
-@pytest.mark.parametrize("name", STATED_IN_SQL)
-def test_plan_on_stored_feeds(spark, data_root, name):
-    data_dir = data_root / "sf0.001"
-    assert_matches_sql(PLANS[name](spark, str(data_dir)), data_dir, reference_sql(name))
+    pool = ThreadPoolExecutor(5)
+    selected = [item for item in request.session.items if "comparisons" in item.fixturenames]
+    yield {item.nodeid: pool.submit(compare, **item.callspec.params) for item in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", STATED_IN_SQL)
-def test_plan_on_awkward_feeds(spark, awkward_dir, name):
-    assert_matches_sql(PLANS[name](spark, str(awkward_dir)), awkward_dir, reference_sql(name))
+@pytest.mark.parametrize("feeds", ["stored", "awkward"])
+@pytest.mark.parametrize("name", [name for name in PLANS if has_reference_sql(name)])
+def test_plan_matches_its_reference_sql(request, comparisons, name, feeds):
+    comparisons[request.node.nodeid].result()

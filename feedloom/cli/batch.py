@@ -16,7 +16,7 @@ from feedloom.jobs.customer_tables import CurrentCustomers, TierHistory
 from feedloom.jobs.gate import gate_deliveries, released_table
 from feedloom.jobs.ingest import ingest_products
 from feedloom.jobs.publish import produce, publish_customer_summaries
-from feedloom.operators.unions import union_labelled
+from feedloom.operators.frames import union_labelled
 from feedloom.sources.feeds import ARRIVAL_SCHEMA, POSITION, SCHEMAS, read_input_topics, read_log, read_tables
 from feedloom.storage.files import Location
 from feedloom.storage.tables import SnapshotTable

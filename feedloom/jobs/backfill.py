@@ -12,8 +12,8 @@ from feedloom.contracts import CUSTOMERS, ENRICHED, ORDER, ORDERS
 from feedloom.functions.instants import midnight, utc_day
 from feedloom.operators.conform import conform_messages, conforms
 from feedloom.operators.enrich import enrich_asof, shape_enriched, tier_versions, with_customer_at
+from feedloom.operators.frames import union_all
 from feedloom.operators.screening import screen_feeds
-from feedloom.operators.unions import union_all
 from feedloom.operators.validate import DEAD_LETTER_SCHEMA, good_records, screen
 from feedloom.parallel import in_parallel
 from feedloom.sources.feeds import ARRIVAL_SCHEMA, POSITION, TOPIC_ARRIVAL

@@ -12,6 +12,7 @@ from feedloom.storage.files import Location
 from feedloom.storage.tables import SnapshotTable
 
 DEFAULT_FILE_BYTES = 256 << 20
+_MIN_ROWS_PER_TASK = 5_000
 
 
 class CountMismatchError(RuntimeError):
@@ -38,7 +39,8 @@ def compact_by_day(
             raise CountMismatchError(f"{source.path} holds {expected} records, but {actual} rows were written")
 
     # Equal ranges of the sorted rows: a large day spreads over many files and small days share a task.
-    ranges = max(1, ceil(source.size_in_bytes() / target_file_bytes))
+    busy_cores = min(source.spark.sparkContext.defaultParallelism, 1 + expected // _MIN_ROWS_PER_TASK)
+    ranges = max(busy_cores, ceil(source.size_in_bytes() / target_file_bytes))
     layout = ("arrival_day", *identity)
     by_day = rows.distinct().withColumn("arrival_day", utc_day("arrived_at"))
     table = SnapshotTable(target, partition_by=["arrival_day"], schema=f"{schema}, arrival_day date")

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.operators.enrich import tier_versions
-from feedloom.operators.joins import asof_join
+from feedloom.operators.frames import union_all
+from feedloom.operators.joins import asof_join, lookup_stored
 from feedloom.operators.latest import latest_by
 from feedloom.operators.running import last_of, sum_of, with_preceding
-from feedloom.operators.unions import union_all
 from feedloom.sources.feeds import LOG_ARRIVAL
 from feedloom.storage.files import Location
 from feedloom.storage.scratch import materialize
@@ -102,7 +102,7 @@ def _timeline(versions: DataFrame, customers: DataFrame) -> DataFrame:
     """One tier per customer and instant: the starts of the prior and the open period, then the new records."""
     shared = ("customer_id", "merged", "coalesce(open.version_no - int(open.prior IS NOT NULL), 1) AS first_no")
     fresh = (
-        versions.join(customers, "customer_id")
+        lookup_stored(versions, customers, ["customer_id"])
         .where("open IS NULL OR struct(arrived_at, record_no) > open.merged")
         .selectExpr(*shared, "tier", *LOG_ARRIVAL)
     )

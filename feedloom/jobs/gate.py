@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from feedloom.contracts import Product
 from feedloom.functions.instants import utc_day
+from feedloom.operators.joins import lookup_stored
 from feedloom.operators.validate import good_records, screen
 from feedloom.sources.feeds import ARRIVAL_SCHEMA, TOPIC_ARRIVAL
 from feedloom.storage.files import Location
@@ -33,7 +34,7 @@ def gate_deliveries(
         screened.groupBy("arrival_day").agg(F.count("*").alias("message_count"), F.min(bad_message).alias("first_bad"))
     )
     clean_days = days.where("first_bad IS NULL").select("arrival_day")
-    released.put_days(good_records(screened).join(clean_days, "arrival_day", "left_semi"))
+    released.put_days(lookup_stored(good_records(screened), clean_days, ["arrival_day"], "left_semi"))
     return days.selectExpr(
         "arrival_day",
         "message_count",

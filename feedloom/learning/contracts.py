@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from feedloom.functions.instants import parse_loose_instant
 from feedloom.functions.values import ascii_upper, is_email, is_finite
 from feedloom.operators.decode import explode_members
+from feedloom.operators.joins import lookup_stored
 from feedloom.operators.quantiles import exact_quantiles
 from feedloom.storage.scratch import materialize
 
@@ -34,7 +35,7 @@ def propose_contract(messages: DataFrame, tolerance: Fraction = Fraction(1, 20))
     message_count = values.agg(F.sum("messages")).first()[0] or 1
     values = values.where("field_name IS NOT NULL")
     fields = materialize(_field_types(values, enough))
-    well_typed = values.join(fields, "field_name").where("json_type = field_type")
+    well_typed = lookup_stored(values, fields, ["field_name"]).where("json_type = field_type")
     texts, numbers = well_typed.where("json_type = 'string'"), well_typed.where(is_finite(F.col("number")))
     ranges = {"usual_min": tolerance / 2, "usual_max": 1 - tolerance / 2}
     is_declarable = F.col("field_type").isin("string", "number", "timestamp", "email")

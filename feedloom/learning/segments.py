@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from feedloom.functions.instants import utc_day
 from feedloom.operators.enrich import current_tiers
+from feedloom.operators.frames import local_frame
 from feedloom.parallel import in_parallel
 from feedloom.sources.feeds import LOG_ARRIVAL
 from feedloom.storage.scratch import materialize
@@ -49,7 +50,7 @@ class Segmentation:
 
     def save(self, table: SnapshotTable) -> None:
         schema = "means array<double>, spreads array<double>, centres array<array<double>>"
-        table.replace(table.folder.spark.createDataFrame([astuple(self)], schema))
+        table.replace(local_frame(table.folder.spark, schema, [astuple(self)]))
 
     @classmethod
     def load(cls, table: SnapshotTable) -> Segmentation:

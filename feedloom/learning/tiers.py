@@ -17,7 +17,7 @@ from feedloom.learning.classifier import (
     with_relative_amount,
 )
 from feedloom.operators.enrich import current_tiers
-from feedloom.operators.unions import union_all
+from feedloom.operators.frames import union_all
 from feedloom.parallel import in_parallel
 from feedloom.sources.feeds import LOG_ARRIVAL
 from feedloom.storage.scratch import materialize

@@ -5,19 +5,27 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from feedloom.operators.running import last_of, with_preceding
 from feedloom.storage.scratch import materialize
 
 
 def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join facts to a computed dimension with one row per key.
+    """Join facts to a computed dimension with one row per key, by storing it for :func:`lookup_stored`."""
+    return lookup_stored(facts, materialize(dimension), keys, how)
 
-    The dimension is stored first. Spark then knows its real size and broadcasts it only if it is small. Otherwise
-    adaptive execution splits the facts of a hot key over many tasks, which it cannot do while the other side of the
-    join is still the aggregation that computes it.
+
+def lookup_stored(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join facts to a stored table with one row per key. Key columns must have the same types on both sides.
+
+    Spark knows the table's real size and broadcasts it only if it is small. Otherwise adaptive execution splits the
+    facts of a hot key over many tasks. It does so only if no aggregation before or after the join relies on the
+    join's partitioning. Storing the table rules out the former. The extra join column, which is dropped again, rules
+    out the latter.
     """
-    return facts.join(materialize(dimension), list(keys), how)
+    key_hash = {"_key_hash": F.xxhash64(*keys)}
+    return facts.withColumns(key_hash).join(table.withColumns(key_hash), [*key_hash, *keys], how).drop(*key_hash)
 
 
 def asof_join(

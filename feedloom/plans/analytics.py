@@ -8,8 +8,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from feedloom.learning import cancellations, contracts, segments, tiers
+from feedloom.operators.frames import union_labelled
 from feedloom.operators.membership import build_filter
-from feedloom.operators.unions import union_labelled
 from feedloom.parallel import in_parallel
 from feedloom.reports import customers, revenue
 from feedloom.sources.feeds import read_input_topics, read_table, read_tables

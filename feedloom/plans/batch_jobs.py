@@ -17,7 +17,7 @@ from feedloom.jobs.publish import CUSTOMER_SUMMARY, produce, publish_customer_su
 from feedloom.operators.decode import decode
 from feedloom.operators.enrich import flatten_enriched
 from feedloom.operators.fields import MALFORMED
-from feedloom.operators.unions import union_all, union_labelled
+from feedloom.operators.frames import local_frame, union_all, union_labelled
 from feedloom.operators.validate import ErrorPolicy
 from feedloom.parallel import in_parallel
 from feedloom.sources.feeds import POSITION, read_input_topics, read_table, read_tables
@@ -94,7 +94,7 @@ def ingest_products_job(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         for name, output in outputs.items()
     }
-    return union_labelled(reports, "product") if reports else spark.createDataFrame([], _INGEST_REPORT_SCHEMA)
+    return union_labelled(reports, "product") if reports else local_frame(spark, _INGEST_REPORT_SCHEMA)
 
 
 def require_valid(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedloom.contracts import CUSTOMER, ORDER, ORDERS, PRODUCTS, Contract, Product
 from feedloom.contracts.registry import load_declarations
-from feedloom.operators.unions import union_labelled
+from feedloom.operators.frames import union_labelled
 from feedloom.operators.validate import dead_letters, screen
 from feedloom.reports import orders, profiles, quality, service_levels, topics
 from feedloom.sources.feeds import INPUT_TOPICS, read_for_parsing, read_input_topics, read_table, read_tables

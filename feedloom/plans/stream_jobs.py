@@ -15,7 +15,7 @@ from feedloom.contracts import ENRICHED, ORDER, ORDERS
 from feedloom.contracts.registry import load_service_levels
 from feedloom.operators.decode import decode
 from feedloom.operators.enrich import flatten_enriched, latest_customers, unnest_order
-from feedloom.operators.unions import union_all, union_labelled
+from feedloom.operators.frames import union_all, union_labelled
 from feedloom.operators.validate import ErrorPolicy, InvalidRecordError
 from feedloom.sources.feeds import INPUT_TOPICS, LOG_ARRIVAL, POSITION, TOPIC_ARRIVAL, read_table
 from feedloom.sources.replay import Replay

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from feedloom.functions.instants import utc_day
 from feedloom.functions.values import ascii_lower
 from feedloom.operators.enrich import current_tiers, first_sightings, latest_customers, with_customer_at
+from feedloom.operators.frames import local_frame
 from feedloom.operators.joins import lookup
 from feedloom.operators.screening import screen_feeds
 from feedloom.sources.feeds import LOG_ARRIVAL, TOPIC_ARRIVAL
@@ -86,9 +87,8 @@ def customer_lag_impact(
     age = "unix_micros(arrived_at) - unix_micros(customer.arrived_at) AS age_us"
     found = at_arrival.where("customer IS NOT NULL").selectExpr("customer_id", *LOG_ARRIVAL, "customer.tier", age)
     found = materialize(found.distinct())
-    each_lag = F.explode(F.lit(list(lags_seconds))).alias("lag_seconds")
     exposed = (
-        found.select("*", each_lag)
+        found.withColumn("lag_seconds", F.explode(F.lit(list(lags_seconds))))
         .where("age_us < lag_seconds * 1000000L")
         .selectExpr("*", "timestamp_micros(unix_micros(arrived_at) - lag_seconds * 1000000L) AS lagged_at")
     )
@@ -97,7 +97,7 @@ def customer_lag_impact(
         "customer IS NULL AS lost",
         "customer IS NOT NULL AND customer.tier IS DISTINCT FROM tier AS changed",
     )
-    every_lag = orders.sparkSession.range(1, numPartitions=1).select(each_lag)
+    every_lag = local_frame(orders.sparkSession, "lag_seconds int", [(lag,) for lag in lags_seconds])
     total = found.count()
     return (
         effects.unionByName(every_lag, allowMissingColumns=True)

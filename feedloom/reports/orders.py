@@ -9,22 +9,24 @@ from pyspark.sql import functions as F
 
 from feedloom.contracts import STATUSES
 from feedloom.functions.values import ascii_upper, is_currency_code, is_positive
+from feedloom.operators.joins import lookup
 from feedloom.operators.quantiles import exact_quantiles, value_counts
 from feedloom.operators.running import last_of, with_preceding
 from feedloom.sources.feeds import LOG_ARRIVAL
 
 
 def repeated_orders(orders: DataFrame) -> DataFrame:
-    """The order and status pairs with several rows: a stored ``copy``, a ``resend``, or a ``conflict`` of values."""
-    variants = (
-        orders.where("order_id IS NOT NULL AND status IS NOT NULL")
-        .groupBy("order_id", "status", "customer_id", "amount", "currency", "created_at")
-        .agg(
-            F.count("*").alias("rows"),
-            F.count_distinct("record_no").alias("records"),
-            F.min("arrived_at").alias("first_at"),
-            F.max("arrived_at").alias("last_at"),
-        )
+    """The order and status pairs with several rows: a stored ``copy``, a ``resend``, or a ``conflict`` of values.
+
+    Most pairs occur once. A narrow count finds the others, so that only their rows go through the distinct counts.
+    """
+    repeated = orders.groupBy("order_id", "status").count().where("count > 1").drop("count")
+    rows = lookup(orders, repeated, ["order_id", "status"], "left_semi")
+    variants = rows.groupBy("order_id", "status", "customer_id", "amount", "currency", "created_at").agg(
+        F.count("*").alias("rows"),
+        F.count_distinct("record_no").alias("records"),
+        F.min("arrived_at").alias("first_at"),
+        F.max("arrived_at").alias("last_at"),
     )
     kind = "CASE WHEN count(*) > 1 THEN 'conflict' WHEN sum(records) > 1 THEN 'resend' ELSE 'copy' END"
     groups = variants.groupBy("order_id", "status").agg(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from feedloom.contracts import Contract
 from feedloom.operators.decode import explode_members
-from feedloom.operators.unions import union_all
+from feedloom.operators.frames import local_frame, union_all
 
 
 def schema_drift_census(messages: DataFrame, contract: Contract) -> DataFrame:
@@ -33,9 +33,7 @@ def field_profile(records: DataFrame, fields: Sequence[str]) -> DataFrame:
     All fields share one scan and one shuffle of their distinct values. Ties for the commonest go to the smallest.
     """
     values = records.unpivot([], list(fields), "field_name", "value").groupBy("field_name", "value").count()
-    every_field = records.sparkSession.range(1, numPartitions=1).select(
-        F.explode(F.lit(list(fields))).alias("field_name"), F.lit(0).alias("count")
-    )
+    every_field = local_frame(records.sparkSession, "field_name string, count bigint", [(name, 0) for name in fields])
     statistics = {
         "row_count": "sum(count)",
         "null_count": "sum(if(value IS NULL, count, 0))",

@@ -11,7 +11,7 @@ from feedloom.contracts import Product
 from feedloom.contracts.registry import Declaration
 from feedloom.functions.instants import utc_day
 from feedloom.operators.conform import conform_messages, conforms, judge_messages
-from feedloom.operators.unions import union_all, union_labelled
+from feedloom.operators.frames import local_frame, union_all, union_labelled
 from feedloom.operators.validate import screen
 
 _IMPACT_SCHEMA = (
@@ -52,7 +52,7 @@ def rule_set_parity(feeds: Mapping[Product, DataFrame]) -> DataFrame:
 def contract_change_impact(messages: DataFrame, declarations: Iterable[Declaration]) -> DataFrame:
     """For each proposed revision, how many of its product's messages it would newly reject or newly accept."""
     impacts = [_impact(messages, product) for product in declarations if product.proposals]
-    return union_all(impacts) if impacts else messages.sparkSession.createDataFrame([], _IMPACT_SCHEMA)
+    return union_all(impacts) if impacts else local_frame(messages.sparkSession, _IMPACT_SCHEMA)
 
 
 def _impact(messages: DataFrame, product: Declaration) -> DataFrame:

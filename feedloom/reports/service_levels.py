@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.functions.instants import micros_between, to_micros, utc_day, utc_hour
+from feedloom.operators.frames import union_labelled
+from feedloom.operators.joins import lookup_stored
 from feedloom.operators.quantiles import exact_quantiles, value_counts
-from feedloom.operators.unions import union_labelled
 
 # The legs of an enriched record's way from producer to consumer, each as its start and end time.
 _LEGS = {
@@ -27,7 +28,7 @@ def sla_report_daily(logs: Mapping[str, DataFrame], registry: DataFrame) -> Data
     counts = value_counts(_lags(logs).withColumn("arrival_day", utc_day("arrived_at")), keys, "lag_us")
     quantiles = exact_quantiles(counts, keys, "lag_us", {"p50_us": Fraction(1, 2), "p99_us": Fraction(99, 100)})
     totals = (
-        counts.join(registry, "product", "left")
+        lookup_stored(counts, registry, ["product"], "left")
         .groupBy(*keys, "p99_limit_ms")
         .agg(
             F.sum("frequency").alias("record_count"),

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from feedloom.contracts import Product
 from feedloom.operators.decode import decode
+from feedloom.operators.frames import union_labelled
 from feedloom.operators.running import max_of, with_preceding
-from feedloom.operators.unions import union_labelled
 from feedloom.sources.feeds import TOPIC_ARRIVAL
 
 _SKETCH_MERGE_GROUPS = 64

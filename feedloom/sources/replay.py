@@ -11,7 +11,7 @@ from math import ceil
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedloom.operators.unions import union_all
+from feedloom.operators.frames import union_all
 from feedloom.storage.files import Location
 
 _MIN_ROWS_PER_FILE = 15_000

@@ -18,6 +18,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame
 
+from feedloom.operators.frames import local_frame
 from feedloom.parallel import in_parallel
 from feedloom.storage.files import Location
 
@@ -165,7 +166,7 @@ class DailyTable(VersionedFolder):
         spark, schema = self.folder.spark, f"{self.schema}, arrival_day date"
         live, _ = self._day_folders()
         if not live:
-            return spark.createDataFrame([], schema)
+            return local_frame(spark, schema)
         paths = [path for folders in live.values() for path in folders]
         return spark.read.schema(schema).option("basePath", self.folder.path).parquet(*paths).drop("version")
 

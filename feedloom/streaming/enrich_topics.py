@@ -12,6 +12,7 @@ from feedloom.contracts import ENRICHED, ORDERS
 from feedloom.functions.json_text import candidate_strings
 from feedloom.operators.encode import from_wire_names, to_messages
 from feedloom.operators.enrich import latest_customers, matched, shape_enriched
+from feedloom.operators.joins import lookup_stored
 from feedloom.operators.screening import ScreenedFeeds, screen_feeds
 from feedloom.operators.validate import ErrorPolicy, dead_letters, good_records, screen
 from feedloom.sources.feeds import LOG_ARRIVAL, TOPIC_ARRIVAL
@@ -101,7 +102,7 @@ def start_static_enrichment(
 
     def route(batch: MicroBatch) -> Outputs:
         orders = batch["orders"]
-        yield shape_enriched(good_records(orders).join(tiers, "customer_id"), keep=TOPIC_ARRIVAL), enriched
+        yield shape_enriched(lookup_stored(good_records(orders), tiers, ["customer_id"]), keep=TOPIC_ARRIVAL), enriched
         yield dead_letters(orders, ORDERS), rejected
 
     return start({"orders": screen(order_messages, ORDERS)}, route, settings)

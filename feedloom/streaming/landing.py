@@ -13,8 +13,8 @@ from feedloom.functions.instants import utc_day
 from feedloom.operators.conform import conform_messages, conforms
 from feedloom.operators.encode import to_wire_names
 from feedloom.operators.enrich import unnest_order
+from feedloom.operators.frames import union_labelled
 from feedloom.operators.latest import latest_by
-from feedloom.operators.unions import union_labelled
 from feedloom.operators.validate import dead_letters, good_records, screen
 from feedloom.sources.feeds import LOG_ARRIVAL, MESSAGE_SCHEMA, TOPIC_ARRIVAL
 from feedloom.storage.files import Location

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import listener
 
 from feedloom.contracts.registry import ServiceLevel
+from feedloom.operators.frames import local_frame
 
 _log = logging.getLogger(__name__)
 
@@ -106,7 +107,7 @@ def health_report(spark: SparkSession, entries: Iterable[BatchHealth], offered:
             remaining[entry.product] -= entry.message_count
             entry = replace(entry, backlog_count=remaining[entry.product])
         rows.append(astuple(entry))
-    return spark.createDataFrame(rows, _HEALTH_SCHEMA)
+    return local_frame(spark, _HEALTH_SCHEMA, rows)
 
 
 def log_health(entry: BatchHealth) -> None:

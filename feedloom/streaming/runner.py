@@ -13,7 +13,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from feedloom.operators.unions import union_all
+from feedloom.operators.frames import union_all
 from feedloom.operators.validate import InvalidRecordError
 from feedloom.parallel import in_parallel
 from feedloom.session import session_settings

@@ -83,7 +83,7 @@ def test_no_task_gets_a_whole_hot_key(spark, time):
     assert max(count for _, count in per_task) < 120_000 / 5
 
 
-def test_a_lookup_in_a_large_dimension_splits_the_hot_key(spark):
+def test_a_lookup_between_two_aggregations_splits_the_hot_key(spark):
     facts = spark.range(60_000, numPartitions=8).selectExpr("if(id % 2 = 0, 0, id) AS key", "xxhash64(id) AS value")
     dimension = spark.range(60_000).groupBy(F.col("id").alias("key")).count()
     scaled_down = {
@@ -92,7 +92,7 @@ def test_a_lookup_in_a_large_dimension_splits_the_hot_key(spark):
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "50k",
     }
     with session_settings(spark, scaled_down):
-        assert "skew=true" in final_plan(lookup(facts, dimension, ["key"]))
+        assert "skew=true" in final_plan(lookup(facts, dimension, ["key"]).distinct())
 
 
 def test_quantiles_are_exact(spark, tiny_pieces):

@@ -11,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 
 from feedloom.contracts import ENRICHED, ORDER, ORDERS
 from feedloom.operators.enrich import flatten_enriched
-from feedloom.operators.unions import union_all
+from feedloom.operators.frames import union_all
 from feedloom.operators.validate import ErrorPolicy, InvalidRecordError
 from feedloom.plans.catalog import reference_sql
 from feedloom.streaming import enrich_logs, landing, windows

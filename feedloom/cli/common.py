@@ -65,6 +65,7 @@ def rule_option(options: ArgumentParser) -> None:
 def stream_options(options: ArgumentParser) -> None:
     options.add_argument("--checkpoint", help="default: checkpoint below the output folder")
     options.add_argument("--trigger", default=StreamSettings.trigger_interval, help="default: %(default)s")
+    options.add_argument("--state-partitions", type=int, help="fixed at the first start; default: shuffle partitions")
     options.add_argument("--until-idle", action="store_true", help="stop once all available input is processed")
 
 
@@ -93,7 +94,8 @@ def brokers(args: Namespace) -> Brokers:
 
 
 def stream_settings(spark: SparkSession, args: Namespace) -> StreamSettings:
-    return StreamSettings(Location(spark, args.checkpoint or f"{args.output}/checkpoint"), args.trigger)
+    checkpoint = Location(spark, args.checkpoint or f"{args.output}/checkpoint")
+    return StreamSettings(checkpoint, args.trigger, args.state_partitions)
 
 
 def run_query(query: StreamingQuery, args: Namespace) -> None:

@@ -14,6 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedloom.session import shuffle_partitions
+
 MIN_PIECE_ROWS_SETTING = "spark.feedloom.minPieceRows"
 _DEFAULT_MIN_PIECE_ROWS = 50_000
 _PIECES_PER_PARTITION = 4
@@ -129,7 +131,7 @@ def _cut_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     total = rows.count()
     piece_rows = max(
         int(spark.conf.get(MIN_PIECE_ROWS_SETTING, str(_DEFAULT_MIN_PIECE_ROWS))),
-        total // (int(spark.conf.get("spark.sql.shuffle.partitions")) * _PIECES_PER_PARTITION),
+        total // (shuffle_partitions(spark) * _PIECES_PER_PARTITION),
     )
     if total <= piece_rows * _PIECES_PER_PARTITION:
         return None

@@ -41,7 +41,7 @@ class _Run:
         arrival = TOPIC_ARRIVAL if "offset_no" in feeds[tables[0]].columns else LOG_ARRIVAL
         self.folder = scratch_folder(spark, "stream")
         self.replay = Replay(feeds, arrival, self.folder / "input")
-        self.settings = StreamSettings(self.folder / "checkpoint", trigger_interval="0 seconds")
+        self.settings = StreamSettings(self.folder / "checkpoint", "0 seconds", self.replay.files_per_batch)
 
     def __getitem__(self, table: str) -> DataFrame:
         return self.replay.stream(table)

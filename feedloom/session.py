@@ -9,6 +9,8 @@ from contextlib import contextmanager
 from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -17,7 +19,7 @@ DEFAULTS = {
     # Micro-batches repeat the same few plans. These two let them reuse compiled code instead of generating it anew.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
-    # Recording the Python call site of every column expression triples the time it takes to build a plan.
+    # Recording the Python call site of every column expression slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -36,6 +38,10 @@ def build_session(app_name: str = "feedloom", settings: Mapping[str, str] | None
     return SparkSession.builder.config(conf=conf).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings for the length of a block, then put back what was there."""

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.operators.frames import union_all
+from feedloom.session import shuffle_partitions
 from feedloom.storage.files import Location
 
 _MIN_ROWS_PER_FILE = 15_000
@@ -24,7 +25,7 @@ class Replay:
     Two file sources would each move at their own pace, and orders would outrun their customers. So all feeds are
     range-partitioned by arrival into one sequence of files, which one source reads a few files at a time. On equal
     times, feeds come in the order in which they are given. A micro-batch holds at most one file of bounded size per
-    core, so large feeds take more than ``batches`` batches.
+    core or shuffle partition, so large feeds take more than ``batches`` batches.
     """
 
     def __init__(self, feeds: Mapping[str, DataFrame], arrival: Sequence[str], folder: Location, batches: int = 3):
@@ -33,15 +34,15 @@ class Replay:
         self._order = [arrival[0], "_feed_no", *arrival[1:]]
         self._pending = union_all(feed.selectExpr("*", f"{n} AS _feed_no") for n, feed in enumerate(feeds.values()))
         self._pending_rows = self._pending.count()
-        cores = folder.spark.sparkContext.defaultParallelism
-        self._rows_per_batch = max(1, min(ceil(self._pending_rows / batches), cores * _MAX_ROWS_PER_FILE))
-        self._files_per_batch = min(cores, ceil(self._rows_per_batch / _MIN_ROWS_PER_FILE))
+        width = max(folder.spark.sparkContext.defaultParallelism, shuffle_partitions(folder.spark))
+        self._rows_per_batch = max(1, min(ceil(self._pending_rows / batches), width * _MAX_ROWS_PER_FILE))
+        self.files_per_batch = min(width, ceil(self._rows_per_batch / _MIN_ROWS_PER_FILE))
         self._deliveries = 0
         self._file_clock = int(time.time() * 1000)
         folder.make_folder()
         self._source = (
             folder.spark.readStream.schema(self._pending.schema)
-            .options(maxFilesPerTrigger=self._files_per_batch, recursiveFileLookup=True)
+            .options(maxFilesPerTrigger=self.files_per_batch, recursiveFileLookup=True)
             .parquet(folder.path)
         )
 
@@ -57,7 +58,7 @@ class Replay:
         self._pending_rows -= count
         self._deliveries += 1
         delivery = self._folder / f"delivery-{self._deliveries}"
-        files = self._files_per_batch * max(1, round(count / self._rows_per_batch))
+        files = self.files_per_batch * max(1, round(count / self._rows_per_batch))
         # The input partition is the last sort key, so that even a mass of identical rows can be cut.
         ranges = rows.withColumn("_source", F.spark_partition_id()).repartitionByRange(files, *self._order, "_source")
         ranges.drop("_source").write.option("maxRecordsPerFile", 0).parquet(delivery.path)

@@ -35,6 +35,8 @@ _SEED_BATCH = -1
 class CustomerState:
     """The state behind a stream of ``customers``, of which ``attributes`` are kept.
 
+    An id that orders ask for but that has no record takes an empty entry.
+
     With a ``lifetime``, Spark drops a record between one and two lifetimes after its ``arrived_at``, measured on the
     stream's own clock. Readers that need the exact limit compare the record's age themselves.
     """

@@ -10,13 +10,13 @@ from functools import partial
 from threading import Lock
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from feedloom.operators.frames import union_all
 from feedloom.operators.validate import InvalidRecordError
 from feedloom.parallel import in_parallel
-from feedloom.session import session_settings
+from feedloom.session import SHUFFLE_PARTITIONS, session_settings
 from feedloom.storage.files import Location
 from feedloom.storage.tables import Sink
 
@@ -27,7 +27,6 @@ STATE_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
-_ADAPTIVE = "spark.sql.adaptive.enabled"
 _MIN_ROWS_PER_TASK = 50_000
 _STARTING = Lock()
 
@@ -36,10 +35,14 @@ Outputs = Iterator[tuple[DataFrame, Sink]]
 
 @dataclass(frozen=True)
 class StreamSettings:
-    """Where a job keeps its progress and state, and how often it takes a batch and checkpoints."""
+    """Where a job keeps its progress and state, and how often it takes a batch and checkpoints.
+
+    The number of ``state_partitions`` is fixed by the first start. It defaults to the session's shuffle partitions.
+    """
 
     checkpoint: Location
     trigger_interval: str = "5 seconds"
+    state_partitions: int | None = None
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         checkpoint = (self.checkpoint / "query").path
@@ -84,7 +87,7 @@ def start(
     arrivals = [f"unix_micros({name}.arrived_at)" for name, stream in streams.items() if "arrived_at" in stream.columns]
     clock = f"coalesce(max(coalesce({', '.join([*arrivals, 'NULL'])})), 0)"
     spark = together.sparkSession
-    adaptive = {_ADAPTIVE: spark.conf.get(_ADAPTIVE)}
+    output_settings = _output_settings(spark)
 
     def run_batch(rows: DataFrame, number: int) -> None:
         with ExitStack() as at_end:
@@ -96,15 +99,12 @@ def start(
             # A small batch is handled by few tasks and leaves few files, however many partitions the state has.
             gathered = rows.coalesce(1 + sum(totals) // _MIN_ROWS_PER_TASK)
             batch = MicroBatch(number, counts, clock_micros, gathered, at_end)
-            # Spark turns adaptive execution off for the stateful operators, which have finished by now.
-            with session_settings(rows.sparkSession, adaptive):
+            with session_settings(rows.sparkSession, output_settings):
                 in_parallel(*(partial(sink.append, output, number) for output, sink in route(batch)))
 
-    # A starting query copies the session's settings, so the defaults need to be there only for that moment.
-    with _STARTING:
-        defaults = {name: value for name, value in STATE_DEFAULTS.items() if spark.conf.get(name, None) is None}
-        with session_settings(spark, defaults):
-            return settings.writer(together).outputMode("update").foreachBatch(run_batch).start()
+    # A starting query copies the session's settings, so ours need to be there only for that moment.
+    with _STARTING, session_settings(spark, _state_settings(spark, settings)):
+        return settings.writer(together).outputMode("update").foreachBatch(run_batch).start()
 
 
 def drain(query: StreamingQuery) -> StreamingQuery:
@@ -120,6 +120,19 @@ def follow(query: StreamingQuery) -> None:
         query.awaitTermination()
 
 
+def _state_settings(spark: SparkSession, settings: StreamSettings) -> dict[str, str]:
+    chosen = {name: value for name, value in STATE_DEFAULTS.items() if spark.conf.get(name, None) is None}
+    if settings.state_partitions is not None:
+        chosen[SHUFFLE_PARTITIONS] = str(settings.state_partitions)
+    return chosen
+
+
+def _output_settings(spark: SparkSession) -> dict[str, str]:
+    """A stateful query turns adaptive execution off and fixes the partitions. Its outputs need neither restriction."""
+    restored = {name: spark.conf.get(name) for name in ("spark.sql.adaptive.enabled", SHUFFLE_PARTITIONS)}
+    return restored | {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+
+
 @contextmanager
 def _stopping(query: StreamingQuery) -> Iterator[None]:
     try:

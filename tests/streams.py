@@ -23,7 +23,7 @@ class Stage:
     def __init__(self, folder: Location, **tables: list[dict]):
         self._folder = folder
         self._deliveries = 0
-        self.settings = StreamSettings(folder / "checkpoint", "0 seconds")
+        self.settings = StreamSettings(folder / "checkpoint", "0 seconds", state_partitions=2)
         rank = {name: number for number, name in enumerate(tables)}
 
         def arrival(entry: tuple[str, dict]) -> tuple:

@@ -17,7 +17,15 @@ from feedloom.jobs.gate import gate_deliveries, released_table
 from feedloom.jobs.ingest import ingest_products
 from feedloom.jobs.publish import produce, publish_customer_summaries
 from feedloom.operators.frames import union_labelled
-from feedloom.sources.feeds import ARRIVAL_SCHEMA, POSITION, SCHEMAS, read_input_topics, read_log, read_tables
+from feedloom.sources.feeds import (
+    ARRIVAL_SCHEMA,
+    POSITION,
+    SCHEMAS,
+    read_input_topics,
+    read_log,
+    read_messages,
+    read_tables,
+)
 from feedloom.storage.files import Location
 from feedloom.storage.tables import SnapshotTable
 
@@ -38,6 +46,7 @@ def register(commands: Commands) -> None:
 
     options = commands.add("ingest", ingest, data_option)
     options.add_argument("products", nargs="*", help="default: all registered products")
+    options.add_argument("--messages", action="append", default=[], help="raw messages of a further topic")
 
     options = commands.add("produce", produce_messages)
     options.add_argument("product", choices=list(PRODUCTS))
@@ -83,7 +92,8 @@ def ingest(spark: SparkSession, args: Namespace) -> None:
     """Ingest registered products into typed tables by their declared contracts."""
     registry, fields = read_tables(spark, args.data, "product_registry", "contract_fields")
     declarations = load_declarations(registry, fields, args.products or None)
-    messages = union_labelled(read_input_topics(spark, args.data), "feed")
+    further = {path: read_messages(spark, path) for path in args.messages}
+    messages = union_labelled(read_input_topics(spark, args.data) | further, "feed")
     for ingested in ingest_products(messages, declarations, Location(spark, args.output)).values():
         show(ingested.records.read(), args.show)
 

@@ -34,6 +34,7 @@ def asof_join(
     key: str,
     fact_time: str,
     version_order: Sequence[str],
+    size: int | None = None,
 ) -> DataFrame:
     """Give each fact, from each named changelog, the row of its key that was current at ``fact_time``.
 
@@ -42,7 +43,7 @@ def asof_join(
     enough or the fact's key or time is null.
 
     Facts and versions are merged into one timeline per key and the last version is carried forward, so the work is
-    one sort of both inputs, however many versions a key has.
+    one sort of both inputs, however many versions a key has. Giving their rough total ``size`` saves counting them.
     """
     version_time, *tie_breakers = version_order
     ties = [f"_tie_{n}" for n in range(len(tie_breakers))]
@@ -58,5 +59,5 @@ def asof_join(
         )
         timeline = timeline.unionByName(entries, allowMissingColumns=True)
     order = ["_time", "_is_fact", *ties]
-    carried = with_preceding(timeline, [key], order, {name: last_of(name) for name in versions})
+    carried = with_preceding(timeline, [key], order, {name: last_of(name) for name in versions}, size)
     return carried.where("_is_fact").drop(*order)

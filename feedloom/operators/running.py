@@ -49,13 +49,15 @@ def sum_of(value: Column | str) -> Fold:
     return Fold(value, F.sum, lambda name, _: F.sum(name))
 
 
-def with_preceding(rows: DataFrame, keys: Sequence[str], order: Sequence[str], folds: Mapping[str, Fold]) -> DataFrame:
+def with_preceding(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], folds: Mapping[str, Fold], size: int | None = None
+) -> DataFrame:
     """Add one column per fold, computed over the rows of the same key that come earlier in ``order``.
 
-    The first row of a key gets nulls. Whether a row also sees those it ties with is open. ``rows`` is counted and
-    sampled before it is shuffled, so pass a table or a cached frame rather than an expensive plan.
+    The first row of a key gets nulls. Whether a row also sees those it ties with is open. ``rows`` is sampled, and
+    counted unless its rough ``size`` is given, so pass a table or a cached frame rather than an expensive plan.
     """
-    cuts = _cut_hot_keys(rows, keys, order)
+    cuts = _cut_hot_keys(rows, keys, order, rows.count() if size is None else size)
     rows = rows.withColumns({name: _as_column(fold.value) for name, fold in folds.items()})
     if cuts is None:
         return _fold_preceding(rows, keys, order, folds)
@@ -125,10 +127,9 @@ class _Cuts:
         return rows.drop("_key_hash", "_position", "_cuts")
 
 
-def _cut_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> _Cuts | None:
+def _cut_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str], total: int) -> _Cuts | None:
     """Sample the rows and cut each key after every so many of its samples; None if no key has that many."""
     spark = rows.sparkSession
-    total = rows.count()
     piece_rows = max(
         int(spark.conf.get(MIN_PIECE_ROWS_SETTING, str(_DEFAULT_MIN_PIECE_ROWS))),
         total // (shuffle_partitions(spark) * _PIECES_PER_PARTITION),

@@ -4,6 +4,6 @@ WITH judged AS (
            violations = '' AND customer_tier IS NOT NULL AND enriched_at IS NOT NULL AS accepted
     FROM conformed_orders WHERE feed = 'enriched'
 )
-SELECT * FROM judged WHERE accepted
-UNION ALL BY NAME
 SELECT partition_no, offset_no, accepted FROM judged WHERE NOT accepted
+UNION ALL BY NAME
+SELECT * FROM judged WHERE accepted

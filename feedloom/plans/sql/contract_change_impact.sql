@@ -1,7 +1,9 @@
 WITH proposals AS (
-    SELECT DISTINCT product, revision FROM contract_fields JOIN product_registry USING (product) WHERE revision != live_revision
+    SELECT DISTINCT product, revision
+    FROM contract_fields JOIN product_registry USING (product) WHERE revision != live_revision
 ), pairs AS (
-    SELECT product, new.revision, live.bad_fields IS NOT DISTINCT FROM 0 AS was, new.bad_fields IS NOT DISTINCT FROM 0 AS will
+    SELECT product, new.revision, live.bad_fields IS NOT DISTINCT FROM 0 AS was,
+           new.bad_fields IS NOT DISTINCT FROM 0 AS will
     FROM declared_verdicts live JOIN declared_verdicts new USING (product, feed, partition_no, offset_no)
     WHERE live.is_live
 )

@@ -1,2 +1,2 @@
 -- The enriched log with the order's fields as columns.
-SELECT *, order_rec.* FROM enriched_log
+SELECT record_no, order_rec.*, * EXCLUDE (record_no) FROM enriched_log

@@ -6,7 +6,8 @@ WITH all_topics AS (
     UNION ALL BY NAME SELECT 'enriched' AS feed, * FROM enriched_topic
 ), parsed AS (
     SELECT *, CASE WHEN json_valid(payload) AND regexp_matches(payload, '^\s*\{')
-                    AND NOT regexp_matches(regexp_replace(payload, '"(\\.|[^"\\])*"', '""', 'g'), '(?i),\s*[\]}]|nan|inf')
+                    AND NOT regexp_matches(regexp_replace(payload, '"(\\.|[^"\\])*"', '""', 'g'),
+                                           '(?i),\s*[\]}]|nan|inf')
                    THEN payload::JSON END AS doc
     FROM all_topics
 ), repeating AS (

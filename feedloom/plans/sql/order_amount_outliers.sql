@@ -4,4 +4,5 @@ WITH usable AS (
 ), medians AS (
     SELECT currency, list(amount ORDER BY amount)[(count(*) + 1) // 2] AS median_amount FROM usable GROUP BY ALL
 )
-SELECT *, amount / median_amount AS times_median FROM usable JOIN medians USING (currency) WHERE amount > 20 * median_amount
+SELECT *, amount / median_amount AS times_median
+FROM usable JOIN medians USING (currency) WHERE amount > 20 * median_amount

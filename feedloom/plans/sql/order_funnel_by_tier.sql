@@ -9,7 +9,8 @@ WITH usable AS (
     FROM openings o JOIN usable u USING (order_id) GROUP BY ALL
 )
 SELECT customer_tier, count(*) AS created_count, count(*) FILTER ('PAID' IN reached) AS paid_count,
-       count(*) FILTER ('SHIPPED' IN reached) AS shipped_count, count(*) FILTER ('DELIVERED' IN reached) AS delivered_count,
+       count(*) FILTER ('SHIPPED' IN reached) AS shipped_count,
+       count(*) FILTER ('DELIVERED' IN reached) AS delivered_count,
        count(*) FILTER ('CANCELLED' IN reached) AS cancelled_count,
        (list(took ORDER BY took) FILTER (took >= 0))[(count(*) FILTER (took >= 0) + 1) // 2] AS median_delivery_us
 FROM journeys GROUP BY ALL

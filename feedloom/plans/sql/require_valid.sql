@@ -1,9 +1,12 @@
 WITH checked AS (
-    SELECT 'orders' AS feed, 'Invalid order: ' AS prefix, partition_no, offset_no, arrived_at, error_code FROM screened_orders
+    SELECT 'orders' AS feed, 'Invalid order: ' AS prefix, partition_no, offset_no, arrived_at, error_code
+    FROM screened_orders
     UNION ALL
-    SELECT 'customers', 'Invalid customer payload: ', partition_no, offset_no, arrived_at, decode_error FROM screened_customers
+    SELECT 'customers', 'Invalid customer payload: ', partition_no, offset_no, arrived_at, decode_error
+    FROM screened_customers
 ), days AS (
-    SELECT feed, timezone('UTC', arrived_at)::DATE AS arrival_day, count(*) AS message_count, count(error_code) = 0 AS passed,
+    SELECT feed, timezone('UTC', arrived_at)::DATE AS arrival_day, count(*) AS message_count,
+           count(error_code) = 0 AS passed,
            first(checked ORDER BY arrived_at, partition_no, offset_no) FILTER (error_code IS NOT NULL) AS bad
     FROM checked GROUP BY 1, 2
 )

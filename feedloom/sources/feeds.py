@@ -9,6 +9,7 @@ from __future__ import annotations
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from feedloom.contracts import CUSTOMER, ENRICHED, ORDER, Contract, Product
 from feedloom.storage.files import Location
@@ -88,6 +89,6 @@ def read_messages(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(MESSAGE_SCHEMA).parquet(path)
 
 
-def stream_folder(spark: SparkSession, folder: str, schema: str = MESSAGE_SCHEMA) -> DataFrame:
+def stream_folder(spark: SparkSession, folder: str, schema: StructType | str = MESSAGE_SCHEMA) -> DataFrame:
     """Follow a growing folder from its first file on; by default one of raw messages that stands in for a topic."""
     return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(folder)

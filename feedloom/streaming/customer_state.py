@@ -16,18 +16,20 @@ records of the one before, queries use a processing-time trigger; ``availableNow
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from feedloom.functions.instants import as_interval
 from feedloom.operators.enrich import latest_customers
 from feedloom.operators.joins import asof_join
+from feedloom.sources.feeds import stream_folder
 from feedloom.storage.tables import AppendTable
 from feedloom.streaming.handover import Handover
-from feedloom.streaming.runner import MicroBatch, Outputs, StreamSettings
+from feedloom.streaming.runner import MicroBatch, Outputs, StreamSettings, start
 
 _SEED_BATCH = -1
 
@@ -35,7 +37,8 @@ _SEED_BATCH = -1
 class CustomerState:
     """The state behind a stream of ``customers``, of which ``attributes`` are kept.
 
-    An id that orders ask for but that has no record takes an empty entry.
+    Only the customer rows that meet the SQL condition ``accept`` count. An id that is asked for but has no record
+    takes an empty entry.
 
     With a ``lifetime``, Spark drops a record between one and two lifetimes after its ``arrived_at``, measured on the
     stream's own clock. Readers that need the exact limit compare the record's age themselves.
@@ -47,50 +50,67 @@ class CustomerState:
         attributes: Sequence[str],
         arrival: Sequence[str],
         settings: StreamSettings,
+        *,
+        accept: str = "true",
         lifetime: timedelta | None = None,
     ):
+        self._customers = customers
         self._kept = [*attributes, "arrived_at"]
         self._arrival = list(arrival)
+        self._settings = settings
+        self._accept = accept
         self._lifetime = lifetime
         self._updates = Handover(settings.checkpoint / "customer_updates")
-        self._update_schema = self._entries(customers, 0).schema
 
     def seed(self, history: DataFrame) -> None:
         """Start from one record per customer. This is done once, and anything from the stream takes precedence."""
         AppendTable(self._updates.folder).append(self._entries(history, _SEED_BATCH), _SEED_BATCH)
 
-    def recall(self, requests: DataFrame) -> DataFrame:
-        """A stream of what was known, before each batch, about the ``customer_id`` values of that batch's requests."""
+    def start(
+        self, requests: DataFrame, route: Callable[[MicroBatch], Outputs], **inputs: DataFrame
+    ) -> StreamingQuery:
+        """Start a query over the customers and other ``inputs`` that keeps the state up to date.
+
+        Besides those, each batch holds ``customers`` and ``recalled``: what was known before the batch about the
+        ``customer_id`` values in that batch's ``requests``.
+        """
+
+        def route_and_update(batch: MicroBatch) -> Outputs:
+            yield from route(batch)
+            if batch.counts["customers"]:
+                latest = latest_customers(self._accepted(batch), self._arrival)
+                yield self._entries(latest, batch.number), self._updates
+
+        lookups = {"recalled": self._recall(requests)}
+        return start({"customers": self._customers, **inputs}, route_and_update, self._settings, lookups)
+
+    def resolve(self, batch: MicroBatch, orders: DataFrame, size: int | None, **also: DataFrame) -> DataFrame:
+        """Add to ``orders`` the struct ``customer``: the record known when each arrived, or null.
+
+        Each frame in ``also`` has one row per customer and is looked up in the same pass, whatever the order's time.
+        ``size`` is the batch's, or None if ``orders`` holds more than the batch brought.
+        """
+        recalled = self._from_the_beginning(batch["recalled"], rank="written_in").drop("written_in")
+        versions = {name: self._from_the_beginning(rows, rank="0") for name, rows in also.items()}
+        versions["customer"] = self._accepted(batch).selectExpr("*", "arrived_at AS valid_from").unionByName(recalled)
+        return asof_join(orders, versions, "customer_id", "arrived_at", ["valid_from", *self._arrival[1:]], size)
+
+    def _recall(self, requests: DataFrame) -> DataFrame:
         folder = self._updates.folder
         folder.make_folder()
-        reader = requests.sparkSession.readStream.schema(self._update_schema).option("recursiveFileLookup", True)
-        touches = reader.parquet(folder.path).unionByName(
-            requests.select("customer_id", "arrived_at"), allowMissingColumns=True
-        )
+        updates = stream_folder(folder.spark, folder.path, self._entries(self._customers, 0).schema)
+        touches = updates.unionByName(requests.select("customer_id", "arrived_at"), allowMissingColumns=True)
         if self._lifetime is None:
             groups = touches.groupBy("customer_id")
         else:
             # Two instants less than a lifetime apart always share one of these overlapping windows.
             window = F.window("arrived_at", as_interval(2 * self._lifetime), as_interval(self._lifetime))
-            groups = touches.withWatermark("arrived_at", "1 hour").groupBy("customer_id", window)
+            groups = self._settings.with_watermark(touches).groupBy("customer_id", window)
         newest = groups.agg(F.max(F.struct("written_in", *self._kept)).alias("record"))
         return newest.where("record.written_in IS NOT NULL").select("customer_id", "record.*")
 
-    def resolve(self, orders: DataFrame, recalled: DataFrame, customers: DataFrame, **also: DataFrame) -> DataFrame:
-        """Add to a batch's orders the struct ``customer``: the record known when each arrived, or null.
-
-        Each frame in ``also`` has one row per customer and is looked up in the same pass, whatever the order's time.
-        """
-        fresh = customers.selectExpr("customer_id", *self._kept, *self._arrival[1:], "arrived_at AS valid_from")
-        versions = {name: self._from_the_beginning(rows, rank="0") for name, rows in also.items()}
-        versions["customer"] = fresh.unionByName(self._from_the_beginning(recalled, "written_in").drop("written_in"))
-        return asof_join(orders, versions, "customer_id", "arrived_at", ["valid_from", *self._arrival[1:]])
-
-    def update(self, batch: MicroBatch, accepted: DataFrame | None = None) -> Outputs:
-        """The output that makes a batch's ``customers``, or just the ``accepted`` ones, known to all later batches."""
-        if batch.counts["customers"]:
-            records = (accepted or batch["customers"]).select("customer_id", *self._kept, *self._arrival[1:])
-            yield self._entries(latest_customers(records, self._arrival), batch.number), self._updates
+    def _accepted(self, batch: MicroBatch) -> DataFrame:
+        return batch["customers"].where(self._accept).select("customer_id", *self._kept, *self._arrival[1:])
 
     def _entries(self, customers: DataFrame, batch_no: int) -> DataFrame:
         return customers.selectExpr("customer_id", *self._kept, f"CAST({batch_no} AS bigint) AS written_in")

@@ -37,7 +37,7 @@ def start_dedupe(
     others = [name for name in records.columns if name not in (*from_key, "arrived_at", "record_no")]
     arrival = F.struct("batch_time", "arrived_at", "record_no", *others)
     pairs = (
-        records.withWatermark("arrived_at", as_interval(silence))
+        settings.with_watermark(records)
         .withColumn("batch_time", F.current_timestamp())
         .withColumn("window", F.window("arrived_at", as_interval(2 * silence), as_interval(silence)))
         .groupBy("window", *alike_on)

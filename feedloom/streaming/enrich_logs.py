@@ -14,7 +14,7 @@ from feedloom.sources.feeds import LOG_ARRIVAL
 from feedloom.storage.tables import Sink
 from feedloom.streaming.customer_state import CustomerState
 from feedloom.streaming.handover import Handover
-from feedloom.streaming.runner import MicroBatch, Outputs, StreamSettings, start
+from feedloom.streaming.runner import MicroBatch, Outputs, StreamSettings
 
 
 def start_log_enrichment(
@@ -24,12 +24,11 @@ def start_log_enrichment(
     state = CustomerState(customers, ["tier", "full_name", "email"], LOG_ARRIVAL, settings)
 
     def route(batch: MicroBatch) -> Outputs:
-        found = matched(state.resolve(batch["orders"], batch["recalled"], batch["customers"]))
+        found = matched(state.resolve(batch, batch["orders"], batch.size))
         attributes = ("customer_tier", "customer.full_name AS customer_name", "customer.email AS customer_email")
         yield found.selectExpr(*orders.columns, *attributes), enriched
-        yield from state.update(batch)
 
-    return start({"orders": orders, "customers": customers}, route, settings, {"recalled": state.recall(orders)})
+    return state.start(orders, route, orders=orders)
 
 
 def start_expiring_enrichment(
@@ -44,7 +43,7 @@ def start_expiring_enrichment(
     Every order is written, with ``is_matched`` and, if so, ``customer_tier`` and the record's ``age_us``. Time is the
     streams' ``arrived_at``, never the wall clock, and orders do not keep a record alive.
     """
-    state = CustomerState(customers, ["tier"], LOG_ARRIVAL, settings, lifetime)
+    state = CustomerState(customers, ["tier"], LOG_ARRIVAL, settings, lifetime=lifetime)
     age = micros_between("customer.arrived_at", "arrived_at")
     is_alive = F.coalesce(age < to_micros(lifetime), F.lit(False))
     verdict = {
@@ -54,11 +53,10 @@ def start_expiring_enrichment(
     }
 
     def route(batch: MicroBatch) -> Outputs:
-        resolved = state.resolve(batch["orders"], batch["recalled"], batch["customers"])
+        resolved = state.resolve(batch, batch["orders"], batch.size)
         yield resolved.withColumns(verdict).drop("customer"), sink
-        yield from state.update(batch)
 
-    return start({"orders": orders, "customers": customers}, route, settings, {"recalled": state.recall(orders)})
+    return state.start(orders, route, orders=orders)
 
 
 def start_buffered_enrichment(
@@ -82,7 +80,7 @@ def start_buffered_enrichment(
     def route(batch: MicroBatch) -> Outputs:
         candidates = waiting.joined_by(batch["orders"], batch.number)
         debuts = first_sightings(batch["customers"], LOG_ARRIVAL)
-        resolved = state.resolve(candidates, batch["recalled"], batch["customers"], debut=debuts)
+        resolved = state.resolve(batch, candidates, size=None, debut=debuts)
         wait = "unix_micros(debut.first_arrived_at) - unix_micros(arrived_at)"
         judged = resolved.selectExpr(
             *orders.columns,
@@ -97,9 +95,8 @@ def start_buffered_enrichment(
         yield judged.where("outcome != 'expired'"), released
         yield judged.where("outcome = 'expired'").select(*orders.columns), expired
         yield judged.where("outcome IS NULL").select(*orders.columns), waiting
-        yield from state.update(batch)
 
-    return start({"orders": orders, "customers": customers}, route, settings, {"recalled": state.recall(orders)})
+    return state.start(orders, route, orders=orders)
 
 
 def expire_waiting_orders(expired: Sink, settings: StreamSettings) -> None:

@@ -66,7 +66,7 @@ def start_enrichment(
     """
     streams = screen_feeds(order_messages, customer_messages, check_customers=check_customers)
     customers = streams.customers.selectExpr("*", "'stream' AS tier_source")
-    state = CustomerState(customers, ["tier", "tier_source"], TOPIC_ARRIVAL, settings)
+    state = CustomerState(customers, ["tier", "tier_source"], TOPIC_ARRIVAL, settings, accept="error_code IS NULL")
     if history is not None:
         known = latest_customers(history.select("customer_id", "tier", *LOG_ARRIVAL), LOG_ARRIVAL)
         state.seed(known.selectExpr("*", "'history' AS tier_source"))
@@ -75,20 +75,17 @@ def start_enrichment(
         feeds = ScreenedFeeds(batch["orders"], batch["customers"])
         if on_error == ErrorPolicy.FAIL:
             feeds.require_valid()
-        good_customers = feeds.good_customers()
-        resolved = state.resolve(feeds.good_orders(), batch["recalled"], good_customers)
+        resolved = state.resolve(batch, feeds.good_orders(), batch.size)
         yield shape_enriched(matched(resolved), keep=[*TOPIC_ARRIVAL, "customer.tier_source"]), sinks.enriched
         if on_error == ErrorPolicy.QUARANTINE or batch.number == 0:
             yield feeds.dead_letters(), sinks.dead_letters
         if sinks.unmatched is not None:
             batch.cache(resolved)
             yield resolved.where("customer IS NULL").drop("customer"), sinks.unmatched
-        yield from state.update(batch, good_customers)
 
     # Asking for too many customers is harmless, so this branch of the plan does without a second full decoding.
     requests = order_messages.withColumn("customer_id", F.explode(candidate_strings(F.col("payload"), "customerId")))
-    inputs = {"orders": streams.orders, "customers": customers}
-    return start(inputs, route, settings, {"recalled": state.recall(requests)})
+    return state.start(requests, route, orders=streams.orders)
 
 
 def start_static_enrichment(

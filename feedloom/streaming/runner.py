@@ -6,6 +6,7 @@ import re
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
+from datetime import timedelta
 from functools import partial
 from threading import Lock
 
@@ -13,6 +14,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from feedloom.functions.instants import as_interval
 from feedloom.operators.frames import union_all
 from feedloom.operators.validate import InvalidRecordError
 from feedloom.parallel import in_parallel
@@ -38,11 +40,16 @@ class StreamSettings:
     """Where a job keeps its progress and state, and how often it takes a batch and checkpoints.
 
     The number of ``state_partitions`` is fixed by the first start. It defaults to the session's shuffle partitions.
+    Jobs with windows expect input in order of ``arrived_at``; a row more than ``disorder`` behind may miss its window.
     """
 
     checkpoint: Location
     trigger_interval: str = "5 seconds"
     state_partitions: int | None = None
+    disorder: timedelta = timedelta(hours=1)
+
+    def with_watermark(self, stream: DataFrame) -> DataFrame:
+        return stream.withWatermark("arrived_at", as_interval(self.disorder))
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         checkpoint = (self.checkpoint / "query").path
@@ -65,6 +72,10 @@ class MicroBatch:
     def __getitem__(self, stream: str) -> DataFrame:
         return self.rows.where(f"{stream} IS NOT NULL").select(f"{stream}.*")
 
+    @property
+    def size(self) -> int:
+        return sum(self.counts.values())
+
     def cache(self, rows: DataFrame) -> None:
         """Keep a frame that several outputs share until the batch ends. Parts lost with an executor are recomputed."""
         self.at_end.callback(rows.persist().unpersist)

@@ -12,7 +12,7 @@ from feedloom.operators.running import last_of, with_preceding
 from feedloom.sources.feeds import LOG_ARRIVAL
 from feedloom.storage.tables import Sink
 from feedloom.streaming.customer_state import CustomerState
-from feedloom.streaming.runner import MicroBatch, Outputs, StreamSettings, start
+from feedloom.streaming.runner import MicroBatch, Outputs, StreamSettings
 
 
 def start_tier_changes(customers: DataFrame, events: Sink, settings: StreamSettings) -> StreamingQuery:
@@ -30,9 +30,8 @@ def start_tier_changes(customers: DataFrame, events: Sink, settings: StreamSetti
     def route(batch: MicroBatch) -> Outputs:
         # Without arrival columns, a recalled tier sorts ahead of its customer's new records.
         timeline = batch["customers"].unionByName(batch["recalled"].drop("arrived_at"), allowMissingColumns=True)
-        steps = with_preceding(timeline, ["customer_id"], LOG_ARRIVAL, {"old_tier": last_of("tier")})
+        steps = with_preceding(timeline, ["customer_id"], LOG_ARRIVAL, {"old_tier": last_of("tier")}, batch.size)
         changes = steps.where("record_no IS NOT NULL AND tier IS DISTINCT FROM old_tier").distinct()
         yield changes.select(*event, "arrived_at"), events
-        yield from state.update(batch)
 
-    return start({"customers": usable}, route, settings, {"recalled": state.recall(usable)})
+    return state.start(usable, route)

@@ -45,7 +45,7 @@ def start_revenue_windows(
     on_time = F.abs(micros_between("created_at", "arrived_at")) <= to_micros(tolerance)
     hourly = (
         paid.where(on_time)
-        .withWatermark("created_at", as_interval(2 * tolerance))
+        .withWatermark("created_at", as_interval(2 * tolerance + settings.disorder))
         .groupBy(F.window("created_at", "1 hour"), "customer_tier", "currency")
         .agg(F.count("*").alias("payment_count"), F.sum("amount").alias("amount_sum"))
         .selectExpr("window.start AS window_start", "customer_tier", "currency", "payment_count", "amount_sum")
@@ -79,8 +79,7 @@ def start_reject_alerts(
     messages, rejected = F.col("message_count"), F.col("rejected_count")
     is_alert = (rejected >= min_rejected) & (rejected * max_share.denominator > messages * max_share.numerator)
     rates = (
-        screen(order_messages, ORDERS)
-        .withWatermark("arrived_at", "1 hour")
+        settings.with_watermark(screen(order_messages, ORDERS))
         .groupBy(F.window("arrived_at", "3 hours", "1 hour"))
         .agg(
             F.count("*").alias("message_count"),

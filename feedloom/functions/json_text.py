@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 # The number grammar of RFC 8259.
 JSON_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
 
-# JSON types by the first three letters of the SQL type that Spark reports for a variant.
-_JSON_TYPES = "STR:string,BIG:number,DEC:number,DOU:number,BOO:boolean,VOI:null,OBJ:object,ARR:array"
+# Scalar JSON types by the first three letters of the SQL type that Spark reports for a variant.
+_SCALAR_TYPES = "STR:string,BIG:number,DEC:number,DOU:number,BOO:boolean,VOI:null"
 
 
 def parse_document(payload: Column) -> Column:
@@ -40,7 +40,12 @@ def members(value: Column) -> Column:
 
 def json_type(value: Column) -> Column:
     """``string``, ``number``, ``boolean``, ``null``, ``object`` or ``array``; SQL null where there is no value."""
-    return F.str_to_map(F.lit(_JSON_TYPES))[F.substring(F.schema_of_variant(value), 1, 3)]
+    # Containers are recognized by shallow casts: describing a deeply nested one would overflow the stack.
+    return (
+        F.when(value.try_cast("struct<any: boolean>").isNotNull(), "object")
+        .when(value.try_cast("array<struct<any: boolean>>").isNotNull(), "array")
+        .otherwise(F.str_to_map(F.lit(_SCALAR_TYPES))[F.substring(F.schema_of_variant(value), 1, 3)])
+    )
 
 
 def candidate_strings(payload: Column, key: str) -> Column:

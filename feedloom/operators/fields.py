@@ -94,26 +94,47 @@ def _token_steps(contract: Contract) -> tuple[Step, ...]:
     through the parser.
     """
     paths = list(contract.paths())
-    payload, captured, plain_texts = F.col("payload"), F.col("_captured"), F.col("_plain_texts")
-    is_plain = plain_texts.isNotNull()
-    tokens = {"_well_formed": is_plain | F.col("_members").isNotNull()}
-    objects, object_steps = {(): F.col("_members")}, []
+    plain, parsed = F.col("_plain"), F.col("_parsed")
+    is_plain = plain.isNotNull()
+    tokens = {"_well_formed": is_plain | parsed.isNotNull()}
     for n, path in enumerate(paths):
-        value = objects[path[:-1]][path[-1].key]
+        tokens[f"_type_{n}"] = F.when(is_plain, _json_type_of(path[-1])).otherwise(F.get(parsed, n)["type"])
+        tokens[f"_text_{n}"] = F.when(is_plain, F.get(plain, n)).otherwise(F.get(parsed, n)["text"])
+    return (*_pattern_steps(contract), *_parser_steps(contract, ~is_plain), tokens)
+
+
+def _pattern_steps(contract: Contract) -> list[Step]:
+    """Steps that yield ``_plain``: the text of each field if the payload has the plain form, else null."""
+    # A plain payload is rewritten as its values and its closing brace, separated by quotes; any other as just quotes.
+    plain_or_other = rf"(?s)\A(?:{_plain_form(contract)}\z(?<=(\}}))|.*+)"
+    groups = '"'.join(f"${n + 1}" for n in range(len(list(contract.paths())) + 1))
+    captured = F.col("_captured")
+    return [
+        {"_captured": F.regexp_replace("payload", plain_or_other, groups)},
+        {"_plain": F.when(captured.endswith("}"), F.split(captured, '"'))},
+    ]
+
+
+def _parser_steps(contract: Contract, needed: Column) -> list[Step]:
+    """Steps that yield ``_parsed``: where ``needed``, the type and text of each field of a well-formed payload."""
+    payload = F.col("payload")
+    steps = [
+        {"_document": F.when(needed, json_text.parse_document(payload))},
+        {"_members": json_text.top_level_members(F.col("_document"), payload)},
+    ]
+    objects, values = {(): F.col("_members")}, []
+    for n, path in enumerate(contract.paths()):
+        values.append(objects[path[:-1]][path[-1].key])
         if path[-1].kind == "object":
             objects[path] = F.col(f"_members_{n}")
-            object_steps.append({f"_members_{n}": json_text.members(value)})
-        tokens[f"_type_{n}"] = F.when(is_plain, _json_type_of(path[-1])).otherwise(json_text.json_type(value))
-        tokens[f"_text_{n}"] = F.when(is_plain, F.get(plain_texts, n)).otherwise(value.try_cast("string"))
-    groups = '"'.join(f"${n + 1}" for n in range(len(paths)))
-    return (
-        {"_captured": F.regexp_replace(payload, rf"\A{_plain_form(contract)}\z", groups)},
-        {"_plain_texts": F.when(captured != payload, F.split(captured, '"'))},
-        {"_document": F.when(~is_plain, json_text.parse_document(payload))},
-        {"_members": json_text.top_level_members(F.col("_document"), payload)},
-        *object_steps,
-        tokens,
-    )
+            steps.append({f"_members_{n}": json_text.members(values[-1])})
+
+    # One lambda for all fields keeps the generated code small enough for the JVM to compile it.
+    def token(value: Column) -> Column:
+        return as_struct({"type": json_text.json_type(value), "text": value.try_cast("string")})
+
+    tokens = F.transform(F.array(*values).cast("array<variant>"), token)
+    return [*steps, {"_parsed": F.when(objects[()].isNotNull(), tokens)}]
 
 
 def _plain_form(contract: Contract) -> str:

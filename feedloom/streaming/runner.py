@@ -98,7 +98,8 @@ def start(
     arrivals = [f"unix_micros({name}.arrived_at)" for name, stream in streams.items() if "arrived_at" in stream.columns]
     clock = f"coalesce(max(coalesce({', '.join([*arrivals, 'NULL'])})), 0)"
     spark = together.sparkSession
-    output_settings = _output_settings(spark)
+    with _STARTING:
+        output_settings = _output_settings(spark)
 
     def run_batch(rows: DataFrame, number: int) -> None:
         with ExitStack() as at_end:

@@ -48,6 +48,29 @@ def test_anything_but_one_strict_object_is_malformed(spark):
     assert results == [(None, "malformed_json", None)] * len(texts)
 
 
+def test_bytes_that_are_not_utf8_do_not_confuse_the_fields(spark):
+    texts = [order_json(orderId="o#"), " " + order_json(orderId="o#"), '"#"x"1"USD"PAID"2025-04-01T00:00:00Z']
+    raw = spark.createDataFrame([(n, t.encode().replace(b"#", b"\xff")) for n, t in enumerate(texts)], ["n", "bytes"])
+    orders = decode(raw.selectExpr("n", "CAST(bytes AS string) AS payload"), ORDER)
+    assert rows_of(orders, "n", "customer_id", "error_code") == [
+        (0, "c-1", None),
+        (1, "c-1", None),
+        (2, None, "malformed_json"),
+    ]
+
+
+def test_extreme_payloads_get_a_verdict_instead_of_failing_the_task(spark):
+    texts = [
+        order_json(orderId="x" * 5_000_000),
+        order_json(**{f"key{n}": n for n in range(20_000)}),
+        GOOD.replace('"USD"', "[" * 900 + "]" * 900),
+        GOOD.replace('"USD"', '{"a":' * 900 + "1" + "}" * 900),
+        "[" * 100_000,
+    ]
+    errors = [error for (error,) in decoded(spark, texts, "error_code")]
+    assert errors == [None, None, "wrong_type", "wrong_type", "malformed_json"]
+
+
 def test_layout_escapes_and_unknown_keys_do_not_matter(spark):
     members = json.loads(GOOD)
     texts = [

@@ -73,8 +73,9 @@ def with_preceding(
 
 def _carried_in(rows: DataFrame, keys: Sequence[str], order: Sequence[str], folds: Mapping[str, Fold]) -> DataFrame:
     """One row for each piece of a hot key, with the folds of all pieces before it."""
+    # A filter on _piece would be pushed through the binary search, doubling in size with every step.
     summaries = (
-        rows.where("_piece IS NOT NULL")
+        rows.where("_last_piece IS NOT NULL")
         .groupBy(*keys, "_piece", "_last_piece")
         .agg(*(fold.of_piece(name, F.struct(*order)).alias(name) for name, fold in folds.items()))
     )

@@ -38,7 +38,7 @@ class Replay:
         self._rows_per_batch = max(1, min(ceil(self._pending_rows / batches), width * _MAX_ROWS_PER_FILE))
         self.files_per_batch = min(width, ceil(self._rows_per_batch / _MIN_ROWS_PER_FILE))
         self._deliveries = 0
-        self._file_clock = int(time.time() * 1000)
+        self._file_clock = int(time.time())
         folder.make_folder()
         self._source = (
             folder.spark.readStream.schema(self._pending.schema)

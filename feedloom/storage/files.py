@@ -73,8 +73,11 @@ class Location:
         """Delete this path. Only for something that the caller itself wrote earlier in this run."""
         self._file_system.delete(self._hadoop_path, True)
 
-    def set_modified(self, epoch_millis: int) -> None:
-        self._file_system.setTimes(self._hadoop_path, epoch_millis, -1)
+    def set_modified(self, epoch_seconds: int) -> None:
+        """Set the modification time. Some object stores ignore the request, which is an error here."""
+        self._file_system.setTimes(self._hadoop_path, epoch_seconds * 1000, -1)
+        if self._file_system.getFileStatus(self._hadoop_path).getModificationTime() != epoch_seconds * 1000:
+            raise OSError(f"the store of {self.path} does not keep modification times")
 
     def _java(self, class_name: str) -> Any:
         return getattr(self.spark._jvm, class_name)

@@ -83,6 +83,14 @@ def test_no_task_gets_a_whole_hot_key(spark, time):
     assert max(count for _, count in per_task) < 120_000 / 5
 
 
+def test_thousands_of_cuts_as_on_a_large_cluster_keep_the_plan_small(spark):
+    rows = spark.range(100_000).selectExpr("'hot' AS key", "id")
+    with session_settings(spark, {MIN_PIECE_ROWS_SETTING: "1", "spark.sql.shuffle.partitions": "2000"}):
+        counted = with_preceding(rows, ["key"], ["id"], {"before": sum_of(F.lit(1))})
+        wrong = counted.where("coalesce(before, 0) != id")
+        assert len(final_plan(wrong)) < 50_000 and wrong.collect() == []
+
+
 def test_a_lookup_between_two_aggregations_splits_the_hot_key(spark):
     facts = spark.range(60_000, numPartitions=8).selectExpr("if(id % 2 = 0, 0, id) AS key", "xxhash64(id) AS value")
     dimension = spark.range(60_000).groupBy(F.col("id").alias("key")).count()

@@ -14,10 +14,14 @@ from feedloom.operators.enrich import flatten_enriched
 from feedloom.operators.frames import union_all
 from feedloom.operators.validate import ErrorPolicy, InvalidRecordError
 from feedloom.plans.catalog import reference_sql
+from feedloom.sources.feeds import LOG_ARRIVAL
+from feedloom.sources.replay import Replay
+from feedloom.storage.tables import AppendTable
 from feedloom.streaming import enrich_logs, landing, windows
 from feedloom.streaming.dedupe import start_dedupe
 from feedloom.streaming.enrich_topics import EnrichedTopic, EnrichmentSinks, start_enrichment
-from feedloom.streaming.runner import STATE_DEFAULTS, StreamSettings
+from feedloom.streaming.handover import Handover
+from feedloom.streaming.runner import STATE_DEFAULTS, StreamSettings, drain
 from feedloom.streaming.tier_changes import start_tier_changes
 from feedloom.streaming.timeouts import start_unpaid_alerts
 from tests.feeds import at, awkward_tables, customer, customer_json, enriched, frame, message, order, order_json
@@ -156,6 +160,27 @@ def test_an_order_that_was_given_up_is_not_released_later(folder):
     assert rows_of(released.read(), "record_no", "outcome") == [(3, "immediate")]
 
 
+def test_a_handover_frees_only_its_own_spent_parts(spark, folder):
+    Handover(folder).append(spark.range(1), 0)
+    resumed = Handover(folder)
+    for batch_no in (1, 2, 5):
+        resumed.append(spark.range(batch_no, batch_no + 1), batch_no)
+    assert folder.children() == ["batch_no=0", "batch_no=2", "batch_no=5"]
+    assert rows_of(resumed.joined_by(spark.range(0), 5)) == [(2,)]
+    assert rows_of(resumed.joined_by(spark.range(0), 6)) == [(5,)]
+
+
+def test_a_running_job_serves_each_batch_from_the_state_that_the_one_before_left(folder):
+    tiers = ["BRONZE", "SILVER", "GOLD", "PLATINUM", "BRONZE"]
+    customers = frame(folder.spark, "customer_log", [customer(2 * n + 1, "c-1", tier) for n, tier in enumerate(tiers)])
+    orders = frame(folder.spark, "order_log", [order(2 * n) for n in range(len(tiers))])
+    replay = Replay({"customers": customers, "orders": orders}, LOG_ARRIVAL, folder / "input", len(tiers)).deliver()
+    output, settings = AppendTable(folder / "enriched"), StreamSettings(folder / "checkpoint", "0 seconds", 2)
+    drain(enrich_logs.start_log_enrichment(replay.stream("orders"), replay.stream("customers"), output, settings))
+    assert rows_of(output.read(), "batch_no", "customer_tier") == list(enumerate(tiers[:-1], start=1))
+    assert len((settings.checkpoint / "customer_updates").children()) == 2
+
+
 def test_expired_customers_leave_the_state(folder):
     customers = [customer(n, f"c-{n}", "GOLD") for n in range(20)] + [customer(99, "c-0", "SILVER", at(days=3))]
     stage = Stage(folder, customer_log=customers, order_log=[order(n, f"c-{n}", at(days=3, hours=2)) for n in (0, 1)])

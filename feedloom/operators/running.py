@@ -50,14 +50,22 @@ def sum_of(value: Column | str) -> Fold:
 
 
 def with_preceding(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], folds: Mapping[str, Fold], size: int | None = None
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    folds: Mapping[str, Fold],
+    size: int | None = None,
+    min_piece_rows: int | None = None,
 ) -> DataFrame:
     """Add one column per fold, computed over the rows of the same key that come earlier in ``order``.
 
     The first row of a key gets nulls. Whether a row also sees those it ties with is open. ``rows`` is sampled, and
     counted unless its rough ``size`` is given, so pass a table or a cached frame rather than an expensive plan.
+    No piece is cut smaller than ``min_piece_rows``, which defaults to the session's setting.
     """
-    cuts = _cut_hot_keys(rows, keys, order, rows.count() if size is None else size)
+    if min_piece_rows is None:
+        min_piece_rows = int(rows.sparkSession.conf.get(MIN_PIECE_ROWS_SETTING, str(_DEFAULT_MIN_PIECE_ROWS)))
+    cuts = _cut_hot_keys(rows, keys, order, rows.count() if size is None else size, min_piece_rows)
     rows = rows.withColumns({name: _as_column(fold.value) for name, fold in folds.items()})
     if cuts is None:
         return _fold_preceding(rows, keys, order, folds)
@@ -128,13 +136,12 @@ class _Cuts:
         return rows.drop("_key_hash", "_position", "_cuts")
 
 
-def _cut_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str], total: int) -> _Cuts | None:
+def _cut_hot_keys(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], total: int, min_piece_rows: int
+) -> _Cuts | None:
     """Sample the rows and cut each key after every so many of its samples; None if no key has that many."""
     spark = rows.sparkSession
-    piece_rows = max(
-        int(spark.conf.get(MIN_PIECE_ROWS_SETTING, str(_DEFAULT_MIN_PIECE_ROWS))),
-        total // (shuffle_partitions(spark) * _PIECES_PER_PARTITION),
-    )
+    piece_rows = max(min_piece_rows, total // (shuffle_partitions(spark) * _PIECES_PER_PARTITION))
     if total <= piece_rows * _PIECES_PER_PARTITION:
         return None
     sample = rows.sample(min(1.0, _SAMPLES_PER_PIECE / piece_rows), seed=0)

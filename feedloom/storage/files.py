@@ -30,6 +30,11 @@ class Location:
     def name(self) -> str:
         return self.path.rstrip("/").rpartition("/")[2]
 
+    @property
+    def uri(self) -> str:
+        """The absolute, escaped address with its scheme, for readers other than Spark's."""
+        return self._file_system.makeQualified(self._hadoop_path).toUri().toASCIIString()
+
     @property
     def parent(self) -> Location:
         return Location(self.spark, self._hadoop_path.getParent().toString())
@@ -50,10 +55,10 @@ class Location:
     def size_in_bytes(self) -> int:
         return self._file_system.getContentSummary(self._hadoop_path).getLength()
 
-    def create_file(self, text: str) -> None:
+    def create_file(self, content: str | bytes) -> None:
         """Write a small new file. It is an error if the path exists."""
         with closing(self._file_system.create(self._hadoop_path, False)) as stream:
-            stream.write(bytearray(text, "utf-8"))
+            stream.write(bytearray(content.encode() if isinstance(content, str) else content))
 
     def make_folder(self) -> None:
         self._file_system.mkdirs(self._hadoop_path)

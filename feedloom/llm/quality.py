@@ -45,6 +45,7 @@ RULES = (
     Rule("word_length", "word_chars", "n_words", min_spread=0.4, two_sided=True),
     Rule("symbols", "n_symbols", "n_words", min_spread=0.03),
     Rule("duplicate_lines", "n_dup_lines", "n_lines", min_spread=0.15),
+    Rule("doubled_words", "n_doubled_words", "n_words", min_spread=0.03),
 )
 
 
@@ -52,8 +53,9 @@ def text_counts(text: Column | str, repeats: bool = True) -> Column:
     """A struct of counts over a whole text, all 0 for a null or empty one. Words are parted by ASCII white space.
 
     ``n_words``; ``word_chars``, the code points in them; ``n_symbols``, the characters among ``#*$%&|<>``; ``n_lines``,
-    the lines with a word; ``n_dup_lines``, those equal to an earlier one; and, if ``repeats``, ``n_repeat_words``, the
-    words that lie in some five-word sequence that occurs more than once.
+    the lines with a word; ``n_dup_lines``, those equal to an earlier one; ``n_doubled_words``, the words equal to the
+    one before; and, if ``repeats``, ``n_repeat_words``, the words that lie in some five-word sequence that occurs more
+    than once.
     """
 
     def count(whole: Column, words: Column, lines: Column) -> Column:
@@ -63,6 +65,7 @@ def text_counts(text: Column | str, repeats: bool = True) -> Column:
             "n_symbols": F.length(whole) - F.length(F.regexp_replace(whole, "[#*$%&|<>]+", "")),
             "n_lines": F.size(lines),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
+            "n_doubled_words": F.size(F.filter(words, lambda word, n: word == F.get(words, n - 1))),
         }
         if repeats:
             counts["n_repeat_words"] = _repeated_words(words)
@@ -161,7 +164,8 @@ def _verdict(counts: Column, ranges: Column, rules: Sequence[Rule], fence: float
     def name_if_failed(rule: Rule) -> Column:
         usual, ratio = F.try_element_at(ranges, F.lit(rule.name)), rule.ratio(counts)
         margin = fence * chance * F.greatest(usual.high - usual.low, F.lit(rule.min_spread))
-        return F.when((ratio > usual.high + margin) | (F.lit(rule.two_sided) & (ratio < usual.low - margin)), rule.name)
+        too_low = F.lit(rule.two_sided) & (ratio < usual.low - margin)
+        return F.when((ratio > usual.high + margin) | too_low, rule.name)
 
     base_failed = (counts.n_words < _MIN_WORDS) | (100 * counts.n_repeat_words > _MAX_REPEAT_PERCENT * counts.n_words)
     return let(

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.llm.expressions import text_of
-from feedloom.llm.workers import apply_in_slices, as_bytes, ship_library, slices
+from feedloom.llm.workers import apply_in_slices, as_bytes, prepare_workers, slices
 
 MAX_LANGUAGES = 256
 
@@ -67,7 +67,7 @@ def fit_text_model(docs: DataFrame) -> TextModel:
         cells = np.flatnonzero(counts)
         yield pa.record_batch({"cell": cells, "n": counts.ravel()[cells]})
 
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     totals = labelled.mapInArrow(count, "cell bigint, n bigint").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros((_BUCKETS, len(languages)))
     counts.ravel()[totals["cell"].to_numpy()] = totals["n"].to_numpy()

@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from feedloom.llm import warc_files
 from feedloom.llm.expressions import text_of, with_computed_once
-from feedloom.llm.workers import as_list, ship_library, slices
+from feedloom.llm.workers import as_list, prepare_workers, slices
 from feedloom.operators.joins import lookup
 from feedloom.session import shuffle_partitions
 from feedloom.storage.files import Location
@@ -126,7 +126,7 @@ def write_archives(
         for entry in warc_files.write_files(rows, target, max_file_bytes, compression_level):
             yield _batch([entry], _MANIFEST)
 
-    ship_library(spark)
+    prepare_workers(spark)
     head = F.when(F.col("chunk_no") == 0, F.concat(_warc_head(F.col("headers")), "http_head")).alias("head")
     to_write = chunks.select("record_id", "chunk_no", "is_last", head, "data")
     to_write.mapInArrow(write, from_arrow_schema(_MANIFEST)).write.parquet(f"{folder}/manifest")
@@ -162,7 +162,7 @@ def read_chunks(files: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
         if rows:
             yield _batch(rows, _CHUNKS)
 
-    ship_library(files.sparkSession)
+    prepare_workers(files.sparkSession)
     paths = files.select("path").dropna()
     tasks = max(1, min(paths.count(), shuffle_partitions(files.sparkSession)))
     return paths.repartitionByRange(tasks, "path").mapInArrow(read, from_arrow_schema(_CHUNKS))

@@ -6,6 +6,7 @@ import io
 import zipfile
 from collections.abc import Callable, Iterator
 from pathlib import Path
+from threading import Lock
 
 import numpy as np
 import pyarrow as pa
@@ -14,12 +15,25 @@ from pyspark.sql import functions as F
 
 from feedloom.storage.scratch import scratch_folder
 
-_SLICE_BYTES = 2 << 20
+_SLICE_BYTES = 1 << 20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_PREPARING = Lock()
 _shipped_to: set[str] = set()
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Make this library importable on the executors, also on those that join later, without installing it there."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Make this library importable on the executors, also on those that join later, without installing it there.
+
+    Unless the session has a limit of its own, it is also told to send Python small batches. Spark's default suits
+    short rows; one such batch of documents is buffered several times over outside the heap, where no limit applies.
+    """
+    with _PREPARING:
+        if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+            spark.conf.set(_BATCH_BYTES_SETTING, str(3 * _SLICE_BYTES // 2))
+        _ship_library(spark)
+
+
+def _ship_library(spark: SparkSession) -> None:
     context = spark.sparkContext
     package = Path(__file__).resolve().parents[1]
     if context.applicationId in _shipped_to or not package.is_dir():
@@ -35,12 +49,12 @@ def ship_library(spark: SparkSession) -> None:
 
 
 def apply_in_slices(function: Callable[[pa.Array], pa.Array], values: Column, result_type: str) -> Column:
-    """Apply an Arrow function to a column, a few megabytes or else a single value at a time."""
+    """Apply an Arrow function to a column, a megabyte or else a single value at a time."""
 
     def apply(batch: pa.Array) -> pa.Array:
         return pa.concat_arrays([function(part) for part in slices(batch)])
 
-    ship_library(SparkSession.active())
+    prepare_workers(SparkSession.active())
     return F.arrow_udf(apply, result_type)(values)
 
 
@@ -71,7 +85,7 @@ class WordEncoder:
 
     _BYTES_PER_ENTRY = 130
 
-    def __init__(self, encode: Callable[[list[bytes]], list[bytes]], max_bytes: int = 128 << 20):
+    def __init__(self, encode: Callable[[list[bytes]], list[bytes]], max_bytes: int = 48 << 20):
         self._encode = encode
         self._max_bytes = max_bytes
         self._known: dict[bytes, bytes] = {}

@@ -94,9 +94,8 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def sentencepiece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's piece ids, a digest of the text that they decode to, and whether that is the document's."""
     vocabulary = unigram.Vocabulary.read(tokenizer_path(PIECE_MODEL))
-    docs = with_computed_once(read_table(spark, data_dir, "documents"), "ids", unigram.encode("text", vocabulary))
-    docs = with_computed_once(docs, "decoded", unigram.decode("ids", vocabulary))
-    return docs.select(
+    coded = read_table(spark, data_dir, "documents").withColumn("coded", unigram.round_trip("text", vocabulary))
+    return coded.select("doc_id", "text", "coded.*").select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         "ids",

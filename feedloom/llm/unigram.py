@@ -79,6 +79,16 @@ def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
     return apply_in_slices(lambda lists: _decoder(vocabulary)(lists), F.coalesce(ids, F.array()), "string")
 
 
+def round_trip(text: Column | str, vocabulary: Vocabulary) -> Column:
+    """A struct of a text's ``ids`` and of what they are ``decoded`` to, for one visit to Python instead of two."""
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        ids = _encoder(vocabulary)(texts)
+        return pa.StructArray.from_arrays([ids, _decoder(vocabulary)(ids)], ["ids", "decoded"])
+
+    return apply_in_slices(there_and_back, text_of(text), "struct<ids: array<int>, decoded: string>")
+
+
 class Segmenter:
     """Viterbi's algorithm over the lattice of all pieces that occur in some words."""
 

@@ -111,9 +111,10 @@ def write_archives(
 ) -> DataFrame:
     """Stream a chunk table into gzipped WARC files; return their ``path``, ``n_records`` and ``n_bytes``.
 
-    Unless the chunks are known to be ``in_order``, they are first sorted by record. Spark commits the list of files
-    as ``folder/manifest`` when all are written, and fails if that exists. Only the files listed there belong to the
-    archive: a lost task may leave others. ``folder`` must be on a store that Arrow can open too.
+    Unless the chunks are known to be ``in_order``, they are first sorted by record, and a record id that is repeated
+    is written once. Spark commits the list of files as ``folder/manifest`` when all are written, and fails if that
+    exists. Only the files listed there belong to the archive: a lost task may leave others. ``folder`` must be on a
+    store that Arrow can open too.
     """
     spark = chunks.sparkSession
     target = Location(spark, folder).uri

@@ -10,14 +10,13 @@ from pyspark.sql import functions as F
 from feedloom.functions.instants import parse_loose_instant
 from feedloom.functions.values import ascii_upper, is_email, is_finite
 from feedloom.operators.decode import explode_members
-from feedloom.operators.joins import lookup_stored
+from feedloom.operators.joins import lookup, lookup_stored
+from feedloom.operators.latest import latest_by
 from feedloom.operators.quantiles import exact_quantiles
 from feedloom.storage.scratch import materialize
 
-# A field is an enumeration if a few values, each with a noticeable share and seen repeatedly, make up nearly all.
-_MAX_ALLOWED_VALUES = 20
-_MIN_VALUE_SHARE = 0.005
-_MIN_VALUE_COUNT = 3
+# Rare values are taken for mistakes only if they are this many times rarer than the rarest value that is allowed.
+_CLEAR_DROP = 3
 # Upper-casing is proposed once it brings at least this share of a field's values into its enumeration.
 _MIN_MISCASED_SHARE = 0.01
 
@@ -27,8 +26,9 @@ def propose_contract(messages: DataFrame, tolerance: Fraction = Fraction(1, 20))
 
     Real traffic holds bad messages, so a constraint that every value meets would be no constraint. The rows with
     ``is_required`` are numbered in the producers' usual order and have the columns of the contract field table, so
-    they can be registered as they are. ``presence`` and the ``usual_min`` and ``usual_max`` of numbers inform the
-    owner's review. Booleans, objects and arrays are reported under their JSON type and never required.
+    they can be registered as they are. Booleans, objects and arrays are reported under their JSON type and never
+    required. For the owner's review there are ``presence``, the ``usual_min`` and ``usual_max`` of numbers, and what a
+    list of ``allowed`` values would reject: ``unlisted_count`` messages, most often for ``commonest_unlisted``.
     """
     enough = float(1 - tolerance)
     values = _value_frequencies(messages)
@@ -37,14 +37,16 @@ def propose_contract(messages: DataFrame, tolerance: Fraction = Fraction(1, 20))
     fields = materialize(_field_types(values, enough))
     well_typed = lookup_stored(values, fields, ["field_name"]).where("json_type = field_type")
     texts, numbers = well_typed.where("json_type = 'string'"), well_typed.where(is_finite(F.col("number")))
+    lengths = materialize(_usual_lengths(texts, enough))
+    fitting = lookup_stored(texts, lengths, ["field_name"], "left").where("coalesce(length(text) = exact_length, true)")
     ranges = {"usual_min": tolerance / 2, "usual_max": 1 - tolerance / 2}
     is_declarable = F.col("field_type").isin("string", "number", "timestamp", "email")
     is_required = is_declarable & (F.col("typed_count") / message_count >= enough)
     # There are hardly more required keys than keys in one message. All other keys get a window of their own.
     usual_order = Window.partitionBy(F.when(~is_required, F.col("field_name"))).orderBy("mean_position", "field_name")
     return (
-        fields.join(_usual_lengths(texts, enough), "field_name", "left")
-        .join(_enumerations(texts, enough), "field_name", "left")
+        fields.join(lengths, "field_name", "left")
+        .join(_enumerations(fitting, enough), "field_name", "left")
         .join(exact_quantiles(numbers, ["field_name"], "number", ranges), "field_name", "left")
         .select(
             F.when(is_required, F.row_number().over(usual_order)).cast("long").alias("field_no"),
@@ -57,6 +59,8 @@ def propose_contract(messages: DataFrame, tolerance: Fraction = Fraction(1, 20))
             "allowed",
             F.coalesce("upper_case", F.lit(False)).alias("upper_case"),
             *ranges,
+            "unlisted_count",
+            "commonest_unlisted",
         )
     )
 
@@ -109,16 +113,44 @@ def _enumerations(texts: DataFrame, enough: float) -> DataFrame:
     spellings = texts.groupBy("field_name", "typed_count", ascii_upper(F.col("text")).alias("upper")).agg(
         F.sum("frequency").alias("any_case"), F.max(F.struct("frequency", "text")).alias("usual")
     )
-    # The share limit bounds the lists that are collected here.
-    common = spellings.where(f"usual.frequency >= greatest({_MIN_VALUE_SHARE} * typed_count, {_MIN_VALUE_COUNT})")
-    candidates = common.groupBy("field_name").agg(
-        F.sort_array(F.collect_list("usual.text")).alias("allowed"),
-        F.expr("sum(usual.frequency / typed_count) AS as_written"),
-        F.expr("sum(any_case / typed_count) AS in_any_case"),
-        F.expr("bool_and(usual.text = upper) AS all_upper"),
+    spellings = materialize(spellings)
+    listed = "usual.frequency >= rarest_allowed"
+    candidates = lookup(spellings, _rarest_allowed(spellings, enough), ["field_name"]).groupBy("field_name")
+    lists = candidates.agg(
+        F.max("typed_count").alias("total"),
+        F.expr(f"sort_array(collect_list(usual.text) FILTER (WHERE {listed})) AS allowed"),
+        F.expr(f"sum(usual.frequency) FILTER (WHERE {listed}) AS as_written"),
+        F.expr(f"sum(any_case) FILTER (WHERE {listed}) AS in_any_case"),
+        F.expr(f"bool_and(usual.text = upper) FILTER (WHERE {listed}) AS all_upper"),
+        F.expr(f"max(usual) FILTER (WHERE NOT {listed}) AS unlisted"),
     )
     return (
-        candidates.selectExpr("*", f"all_upper AND in_any_case - as_written >= {_MIN_MISCASED_SHARE} AS upper_case")
-        .where(f"size(allowed) <= {_MAX_ALLOWED_VALUES} AND if(upper_case, in_any_case, as_written) >= {enough}")
-        .select("field_name", "allowed", "upper_case")
+        lists.selectExpr("*", f"all_upper AND in_any_case - as_written >= {_MIN_MISCASED_SHARE} * total AS upper_case")
+        .selectExpr("*", "total - if(upper_case, in_any_case, as_written) AS unlisted_count")
+        .where(f"total - unlisted_count >= {enough} * total")
+        .selectExpr("field_name", "allowed", "upper_case", "unlisted_count", "unlisted.text AS commonest_unlisted")
     )
+
+
+def _rarest_allowed(spellings: DataFrame, enough: float) -> DataFrame:
+    """For each field that is an enumeration, the frequency down to which its values belong to the list.
+
+    Once the commonest values make up ``enough``, the list ends at the steepest clear drop in frequency, if there is
+    one. Ids and names grow with the feed, so a list longer than twice the root of its evidence is no enumeration.
+    The same root bounds the number of different frequencies, which are all that is sorted here.
+    """
+    levels = spellings.groupBy("field_name", "typed_count", F.col("usual.frequency").alias("rarest_allowed")).agg(
+        F.count("*").alias("values"), F.sum("any_case").alias("uses")
+    )
+    commonest_first = Window.partitionBy("field_name").orderBy(F.desc("rarest_allowed"))
+    drop = F.col("rarest_allowed") / F.lead("rarest_allowed").over(commonest_first)
+    ends = levels.withColumns(
+        {
+            "length": F.sum("values").over(commonest_first),
+            "share": F.sum("uses").over(commonest_first) / F.col("typed_count"),
+            "drop": F.coalesce(drop, F.lit(_CLEAR_DROP)),
+        }
+    )
+    steepest = latest_by(ends.where(F.col("share") >= enough), ["field_name"], ["drop", "rarest_allowed"])
+    is_closed = (F.col("rarest_allowed") > 1) & (F.col("length") <= 2 * F.sqrt("typed_count"))
+    return steepest.where(is_closed).select("field_name", "rarest_allowed")

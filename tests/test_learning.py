@@ -138,6 +138,8 @@ def test_the_drafts_for_the_stored_topics_rediscover_their_contracts(spark, data
     by_name = {row.field_name: row for row in drafts}
     assert (by_name["status"].allowed, by_name["tier"].allowed) == (sorted(STATUSES), sorted(TIERS))
     assert (by_name["currency"].exact_length, by_name["currency"].upper_case) == (3, True)
+    assert len(by_name["currency"].allowed) == 8 and "CHF" in by_name["currency"].allowed
+    assert by_name["orderId"].allowed is by_name["customerId"].allowed is None
     assert by_name["amount"].greater_than == 0 and by_name["name"].allowed is None
 
 
@@ -158,3 +160,13 @@ def test_a_registered_draft_accepts_unseen_good_messages_and_rejects_bad_ones(sp
     (parcels,) = load_declarations(registry, fields)
     held_out = conform_messages(payloads(spark, [parcel() for _ in range(50)] + bad), parcels.contract)
     assert rows_of(held_out.where(conforms()), "offset_no") == [(n,) for n in range(50)]
+
+
+def test_a_list_is_as_long_as_the_evidence_makes_it_and_reports_what_it_leaves_out(spark):
+    depots = [f"D{n:02}" for n in range(21)]
+    texts = [json.dumps({"depot": depot, "code": str(n)}) for n, depot in enumerate(depots * 10 + ["???"])]
+    draft = propose_contract(payloads(spark, texts))
+    assert rows_of(draft, "field_name", "allowed", "unlisted_count", "commonest_unlisted") == [
+        ("code", None, None, None),
+        ("depot", depots, 1, "???"),
+    ]

@@ -14,6 +14,7 @@ from feedloom.cli.common import Commands, UsageError
 from feedloom.contracts.registry import UnknownProductError
 from feedloom.operators.validate import InvalidRecordError
 from feedloom.session import build_session
+from feedloom.streaming.lookups import DeclarationError
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
@@ -31,7 +32,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     except InvalidRecordError as error:
         print(error, file=sys.stderr)
         return 1
-    except (UnknownProductError, UsageError) as error:
+    except (DeclarationError, UnknownProductError, UsageError) as error:
         print(error, file=sys.stderr)
         return 2
     return 0

@@ -3,19 +3,21 @@
 from __future__ import annotations
 
 from argparse import Namespace
-from datetime import date
+from datetime import UTC, date, datetime
 
 from pyspark.sql import SparkSession
 
 from feedloom.cli.common import Commands, data_option, feed_options, read_feed, rule_option, show
 from feedloom.contracts import CUSTOMERS, ENRICHED, ORDERS, PRODUCTS
 from feedloom.contracts.registry import load_declarations
+from feedloom.jobs.archive import expire_archive, expired_folders
 from feedloom.jobs.backfill import BackfillOutput, replay_dead_letters, run_backfill
 from feedloom.jobs.compact import DEFAULT_FILE_BYTES, compact_by_day
 from feedloom.jobs.customer_tables import CurrentCustomers, TierHistory
 from feedloom.jobs.gate import gate_deliveries, released_table
 from feedloom.jobs.ingest import ingest_products
 from feedloom.jobs.publish import produce, publish_customer_summaries
+from feedloom.jobs.revisions import RevisedTable
 from feedloom.operators.frames import union_labelled
 from feedloom.sources.feeds import (
     ARRIVAL_SCHEMA,
@@ -48,6 +50,14 @@ def register(commands: Commands) -> None:
     options.add_argument("products", nargs="*", help="default: all registered products")
     options.add_argument("--messages", action="append", default=[], help="raw messages of a further topic")
 
+    options = commands.add("roll-out", roll_out, data_option)
+    options.add_argument("product")
+    options.add_argument("starts", nargs="*", type=_instant, help="when each later revision takes effect, in order")
+
+    options = commands.add("expire", expire, needs_output=False)
+    options.add_argument("--archive", required=True)
+    options.add_argument("--horizon", required=True, type=_instant, help="messages from this time on all stay")
+
     options = commands.add("produce", produce_messages)
     options.add_argument("product", choices=list(PRODUCTS))
     options.add_argument("--records", required=True, help="the product's typed log")
@@ -95,7 +105,22 @@ def ingest(spark: SparkSession, args: Namespace) -> None:
     further = {path: read_messages(spark, path) for path in args.messages}
     messages = union_labelled(read_input_topics(spark, args.data) | further, "feed")
     for ingested in ingest_products(messages, declarations, Location(spark, args.output)).values():
-        show(ingested.records.read(), args.show)
+        show(ingested.records(), args.show)
+
+
+def roll_out(spark: SparkSession, args: Namespace) -> None:
+    """Load a product's messages into one table, each under the contract revision in force when it arrived."""
+    registry, fields = read_tables(spark, args.data, "product_registry", "contract_fields")
+    table = RevisedTable(*load_declarations(registry, fields, [args.product]), Location(spark, args.output))
+    table.roll_out(union_labelled(read_input_topics(spark, args.data), "feed"), args.starts)
+    show(table.read().records(), args.show)
+
+
+def expire(spark: SparkSession, args: Namespace) -> None:
+    """Expire an archive's messages before a horizon, and list the folders that are no longer needed."""
+    archive = Location(spark, args.archive)
+    expire_archive(archive, args.horizon).show()
+    print(*expired_folders(archive), sep="\n")
 
 
 def produce_messages(spark: SparkSession, args: Namespace) -> None:
@@ -126,3 +151,8 @@ def compact(spark: SparkSession, args: Namespace) -> None:
     schema, identity = _LAYOUTS[args.layout]
     source, target = Location(spark, args.source), Location(spark, args.output)
     show(compact_by_day(source, schema, identity, target, args.target_file_mb << 20).read(), args.show)
+
+
+def _instant(text: str) -> datetime:
+    parsed = datetime.fromisoformat(text)
+    return parsed if parsed.tzinfo else parsed.replace(tzinfo=UTC)

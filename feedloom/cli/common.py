@@ -5,12 +5,14 @@ from __future__ import annotations
 from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import timedelta
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from feedloom.contracts import Product
+from feedloom.jobs.archive import read_archive
 from feedloom.sources.feeds import read_messages, stream_folder
 from feedloom.sources.kafka import Brokers
 from feedloom.sources.text import read_text_messages
@@ -51,6 +53,7 @@ class Commands:
 def feed_options(options: ArgumentParser) -> None:
     options.add_argument("--orders", help="file or folder of raw order messages")
     options.add_argument("--customers", help="file or folder of raw customer messages")
+    options.add_argument("--archive", help="an archive that holds both bounded feeds")
     options.add_argument("--text", action="store_true", help="bounded feeds are JSON lines, not Parquet")
 
 
@@ -67,6 +70,9 @@ def stream_options(options: ArgumentParser) -> None:
     options.add_argument("--trigger", default=StreamSettings.trigger_interval, help="default: %(default)s")
     options.add_argument("--state-partitions", type=int, help="fixed at the first start; default: shuffle partitions")
     options.add_argument("--until-idle", action="store_true", help="stop once all available input is processed")
+    options.add_argument("--disorder-minutes", type=float, default=60, help="how long windows wait for stragglers")
+    options.add_argument("--max-step-rows", type=int, help="commit a backlog in steps of at most so many messages")
+    options.add_argument("--max-steps", type=int, help="end this run after so many steps")
 
 
 def kafka_options(options: ArgumentParser) -> None:
@@ -75,13 +81,16 @@ def kafka_options(options: ArgumentParser) -> None:
 
 
 def read_feed(spark: SparkSession, args: Namespace, product: Product) -> DataFrame:
+    if args.archive:
+        archived = read_archive(Location(spark, args.archive))
+        return archived.where(archived.feed == product.name).drop("feed", "arrival_day")
     path = required(args, product.name)
     return read_text_messages(spark, path, product.topic_in) if args.text else read_messages(spark, path)
 
 
 def subscribe(spark: SparkSession, args: Namespace, product: Product) -> DataFrame:
-    if args.text:
-        raise UsageError("streams are read from Parquet folders or from Kafka, not from text")
+    if args.text or args.archive:
+        raise UsageError("streams are read from Parquet folders or from Kafka, not from text or an archive")
     if args.kafka:
         return brokers(args).subscribe(spark, product.topic_in, product.name)
     return stream_folder(spark, required(args, product.name))
@@ -95,7 +104,15 @@ def brokers(args: Namespace) -> Brokers:
 
 def stream_settings(spark: SparkSession, args: Namespace) -> StreamSettings:
     checkpoint = Location(spark, args.checkpoint or f"{args.output}/checkpoint")
-    return StreamSettings(checkpoint, args.trigger, args.state_partitions)
+    return StreamSettings(
+        checkpoint,
+        args.trigger,
+        args.state_partitions,
+        disorder=timedelta(minutes=args.disorder_minutes),
+        late_folder=Location(spark, args.output) / "late_rows",
+        max_step_rows=args.max_step_rows,
+        max_steps=args.max_steps,
+    )
 
 
 def run_query(query: StreamingQuery, args: Namespace) -> None:

@@ -14,8 +14,11 @@ from feedloom.operators.validate import ErrorPolicy
 from feedloom.sources.feeds import read_log
 from feedloom.storage.files import Location
 from feedloom.storage.tables import AppendTable, Sink, SnapshotTable
+from feedloom.streaming.customer_state import customer_table
 from feedloom.streaming.enrich_topics import EnrichedTopic, EnrichmentSinks, start_enrichment
+from feedloom.streaming.migration import StateExport, export_state
 from feedloom.streaming.monitor import HealthListener, measured
+from feedloom.streaming.runner import StreamSettings
 
 
 def register(commands: common.Commands) -> None:
@@ -27,6 +30,9 @@ def register(commands: common.Commands) -> None:
     )
     options.add_argument("--history", help="a typed customer log to start the stream's state from")
     options.add_argument("--records", action="store_true", help="stream nested records to a table instead of JSON")
+    options.add_argument("--resume-from", help="another job's exported state and read positions to take over")
+
+    commands.add("export-state", export).add_argument("--checkpoint", required=True, help="of the stopped job")
 
 
 def enrich(spark: SparkSession, args: Namespace) -> None:
@@ -35,9 +41,15 @@ def enrich(spark: SparkSession, args: Namespace) -> None:
     run(spark, args, Location(spark, args.output))
 
 
+def export(spark: SparkSession, args: Namespace) -> None:
+    """Write the stopped continuous job's customers and read positions as tables."""
+    exported = export_state(StreamSettings(Location(spark, args.checkpoint)), Location(spark, args.output))
+    common.show(exported.customers(), args.show)
+
+
 def _run_bounded(spark: SparkSession, args: Namespace, output: Location) -> None:
-    if args.kafka or args.history:
-        raise common.UsageError("--kafka and --history need --mode stream")
+    if args.kafka or args.history or args.resume_from:
+        raise common.UsageError("--kafka, --history and --resume-from need --mode stream")
     enriched = SnapshotTable(output / "enriched")
     run_bounded_enrichment(
         common.read_feed(spark, args, ORDERS),
@@ -56,14 +68,17 @@ def _run_continuously(spark: SparkSession, args: Namespace, output: Location) ->
     else:
         topic = common.brokers(args) if args.kafka else AppendTable(output / ORDERS.topic_out)
         enriched = EnrichedTopic(common.Shown(topic, args.show))
-    with HealthListener(spark, {name: ServiceLevel(product.topic_in) for name, product in PRODUCTS.items()}):
+    settings = common.stream_settings(spark, args)
+    levels = {name: ServiceLevel(product.topic_in) for name, product in PRODUCTS.items()}
+    with HealthListener(spark, levels, state=customer_table(settings)):
         query = start_enrichment(
             measured(common.subscribe(spark, args, ORDERS), ORDERS.name),
             measured(common.subscribe(spark, args, CUSTOMERS), CUSTOMERS.name),
             EnrichmentSinks(enriched, AppendTable(output / "dead_letters"), AppendTable(output / "unmatched")),
-            common.stream_settings(spark, args),
+            settings,
             on_error=args.on_error,
             check_customers=args.check_customers,
             history=read_log(spark, args.history, CUSTOMERS) if args.history else None,
+            resume_from=StateExport(Location(spark, args.resume_from)) if args.resume_from else None,
         )
         common.run_query(query, args)

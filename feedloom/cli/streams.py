@@ -5,17 +5,24 @@ from __future__ import annotations
 from argparse import Namespace
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from feedloom.cli import common
 from feedloom.contracts import ENRICHED, ORDER, ORDERS, PRODUCTS
-from feedloom.sources.feeds import SCHEMAS, stream_folder
+from feedloom.contracts.registry import load_declarations
+from feedloom.jobs.archive import read_archive
+from feedloom.parallel import in_parallel
+from feedloom.sources.feeds import SCHEMAS, read_tables, stream_folder
 from feedloom.storage.files import Location
 from feedloom.storage.tables import AppendTable, Sink
 from feedloom.streaming import enrich_logs, landing, windows
 from feedloom.streaming.dedupe import start_dedupe
+from feedloom.streaming.lookups import LookupChain, start_lookups
+from feedloom.streaming.products import ProductStream
 from feedloom.streaming.tier_changes import start_tier_changes
 from feedloom.streaming.timeouts import start_unpaid_alerts
 
@@ -63,13 +70,20 @@ def register(commands: common.Commands) -> None:
     options = commands.add("follow", follow, common.data_option, common.stream_options)
     options.add_argument("job", choices=list(_JOBS))
 
+    options = commands.add("ingest-stream", ingest, common.data_option, common.stream_options, common.kafka_options)
+    options.add_argument("products", nargs="*", help="default: all registered products")
+    options.add_argument("--messages", help="folder of raw messages of the products' topics")
+
+    options = commands.add("look-up", look_up, common.data_option, common.stream_options)
+    options.add_argument("declaration", type=Path, help="JSON file that names the stream and its lookups")
+
 
 def archive(spark: SparkSession, args: Namespace) -> None:
     """Land both input topics unparsed in an archive by feed and day."""
     feeds = {name: common.subscribe(spark, args, product) for name, product in PRODUCTS.items()}
     folder = Location(spark, args.output) / "archive"
     common.run_query(landing.start_archive(feeds, folder, common.stream_settings(spark, args)), args)
-    common.show(landing.read_archive(folder), args.show)
+    common.show(read_archive(folder), args.show)
 
 
 def consume(spark: SparkSession, args: Namespace) -> None:
@@ -89,3 +103,27 @@ def follow(spark: SparkSession, args: Namespace) -> None:
     streams = [stream_folder(spark, f"{args.data}/{table}.parquet", SCHEMAS[table]) for table in job.tables]
     sinks = [common.Shown(open_table(output / name), args.show) for name, open_table in job.outputs.items()]
     common.run_query(job.start(*streams, *sinks, common.stream_settings(spark, args)), args)
+
+
+def ingest(spark: SparkSession, args: Namespace) -> None:
+    """Stream registered products into typed tables by their declared contracts."""
+    registry, fields = read_tables(spark, args.data, "product_registry", "contract_fields")
+
+    def run(stream: ProductStream) -> None:
+        if args.kafka:
+            messages = common.brokers(args).subscribe(spark, stream.product.topic_in, stream.product.name)
+        else:
+            messages = stream_folder(spark, common.required(args, "messages"))
+        common.run_query(stream.start(messages, common.stream_settings(spark, args)), args)
+
+    products, output = load_declarations(registry, fields, args.products or None), Location(spark, args.output)
+    in_parallel(*(partial(run, ProductStream(product, output)) for product in products))
+
+
+def look_up(spark: SparkSession, args: Namespace) -> None:
+    """Attach attributes from declared lookup tables to a table that is a folder and keeps growing."""
+    chain, output = LookupChain.from_json(args.declaration.read_text(encoding="utf-8")), Location(spark, args.output)
+    tables = chain.open_tables(Location(spark, args.data))
+    records = stream_folder(spark, f"{args.data}/{chain.stream}.parquet", tables[chain.stream].schema)
+    sinks = common.Shown(AppendTable(output / "enriched"), args.show), AppendTable(output / "unmatched")
+    common.run_query(start_lookups(records, chain.lookups, tables, *sinks, common.stream_settings(spark, args)), args)

@@ -23,6 +23,7 @@ class Field:
     allowed: tuple[str, ...] | None = None
     upper_case: bool = False
     fields: tuple[Field, ...] = ()
+    declared_type: str | None = None
 
     @property
     def is_text(self) -> bool:

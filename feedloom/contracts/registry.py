@@ -18,6 +18,7 @@ from feedloom.contracts.model import Contract, Field
 # Columns that jobs put next to a product's own fields.
 _RESERVED_COLUMNS = frozenset(
     {"feed", "partition_no", "offset_no", "topic", "msg_key", "payload", "arrived_at", "violations", "normalized"}
+    | {"outcome", "batch_no", "revision"}
 )
 
 
@@ -94,6 +95,7 @@ def _contract(rows: Iterable[Row]) -> Contract:
                 exact_length=row.exact_length,
                 allowed=None if row.allowed is None else tuple(value for value in row.allowed if value is not None),
                 upper_case=row.upper_case,
+                declared_type=row.field_type,
             )
         )
     return Contract(tuple(fields))

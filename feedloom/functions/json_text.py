@@ -6,8 +6,6 @@ tell a missing key from a null. The variant parser keeps each value's JSON type
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -46,13 +44,3 @@ def json_type(value: Column) -> Column:
         .when(value.try_cast("array<struct<any: boolean>>").isNotNull(), "array")
         .otherwise(F.str_to_map(F.lit(_SCALAR_TYPES))[F.substring(F.schema_of_variant(value), 1, 3)])
     )
-
-
-def candidate_strings(payload: Column, key: str) -> Column:
-    """A cheap guess, as an array, that includes the string under a top-level ``key`` if the payload is valid JSON.
-
-    Without escapes, a search finds it, along with any nested namesakes. Only payloads with escapes are parsed.
-    """
-    found = F.regexp_extract_all(payload, F.lit(rf'"{re.escape(key)}"\s*+:\s*+"([^"]*+)"'))
-    parsed = members(F.try_parse_json(payload))[key].try_cast("string")
-    return F.when(payload.contains("\\"), F.array(parsed)).otherwise(found)

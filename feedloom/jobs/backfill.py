@@ -68,7 +68,8 @@ def replay_dead_letters(output: BackfillOutput, customer_messages: DataFrame) ->
     A rescued order gets the tier that was current at its original arrival. Returns every dead-lettered order with
     its ``outcome`` (``enriched``, ``unmatched`` or ``still_bad``), its conformed columns and its ``customer_tier``.
     Only the enriched ones stop being dead letters. Positions that the output already holds are not added again, so
-    the replay can be repeated, also after a failure between its two writes.
+    the replay can be repeated, also after a failure between its two writes. Only the days with rescued orders are
+    read from the enriched table and rewritten among the dead letters.
     """
     letters = output.dead_letters.read()
     is_order = F.col("feed") == ORDERS.name
@@ -81,9 +82,12 @@ def replay_dead_letters(output: BackfillOutput, customer_messages: DataFrame) ->
         .withColumns({"outcome": outcome, "customer_tier": F.col("customer.tier")})
         .drop("customer")
     )
-    present = output.enriched.read().select(*POSITION)
-    rescued = judged.where("outcome = 'enriched'").join(present, list(POSITION), "left_anti")
-    output.enriched.add(shape_enriched(rescued, [*TOPIC_ARRIVAL, "arrival_day"]))
-    remaining = judged.where("outcome != 'enriched'").select(*letters.columns)
-    output.dead_letters.replace_days(union_all([remaining, letters.where(~is_order)]))
+    rescued = judged.where("outcome = 'enriched'")
+    days = [row.arrival_day for row in rescued.select("arrival_day").distinct().collect()]
+    if days:
+        affected = F.col("arrival_day").isin(days)
+        missing = rescued.join(output.enriched.read().where(affected).select(*POSITION), list(POSITION), "left_anti")
+        output.enriched.add(shape_enriched(missing, [*TOPIC_ARRIVAL, "arrival_day"]))
+        remaining = judged.where("outcome != 'enriched'").select(*letters.columns)
+        output.dead_letters.put_days(union_all([remaining, letters.where(~is_order)]).where(affected), days)
     return judged

@@ -6,13 +6,13 @@ from collections.abc import Sequence
 from math import ceil
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from feedloom.functions.instants import utc_day
 from feedloom.storage.files import Location
 from feedloom.storage.tables import SnapshotTable
 
 DEFAULT_FILE_BYTES = 256 << 20
-_MIN_ROWS_PER_TASK = 5_000
 
 
 class CountMismatchError(RuntimeError):
@@ -39,10 +39,11 @@ def compact_by_day(
             raise CountMismatchError(f"{source.path} holds {expected} records, but {actual} rows were written")
 
     # Equal ranges of the sorted rows: a large day spreads over many files and small days share a task.
-    busy_cores = min(source.spark.sparkContext.defaultParallelism, 1 + expected // _MIN_ROWS_PER_TASK)
-    ranges = max(busy_cores, ceil(source.size_in_bytes() / target_file_bytes))
+    ranges = max(1, ceil(source.size_in_bytes() / target_file_bytes))
     layout = ("arrival_day", *identity)
-    by_day = rows.distinct().withColumn("arrival_day", utc_day("arrived_at"))
+    # Grouping by the values themselves would turn -0.0 into 0.0.
+    single = rows.withColumn("_content", F.xxhash64("*")).dropDuplicates([*identity, "_content"]).drop("_content")
+    by_day = single.withColumn("arrival_day", utc_day("arrived_at"))
     table = SnapshotTable(target, partition_by=["arrival_day"], schema=f"{schema}, arrival_day date")
     table.replace(by_day.repartitionByRange(ranges, *layout).sortWithinPartitions(*layout), verify)
     return table

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.operators.enrich import tier_versions
-from feedloom.operators.frames import union_all
-from feedloom.operators.joins import asof_join, lookup_stored
+from feedloom.operators.frames import local_frame
+from feedloom.operators.joins import asof_join, narrowed_to
 from feedloom.operators.latest import latest_by
 from feedloom.operators.running import last_of, sum_of, with_preceding
 from feedloom.sources.feeds import LOG_ARRIVAL
@@ -17,9 +17,9 @@ from feedloom.storage.files import Location
 from feedloom.storage.scratch import materialize
 from feedloom.storage.tables import UpsertTable
 
-_PERIOD = "struct<tier string, valid_from timestamp>"
-_ARRIVAL = "struct<arrived_at timestamp, record_no bigint>"
-_OPEN_PERIOD = f"struct<version_no bigint, period {_PERIOD}, prior {_PERIOD}, merged {_ARRIVAL}>"
+_INSTANT_SCHEMA = (
+    "customer_id string, arrived_at timestamp, record_no bigint, tier string, version_no bigint, valid_to timestamp"
+)
 
 
 @dataclass(frozen=True)
@@ -44,38 +44,31 @@ class CurrentCustomers:
 
 @dataclass(frozen=True)
 class TierHistory:
-    """The periods in which each customer held one tier. Loads must follow arrival order, but may be repeated.
+    """The periods in which each customer held one tier. Loads may come late, twice or overlapping.
 
-    The table has a row for each closed period, keyed by ``closed_no``, and one per customer for the open period. A
-    load reads only the latter. It holds the last record ``merged``, which makes repeats recognizable, and the
-    ``prior`` period: of a customer's records with the same ``arrived_at`` only the last counts, so if a load is cut
-    between two of them, the next may have to take the open period back and reopen the one before.
+    The table has a row for each instant at which a customer got a record; of several, the last counts. The rows that
+    start a period carry its number and end. A late record can split or join periods and renumber all that follow, so
+    a load rebuilds the customers that it names, and writes the rows that come out differently.
     """
 
     folder: Location
 
     def merge(self, load: DataFrame) -> None:
+        table, key = self._table, ["customer_id", "arrived_at"]
         versions = tier_versions(load, LOG_ARRIVAL).where("customer_id IS NOT NULL")
-        customers = materialize(self._customers_with_news(versions))
-        starts = _period_starts(materialize(_timeline(versions, customers)))
-        # Every start closes the prior period and bids to be the open one; the table keeps the highest bid.
-        periods = starts.selectExpr(
-            "customer_id",
-            "merged",
-            """stack(2, version_no - 1, version_no - 1, prior,  arrived_at, NULL,
-                        NULL,           version_no,     period, NULL,       prior)
-                    AS (closed_no,      version_no,     period, valid_to,   prior)""",
-        )
-        # The last closing is withdrawn by a row without a period. Unless it was taken back, it comes again above.
-        withdrawn = customers.where("open.prior IS NOT NULL").selectExpr(
-            "customer_id", "merged", "open.version_no - 1 AS closed_no"
-        )
-        self._table.upsert(union_all([periods.where("period IS NOT NULL"), withdrawn]))
+        stored = local_frame(load.sparkSession, _INSTANT_SCHEMA)
+        if table.exists():
+            named = narrowed_to(table.unmerged(), versions, "customer_id", versions.count())
+            stored = materialize(table.merge(named).select(*stored.columns))
+        timeline = materialize(latest_by(versions.unionByName(stored.select(*versions.columns)), key, ["record_no"]))
+        changed = _with_periods(timeline).select(*stored.columns).subtract(stored)
+        table.upsert(changed.withColumn("load_no", F.lit(table.version())))
 
     def read(self) -> DataFrame:
         """One row per period. ``valid_to`` is exclusive, and null for the current one."""
-        periods = self._table.read().where("period IS NOT NULL")
-        return periods.selectExpr("customer_id", "version_no", "period.*", "valid_to", "valid_to IS NULL AS is_current")
+        starts = self._table.read().where("version_no IS NOT NULL")
+        validity = ("arrived_at AS valid_from", "valid_to", "valid_to IS NULL AS is_current")
+        return starts.selectExpr("customer_id", "version_no", "tier", *validity)
 
     def enrich(self, orders: DataFrame, at: str = "arrived_at") -> DataFrame:
         """Add the ``version_no`` and ``customer_tier`` of the period that holds each order's time ``at``, if any."""
@@ -85,37 +78,21 @@ class TierHistory:
 
     @property
     def _table(self) -> UpsertTable:
-        key, recency = ["customer_id", "closed_no"], ["merged", "version_no"]
-        return UpsertTable(self.folder, lambda rows: latest_by(rows, key, recency))
-
-    def _customers_with_news(self, versions: DataFrame) -> DataFrame:
-        """The customers with records not merged yet: the last of those as ``merged``, and their ``open`` period."""
-        customers = versions.groupBy("customer_id").agg(F.max(F.struct(*LOG_ARRIVAL)).alias("merged"))
-        if not self._table.exists():
-            return customers.withColumn("open", F.lit(None).cast(_OPEN_PERIOD))
-        stored = self._table.read().where("closed_no IS NULL")
-        open_periods = stored.selectExpr("customer_id", "struct(version_no, period, prior, merged) AS open")
-        return customers.join(open_periods, "customer_id", "left").where("open IS NULL OR merged > open.merged")
-
-
-def _timeline(versions: DataFrame, customers: DataFrame) -> DataFrame:
-    """One tier per customer and instant: the starts of the prior and the open period, then the new records."""
-    shared = ("customer_id", "merged", "coalesce(open.version_no - int(open.prior IS NOT NULL), 1) AS first_no")
-    fresh = (
-        lookup_stored(versions, customers, ["customer_id"])
-        .where("open IS NULL OR struct(arrived_at, record_no) > open.merged")
-        .selectExpr(*shared, "tier", *LOG_ARRIVAL)
-    )
-    stored = customers.selectExpr(*shared, "inline(array(open.prior, open.period)) AS (tier, arrived_at)")
-    both = union_all([fresh, stored.where("arrived_at IS NOT NULL")])
-    return latest_by(both, ["customer_id", "arrived_at"], ["record_no"])
+        return UpsertTable(self.folder, lambda rows: latest_by(rows, ["customer_id", "arrived_at"], ["load_no"]))
 
 
-def _period_starts(timeline: DataFrame) -> DataFrame:
-    """The instants at which the tier changes, with their ``version_no``, ``period`` and ``prior`` period."""
+def _with_periods(timeline: DataFrame) -> DataFrame:
+    """Add ``version_no`` and ``valid_to`` to the instants at which the tier changes."""
     key, order = ["customer_id"], ["arrived_at"]
     steps = with_preceding(timeline, key, order, {"before": last_of(F.struct("tier"))})
-    starts = materialize(steps.where("before IS NULL OR tier IS DISTINCT FROM before.tier").drop("before"))
-    starts = starts.selectExpr("*", "struct(tier, arrived_at AS valid_from) AS period")
-    numbered = with_preceding(starts, key, order, {"prior": last_of("period"), "earlier_starts": sum_of(F.lit(1))})
-    return numbered.selectExpr("*", "first_no + coalesce(earlier_starts, 0) AS version_no")
+    starts = materialize(steps.where("before IS NULL OR tier IS DISTINCT FROM before.tier").select(*key, *order))
+    numbered = with_preceding(starts, key, order, {"prior_at": last_of("arrived_at"), "earlier": sum_of(F.lit(1))})
+    # Every start numbers its own period and ends the one before.
+    marks = numbered.selectExpr(
+        "customer_id",
+        """stack(2, arrived_at, coalesce(earlier, 0) + 1, NULL,
+                    prior_at,   earlier,                  arrived_at)
+                AS (arrived_at, version_no,               valid_to)""",
+    )
+    periods = marks.groupBy(*key, *order, "version_no").agg(F.max("valid_to").alias("valid_to"))
+    return timeline.join(periods, [*key, *order], "left")

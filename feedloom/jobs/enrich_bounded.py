@@ -8,7 +8,7 @@ from feedloom.operators.enrich import enrich_snapshot, shape_enriched
 from feedloom.operators.screening import screen_feeds
 from feedloom.operators.validate import ErrorPolicy
 from feedloom.sources.feeds import POSITION, TOPIC_ARRIVAL
-from feedloom.storage.tables import SnapshotTable
+from feedloom.storage.tables import SnapshotTable, replace_all
 
 
 def run_bounded_enrichment(
@@ -28,7 +28,6 @@ def run_bounded_enrichment(
     feeds = screen_feeds(order_messages, customer_messages, check_customers=check_customers).materialized()
     if on_error == ErrorPolicy.FAIL:
         feeds.require_valid()
-    else:
-        rejected.replace(feeds.dead_letters())
+    set_aside = [(feeds.dead_letters(), rejected)] if on_error == ErrorPolicy.QUARANTINE else []
     orders = enrich_snapshot(feeds.good_orders(), feeds.good_customers(), TOPIC_ARRIVAL)
-    enriched.replace(shape_enriched(orders, POSITION))
+    replace_all((shape_enriched(orders, POSITION), enriched), *set_aside)

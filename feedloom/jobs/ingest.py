@@ -4,43 +4,58 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedloom.contracts import Contract
 from feedloom.contracts.registry import Declaration
 from feedloom.operators.conform import conform_messages, conforms
+from feedloom.parallel import in_parallel
 from feedloom.storage.files import Location
-from feedloom.storage.scratch import materialize
-from feedloom.storage.tables import SnapshotTable, replace_all
+from feedloom.storage.tables import SnapshotTable
 
 
 @dataclass(frozen=True)
-class IngestedProduct:
-    records: SnapshotTable
-    quarantine: SnapshotTable
+class CheckedMessages:
+    """Messages with their ``outcome`` under a contract. Stored by outcome, one write gives both of the tables below."""
 
+    rows: DataFrame
+    contract: Contract
 
-def ingest_products(
-    messages: DataFrame, declarations: Iterable[Declaration], folder: Location
-) -> dict[str, IngestedProduct]:
-    """Run :func:`ingest_product` for each declaration, into a subfolder named after the product."""
-    return {product.name: ingest_product(messages, product, folder.child(product.name)) for product in declarations}
+    def records(self) -> DataFrame:
+        """The conforming messages as typed, normalized rows, with the fields in declared order."""
+        return self.rows.where("outcome = 'accepted'").drop("payload", "violations", "outcome")
 
+    def quarantine(self) -> DataFrame:
+        """The other messages with their payload and violations."""
+        return self.rows.where("outcome = 'quarantined'").drop(*self.contract.columns, "outcome")
 
-def ingest_product(messages: DataFrame, product: Declaration, folder: Location) -> IngestedProduct:
-    """Check the messages of the product's input topic against its live contract.
 
-    Conforming messages become typed, normalized rows with the fields in declared order. The others are quarantined
-    with their payload and violations. Both keep the columns that locate the message.
-    """
-    output = IngestedProduct(SnapshotTable(folder / "records"), SnapshotTable(folder / "quarantine"))
+def check_topic(messages: DataFrame, topic: str, contract: Contract) -> DataFrame:
+    """The rows of :class:`CheckedMessages` for one topic's messages. They keep the columns that locate a message."""
     origin = [name for name in messages.columns if name not in ("topic", "msg_key", "payload")]
-    own = messages.where(F.col("topic") == product.topic_in).select(*origin, "payload")
-    checked = conform_messages(own, product.contract)
-    checked = materialize(checked.withColumn("payload", F.when(~conforms(), F.col("payload"))))
-    replace_all(
-        (checked.where(conforms()).select(*origin, *product.contract.columns), output.records),
-        (checked.where(~conforms()).select(*origin, "payload", "violations"), output.quarantine),
+    return conform_messages(messages.where(F.col("topic") == topic).select(*origin, "payload"), contract).select(
+        *origin,
+        *contract.columns,
+        F.when(~conforms(), F.col("payload")).alias("payload"),
+        F.col("violations").cast("array<string>"),
+        F.when(conforms(), "accepted").otherwise("quarantined").alias("outcome"),
     )
-    return output
+
+
+def ingest_products(
+    messages: DataFrame, declarations: Iterable[Declaration], folder: Location
+) -> dict[str, CheckedMessages]:
+    """Run :func:`ingest_product` for all declarations side by side, each into a subfolder named after the product."""
+    jobs = {one.name: partial(ingest_product, messages, one, folder.child(one.name)) for one in declarations}
+    return dict(zip(jobs, in_parallel(*jobs.values())))
+
+
+def ingest_product(messages: DataFrame, product: Declaration, folder: Location) -> CheckedMessages:
+    """Check the messages of the product's input topic against its live contract, and publish both outcomes at once."""
+    checked = check_topic(messages, product.topic_in, product.contract)
+    table = SnapshotTable(folder, partition_by=["outcome"], schema=checked.schema.toNullable().toDDL())
+    table.replace(checked)
+    return CheckedMessages(table.read(), product.contract)

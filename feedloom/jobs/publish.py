@@ -27,10 +27,10 @@ CUSTOMER_SUMMARY = Contract(
 def produce(records: DataFrame, product: Product, topic: SnapshotTable, withheld: SnapshotTable) -> None:
     """Publish each record that conforms to the product's contract, normalized and keyed by customer.
 
-    All other records go to ``withheld`` with their ``violations``. Messages keep the source's ``record_no``.
+    All other records go to ``withheld`` with their ``violations``. Messages keep the source's number and arrival.
     """
     checked = conform_records(records, product.contract)
-    messages = to_messages(checked.where(conforms()), product.contract, product.topic_in, "customer_id", ["record_no"])
+    messages = to_messages(checked.where(conforms()), product.contract, product.topic_in, "customer_id", LOG_ARRIVAL)
     replace_all((messages, topic), (checked.where(~conforms()), withheld))
 
 

@@ -12,12 +12,21 @@ from feedloom.contracts.model import Contract, Field, dotted
 from feedloom.functions.values import is_email, is_finite, lower_email_domain
 from feedloom.operators.fields import MALFORMED, ParsedFields, Transform, derivation, parse_fields, typed_columns
 
+# A key may hold colons, and the code of a constraint repeats the key.
+_VIOLATION = r"(?s)\A(.*?):(?:\1_[a-z]+|\w+)\z"
+
 
 def conforms() -> Column:
     """True for the rows of :func:`conform_messages` and :func:`conform_records` that have no violation."""
     return F.size("violations") == 0
 
 
+def violated_paths() -> Column:
+    """The paths of a row's ``violations`` in contract order; null for a payload that has no fields to blame."""
+    paths = F.transform("violations", lambda violation: F.regexp_extract(violation, _VIOLATION, 1))
+    return F.when(~F.array_contains("violations", MALFORMED), paths)
+
+
 def conform_messages(messages: DataFrame, contract: Contract) -> DataFrame:
     """Check JSON payloads against a contract, coercing quoted numbers, epoch times and zoneless times.
 

@@ -19,6 +19,8 @@ MALFORMED = "malformed_json"
 
 # The inside of a JSON string without escapes.
 _UNESCAPED = r'[^"\\\x00-\x1f]*+'
+# The parser's tightest limit, on the digits of a number. Payloads that could reach any limit are left to the parser.
+_MAX_PLAIN_BYTES = 1000
 
 Step = Mapping[str, Column]
 Transform = Callable[[DataFrame], DataFrame]
@@ -108,9 +110,9 @@ def _pattern_steps(contract: Contract) -> list[Step]:
     # A plain payload is rewritten as its values and its closing brace, separated by quotes; any other as just quotes.
     plain_or_other = rf"(?s)\A(?:{_plain_form(contract)}\z(?<=(\}}))|.*+)"
     groups = '"'.join(f"${n + 1}" for n in range(len(list(contract.paths())) + 1))
-    captured = F.col("_captured")
+    captured, is_short = F.col("_captured"), F.octet_length("payload") <= _MAX_PLAIN_BYTES
     return [
-        {"_captured": F.regexp_replace("payload", plain_or_other, groups)},
+        {"_captured": F.when(is_short, F.regexp_replace("payload", plain_or_other, groups))},
         {"_plain": F.when(captured.endswith("}"), F.split(captured, '"'))},
     ]
 

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from feedloom.operators.running import last_of, with_preceding
 from feedloom.storage.scratch import materialize
 
+_MAX_BROADCAST_KEYS = 2_000_000
+
 
 def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join facts to a computed dimension with one row per key, by storing it for :func:`lookup_stored`."""
@@ -28,6 +30,18 @@ def lookup_stored(facts: DataFrame, table: DataFrame, keys: Sequence[str], how:
     return facts.withColumns(key_hash).join(table.withColumns(key_hash), [*key_hash, *keys], how).drop(*key_hash)
 
 
+def narrowed_to(table: DataFrame, facts: DataFrame, key: str, fact_count: int) -> DataFrame:
+    """At least those rows of a stored table whose ``key`` occurs in ``facts``, so that a join need not move the rest.
+
+    The keys are broadcast as 8-byte hashes and applied while the table is scanned. Facts too many for that are worth
+    a shuffle of the table, which is then returned whole. Key columns must have the same type on both sides.
+    """
+    if fact_count > _MAX_BROADCAST_KEYS:
+        return table
+    wanted = F.broadcast(facts.select(F.xxhash64(key).alias("_wanted")))
+    return table.join(wanted, F.xxhash64(key) == F.col("_wanted"), "left_semi")
+
+
 def asof_join(
     facts: DataFrame,
     versions: Mapping[str, DataFrame],

@@ -2,21 +2,25 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feedloom.contracts import CUSTOMERS, ORDER, ORDERS, Product
-from feedloom.contracts.registry import load_declarations
+from feedloom.contracts.registry import Declaration, load_declarations
+from feedloom.functions.instants import midnight
 from feedloom.jobs.backfill import BackfillOutput, replay_dead_letters, run_backfill
 from feedloom.jobs.customer_tables import TierHistory
 from feedloom.jobs.enrich_bounded import run_bounded_enrichment
 from feedloom.jobs.gate import gate_deliveries, released_table
 from feedloom.jobs.ingest import ingest_products
 from feedloom.jobs.publish import CUSTOMER_SUMMARY, produce, publish_customer_summaries
+from feedloom.jobs.revisions import RevisedTable
+from feedloom.operators.conform import conforms, violated_paths
 from feedloom.operators.decode import decode
 from feedloom.operators.enrich import flatten_enriched
-from feedloom.operators.fields import MALFORMED
 from feedloom.operators.frames import local_frame, union_all, union_labelled
 from feedloom.operators.validate import ErrorPolicy
 from feedloom.parallel import in_parallel
@@ -28,6 +32,10 @@ from feedloom.storage.tables import SnapshotTable
 _INGEST_REPORT_SCHEMA = (
     "product string, feed string, partition_no bigint, offset_no bigint, accepted boolean, bad_fields int"
 )
+_ROLLOUT_REPORT_SCHEMA = (
+    "product string, revision bigint, field_name string, field_type string, accepted_count bigint, "
+    "rejected_count bigint, filled_count bigint, distinct_count bigint"
+)
 
 
 def enrich_batch_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,19 +92,28 @@ def ingest_products_job(spark: SparkSession, data_dir: str) -> DataFrame:
     declarations = load_declarations(*read_tables(spark, data_dir, "product_registry", "contract_fields"))
     messages = union_labelled(read_input_topics(spark, data_dir), "feed")
     outputs = ingest_products(messages, declarations, scratch_folder(spark, "products"))
-    bad_fields = f"if(violations = array('{MALFORMED}'), NULL, size(violations)) AS bad_fields"
-    reports = {
-        name: union_all(
-            [
-                output.records.read().selectExpr("feed", *POSITION, "true AS accepted", "0 AS bad_fields"),
-                output.quarantine.read().selectExpr("feed", *POSITION, "false AS accepted", bad_fields),
-            ]
-        )
-        for name, output in outputs.items()
-    }
+    verdict = conforms().alias("accepted"), F.array_size(violated_paths()).alias("bad_fields")
+    reports = {name: output.rows.select("feed", *POSITION, *verdict) for name, output in outputs.items()}
     return union_labelled(reports, "product") if reports else local_frame(spark, _INGEST_REPORT_SCHEMA)
 
 
+def contract_revision_rollout(
+    spark: SparkSession, data_dir: str, first_day: date = date(2025, 4, 10), every: timedelta = timedelta(days=10)
+) -> DataFrame:
+    """Put each product's later contract revisions into force in turn, and count what each stored in every column."""
+    messages = union_labelled(read_input_topics(spark, data_dir), "feed")
+    folder = scratch_folder(spark, "revisions")
+
+    def roll_out(product: Declaration) -> DataFrame:
+        table = RevisedTable(product, folder.child(product.name))
+        table.roll_out(messages, [midnight(first_day) + n * every for n in range(len(table.contracts) - 1)])
+        return table.column_report().withColumn("product", F.lit(product.name))
+
+    products = load_declarations(*read_tables(spark, data_dir, "product_registry", "contract_fields"))
+    reports = in_parallel(*(partial(roll_out, product) for product in products))
+    return union_all([local_frame(spark, _ROLLOUT_REPORT_SCHEMA), *reports])
+
+
 def require_valid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gate each feed's daily deliveries: release a clean one whole, else point to its first bad message."""
     feeds = read_input_topics(spark, data_dir)

@@ -18,8 +18,7 @@ from feedloom.storage.tables import SnapshotTable
 def latest_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact the customer changelog to each customer's last record: the join's state as a table."""
     changelog = read_table(spark, data_dir, "customer_log")
-    counts = changelog.groupBy("customer_id").agg(F.count_distinct("record_no").alias("version_count"))
-    latest = enrich.latest_customers(changelog, LOG_ARRIVAL).join(counts, "customer_id")
+    latest = enrich.latest_customers(changelog, LOG_ARRIVAL, version_count=F.count_distinct("record_no"))
     return latest.select(*CUSTOMER.columns, "record_no", "arrived_at", "version_count")
 
 

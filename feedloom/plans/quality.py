@@ -9,7 +9,7 @@ from feedloom.contracts.registry import load_declarations
 from feedloom.operators.frames import union_labelled
 from feedloom.operators.validate import dead_letters, screen
 from feedloom.reports import orders, profiles, quality, service_levels, topics
-from feedloom.sources.feeds import INPUT_TOPICS, read_for_parsing, read_input_topics, read_table, read_tables
+from feedloom.sources.feeds import INPUT_TOPICS, read_input_topics, read_table, read_tables
 from feedloom.storage.scratch import materialize
 
 
@@ -32,7 +32,7 @@ def contract_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dead_letter_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw a repeatable sample of twenty rejected order messages for each error."""
-    letters = dead_letters(screen(read_for_parsing(spark, data_dir, "order_topic"), ORDERS), ORDERS)
+    letters = dead_letters(screen(read_table(spark, data_dir, "order_topic"), ORDERS), ORDERS)
     return quality.sample_dead_letters(materialize(letters))
 
 

@@ -4,26 +4,48 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
+from dataclasses import replace
 from datetime import UTC, datetime
 from functools import partial
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from feedloom.contracts import ENRICHED, ORDER, ORDERS
-from feedloom.contracts.registry import load_service_levels
+from feedloom.contracts import CUSTOMER, CUSTOMERS, ENRICHED, ORDER, ORDERS, Product
+from feedloom.contracts.registry import load_declarations, load_service_levels
+from feedloom.jobs.archive import expire_archive, read_archive
+from feedloom.jobs.publish import produce
+from feedloom.operators.conform import conforms, violated_paths
 from feedloom.operators.decode import decode
+from feedloom.operators.encode import to_payload
 from feedloom.operators.enrich import flatten_enriched, latest_customers, unnest_order
-from feedloom.operators.frames import union_all, union_labelled
+from feedloom.operators.frames import local_frame, union_all, union_labelled
 from feedloom.operators.validate import ErrorPolicy, InvalidRecordError
-from feedloom.sources.feeds import INPUT_TOPICS, LOG_ARRIVAL, POSITION, TOPIC_ARRIVAL, read_table
-from feedloom.sources.replay import Replay
+from feedloom.parallel import in_parallel
+from feedloom.sources.feeds import (
+    INPUT_TOPICS,
+    LOG_ARRIVAL,
+    POSITION,
+    TOPIC_ARRIVAL,
+    read_input_topics,
+    read_table,
+    read_tables,
+    stream_folder,
+    stream_table,
+)
+from feedloom.sources.replay import Replay, consecutive_loads
+from feedloom.storage.files import Location
 from feedloom.storage.scratch import scratch_folder
 from feedloom.storage.tables import AppendTable, SnapshotTable
 from feedloom.streaming import enrich_logs, landing, monitor, windows
+from feedloom.streaming.customer_state import customer_table
 from feedloom.streaming.dedupe import start_dedupe
 from feedloom.streaming.enrich_topics import EnrichedTopic, EnrichmentSinks, start_enrichment, start_static_enrichment
+from feedloom.streaming.lookups import Lookup, LookupChain, start_lookups
+from feedloom.streaming.migration import export_state
+from feedloom.streaming.products import ProductStream
 from feedloom.streaming.runner import StreamSettings, drain
 from feedloom.streaming.tier_changes import start_tier_changes
 from feedloom.streaming.timeouts import start_unpaid_alerts
@@ -31,6 +53,21 @@ from feedloom.streaming.timeouts import start_unpaid_alerts
 _log = logging.getLogger(__name__)
 
 DEFAULT_STOP = datetime(2025, 4, 15, tzinfo=UTC)
+LINE_ITEM_LOOKUPS = LookupChain(
+    "lineitem",
+    (
+        Lookup("orders", "l_orderkey", ("o_custkey",)),
+        Lookup("customer", "o_custkey", ("c_mktsegment", "c_nationkey")),
+        Lookup("nation", "c_nationkey", ("n_name",)),
+        Lookup("part", "l_partkey", ("p_brand",)),
+    ),
+)
+
+_INGESTED_SCHEMA = (
+    "product string, feed string, partition_no bigint, offset_no bigint, accepted boolean, bad_fields int, "
+    "bad_names string, record_json string, run_no int"
+)
+_ARCHIVED_COLUMNS = ("feed", *POSITION, "topic", "msg_key", "payload", "arrived_at")
 
 
 class _Run:
@@ -111,22 +148,140 @@ def enrich_stream_warm_start(spark: SparkSession, data_dir: str) -> DataFrame:
     return flatten_enriched(enriched.read()).select(*POSITION, *ORDER.columns, "customer_tier", "tier_source")
 
 
-def live_latency_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+def enrich_backlog_catchup(spark: SparkSession, data_dir: str, steps: int = 8) -> DataFrame:
+    """Work through both retained topics in bounded steps, with a stop midway, and account for every message."""
+    folder = scratch_folder(spark, "backlog")
+    backlog = sum(read_table(spark, data_dir, table).count() for table in INPUT_TOPICS.values())
+    settings = StreamSettings(folder / "checkpoint", "0 seconds", max_step_rows=max(1, ceil(backlog / steps)))
+    tables = {name: AppendTable(folder / name) for name in ("enriched", "rejected", "unmatched", "applied")}
+    streams = [stream_table(spark, data_dir, table) for table in INPUT_TOPICS.values()]
+    start_job = partial(start_enrichment, *streams, EnrichmentSinks(*tables.values()), on_error=ErrorPolicy.QUARANTINE)
+    drain(start_job(replace(settings, max_steps=steps // 2)))
+    drain(start_job(settings))
+    outcomes = {name: table.read() for name, table in tables.items()}
+    return union_labelled(outcomes, "outcome").selectExpr(
+        "coalesce(feed, if(outcome = 'applied', 'customers', 'orders')) AS feed",
+        *POSITION,
+        "outcome",
+        "customerTier AS customer_tier",
+        "batch_no + 1 AS step_no",
+    )
+
+
+def stream_state_migration(spark: SparkSession, data_dir: str, stop_at: datetime = DEFAULT_STOP) -> DataFrame:
+    """Move the continuous job to a new checkpoint and parallelism through an export, and show its final state."""
+    run = _Run(spark, data_dir, "customer_topic", "order_topic")
+    export = None
+    for run_no, before in enumerate((stop_at, None), start=1):
+        folder = run.folder / f"run-{run_no}"
+        settings = StreamSettings(folder / "checkpoint", "0 seconds", run_no * run.replay.files_per_batch)
+        sinks = EnrichmentSinks(EnrichedTopic(AppendTable(folder / "topic")), AppendTable(folder / "dead_letters"))
+        run.replay.deliver(before)
+        streams = run["order_topic"], run["customer_topic"]
+        drain(start_enrichment(*streams, sinks, settings, on_error=ErrorPolicy.QUARANTINE, resume_from=export))
+        export = export_state(settings, folder / "export")
+    return export.customers().select(*CUSTOMER.columns, *TOPIC_ARRIVAL, "carried_over")
+
+
+def ingest_products_stream(spark: SparkSession, data_dir: str, stop_at: datetime = DEFAULT_STOP) -> DataFrame:
+    """Stream one registered product into its table, then resume with all of them, and report each message's fate."""
+    products = load_declarations(*read_tables(spark, data_dir, "product_registry", "contract_fields"))
+    run = _Run(spark, data_dir, "customer_topic", "order_topic")
+    messages = union_labelled({feed: run[table] for feed, table in INPUT_TOPICS.items()}, "feed")
+    streams = [ProductStream(product, run.folder / "products") for product in products]
+    batches_before = {}
+    for before, chosen in ((stop_at, streams[-1:]), (None, streams)):
+        batches_before = {stream.product.name: stream.records.batches() for stream in chosen}
+        run.replay.deliver(before)
+        in_parallel(*[partial(drain, stream.start(messages, run.settings)) for stream in chosen])
+
+    def report(stream: ProductStream) -> DataFrame:
+        name, contract = stream.product.name, stream.product.contract
+        rows = union_all([stream.records.read().withColumn("violations", F.array()), stream.quarantine.read()])
+        return rows.select(
+            F.lit(name).alias("product"),
+            "feed",
+            *POSITION,
+            conforms().alias("accepted"),
+            F.array_size(violated_paths()).alias("bad_fields"),
+            F.array_join(violated_paths(), ",").alias("bad_names"),
+            F.when(conforms(), to_payload(contract)).alias("record_json"),
+            F.when(F.col("batch_no") <= max(batches_before[name], default=-1), 1).otherwise(2).alias("run_no"),
+        )
+
+    return union_all([local_frame(spark, _INGESTED_SCHEMA), *map(report, streams)])
+
+
+def produce_enrich_consume_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the whole flow from both producers through the enrichment to the consumer, and say where each order ended."""
+    folder = scratch_folder(spark, "flow")
+
+    def publish(product: Product, log: str) -> DataFrame:
+        topic = SnapshotTable(folder / product.topic_in)
+        produce(read_table(spark, data_dir, log), product, topic, SnapshotTable(folder / f"withheld_{product.name}"))
+        return topic.read().selectExpr("0L AS partition_no", "record_no AS offset_no", "payload", "arrived_at")
+
+    customers, orders = in_parallel(partial(publish, CUSTOMERS, "customer_log"), partial(publish, ORDERS, "order_log"))
+    replay = Replay({"customers": customers, "orders": orders}, TOPIC_ARRIVAL, folder / "input").deliver()
+    published, dead, unmatched, loaded, refused = (
+        AppendTable(folder / name) for name in (ORDERS.topic_out, "dead_letters", "unmatched", "loaded", "refused")
+    )
+    platform, consumer = (StreamSettings(folder / name, "0 seconds") for name in ("platform", "consumer"))
+    streams = replay.stream("orders"), replay.stream("customers")
+    sinks = EnrichmentSinks(EnrichedTopic(published), dead, unmatched)
+    drain(start_enrichment(*streams, sinks, platform, on_error=ErrorPolicy.QUARANTINE))
+    drain(landing.start_consumer(stream_folder(spark, published.folder.path), ENRICHED, loaded, refused, consumer))
+
+    dead_orders = decode(dead.read().where(F.col("feed") == ORDERS.name).select("payload"), ORDER)
+    outcomes = {
+        "withheld": SnapshotTable(folder / "withheld_orders").read(),
+        "rejected": union_all([dead_orders, unnest_order(decode(refused.read(), ENRICHED))]),
+        "loaded": flatten_enriched(loaded.read()),
+        "unmatched": unmatched.read(),
+    }
+    return union_labelled(outcomes, "outcome").select("outcome", *ORDER.columns, "customer_tier")
+
+
+def enrich_declared_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give a stream of line items the attributes of their order, its customer, that one's nation, and their part."""
+    folder, chain = scratch_folder(spark, "lookups"), LINE_ITEM_LOOKUPS
+    tables = chain.open_tables(Location(spark, data_dir))
+    replay = Replay({chain.stream: tables[chain.stream]}, ["l_orderkey"], folder / "input").deliver()
+    enriched, unmatched = AppendTable(folder / "enriched"), AppendTable(folder / "unmatched")
+    settings = StreamSettings(folder / "checkpoint", "0 seconds")
+    drain(start_lookups(replay.stream(chain.stream), chain.lookups, tables, enriched, unmatched, settings))
+    line = (f"record.{name}" for name in ("l_orderkey", "l_linenumber", "l_partkey", "l_extendedprice"))
+    attributes = (name for lookup in chain.lookups for name in lookup.attributes)
+    return union_all([enriched.read(), unmatched.read()]).select(*line, *attributes, "missing_source")
+
+
+def live_latency_monitor(spark: SparkSession, data_dir: str, waves: int = 3) -> DataFrame:
     """Report latency, backlog and state size of each batch of the continuous job against the service levels.
 
-    A replay makes all messages available at once, so latency counts from that moment, not from their stored times.
+    The stored topics are sent to the running job in waves. Each message's latency counts from when it was sent.
     """
     levels = load_service_levels(read_table(spark, data_dir, "product_registry"))
-    offered = {product: read_table(spark, data_dir, table).count() for product, table in INPUT_TOPICS.items()}
-    run = _delivered(spark, data_dir, "customer_topic", "order_topic")
-    delivered_at = F.lit(datetime.now(UTC))
-    orders = monitor.measured(run["order_topic"], "orders", delivered_at)
-    customers = monitor.measured(run["customer_topic"], "customers", delivered_at)
-    sinks = EnrichmentSinks(EnrichedTopic(run.output("topic")), run.output("dead_letters"))
+    folder, feeds = scratch_folder(spark, "monitored"), read_input_topics(spark, data_dir)
+    settings = StreamSettings(folder / "checkpoint", "0 seconds")
+    sinks = EnrichmentSinks(EnrichedTopic(AppendTable(folder / "topic")), AppendTable(folder / "dead_letters"))
+    loads = {product: consecutive_loads(feeds[product], waves) for product in reversed(feeds)}
+    for product in feeds:
+        (folder / product).make_folder()
+    streams = [monitor.measured(stream_folder(spark, (folder / product).path), product) for product in feeds]
+    # Unlike current_timestamp, this is read anew for every row, as a broker stamps every message.
+    sent_at = F.expr("timestamp_millis(CAST(reflect('java.lang.System', 'currentTimeMillis') AS bigint))")
+
     entries: list[monitor.BatchHealth] = []
-    with monitor.HealthListener(spark, levels, entries.append):
-        drain(start_enrichment(orders, customers, sinks, run.settings, on_error=ErrorPolicy.QUARANTINE))
-    return monitor.health_report(spark, entries, offered)
+    with monitor.HealthListener(spark, levels, entries.append, customer_table(settings)):
+        query = start_enrichment(*streams, sinks, settings, on_error=ErrorPolicy.QUARANTINE)
+        try:
+            for wave in range(waves):
+                for product, load in loads.items():
+                    AppendTable(folder / product).append(load[wave].withColumn("arrived_at", sent_at), wave)
+                query.processAllAvailable()
+        finally:
+            query.stop()
+    return monitor.health_report(spark, entries, {product: feed.count() for product, feed in feeds.items()})
 
 
 def enrich_stream_static(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -192,8 +347,17 @@ def archive_topics(spark: SparkSession, data_dir: str, stop_at: datetime = DEFAU
     for before in (stop_at, None):
         run.replay.deliver(before)
         drain(landing.start_archive(feeds, archive, run.settings))
-    messages = landing.read_archive(archive)
-    return messages.select("feed", *POSITION, "topic", "msg_key", "payload", "arrived_at", "arrival_day")
+    return read_archive(archive).select(*_ARCHIVED_COLUMNS, "arrival_day")
+
+
+def archive_retention_job(spark: SparkSession, data_dir: str, horizon: datetime = DEFAULT_STOP) -> DataFrame:
+    """Archive both topics, then expire what came before a horizon, but for each customer's state at that time."""
+    folder = scratch_folder(spark, "retention")
+    feeds = {feed: stream_table(spark, data_dir, table) for feed, table in INPUT_TOPICS.items()}
+    drain(landing.start_archive(feeds, folder / "archive", StreamSettings(folder / "checkpoint", "0 seconds")))
+    for counts in expire_archive(folder / "archive", horizon).collect():
+        _log.info("%s", counts)
+    return read_archive(folder / "archive").select(*_ARCHIVED_COLUMNS)
 
 
 def order_serving_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,9 @@ from feedloom.functions.instants import micros_between, to_micros, utc_day, utc_
 from feedloom.operators.frames import union_labelled
 from feedloom.operators.joins import lookup_stored
 from feedloom.operators.quantiles import exact_quantiles, value_counts
+from feedloom.storage.scratch import materialize
+
+_SKETCH_MERGE_GROUPS = 64
 
 # The legs of an enriched record's way from producer to consumer, each as its start and end time.
 _LEGS = {
@@ -67,16 +70,29 @@ def breach_episodes(logs: Mapping[str, DataFrame], p99_limit: timedelta = timede
 def approx_lag_quantiles(
     enriched: DataFrame, per_mille: Sequence[int] = (500, 900, 990, 999), accuracy: int = 10_000
 ) -> DataFrame:
-    """Estimate lag quantiles for each leg, in one pass and bounded memory, within a rank error of 1 / ``accuracy``."""
-    shares = [rank / 1000 for rank in per_mille]
+    """Estimate lag quantiles for each leg, in one pass and bounded memory, within a rank error of 2 / ``accuracy``.
+
+    The tasks' sketches are merged in a fixed number of groups, each of which passes on ``accuracy`` evenly spaced
+    points. So the final merge is as large for any feed.
+    """
+    grid = F.split(F.lit(" ".join(str(n / accuracy) for n in range(1, accuracy + 1))), " ").cast("array<double>")
     summaries = []
     for leg, (start, end) in _LEGS.items():
         lag = micros_between(start, end)
-        estimates = F.percentile_approx(lag, shares, accuracy).alias("estimates")
-        summaries.append(F.struct(F.lit(leg).alias("leg"), F.count(lag).alias("row_count"), estimates))
-    legs = enriched.agg(F.array(*summaries).alias("legs")).select(F.inline("legs")).where("row_count > 0")
-    by_rank = F.explode(F.map_from_arrays(F.lit(list(per_mille)), "estimates")).alias("per_mille", "lag_us")
-    return legs.select("leg", "row_count", by_rank).select("leg", "per_mille", "row_count", "lag_us")
+        points = F.percentile_approx(lag, grid, accuracy).alias("points")
+        summaries.append(F.struct(F.lit(leg).alias("leg"), F.count(lag).alias("row_count"), points))
+    groups = enriched.withColumn("merge_group", F.spark_partition_id() % _SKETCH_MERGE_GROUPS).groupBy("merge_group")
+    legs = materialize(groups.agg(F.array(*summaries).alias("legs")).select(F.inline("legs")))
+
+    points = legs.select("leg", "row_count", F.explode("points").alias("lag_us"))
+    weighted = points.groupBy("leg", "lag_us").agg(F.sum("row_count").alias("frequency"))
+    estimates = exact_quantiles(weighted, ["leg"], "lag_us", {f"at_{rank}": Fraction(rank, 1000) for rank in per_mille})
+    by_rank = F.map_from_arrays(F.lit(list(per_mille)), F.array(*(f"at_{rank}" for rank in per_mille)))
+    return (
+        estimates.join(legs.groupBy("leg").agg(F.sum("row_count").alias("row_count")), "leg")
+        .select("leg", "row_count", F.explode(by_rank).alias("per_mille", "lag_us"))
+        .select("leg", "per_mille", "row_count", "lag_us")
+    )
 
 
 def _lags(logs: Mapping[str, DataFrame]) -> DataFrame:

@@ -6,13 +6,10 @@ with the same ``record_no`` are copies of each other.
 
 from __future__ import annotations
 
-from math import ceil
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from feedloom.contracts import CUSTOMER, ENRICHED, ORDER, Contract, Product
-from feedloom.storage.files import Location
 
 # The columns that identify a message, and the columns that give the order of arrival in topics and in logs.
 POSITION = ("partition_no", "offset_no")
@@ -47,9 +44,6 @@ SCHEMAS = {
 }
 INPUT_TOPICS = {"orders": "order_topic", "customers": "customer_topic"}
 
-_SMALLEST_SPLIT_BYTES = 4 << 20
-_BYTES_WORTH_A_TASK = 256 << 10
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, a file or a folder, with the schema declared for that name."""
@@ -60,23 +54,9 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
-def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Like :func:`read_table`, for a topic whose payloads will be parsed.
-
-    Payloads compress so well that a topic too small to be split still keeps one core busy for seconds. Such a topic
-    is dealt out to the idle cores. Any larger one is read as it lies, without a shuffle.
-    """
-    messages = read_table(spark, data_dir, name)
-    stored_bytes = Location(spark, f"{data_dir}/{name}.parquet").size_in_bytes()
-    useful_tasks = min(spark.sparkContext.defaultParallelism, stored_bytes // _BYTES_WORTH_A_TASK)
-    if useful_tasks > 2 * ceil(stored_bytes / _SMALLEST_SPLIT_BYTES):
-        return messages.repartition(useful_tasks, *POSITION)
-    return messages
-
-
 def read_input_topics(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """The raw messages of both products for parsing, by product name: orders, then customers."""
-    return {product: read_for_parsing(spark, data_dir, table) for product, table in INPUT_TOPICS.items()}
+    """The raw messages of both products, by product name: orders, then customers."""
+    return {product: read_table(spark, data_dir, table) for product, table in INPUT_TOPICS.items()}
 
 
 def read_log(spark: SparkSession, path: str, product: Product) -> DataFrame:
@@ -92,3 +72,8 @@ def read_messages(spark: SparkSession, path: str) -> DataFrame:
 def stream_folder(spark: SparkSession, folder: str, schema: StructType | str = MESSAGE_SCHEMA) -> DataFrame:
     """Follow a growing folder from its first file on; by default one of raw messages that stands in for a topic."""
     return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(folder)
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Follow a stored table where it lies. Unlike a plain path, a pattern may also lead a stream to a single file."""
+    return stream_folder(spark, f"{data_dir}/{name}[.]parquet", SCHEMAS[name])

@@ -28,7 +28,7 @@ class Brokers:
 
     def source_options(self, topic: str, group: str) -> dict[str, str]:
         return {
-            "kafka.group.id": f"{self.group_prefix}-{group}",
+            "groupIdPrefix": f"{self.group_prefix}-{group}",
             "subscribe": topic,
             "startingOffsets": "earliest",
             **self.sink_options(),
@@ -38,7 +38,7 @@ class Brokers:
         return {"kafka.bootstrap.servers": self.servers, **self.options}
 
     def subscribe(self, spark: SparkSession, topic: str, group: str) -> DataFrame:
-        """A topic's raw messages from its earliest offset on, read as the consumer group ``<prefix>-<group>``."""
+        """A topic's raw messages from its earliest offset on, in a consumer group of the query's own."""
         reader = spark.readStream.format("kafka").options(**self.source_options(topic, group))
         return from_kafka_records(reader.load())
 

@@ -22,33 +22,32 @@ _MAX_ROWS_PER_FILE = 2_000_000
 class Replay:
     """Turns tables into streams that advance together, for reprocessing history with a streaming job.
 
-    Two file sources would each move at their own pace, and orders would outrun their customers. So all feeds are
-    range-partitioned by arrival into one sequence of files, which one source reads a few files at a time. On equal
-    times, feeds come in the order in which they are given. A micro-batch holds at most one file of bounded size per
-    core or shuffle partition, so large feeds take more than ``batches`` batches.
+    Left to their own pace, two file sources would let orders outrun their customers. So all feeds are cut into the
+    same ranges of arrival. Each feed gets exactly one file per range, empty if need be, and each source takes the same
+    number of files at a time. On equal times, feeds come in the order in which they are given. A micro-batch holds at
+    most one range of bounded size per core or shuffle partition, so large feeds take more than ``batches`` batches.
     """
 
     def __init__(self, feeds: Mapping[str, DataFrame], arrival: Sequence[str], folder: Location, batches: int = 3):
         self._folder = folder
         self._columns = {name: feed.columns for name, feed in feeds.items()}
-        self._order = [arrival[0], "_feed_no", *arrival[1:]]
-        self._pending = union_all(feed.selectExpr("*", f"{n} AS _feed_no") for n, feed in enumerate(feeds.values()))
+        self._order = [arrival[0], "feed_no", *arrival[1:]]
+        self._pending = union_all(feed.selectExpr("*", f"{n} AS feed_no") for n, feed in enumerate(feeds.values()))
         self._pending_rows = self._pending.count()
         width = max(folder.spark.sparkContext.defaultParallelism, shuffle_partitions(folder.spark))
         self._rows_per_batch = max(1, min(ceil(self._pending_rows / batches), width * _MAX_ROWS_PER_FILE))
         self.files_per_batch = min(width, ceil(self._rows_per_batch / _MIN_ROWS_PER_FILE))
         self._deliveries = 0
         self._file_clock = int(time.time())
-        folder.make_folder()
-        self._source = (
-            folder.spark.readStream.schema(self._pending.schema)
-            .options(maxFilesPerTrigger=self.files_per_batch, recursiveFileLookup=True)
-            .parquet(folder.path)
-        )
+        # A source can be declared only once its pattern matches something.
+        for feed_folder in self._feed_folders(folder / "delivery-0"):
+            feed_folder.make_folder()
 
     def stream(self, feed: str) -> DataFrame:
         """The delivered rows of one feed as a streaming frame."""
-        return self._source.where(f"_feed_no = {list(self._columns).index(feed)}").select(*self._columns[feed])
+        files = self._folder / "delivery-*" / f"feed_no={list(self._columns).index(feed)}"
+        reader = files.spark.readStream.schema(self._pending.select(*self._columns[feed]).schema)
+        return reader.options(maxFilesPerTrigger=self.files_per_batch, recursiveFileLookup=True).parquet(files.path)
 
     def deliver(self, before: datetime | None = None) -> Replay:
         """Deliver the remaining rows, or those that arrived ``before`` an instant. Call it while no job is running."""
@@ -61,13 +60,25 @@ class Replay:
         files = self.files_per_batch * max(1, round(count / self._rows_per_batch))
         # The input partition is the last sort key, so that even a mass of identical rows can be cut.
         ranges = rows.withColumn("_source", F.spark_partition_id()).repartitionByRange(files, *self._order, "_source")
-        ranges.drop("_source").write.option("maxRecordsPerFile", 0).parquet(delivery.path)
-        # The file source takes files by modification time, and a file's name holds the number of its range.
-        for name in sorted(delivery.children(), key=lambda name: int(name.split("-")[1])):
-            self._file_clock += 1
-            (delivery / name).set_modified(self._file_clock)
+        ranges.drop("_source").write.option("maxRecordsPerFile", 0).partitionBy("feed_no").parquet(delivery.path)
+        self._line_up(delivery)
         return self
 
+    def _feed_folders(self, delivery: Location) -> list[Location]:
+        return [delivery / f"feed_no={number}" for number in range(len(self._columns))]
+
+    def _line_up(self, delivery: Location) -> None:
+        """The file source takes files by modification time, and a file's name holds the number of its range."""
+        folders = self._feed_folders(delivery)
+        written = [{int(name.split("-")[1]): name for name in folder.children()} for folder in folders]
+        for range_no in sorted(set().union(*written)) or [0]:
+            self._file_clock += 1
+            for folder, names in zip(folders, written):
+                file = folder / names.get(range_no, f"part-{range_no}-empty")
+                if range_no not in names:
+                    file.create_file(b"")
+                file.set_modified(self._file_clock)
+
 
 def consecutive_loads(log: DataFrame, count: int) -> list[DataFrame]:
     """Cut a log into ``count`` loads that cover equal spans of ``arrived_at``, oldest first."""

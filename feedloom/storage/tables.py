@@ -2,21 +2,22 @@
 
 Spark's own overwrite mode empties a folder before the new data exists, so a failed run destroys the previous
 result. Here every write goes to a hidden folder, which one rename then turns into a new numbered part. Nothing that
-was published is ever changed or deleted; ``superseded()`` lists what a retention policy may remove. Like Spark's
-checkpoints, this needs a store that renames folders atomically.
+was published is ever changed, and nothing from an earlier run deleted; ``superseded()`` lists what a retention policy
+may remove. Like Spark's checkpoints, this needs a store that renames folders atomically.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import AbstractContextManager, contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import date
 from functools import partial
 from typing import Protocol
 from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql.types import StructType
 
 from feedloom.operators.frames import local_frame
 from feedloom.parallel import in_parallel
@@ -54,12 +55,14 @@ def numbered_parts(folder: Location, label: str) -> list[int]:
 class AppendTable:
     """An exactly-once sink: a plain Parquet table with one ``batch_no`` partition per micro-batch.
 
-    Negative numbers are free for rows that are added outside any micro-batch.
+    Negative numbers are free for rows that are added outside any micro-batch. The table belongs to the first query
+    that writes it, since another one's batches would be taken for repeats.
     """
 
     folder: Location
 
     def append(self, rows: DataFrame, batch_no: int) -> None:
+        self._claim()
         if not self.has_batch(batch_no):
             with publishing(self.folder / f"batch_no={batch_no}") as staging:
                 rows.write.parquet(staging.path)
@@ -76,6 +79,14 @@ class AppendTable:
     def read(self) -> DataFrame:
         return self.folder.spark.read.parquet(self.folder.path)
 
+    def _claim(self) -> None:
+        query_id = self.folder.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        owners = self.folder / "_query"
+        if query_id is not None and not (owners / query_id).exists():
+            if owners.children():
+                raise ConcurrentWriteError(f"{self.folder.path} was written by a query with another checkpoint")
+            (owners / query_id).make_folder()
+
 
 @dataclass(frozen=True)
 class VersionedFolder:
@@ -144,17 +155,14 @@ class DailyTable(VersionedFolder):
     def replace_days(self, rows: DataFrame, first_day: date | None = None, last_day: date | None = None) -> None:
         """Make ``rows`` the whole content of a range of days, whose ends are included and may be left open."""
         live, _ = self._day_folders()
-        in_range = {day for day in live if (first_day or date.min) <= day <= (last_day or date.max)}
-        with self.next_version() as staging:
-            self._write(rows, staging)
-            # A day that no longer has rows is replaced by an empty folder.
-            for name in {f"arrival_day={day}" for day in in_range}.difference(staging.children()):
-                (staging / name).make_folder()
+        self.put_days(rows, [day for day in live if (first_day or date.min) <= day <= (last_day or date.max)])
 
-    def put_days(self, rows: DataFrame) -> None:
-        """Replace just the days that occur in ``rows``."""
+    def put_days(self, rows: DataFrame, days: Iterable[date] = ()) -> None:
+        """Replace the days that occur in ``rows``, and empty the others among ``days``."""
         with self.next_version() as staging:
             self._write(rows, staging)
+            for name in {f"arrival_day={day}" for day in days}.difference(staging.children()):
+                (staging / name).make_folder()
 
     def add(self, rows: DataFrame) -> None:
         """Add ``rows`` to what their days already hold."""
@@ -200,20 +208,35 @@ class UpsertTable(VersionedFolder):
     ``merge`` reduces rows to one per key. It must give the same result however its input is grouped, ordered or
     repeated; then late and replayed loads are harmless.
 
-    Parts are combined like the digits of a binary counter: every second load absorbs the part before it, every
-    fourth the two before it, and so on. After n loads a reader merges at most log2(n) + 1 parts, and no row has been
-    rewritten more than log2(n) times.
+    A part is rewritten only once the parts after it have together grown to its size. So small loads leave a large
+    table alone, a reader merges a logarithmic number of parts, and no row is rewritten more often than that. Parts
+    that this object wrote are removed one load after they were absorbed.
     """
 
     merge: Callable[[DataFrame], DataFrame]
-
-    def upsert(self, rows: DataFrame) -> None:
-        version = self.version() + 1
-        absorbed = set(self._parts_of(version - 1)).difference(self._parts_of(version))
+    _written: set[int] = field(default_factory=set, init=False, repr=False, compare=False)
+
+    def upsert(self, rows: DataFrame, version: int | None = None, retain: Column | None = None) -> None:
+        """Merge ``rows`` in as the next version, or as the given one unless that exists.
+
+        With ``retain``, the whole table is rewritten to hold only the rows that meet this condition.
+        """
+        parts = self._live_parts()
+        version = version or max(parts, default=0) + 1
+        if version in parts:
+            return
+        absorbed = self._outgrown(parts) if retain is None else parts
         if absorbed:
             rows = rows.unionByName(rows.sparkSession.read.schema(rows.schema).parquet(*self._paths(absorbed)))
+        merged = self.merge(rows)
         with publishing(self._part(version)) as staging:
-            self.merge(rows).write.parquet(staging.path)
+            (merged if retain is None else merged.where(retain)).write.parquet(staging.path)
+            for older in parts[len(absorbed) :]:
+                (staging / "_rests_on" / str(older)).make_folder()
+        for spent in self._written.difference(parts):
+            self._part(spent).remove()
+        self._written.intersection_update(parts)
+        self._written.add(version)
 
     def append(self, rows: DataFrame, batch_no: int) -> None:
         """As a sink, upsert each batch. A replayed one changes no row."""
@@ -221,21 +244,29 @@ class UpsertTable(VersionedFolder):
 
     def read(self) -> DataFrame:
         """The current rows. A filter on key columns reaches the parts before they are merged."""
-        parts = self._parts_of(self.version())
-        rows = self.folder.spark.read.parquet(*self._paths(parts))
-        return rows if len(parts) == 1 else self.merge(rows)
+        return self.unmerged() if len(self._live_parts()) == 1 else self.merge(self.unmerged())
+
+    def unmerged(self, schema: StructType | None = None, before: int | None = None) -> DataFrame:
+        """The stored rows, replaced ones among them, now or as of ``before`` a version. Reading none needs a schema."""
+        reader = self.folder.spark.read
+        return (reader.schema(schema) if schema else reader).parquet(*self._paths(self._live_parts(before)))
+
+    def size_in_bytes(self) -> int:
+        return sum(self._part(version).size_in_bytes() for version in self._live_parts())
 
     def superseded(self) -> list[str]:
-        return self._paths(set(numbered_parts(self.folder, "version")).difference(self._parts_of(self.version())))
+        return self._paths(set(numbered_parts(self.folder, "version")).difference(self._live_parts()))
 
     def _paths(self, versions: Iterable[int]) -> list[str]:
         return [self._part(version).path for version in sorted(versions)]
 
-    @staticmethod
-    def _parts_of(version: int) -> list[int]:
-        """The parts that together hold loads 1 to ``version``: 7 gives 7, 6 and 4."""
-        parts = []
-        while version:
-            parts.append(version)
-            version &= version - 1
-        return parts
+    def _live_parts(self, before: int | None = None) -> list[int]:
+        """The parts that together hold all loads, newest first."""
+        versions = [n for n in numbered_parts(self.folder, "version") if before is None or n < before]
+        if not versions:
+            return []
+        return sorted([versions[-1], *map(int, (self._part(versions[-1]) / "_rests_on").children())], reverse=True)
+
+    def _outgrown(self, parts: list[int]) -> list[int]:
+        sizes = [self._part(version).size_in_bytes() for version in parts]
+        return parts[: max((n + 1 for n in range(1, len(parts)) if sum(sizes[:n]) >= sizes[n]), default=0)]

@@ -1,5 +1,5 @@
 """Structured Streaming jobs. Each ``start_*`` function takes streams and sinks and returns the running query.
 
-All keyed state lives in Spark's own streaming aggregations. Their partial aggregation reduces a hot key to one row
-per task before the shuffle, and no row ever crosses into Python.
+Windows and per-order progress live in Spark's own streaming aggregations, and customers in a table beside the
+checkpoint. Either way a hot key is reduced before the shuffle or split, and no row ever crosses into Python.
 """

@@ -1,46 +1,51 @@
-"""Each customer's latest record, kept between micro-batches in Spark's state store.
+"""Each customer's latest record, kept between micro-batches as a table beside the checkpoint.
 
-The usual design groups orders and customers by id into a stateful function. That sends every order of a hot
-customer to one task, and every row through Python. Here orders never enter the stateful operator:
+Spark's keyed state would send every order of a hot customer to one task and through Python, or, as an aggregation,
+take an entry for every id that an order merely asks for. Here only customer records write, and orders only read:
 
-1. A streaming aggregation holds one record per customer. A batch's orders only *touch* their customers' groups, so
-   that update mode emits those records. Partial aggregation leaves one touch per customer and task.
-2. The batch function puts those records ahead of the batch's own customer records and runs the same as-of join as
-   the batch jobs, which splits hot keys.
-3. It then appends each customer's last record to a folder, which the aggregation reads as a further source. The
-   state therefore always describes the moment just before the current batch, as step 2 needs it.
-
-A batch costs time in proportion to its own size, not to the number of customers. Since every batch must find the
-records of the one before, queries use a processing-time trigger; ``availableNow`` lists its files only once.
+1. The batch's ids filter a scan of the few columns that it needs, so only its own customers' records move.
+2. Those go ahead of the batch's new customer records into the as-of join of the batch jobs, which splits hot keys.
+3. Each customer's last record is stored under the batch's number. A batch that is redone after a failure therefore
+   finds the state that its first attempt found.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from feedloom.functions.instants import as_interval
+from feedloom.functions.instants import to_micros
 from feedloom.operators.enrich import latest_customers
-from feedloom.operators.joins import asof_join
-from feedloom.sources.feeds import stream_folder
-from feedloom.storage.tables import AppendTable
-from feedloom.streaming.handover import Handover
+from feedloom.operators.joins import asof_join, narrowed_to
+from feedloom.operators.latest import latest_by
+from feedloom.storage.tables import UpsertTable
 from feedloom.streaming.runner import MicroBatch, Outputs, StreamSettings, start
 
-_SEED_BATCH = -1
+SEED_BATCH = -1
+
+
+def customer_table(settings: StreamSettings) -> UpsertTable:
+    """A job's state: one row per ``customer_id``, with the number of the batch that it was ``written_in``."""
+
+    def newest(rows: DataFrame) -> DataFrame:
+        if settings.state_partitions is not None:
+            rows = rows.repartition(settings.state_partitions, "customer_id")
+        return latest_by(rows, ["customer_id"], ["written_in"])
+
+    return UpsertTable(settings.checkpoint / "customers", newest)
 
 
 class CustomerState:
-    """The state behind a stream of ``customers``, of which ``attributes`` are kept.
+    """The state behind a stream of ``customers``. Orders get their ``attributes``; ``also_kept`` are only stored.
 
-    Only the customer rows that meet the SQL condition ``accept`` count. An id that is asked for but has no record
-    takes an empty entry.
+    Only the customer rows that meet the SQL condition ``accept`` count.
 
-    With a ``lifetime``, Spark drops a record between one and two lifetimes after its ``arrived_at``, measured on the
+    With a ``lifetime``, a record is dropped between one and two lifetimes after its ``arrived_at``, measured on the
     stream's own clock. Readers that need the exact limit compare the record's age themselves.
     """
 
@@ -51,71 +56,82 @@ class CustomerState:
         arrival: Sequence[str],
         settings: StreamSettings,
         *,
+        also_kept: Sequence[str] = (),
         accept: str = "true",
         lifetime: timedelta | None = None,
     ):
         self._customers = customers
-        self._kept = [*attributes, "arrived_at"]
+        self._served = ["customer_id", *attributes, "arrived_at"]
+        self._also_kept = also_kept
         self._arrival = list(arrival)
         self._settings = settings
         self._accept = accept
         self._lifetime = lifetime
-        self._updates = Handover(settings.checkpoint / "customer_updates")
-
-    def seed(self, history: DataFrame) -> None:
-        """Start from one record per customer. This is done once, and anything from the stream takes precedence."""
-        AppendTable(self._updates.folder).append(self._entries(history, _SEED_BATCH), _SEED_BATCH)
+        self._table = customer_table(settings)
+        self._schema = self._entries(customers, 0).schema
+        self._next_sweep_micros = 0
 
-    def start(
-        self, requests: DataFrame, route: Callable[[MicroBatch], Outputs], **inputs: DataFrame
-    ) -> StreamingQuery:
-        """Start a query over the customers and other ``inputs`` that keeps the state up to date.
+    def seed(self, known: DataFrame) -> None:
+        """Start from one record per customer. This has no effect on a job that already has state."""
+        if not self._table.exists():
+            self._table.upsert(self._entries(known, SEED_BATCH), _version(SEED_BATCH))
 
-        Besides those, each batch holds ``customers`` and ``recalled``: what was known before the batch about the
-        ``customer_id`` values in that batch's ``requests``.
-        """
+    def start(self, route: Callable[[MicroBatch], Outputs], **inputs: DataFrame) -> StreamingQuery:
+        """Start a query over the ``customers`` and other ``inputs`` that keeps the state up to date."""
 
         def route_and_update(batch: MicroBatch) -> Outputs:
             yield from route(batch)
-            if batch.counts["customers"]:
-                latest = latest_customers(self._accepted(batch), self._arrival)
-                yield self._entries(latest, batch.number), self._updates
+            alive = self._sweep(batch.clock_micros)
+            if batch.counts["customers"] or batch.number == 0 or alive is not None:
+                latest = latest_customers(batch["customers"].where(self._accept), self._arrival)
+                yield self._entries(latest, batch.number), _Update(self._table, alive)
+
+        return start({"customers": self._customers, **inputs}, route_and_update, self._settings)
 
-        lookups = {"recalled": self._recall(requests)}
-        return start({"customers": self._customers, **inputs}, route_and_update, self._settings, lookups)
+    def recall(self, batch: MicroBatch, stream: str) -> DataFrame:
+        """What was stored before a batch about the ids in one of its streams. The greatest ``written_in`` counts."""
+        stored = self._table.unmerged(self._schema, before=_version(batch.number)).select(*self._served, "written_in")
+        return narrowed_to(stored, batch[stream], "customer_id", batch.counts[stream])
 
     def resolve(self, batch: MicroBatch, orders: DataFrame, size: int | None, **also: DataFrame) -> DataFrame:
         """Add to ``orders`` the struct ``customer``: the record known when each arrived, or null.
 
         Each frame in ``also`` has one row per customer and is looked up in the same pass, whatever the order's time.
-        ``size`` is the batch's, or None if ``orders`` holds more than the batch brought.
+        ``size`` is the batch's, or None if ``orders`` also holds earlier ones, which had no customer.
         """
-        recalled = self._from_the_beginning(batch["recalled"], rank="written_in").drop("written_in")
+        ties = self._arrival[1:]
+        recalled = self._from_the_beginning(self.recall(batch, "orders"), rank="written_in").drop("written_in")
+        news = batch["customers"].where(self._accept).selectExpr(*self._served, *ties, "arrived_at AS valid_from")
         versions = {name: self._from_the_beginning(rows, rank="0") for name, rows in also.items()}
-        versions["customer"] = self._accepted(batch).selectExpr("*", "arrived_at AS valid_from").unionByName(recalled)
-        return asof_join(orders, versions, "customer_id", "arrived_at", ["valid_from", *self._arrival[1:]], size)
-
-    def _recall(self, requests: DataFrame) -> DataFrame:
-        folder = self._updates.folder
-        folder.make_folder()
-        updates = stream_folder(folder.spark, folder.path, self._entries(self._customers, 0).schema)
-        touches = updates.unionByName(requests.select("customer_id", "arrived_at"), allowMissingColumns=True)
-        if self._lifetime is None:
-            groups = touches.groupBy("customer_id")
-        else:
-            # Two instants less than a lifetime apart always share one of these overlapping windows.
-            window = F.window("arrived_at", as_interval(2 * self._lifetime), as_interval(self._lifetime))
-            groups = self._settings.with_watermark(touches).groupBy("customer_id", window)
-        newest = groups.agg(F.max(F.struct("written_in", *self._kept)).alias("record"))
-        return newest.where("record.written_in IS NOT NULL").select("customer_id", "record.*")
-
-    def _accepted(self, batch: MicroBatch) -> DataFrame:
-        return batch["customers"].where(self._accept).select("customer_id", *self._kept, *self._arrival[1:])
+        versions["customer"] = news.unionByName(recalled)
+        return asof_join(orders, versions, "customer_id", "arrived_at", ["valid_from", *ties], size)
+
+    def _sweep(self, clock_micros: int) -> Column | None:
+        """Once per lifetime, the condition that the records still of use meet."""
+        if self._lifetime is None or clock_micros < self._next_sweep_micros:
+            return None
+        self._next_sweep_micros = clock_micros + to_micros(self._lifetime)
+        return F.unix_micros("arrived_at") > clock_micros - to_micros(self._lifetime + self._settings.disorder)
 
     def _entries(self, customers: DataFrame, batch_no: int) -> DataFrame:
-        return customers.selectExpr("customer_id", *self._kept, f"CAST({batch_no} AS bigint) AS written_in")
+        return customers.selectExpr(*self._served, *self._also_kept, f"CAST({batch_no} AS bigint) AS written_in")
 
     def _from_the_beginning(self, records: DataFrame, rank: str) -> DataFrame:
         """Sort records ahead of the whole batch, and among themselves by the expression ``rank``."""
         ties = (f"CAST({rank} AS bigint) AS {name}" for name in self._arrival[1:])
         return records.selectExpr("*", *ties, "TIMESTAMP '0001-01-02 00:00:00Z' AS valid_from")
+
+
+@dataclass(frozen=True)
+class _Update:
+    """The sink for a batch's customer records."""
+
+    table: UpsertTable
+    retain: Column | None
+
+    def append(self, rows: DataFrame, batch_no: int) -> None:
+        self.table.upsert(rows, _version(batch_no), self.retain)
+
+
+def _version(batch_no: int) -> int:
+    return batch_no - SEED_BATCH + 1

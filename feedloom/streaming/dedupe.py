@@ -28,31 +28,37 @@ def start_dedupe(
 
     Instead, time is cut into slots of length ``silence``. Only a record's first arrival in a slot can be kept, and
     it is kept if the last arrival in the slot before is long enough ago. A window over two slots aggregates both, so
-    a record is emitted in the batch that brings it, and the watermark frees the window soon after.
+    a record is emitted in the batch that brings it, and the watermark frees the window soon after. A record that
+    comes after its window was freed cannot be judged and goes to the settings' ``late_rows``.
     """
     slot = to_micros(silence)
     in_second_slot = micros_between("window.start", "arrived_at") >= slot
     # Grouping turns -0.0 into 0.0, so floating-point values travel with the arrival instead of the key.
     from_key = [name for name, kind in records.dtypes if name in alike_on and kind not in ("double", "float")]
     others = [name for name in records.columns if name not in (*from_key, "arrived_at", "record_no")]
-    arrival = F.struct("batch_time", "arrived_at", "record_no", *others)
     pairs = (
         settings.with_watermark(records)
-        .withColumn("batch_time", F.current_timestamp())
         .withColumn("window", F.window("arrived_at", as_interval(2 * silence), as_interval(silence)))
         .groupBy("window", *alike_on)
         .agg(
-            F.min(F.when(in_second_slot, arrival)).alias("first"),
-            F.max(F.when(~in_second_slot, F.col("arrived_at"))).alias("previous_at"),
+            F.min(F.when(in_second_slot, F.struct("arrived_at", "record_no", *others))).alias("first"),
+            F.count_if(in_second_slot).alias("_arrivals"),
+            F.max(F.when(~in_second_slot, F.col("arrived_at"))).alias("_previous_at"),
         )
     )
-    is_new = F.col("first.batch_time") == F.current_timestamp()
-    after_silence = F.col("previous_at").isNull() | (micros_between("previous_at", "first.arrived_at") > slot)
-    firsts = pairs.where(is_new & after_silence).select(
-        *(name if name in from_key else f"first.{name}" for name in records.columns)
+    firsts = pairs.where("_arrivals > 0").select(
+        *(name if name in from_key else f"first.{name}" for name in records.columns), "_arrivals", "_previous_at"
     )
+    micros = F.unix_micros("arrived_at")
+    group = F.struct((micros - F.pmod(micros, F.lit(slot))).alias("_slot"), *alike_on)
+    after_silence = F.col("_previous_at").isNull() | (micros_between("_previous_at", "arrived_at") > slot)
 
     def route(batch: MicroBatch) -> Outputs:
-        yield batch["firsts"], kept
+        touched, brought = (batch[name].withColumn("_group", group) for name in ("firsts", "records"))
+        # A group is new if this batch brought all of its arrivals.
+        counts = brought.groupBy("_group").agg(F.count("*").alias("_arrivals"))
+        new = touched.where(after_silence).join(counts, ["_group", "_arrivals"], "left_semi")
+        yield new.select(*records.columns), kept
+        yield brought.join(touched.select("_group"), "_group", "left_anti").drop("_group"), settings.late_rows
 
-    return start({"firsts": firsts}, route, settings)
+    return start({"firsts": firsts, "records": records}, route, settings.without_steps())

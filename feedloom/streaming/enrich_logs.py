@@ -28,7 +28,7 @@ def start_log_enrichment(
         attributes = ("customer_tier", "customer.full_name AS customer_name", "customer.email AS customer_email")
         yield found.selectExpr(*orders.columns, *attributes), enriched
 
-    return state.start(orders, route, orders=orders)
+    return state.start(route, orders=orders)
 
 
 def start_expiring_enrichment(
@@ -56,7 +56,7 @@ def start_expiring_enrichment(
         resolved = state.resolve(batch, batch["orders"], batch.size)
         yield resolved.withColumns(verdict).drop("customer"), sink
 
-    return state.start(orders, route, orders=orders)
+    return state.start(route, orders=orders)
 
 
 def start_buffered_enrichment(
@@ -96,7 +96,7 @@ def start_buffered_enrichment(
         yield judged.where("outcome = 'expired'").select(*orders.columns), expired
         yield judged.where("outcome IS NULL").select(*orders.columns), waiting
 
-    return state.start(orders, route, orders=orders)
+    return state.start(route, orders=orders)
 
 
 def expire_waiting_orders(expired: Sink, settings: StreamSettings) -> None:

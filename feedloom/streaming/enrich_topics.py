@@ -5,19 +5,18 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from feedloom.contracts import ENRICHED, ORDERS
-from feedloom.functions.json_text import candidate_strings
+from feedloom.contracts import CUSTOMERS, ENRICHED, ORDERS, PRODUCTS
 from feedloom.operators.encode import from_wire_names, to_messages
 from feedloom.operators.enrich import latest_customers, matched, shape_enriched
-from feedloom.operators.joins import lookup_stored
-from feedloom.operators.screening import ScreenedFeeds, screen_feeds
+from feedloom.operators.joins import lookup_stored, narrowed_to
+from feedloom.operators.screening import ScreenedFeeds
 from feedloom.operators.validate import ErrorPolicy, dead_letters, good_records, screen
-from feedloom.sources.feeds import LOG_ARRIVAL, TOPIC_ARRIVAL
+from feedloom.sources.feeds import LOG_ARRIVAL, POSITION, TOPIC_ARRIVAL
 from feedloom.storage.tables import Sink
 from feedloom.streaming.customer_state import CustomerState
+from feedloom.streaming.migration import StateExport, position_table, positions_of
 from feedloom.streaming.runner import MicroBatch, Outputs, StreamSettings, start
 
 
@@ -26,12 +25,14 @@ class EnrichmentSinks:
     """Where the continuous job writes.
 
     ``enriched`` gets nested records with the order message's arrival and the ``tier_source``. ``dead_letters`` gets
-    the bad messages of both feeds. ``unmatched``, if given, gets the valid orders whose customer was not known.
+    the bad messages of both feeds. If given, ``unmatched`` gets the valid orders whose customer was not known, and
+    ``applied`` the customer records that took effect.
     """
 
     enriched: Sink
     dead_letters: Sink
     unmatched: Sink | None = None
+    applied: Sink | None = None
 
 
 @dataclass(frozen=True)
@@ -54,6 +55,7 @@ def start_enrichment(
     on_error: ErrorPolicy = ErrorPolicy.FAIL,
     check_customers: bool = False,
     history: DataFrame | None = None,
+    resume_from: StateExport | None = None,
 ) -> StreamingQuery:
     """Decode both topics, validate the orders and enrich each with the last customer record that arrived before it.
 
@@ -62,14 +64,29 @@ def start_enrichment(
     Under the fail policy a bad message stops the query before anything of its batch is written or remembered; the
     same checkpoint can then be resumed under the quarantine policy. ``check_customers`` applies the customer rules
     too. ``history``, a typed customer log, gives the state its starting records, whose ``tier_source`` is
-    ``history`` instead of ``stream``.
+    ``history`` instead of ``stream``. ``resume_from`` lets a new checkpoint take over where another job stopped.
     """
-    streams = screen_feeds(order_messages, customer_messages, check_customers=check_customers)
-    customers = streams.customers.selectExpr("*", "'stream' AS tier_source")
-    state = CustomerState(customers, ["tier", "tier_source"], TOPIC_ARRIVAL, settings, accept="error_code IS NULL")
+    if history is not None and resume_from is not None:
+        raise ValueError("the state can start from history or from an export, not from both")
+    if resume_from is not None:
+        order_messages = resume_from.unread(order_messages, ORDERS.name)
+        customer_messages = resume_from.unread(customer_messages, CUSTOMERS.name)
+    customers = screen(customer_messages, CUSTOMERS, apply_rules=check_customers)
+    state = CustomerState(
+        customers.selectExpr("*", "'stream' AS tier_source"),
+        ["tier", "tier_source"],
+        TOPIC_ARRIVAL,
+        settings,
+        also_kept=["full_name", "email", "created_at", *POSITION],
+        accept="error_code IS NULL",
+    )
+    positions = position_table(settings)
     if history is not None:
-        known = latest_customers(history.select("customer_id", "tier", *LOG_ARRIVAL), LOG_ARRIVAL)
-        state.seed(known.selectExpr("*", "'history' AS tier_source"))
+        no_position = (f"CAST(NULL AS bigint) AS {name}" for name in POSITION)
+        state.seed(latest_customers(history, LOG_ARRIVAL).selectExpr("*", "'history' AS tier_source", *no_position))
+    if resume_from is not None:
+        state.seed(resume_from.customers())
+        positions.upsert(resume_from.positions())
 
     def route(batch: MicroBatch) -> Outputs:
         feeds = ScreenedFeeds(batch["orders"], batch["customers"])
@@ -82,10 +99,11 @@ def start_enrichment(
         if sinks.unmatched is not None:
             batch.cache(resolved)
             yield resolved.where("customer IS NULL").drop("customer"), sinks.unmatched
+        if sinks.applied is not None:
+            yield feeds.good_customers(), sinks.applied
+        yield positions_of({name: batch[name] for name in PRODUCTS}), positions
 
-    # Asking for too many customers is harmless, so this branch of the plan does without a second full decoding.
-    requests = order_messages.withColumn("customer_id", F.explode(candidate_strings(F.col("payload"), "customerId")))
-    return state.start(requests, route, orders=streams.orders)
+    return state.start(route, orders=screen(order_messages, ORDERS))
 
 
 def start_static_enrichment(
@@ -93,13 +111,14 @@ def start_static_enrichment(
 ) -> StreamingQuery:
     """Enrich raw orders from a stored ``snapshot`` with one row per customer, where there is no customer topic.
 
-    The query keeps no state. Each batch scans two columns of the snapshot, and Spark picks the join by the sizes.
+    The query keeps no state. Each batch scans two columns of the snapshot and moves only its own customers' rows.
     """
     tiers = snapshot.selectExpr("customer_id", "tier AS customer_tier")
 
     def route(batch: MicroBatch) -> Outputs:
         orders = batch["orders"]
-        yield shape_enriched(lookup_stored(good_records(orders), tiers, ["customer_id"]), keep=TOPIC_ARRIVAL), enriched
+        named = narrowed_to(tiers, orders, "customer_id", batch.size)
+        yield shape_enriched(lookup_stored(good_records(orders), named, ["customer_id"]), keep=TOPIC_ARRIVAL), enriched
         yield dead_letters(orders, ORDERS), rejected
 
     return start({"orders": screen(order_messages, ORDERS)}, route, settings)

@@ -19,6 +19,7 @@ from pyspark.sql.streaming import listener
 
 from feedloom.contracts.registry import ServiceLevel
 from feedloom.operators.frames import local_frame
+from feedloom.storage.tables import UpsertTable
 
 _log = logging.getLogger(__name__)
 
@@ -61,9 +62,16 @@ def measured(messages: DataFrame, product: str, available_at: Column | str = "ar
     )
 
 
-def assess(progress: listener.StreamingQueryProgress, levels: Mapping[str, ServiceLevel]) -> list[BatchHealth]:
-    """One entry for each measured product that had messages in the batch. Brokers report the backlog; files don't."""
+def assess(
+    progress: listener.StreamingQueryProgress, levels: Mapping[str, ServiceLevel], state: UpsertTable | None = None
+) -> list[BatchHealth]:
+    """One entry for each measured product that had messages in the batch. Brokers report the backlog; files don't.
+
+    The state is what Spark keeps for the query, plus what the table ``state`` has stored by now.
+    """
     report = json.loads(progress.json)
+    has_table = state is not None and state.exists()
+    stored_rows, stored_bytes = (state.unmerged().count(), state.size_in_bytes()) if has_table else (0, 0)
     committed_at = datetime.fromisoformat(report["timestamp"]) + timedelta(milliseconds=report["batchDuration"])
     committed_ms = round(committed_at.timestamp() * 1000)
     entries = []
@@ -81,8 +89,8 @@ def assess(progress: listener.StreamingQueryProgress, levels: Mapping[str, Servi
                 p99_latency_ms=p99_ms,
                 max_latency_ms=max_ms,
                 backlog_count=unread_offsets(report["sources"], levels[product].topic_in),
-                state_rows=sum(operator["numRowsTotal"] for operator in report["stateOperators"]),
-                state_bytes=sum(operator["memoryUsedBytes"] for operator in report["stateOperators"]),
+                state_rows=stored_rows + sum(operator["numRowsTotal"] for operator in report["stateOperators"]),
+                state_bytes=stored_bytes + sum(operator["memoryUsedBytes"] for operator in report["stateOperators"]),
                 p99_alert=p99_ms >= levels[product].p99_limit_ms,
                 freshness_alert=max_ms >= levels[product].freshness_limit_ms,
             )
@@ -122,10 +130,12 @@ class HealthListener(listener.StreamingQueryListener):
         spark: SparkSession,
         levels: Mapping[str, ServiceLevel],
         report: Callable[[BatchHealth], None] = log_health,
+        state: UpsertTable | None = None,
     ):
         self._streams = spark.streams
         self._levels = levels
         self._report = report
+        self._state = state
         self._ended: dict[str, Event] = {}
 
     def __enter__(self) -> None:
@@ -142,7 +152,7 @@ class HealthListener(listener.StreamingQueryListener):
         self._ended[str(event.runId)] = Event()
 
     def onQueryProgress(self, event: listener.QueryProgressEvent) -> None:
-        for entry in assess(event.progress, self._levels):
+        for entry in assess(event.progress, self._levels, self._state):
             self._report(entry)
 
     def onQueryTerminated(self, event: listener.QueryTerminatedEvent) -> None:

@@ -8,10 +8,12 @@ from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from datetime import timedelta
 from functools import partial
+from itertools import count
 from threading import Lock
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from feedloom.functions.instants import as_interval
@@ -20,7 +22,8 @@ from feedloom.operators.validate import InvalidRecordError
 from feedloom.parallel import in_parallel
 from feedloom.session import SHUFFLE_PARTITIONS, session_settings
 from feedloom.storage.files import Location
-from feedloom.storage.tables import Sink
+from feedloom.storage.tables import AppendTable, Sink
+from feedloom.streaming.steps import Steps
 
 # Spark's default store keeps all state on the executors' heaps; RocksDB keeps it on their disks.
 STATE_DEFAULTS = {
@@ -29,7 +32,6 @@ STATE_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
-_MIN_ROWS_PER_TASK = 50_000
 _STARTING = Lock()
 
 Outputs = Iterator[tuple[DataFrame, Sink]]
@@ -40,13 +42,32 @@ class StreamSettings:
     """Where a job keeps its progress and state, and how often it takes a batch and checkpoints.
 
     The number of ``state_partitions`` is fixed by the first start. It defaults to the session's shuffle partitions.
-    Jobs with windows expect input in order of ``arrived_at``; a row more than ``disorder`` behind may miss its window.
+
+    Jobs with windows expect input in order of ``arrived_at``. A row more than ``disorder`` behind may miss its window.
+    It is then written to the table ``late_rows``, which lies in ``late_folder`` or else with the checkpoint.
+
+    With ``max_step_rows``, the enrichment and landing jobs cut whatever has piled up into steps of at most so many
+    rows, in order of arrival, and commit each. Switch it on at the first start or after a clean stop. After
+    ``max_steps`` of them a run ends, and the next one goes on from there.
     """
 
     checkpoint: Location
     trigger_interval: str = "5 seconds"
     state_partitions: int | None = None
     disorder: timedelta = timedelta(hours=1)
+    late_folder: Location | None = None
+    max_step_rows: int | None = None
+    max_steps: int | None = None
+
+    @property
+    def late_rows(self) -> AppendTable:
+        return AppendTable(self.late_folder or self.checkpoint / "late_rows")
+
+    def without_steps(self) -> StreamSettings:
+        """These settings, for a job whose aggregation in Spark's state takes each micro-batch whole."""
+        if self.max_step_rows is not None:
+            raise ValueError("this job cannot work in steps; limit the rows per trigger at its source instead")
+        return self
 
     def with_watermark(self, stream: DataFrame) -> DataFrame:
         return stream.withWatermark("arrived_at", as_interval(self.disorder))
@@ -81,39 +102,49 @@ class MicroBatch:
         self.at_end.callback(rows.persist().unpersist)
 
 
+class _RunEnded(Exception):
+    """A run has taken the steps it was allowed. Its micro-batch stays open for the next run."""
+
+
 def start(
-    inputs: Mapping[str, DataFrame],
-    route: Callable[[MicroBatch], Outputs],
-    settings: StreamSettings,
-    lookups: Mapping[str, DataFrame] | None = None,
+    inputs: Mapping[str, DataFrame], route: Callable[[MicroBatch], Outputs], settings: StreamSettings
 ) -> StreamingQuery:
     """For each micro-batch, append every frame that ``route`` yields to its sink. If one fails, the batch is redone.
 
     The batch is computed once and cached, and its outputs are written side by side. An aggregated stream contributes
-    the groups that the batch touched. Batches with rows in none of the ``inputs``, or only in ``lookups``, are not
-    routed, except for the first, which creates the outputs.
+    the groups that the batch touched. Batches without rows are not routed, except for the first, which creates the
+    outputs. If the settings ask for steps, ``route`` gets each as a batch; on equal times earlier inputs come first.
     """
-    streams = {**inputs, **(lookups or {})}
-    together = union_all(stream.selectExpr(f"struct(*) AS {name}") for name, stream in streams.items())
-    arrivals = [f"unix_micros({name}.arrived_at)" for name, stream in streams.items() if "arrived_at" in stream.columns]
-    clock = f"coalesce(max(coalesce({', '.join([*arrivals, 'NULL'])})), 0)"
+    together = union_all(stream.selectExpr(f"struct(*) AS {name}") for name, stream in inputs.items())
     spark = together.sparkSession
     with _STARTING:
         output_settings = _output_settings(spark)
 
-    def run_batch(rows: DataFrame, number: int) -> None:
+    def shared(column: str, otherwise: str = "0") -> Column:
+        values = [f"{name}.{column}" for name, stream in inputs.items() if column in stream.columns]
+        return F.coalesce(*values, F.expr(otherwise))
+
+    arrived_at = shared("arrived_at", otherwise="CAST(NULL AS timestamp)")
+    input_no = F.coalesce(*(F.when(F.col(name).isNotNull(), n) for n, name in enumerate(inputs)))
+    arrival = [arrived_at, input_no, *map(shared, ("record_no", "partition_no", "offset_no"))]
+    steps, taken = Steps(settings.checkpoint / "steps", arrival, settings.max_step_rows), count()
+    stepping = settings.max_step_rows is not None or steps.folder.exists()
+
+    def commit(rows: DataFrame, number: int) -> None:
         with ExitStack() as at_end:
             at_end.callback(rows.persist().unpersist)
-            clock_micros, *totals = rows.selectExpr(clock, *(f"count({name})" for name in streams)).first()
-            counts = dict(zip(streams, totals))
-            if number > 0 and not any(counts[name] for name in inputs):
-                return
-            # A small batch is handled by few tasks and leaves few files, however many partitions the state has.
-            gathered = rows.coalesce(1 + sum(totals) // _MIN_ROWS_PER_TASK)
-            batch = MicroBatch(number, counts, clock_micros, gathered, at_end)
-            with session_settings(rows.sparkSession, output_settings):
+            clock_micros, *totals = rows.select(F.max(F.unix_micros(arrived_at)), *map(F.count, inputs)).first()
+            if number == 0 or any(totals):
+                batch = MicroBatch(number, dict(zip(inputs, totals)), clock_micros or 0, rows, at_end)
                 in_parallel(*(partial(sink.append, output, number) for output, sink in route(batch)))
 
+    def run_batch(rows: DataFrame, number: int) -> None:
+        with session_settings(rows.sparkSession, output_settings):
+            for step in steps.open_steps(rows, number) if stepping else [(rows, number)]:
+                if next(taken) == settings.max_steps:
+                    raise _RunEnded
+                commit(*step)
+
     # A starting query copies the session's settings, so ours need to be there only for that moment.
     with _STARTING, session_settings(spark, _state_settings(spark, settings)):
         return settings.writer(together).outputMode("update").foreachBatch(run_batch).start()
@@ -152,8 +183,9 @@ def _stopping(query: StreamingQuery) -> Iterator[None]:
     except StreamingQueryException as failure:
         # An error raised in a batch function reaches the caller only as text inside Spark's own exception.
         bad_record = re.search(rf"{InvalidRecordError.__name__}: (.*)", str(failure))
-        if bad_record is None:
+        if bad_record is not None:
+            raise InvalidRecordError(bad_record[1]) from failure
+        if f"{__name__}.{_RunEnded.__name__}" not in str(failure):
             raise
-        raise InvalidRecordError(bad_record[1]) from failure
     finally:
         query.stop()

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from feedloom.contracts import TIERS
 from feedloom.operators.enrich import tier_versions
+from feedloom.operators.latest import latest_by
 from feedloom.operators.running import last_of, with_preceding
 from feedloom.sources.feeds import LOG_ARRIVAL
 from feedloom.storage.tables import Sink
@@ -29,9 +30,10 @@ def start_tier_changes(customers: DataFrame, events: Sink, settings: StreamSetti
 
     def route(batch: MicroBatch) -> Outputs:
         # Without arrival columns, a recalled tier sorts ahead of its customer's new records.
-        timeline = batch["customers"].unionByName(batch["recalled"].drop("arrived_at"), allowMissingColumns=True)
+        recalled = latest_by(state.recall(batch, "customers"), ["customer_id"], ["written_in"])
+        timeline = batch["customers"].unionByName(recalled.select("customer_id", "tier"), allowMissingColumns=True)
         steps = with_preceding(timeline, ["customer_id"], LOG_ARRIVAL, {"old_tier": last_of("tier")}, batch.size)
         changes = steps.where("record_no IS NOT NULL AND tier IS DISTINCT FROM old_tier").distinct()
         yield changes.select(*event, "arrived_at"), events
 
-    return state.start(usable, route)
+    return state.start(route)

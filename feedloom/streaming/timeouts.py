@@ -25,29 +25,28 @@ def start_unpaid_alerts(
     Only the orders whose deadline is still open are passed from batch to batch.
     """
     created, *follow_ups = STATUSES
-    opening = F.struct("batch_time", shifted("arrived_at", patience).alias("deadline_at"), "record_no", "customer_id")
-    progress = (
-        orders.withColumn("batch_time", F.current_timestamp())
-        .groupBy("order_id")
-        .agg(
-            F.min(F.when(F.col("status") == created, opening)).alias("opening"),
-            F.min(F.when(F.col("status").isin(follow_ups), F.col("arrived_at"))).alias("followed_at"),
-            F.max("arrived_at").alias("arrived_at"),
-        )
-        .withColumn("just_opened", F.col("opening.batch_time") == F.current_timestamp())
+    opening = F.struct(shifted("arrived_at", patience).alias("deadline_at"), "record_no", "customer_id")
+    is_created = F.col("status") == created
+    progress = orders.groupBy("order_id").agg(
+        F.min(F.when(is_created, opening)).alias("opening"),
+        F.count_if(is_created).alias("openings"),
+        F.min(F.when(F.col("status").isin(follow_ups), F.col("arrived_at"))).alias("followed_at"),
+        F.max("arrived_at").alias("arrived_at"),
     )
     open_orders = Handover(settings.checkpoint / "open_orders")
 
     def route(batch: MicroBatch) -> Outputs:
-        touched = batch["progress"].where("order_id IS NOT NULL")
-        opened = touched.where("just_opened").select(
-            "order_id", "opening.record_no", "opening.customer_id", "opening.deadline_at"
-        )
-        in_time = touched.where("followed_at <= opening.deadline_at").select("order_id")
-        unpaid = open_orders.joined_by(opened, batch.number).join(in_time, "order_id", "left_anti")
+        # An order has just been opened if this batch brought all of its CREATED rows.
+        brought = batch["created"].groupBy("order_id").agg(F.count("*").alias("openings"))
+        opened = batch["progress"].join(brought, ["order_id", "openings"], "left_semi")
+        opened = opened.select("order_id", "opening.record_no", "opening.customer_id", "opening.deadline_at")
+        followed = batch["progress"].selectExpr("order_id AS followed_id", "followed_at")
+        in_time = F.expr("order_id = followed_id AND followed_at <= deadline_at")
+        unpaid = open_orders.joined_by(opened, batch.number).join(followed, in_time, "left_anti")
         overdue = f"unix_micros(deadline_at) < {batch.clock_micros}"
         batch.cache(unpaid)
         yield unpaid.where(overdue), alerts
         yield unpaid.where(f"NOT {overdue}"), open_orders
 
-    return start({"progress": progress}, route, settings)
+    inputs = {"progress": progress, "created": orders.where(is_created).select("order_id")}
+    return start(inputs, route, settings.without_steps())

@@ -2,6 +2,7 @@
 
 Both jobs upsert every window that a batch touches, so open windows are visible at once, and both let a watermark
 free the state of closed windows. A window's count only ever grows, which tells its newest row from replayed ones.
+A row that comes after one of its windows was freed goes to the settings' ``late_rows``.
 """
 
 from __future__ import annotations
@@ -9,12 +10,12 @@ from __future__ import annotations
 from datetime import timedelta
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedloom.contracts import ORDERS
-from feedloom.functions.instants import as_interval, micros_between, to_micros
+from feedloom.functions.instants import as_interval, micros_between, shifted, to_micros, utc_hour
 from feedloom.operators.decode import DECODE_ERRORS
 from feedloom.operators.latest import latest_by
 from feedloom.operators.validate import screen
@@ -50,13 +51,14 @@ def start_revenue_windows(
         .agg(F.count("*").alias("payment_count"), F.sum("amount").alias("amount_sum"))
         .selectExpr("window.start AS window_start", "customer_tier", "currency", "payment_count", "amount_sum")
     )
-    mistimed = paid.where(~on_time).selectExpr("*", "if(created_at < arrived_at, 'late', 'future_dated') AS reason")
+    reason = "if(created_at < arrived_at, 'late', 'future_dated') AS reason"
 
     def route(batch: MicroBatch) -> Outputs:
         yield batch["hourly"], totals
-        yield batch["mistimed"], set_aside
+        yield batch["paid"].where(~on_time).selectExpr("*", reason), set_aside
+        yield _too_late(batch["paid"].where(on_time), utc_hour("created_at"), batch["hourly"]), settings.late_rows
 
-    return start({"hourly": hourly, "mistimed": mistimed}, route, settings)
+    return start({"hourly": hourly, "paid": paid}, route, settings.without_steps())
 
 
 def reject_rate_table(folder: Location) -> UpsertTable:
@@ -95,8 +97,15 @@ def start_reject_alerts(
             is_alert.alias("is_alert"),
         )
     )
+    first_window = shifted(utc_hour("arrived_at"), timedelta(hours=-2))
 
     def route(batch: MicroBatch) -> Outputs:
         yield batch["rates"], windows
+        yield _too_late(batch["messages"], first_window, batch["rates"]), settings.late_rows
 
-    return start({"rates": rates}, route, settings)
+    return start({"rates": rates, "messages": order_messages}, route, settings.without_steps())
+
+
+def _too_late(rows: DataFrame, window_start: Column, touched: DataFrame) -> DataFrame:
+    """A batch's rows whose window is not among those that the batch touched, and so was no longer in the state."""
+    return rows.join(touched.select("window_start"), window_start == F.col("window_start"), "left_anti")

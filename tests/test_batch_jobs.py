@@ -103,6 +103,15 @@ def test_rescued_orders_get_their_original_tier_and_are_added_once(spark, folder
     assert rows_of(output.dead_letters.read(), "offset_no", "payload") == [(2, texts[2]), (3, texts[3])]
 
 
+def test_a_rescue_rewrites_only_the_days_that_it_changes(spark, folder):
+    orders = frame(spark, "order_topic", [message(1, order_json(amount="3")), message(2, "{", at(days=1))])
+    customers, output = payloads(spark, [customer_json()]), BackfillOutput(folder)
+    run_backfill(orders, customers, output)
+    replay_dead_letters(output, customers)
+    assert output.dead_letters.current().children() == ["arrival_day=2025-04-01"]
+    assert rows_of(output.dead_letters.read(), "offset_no") == [(2,)]
+
+
 def test_the_gate_releases_clean_days_whole_and_nothing_of_the_others(spark, folder):
     rows = [message(n, text, at(days=n // 2)) for n, text in enumerate([order_json(), "{", order_json(), order_json()])]
     released = released_table(folder, ORDERS)
@@ -151,10 +160,10 @@ def test_a_new_product_needs_only_a_declaration(spark, folder):
     )
     messages = payloads(spark, ['{"depot":"osl","weight.kg":"2","arrivedAt":"2025-04-01"}', '{"weight.kg":0.5}'])
     parcels = ingest_products(messages, load_declarations(registry, fields, ["parcels"]), folder)["parcels"]
-    records = parcels.records.read()
+    records = parcels.records()
     assert records.columns[-3:] == ["weight_kg", "depot", "arrived_at_"]
     assert rows_of(records, *records.columns[-3:]) == [(2.0, "OSL", START)]
-    assert rows_of(parcels.quarantine.read(), "violations") == [
+    assert rows_of(parcels.quarantine(), "violations") == [
         (["weight.kg:weight.kg_range", "depot:missing_field", "arrivedAt:missing_field"],)
     ]
     with pytest.raises(UnknownProductError, match="letters"):
@@ -183,6 +192,16 @@ def test_a_load_cut_inside_one_instant_can_take_a_period_back(spark, folder):
     ]
 
 
+def test_a_late_record_splits_a_period_and_another_joins_it_again(spark, folder):
+    history = TierHistory(folder)
+    for load in ([customer(1, "c", "GOLD"), customer(5, "c", "GOLD")], [customer(3, "c", "SILVER")]):
+        history.merge(frame(spark, "customer_log", load))
+    periods = [(1, "GOLD", at(seconds=3)), (2, "SILVER", at(seconds=5)), (3, "GOLD", None)]
+    assert rows_of(history.read(), "version_no", "tier", "valid_to") == periods
+    history.merge(frame(spark, "customer_log", [customer(4, "c", "GOLD", at(seconds=3))]))
+    assert rows_of(history.read(), "version_no", "tier", "valid_to") == [(1, "GOLD", None)]
+
+
 def test_tier_history_does_not_depend_on_cuts_repeats_or_hot_keys(spark, folder, tmp_path, tiny_pieces):
     log = sorted(awkward_tables(seed=5)["customer_log"], key=lambda row: (row["arrived_at"], row["record_no"]))
     history = TierHistory(folder / "history")
@@ -198,11 +217,12 @@ def test_compaction_drops_copies_respects_the_file_size_and_checks_counts(folder
 
     sink = folder / "sink"
     for n in range(12):
-        rows = [enriched(order(k, arrived_at=at(days=k % 2))) for k in (n, n + 1)]
+        rows = [enriched(order(k, arrived_at=at(days=k % 2), amount=-0.0)) for k in (n, n + 1)]
         write_file(Path(sink.path, f"batch_no={n}", "part.parquet"), "enriched_log", rows)
     table = compact(sink)
     records = rows_of(table.read())
     assert (len(records), len(table.read().inputFiles())) == (13, 2)
+    assert set(rows_of(table.read(), "CAST(order_rec.amount AS string)")) == {("-0.0",)}
 
     compact(table.current(), target_file_bytes=1000)
     assert rows_of(table.read()) == records and len(table.read().inputFiles()) > 2

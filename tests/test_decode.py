@@ -9,7 +9,6 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from feedloom.contracts import CUSTOMER, ENRICHED, ORDER, Contract, Field
-from feedloom.functions.json_text import candidate_strings
 from feedloom.operators.decode import decode, explode_members
 from tests.feeds import ABSENT, START, customer_json, order_json, payloads
 from tests.support import rows_of
@@ -143,17 +142,10 @@ def test_nested_fields_are_reported_by_path(spark):
     ]
 
 
-def test_the_cheap_guess_includes_the_decoded_value(spark):
-    texts = [
-        GOOD,
-        json.dumps({"nested": {"customerId": "other"}, "note": "customerId"} | json.loads(GOOD), indent=1),
-        order_json(customerId='é"'),
-        GOOD.replace("customerId", "\\u0063ustomerId"),
-        order_json(customerId=""),
-    ]
-    orders = decode(payloads(spark, texts), ORDER)
-    guesses = rows_of(orders.select("customer_id", candidate_strings(orders.payload, "customerId")))
-    assert all(key is not None and key in candidates for key, candidates in guesses)
+def test_the_verdict_on_huge_tokens_does_not_depend_on_the_layout(spark):
+    compact = [order_json(**{"k" * 60_000: 1}), GOOD.replace("12.5", "1" * 1100), order_json(note="x" * 60_000)]
+    verdicts = decoded(spark, [*compact, *(f" {text}" for text in compact)], "error_code")
+    assert verdicts == [("malformed_json",), ("malformed_json",), (None,)] * 2
 
 
 def test_members_are_listed_with_their_json_type(spark):

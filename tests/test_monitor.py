@@ -5,8 +5,9 @@ from types import SimpleNamespace
 
 from feedloom.contracts.registry import ServiceLevel
 from feedloom.plans.catalog import PLANS
-from feedloom.sources.feeds import INPUT_TOPICS, read_table
+from feedloom.sources.feeds import INPUT_TOPICS
 from feedloom.streaming.monitor import assess
+from tests.feeds import awkward_tables, write_tables
 
 
 def test_alerts_start_at_each_limit_and_the_backlog_comes_from_the_offsets():
@@ -33,11 +34,15 @@ def test_alerts_start_at_each_limit_and_the_backlog_comes_from_the_offsets():
     assert (customers.backlog_count, customers.state_rows) == (None, 7)
 
 
-def test_the_monitor_sees_every_message_of_a_real_run(spark, data_root):
-    data_dir = str(data_root / "sf0.001")
-    report = PLANS["live_latency_monitor"](spark, data_dir).orderBy("batch_no").collect()
+def test_a_real_run_measures_every_message_and_meets_generous_limits(spark, tmp_path):
+    tables = awkward_tables(size=2000)
+    limits = {"topic_in": "t", "p99_limit_ms": 600_000, "freshness_limit_ms": 600_000}
+    write_tables(tmp_path, tables | {"product_registry": [limits | {"product": name} for name in INPUT_TOPICS]})
+    report = PLANS["live_latency_monitor"](spark, str(tmp_path)).orderBy("batch_no").collect()
     for product, table in INPUT_TOPICS.items():
         batches = [row for row in report if row.product == product]
-        assert sum(row.message_count for row in batches) == read_table(spark, data_dir, table).count()
+        assert sum(row.message_count for row in batches) == len(tables[table])
         assert batches[0].backlog_count > batches[-1].backlog_count == 0
     assert all(row.max_latency_ms >= row.p99_latency_ms >= row.batch_ms and row.state_rows > 0 for row in report)
+    assert any(row.p99_latency_ms < row.max_latency_ms for row in report)
+    assert not any(row.p99_alert or row.freshness_alert for row in report)

@@ -51,3 +51,8 @@ def test_rank_limits_apply_before_the_shuffle(plan_of, name):
 @pytest.mark.parametrize("name", ["topic_offset_audit", "hot_customer_keys"])
 def test_topic_audits_do_not_read_payloads(plan_of, name):
     assert "payload" not in plan_of(name)
+
+
+def test_latest_customers_are_one_scan_without_a_join(plan_of):
+    plan = plan_of("latest_customers")
+    assert plan.count("FileScan") == 1 and "Join" not in plan

@@ -71,7 +71,7 @@ def test_each_subscription_reads_from_the_earliest_offset_in_its_own_group():
     session.readStream.format.assert_called_once_with("kafka")
     assert session.readStream.format().options.call_args.kwargs == {
         "kafka.bootstrap.servers": "one.example:9092",
-        "kafka.group.id": "feedloom-orders",
+        "groupIdPrefix": "feedloom-orders",
         "subscribe": "orders.input",
         "startingOffsets": "earliest",
         "maxOffsetsPerTrigger": "9",

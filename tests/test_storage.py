@@ -80,12 +80,22 @@ def test_upserts_keep_few_parts_and_the_newest_row_per_key(spark, folder):
         table.upsert(spark.range(load, load + 3).selectExpr("id", f"{load} AS load"))
         newest |= {key: max(load, newest.get(key, 0)) for key in range(load, load + 3)}
         assert rows_of(table.read()) == sorted(newest.items())
-        assert count - len(table.superseded()) == count.bit_count()
+        assert table.version() == count and len(folder.children()) - len(table.superseded()) <= 1 + count.bit_length()
     with pytest.raises(SparkRuntimeException):
         table.upsert(breaking_midway(spark).selectExpr("id", "9 AS load"))
     assert rows_of(table.read()) == sorted(newest.items())
 
 
+def test_small_loads_leave_a_large_table_alone_and_free_their_spent_parts(spark, folder):
+    table = UpsertTable(folder, lambda rows: latest_by(rows, ["id"], ["load"]))
+    table.upsert(spark.range(50_000).selectExpr("id", "0 AS load"))
+    large = table.size_in_bytes()
+    for load in range(1, 21):
+        table.upsert(spark.range(load, load + 2, numPartitions=1).selectExpr("id", f"{load} AS load"))
+        assert table.current().size_in_bytes() < large / 50 and len(folder.children()) <= 7
+    assert rows_of(table.read(), "count(*)", "sum(load)") == [(50_000, 230)]
+
+
 @pytest.mark.parametrize("label", ["..", "../up", "/root", "_hidden", ".hidden", "", "a*b"])
 def test_an_outside_label_names_a_visible_child(folder, label):
     folder.child(label).make_folder()

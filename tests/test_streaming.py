@@ -18,6 +18,7 @@ from feedloom.sources.feeds import LOG_ARRIVAL
 from feedloom.sources.replay import Replay
 from feedloom.storage.tables import AppendTable
 from feedloom.streaming import enrich_logs, landing, windows
+from feedloom.streaming.customer_state import customer_table
 from feedloom.streaming.dedupe import start_dedupe
 from feedloom.streaming.enrich_topics import EnrichedTopic, EnrichmentSinks, start_enrichment
 from feedloom.streaming.handover import Handover
@@ -176,9 +177,11 @@ def test_a_running_job_serves_each_batch_from_the_state_that_the_one_before_left
     orders = frame(folder.spark, "order_log", [order(2 * n) for n in range(len(tiers))])
     replay = Replay({"customers": customers, "orders": orders}, LOG_ARRIVAL, folder / "input", len(tiers)).deliver()
     output, settings = AppendTable(folder / "enriched"), StreamSettings(folder / "checkpoint", "0 seconds", 2)
-    drain(enrich_logs.start_log_enrichment(replay.stream("orders"), replay.stream("customers"), output, settings))
+    streams = replay.stream("orders"), replay.stream("customers")
+    query = drain(enrich_logs.start_log_enrichment(*streams, output, settings))
     assert rows_of(output.read(), "batch_no", "customer_tier") == list(enumerate(tiers[:-1], start=1))
-    assert len((settings.checkpoint / "customer_updates").children()) == 2
+    assert sum(report.numInputRows for report in query.recentProgress) == 2 * len(tiers)
+    assert len(customer_table(settings).folder.children()) < len(tiers)
 
 
 def test_expired_customers_leave_the_state(folder):
@@ -187,8 +190,9 @@ def test_expired_customers_leave_the_state(folder):
     output = stage.table("orders")
     streams = stage["order_log"], stage["customer_log"]
     start = partial(enrich_logs.start_expiring_enrichment, *streams, output, stage.settings, timedelta(days=1))
-    assert state_rows(stage.run(start, 20)) >= 20
-    assert state_rows(stage.run(start)) <= 4
+    for until, stored in ((20, 20), (None, 1)):
+        stage.run(start, until)
+        assert customer_table(stage.settings).unmerged().count() == stored
     assert rows_of(output.read(), "record_no", "customer_tier") == [(0, "SILVER"), (1, None)]
 
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 import os
+import re
+import struct
 from collections.abc import Callable
 from functools import lru_cache, partial
 
@@ -15,6 +17,8 @@ from tokenizers import Tokenizer
 from feedloom.llm.workers import WordEncoder, as_list, split_ids
 
 _WORDS_PER_CALL = 256
+_LATIN_LETTERS = "".join(letter for letter in map(chr, [*range(128), *range(192, 256)]) if letter.isalpha())
+_PLAIN_WORD = re.compile(f"([{_LATIN_LETTERS}]++)([.,]?)")
 
 
 @lru_cache(maxsize=1)
@@ -29,16 +33,42 @@ def load_encoder(definition: str) -> Callable[[pa.Array], pa.ListArray]:
     tokenizer.no_truncation()
     tokenizer.no_padding()
     if _discards_white_space(tokenizer, json.loads(definition)):
-        by_word = WordEncoder(partial(_encode_words, tokenizer))
+        by_word = WordEncoder(_word_encoding(tokenizer))
         return lambda texts: by_word(pc.ascii_split_whitespace(texts))
     return partial(_encode_texts, tokenizer)
 
 
-def _discards_white_space(tokenizer: Tokenizer, definition: dict) -> bool:
-    def parts(text: str) -> list[str]:
-        normal = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
-        return [part for part, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
+def _parts(tokenizer: Tokenizer, text: str) -> list[str]:
+    """What the tokenizer's model gets to see of a text."""
+    normal = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+    return [part for part, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
+
+
+def _word_encoding(tokenizer: Tokenizer) -> Callable[[list[bytes]], list[bytes]]:
+    """Preparing a word costs twice as much as the model. If it only respells plain words, a table does that."""
+    spelling = {ord(letter): "".join(_parts(tokenizer, letter)) for letter in _LATIN_LETTERS}
+    endings = {mark: tokenizer.encode(mark, add_special_tokens=False).ids for mark in ("", ".", ",")}
+    probe, tokenize = _LATIN_LETTERS + _LATIN_LETTERS[::-1], tokenizer.model.tokenize
+    added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
+    if any(not content.strip(f"{_LATIN_LETTERS}.,") for content in added) or any(
+        _parts(tokenizer, probe + mark) != [probe.translate(spelling), *_parts(tokenizer, mark)] for mark in endings
+    ):
+        return partial(_encode_words, tokenizer)
+
+    def encode_plain(letters: str, mark: str) -> bytes:
+        ids = [token.id for token in tokenize(letters.translate(spelling))] + endings[mark]
+        return struct.pack(f"<{len(ids)}i", *ids)
 
+    def encode(words: list[bytes]) -> list[bytes]:
+        plain = [_PLAIN_WORD.fullmatch(word.decode()) for word in words]
+        others = iter(_encode_words(tokenizer, [word for word, match in zip(words, plain) if not match]))
+        return [encode_plain(*match.groups()) if match else next(others) for match in plain]
+
+    return encode
+
+
+def _discards_white_space(tokenizer: Tokenizer, definition: dict) -> bool:
+    parts = partial(_parts, tokenizer)
     if tokenizer.pre_tokenizer is None or definition["model"].get("dropout"):
         return False
     if any(token["content"].split() != [token["content"]] for token in definition["added_tokens"]):

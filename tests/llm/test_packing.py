@@ -40,7 +40,7 @@ def test_the_program_beats_best_fit_on_its_worst_case():
 def test_sequences_hold_every_documents_own_ids_without_gaps(spark, vocabulary):
     draw, path = random.Random(0), tokenizer_path(vocabulary)
     texts = [*ODD_TEXTS, "It's <|endoftext|> ΟΔΟΣ e \u0301", *(prose(n, draw.randint(1, 60)) for n in range(80))]
-    texts += ["a hot length"] * 1500
+    texts += [prose(1, lang="de").title().replace("g ", "g, "), "Éß. ÿÀ,, a.b", *["a hot length"] * 1500]
     packed = materialize(pack_documents(documents(spark, texts), path, max_tokens=64))
     sequences = dict(rows_of(assemble_sequences(packed), "sequence_id", "ids"))
     assert max(map(len, sequences.values())) <= 64

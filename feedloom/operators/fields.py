@@ -92,8 +92,8 @@ def _token_steps(contract: Contract) -> tuple[Step, ...]:
     """Steps that yield ``_well_formed`` and, for the n-th field, its JSON type ``_type_n`` and its text ``_text_n``.
 
     Most producers write the declared keys in the declared order, without white space or escapes. One pattern
-    recognizes such a payload and captures its values at a fraction of the parser's cost. All other payloads go
-    through the parser.
+    recognizes such a payload and captures its values at a fraction of the parser's cost. All other payloads, and all
+    long ones, go through the parser.
     """
     paths = list(contract.paths())
     plain, parsed = F.col("_plain"), F.col("_parsed")

@@ -35,8 +35,13 @@ PARCELS = [
 def parcel_dir(tmp_path) -> str:
     """A product whose second revision adds a field and changes a type, and another product on the same topic."""
     names = ("product", "revision", "field_no", "field_name", "field_type")
-    declared = [("parcels", 1, 1, "kg", "number"), ("parcels", 2, 1, "depot", "code"), ("parcels", 2, 2, "kg", "string")]
-    fields = [dict(zip(names, row), upper_case=True) for row in [*declared, ("depots", 1, 1, "depot", "string")]]
+    declared = [
+        ("depots", 1, 1, "depot", "string"),
+        ("parcels", 1, 1, "kg", "number"),
+        ("parcels", 2, 1, "depot", "code"),
+        ("parcels", 2, 2, "kg", "string"),
+    ]
+    fields = [dict(zip(names, row), upper_case=True) for row in declared]
     registry = [{"product": name, "topic_in": "t", "live_revision": 1} for name in ("depots", "parcels")]
     tables = {"product_registry": registry, "contract_fields": fields, "order_topic": PARCELS}
     return str(write_tables(tmp_path / "data", tables))

@@ -260,7 +260,7 @@ def test_the_consumer_stores_nested_records_and_violation_paths(folder):
 
 def test_jobs_checkpoint_every_five_seconds_and_leave_the_session_as_it_was(spark, folder):
     assert StreamSettings(folder).trigger_interval == "5 seconds"
-    stage = Stage(folder, customer_log=[customer(1, "c", "GOLD")])
-    query = stage.run(partial(start_tier_changes, stage["customer_log"], stage.table("events"), stage.settings))
+    stage = Stage(folder, order_log=[order(1)])
+    query = stage.run(partial(start_unpaid_alerts, stage["order_log"], stage.table("alerts"), stage.settings))
     assert any("rocksdb" in name for name in query.recentProgress[0].stateOperators[0].customMetrics)
     assert all(spark.conf.get(name, None) is None for name in STATE_DEFAULTS)

@@ -205,8 +205,8 @@ class DailyTable(VersionedFolder):
 class UpsertTable(VersionedFolder):
     """A table with one row per key, merged on read so that a load costs about its own size, not the table's.
 
-    ``merge`` reduces rows to one per key. It must give the same result however its input is grouped, ordered or
-    repeated; then late and replayed loads are harmless.
+    ``merge`` reduces rows to one per key. It must give the same result however its input is grouped or ordered and,
+    unless loads name their version, repeated; then late and replayed loads are harmless.
 
     A part is rewritten only once the parts after it have together grown to its size. So small loads leave a large
     table alone, a reader merges a logarithmic number of parts, and no row is rewritten more often than that. Parts
@@ -216,10 +216,13 @@ class UpsertTable(VersionedFolder):
     merge: Callable[[DataFrame], DataFrame]
     _written: set[int] = field(default_factory=set, init=False, repr=False, compare=False)
 
-    def upsert(self, rows: DataFrame, version: int | None = None, retain: Column | None = None) -> None:
+    def upsert(
+        self, rows: DataFrame, version: int | None = None, retain: Column | None = None, marker: str | None = None
+    ) -> None:
         """Merge ``rows`` in as the next version, or as the given one unless that exists.
 
-        With ``retain``, the whole table is rewritten to hold only the rows that meet this condition.
+        With ``retain``, the whole table is rewritten to hold only the rows that meet this condition. A ``marker`` is
+        a hidden, empty folder that is published together with the new part.
         """
         parts = self._live_parts()
         version = version or max(parts, default=0) + 1
@@ -233,6 +236,8 @@ class UpsertTable(VersionedFolder):
             (merged if retain is None else merged.where(retain)).write.parquet(staging.path)
             for older in parts[len(absorbed) :]:
                 (staging / "_rests_on" / str(older)).make_folder()
+            if marker is not None:
+                (staging / marker).make_folder()
         for spent in self._written.difference(parts):
             self._part(spent).remove()
         self._written.intersection_update(parts)
@@ -246,11 +251,15 @@ class UpsertTable(VersionedFolder):
         """The current rows. A filter on key columns reaches the parts before they are merged."""
         return self.unmerged() if len(self._live_parts()) == 1 else self.merge(self.unmerged())
 
-    def unmerged(self, schema: StructType | None = None, before: int | None = None) -> DataFrame:
+    def unmerged(self, schema: StructType | str | None = None, before: int | None = None) -> DataFrame:
         """The stored rows, replaced ones among them, now or as of ``before`` a version. Reading none needs a schema."""
         reader = self.folder.spark.read
         return (reader.schema(schema) if schema else reader).parquet(*self._paths(self._live_parts(before)))
 
+    def newest_before(self, version: int) -> Location | None:
+        """The last part that was written before a version, if any was."""
+        return next(map(self._part, self._live_parts(version)), None)
+
     def size_in_bytes(self) -> int:
         return sum(self._part(version).size_in_bytes() for version in self._live_parts())
 

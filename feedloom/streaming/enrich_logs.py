@@ -8,13 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from feedloom.functions.instants import micros_between, to_micros
+from feedloom.functions.instants import micros_between, shifted, to_micros
 from feedloom.operators.enrich import first_sightings, matched
 from feedloom.sources.feeds import LOG_ARRIVAL
 from feedloom.storage.tables import Sink
 from feedloom.streaming.customer_state import CustomerState
-from feedloom.streaming.handover import Handover
 from feedloom.streaming.runner import MicroBatch, Outputs, StreamSettings
+from feedloom.streaming.waiting import WaitingRoom
+
+_WAITING_FOLDER = "waiting_orders"
 
 
 def start_log_enrichment(
@@ -74,36 +76,33 @@ def start_buffered_enrichment(
     :func:`expire_waiting_orders`.
     """
     state = CustomerState(customers, ["tier"], LOG_ARRIVAL, settings)
-    waiting = _waiting_orders(settings)
-    limit = to_micros(patience)
+    waiting = WaitingRoom(settings.checkpoint / _WAITING_FOLDER, patience)
+    is_known, wait = F.col("customer").isNotNull(), micros_between("arrived_at", "debut.first_arrived_at")
+    details = (
+        F.when(is_known, F.col("customer.tier")).otherwise(F.col("debut.first_tier")).alias("customer_tier"),
+        F.when(is_known, 0).otherwise(wait).alias("wait_us"),
+    )
 
     def route(batch: MicroBatch) -> Outputs:
-        candidates = waiting.joined_by(batch["orders"], batch.number)
-        debuts = first_sightings(batch["customers"], LOG_ARRIVAL)
-        resolved = state.resolve(batch, candidates, size=None, debut=debuts)
-        wait = "unix_micros(debut.first_arrived_at) - unix_micros(arrived_at)"
-        judged = resolved.selectExpr(
-            *orders.columns,
-            f"""CASE WHEN customer IS NOT NULL THEN 'immediate'
-                     WHEN {wait} <= {limit} THEN 'waited'
-                     WHEN customer_id IS NULL OR {batch.clock_micros} - unix_micros(arrived_at) > {limit} THEN 'expired'
-                END AS outcome""",
-            "if(customer IS NOT NULL, customer.tier, debut.first_tier) AS customer_tier",
-            f"if(customer IS NOT NULL, 0, {wait}) AS wait_us",
+        visit = waiting.visit(batch)
+        newcomers = batch["orders"].withColumn("deadline_at", shifted("arrived_at", patience))
+        candidates = visit.joined_by(newcomers, "customer_id", "customers")
+        resolved = state.resolve(batch, candidates, size=None, debut=first_sightings(batch["customers"], LOG_ARRIVAL))
+        outcome = (
+            F.when(is_known, "immediate")
+            .when(wait <= to_micros(patience), "waited")
+            .when(F.expr("customer_id IS NULL OR arrived_at IS NULL") | visit.is_overdue, "expired")
         )
+        judged = resolved.select(*candidates.columns, outcome.alias("outcome"), *details)
         batch.cache(judged)
-        yield judged.where("outcome != 'expired'"), released
+        yield judged.where("outcome != 'expired'").drop("deadline_at", "ticket"), released
         yield judged.where("outcome = 'expired'").select(*orders.columns), expired
-        yield judged.where("outcome IS NULL").select(*orders.columns), waiting
+        yield visit.changes(judged, newcomers.columns, F.col("outcome").isNull()), visit
 
     return state.start(route, orders=orders)
 
 
 def expire_waiting_orders(expired: Sink, settings: StreamSettings) -> None:
     """Give up on the orders that a stopped buffered enrichment still holds. Calling it again changes nothing."""
-    rows, batch_no = _waiting_orders(settings).close()
-    expired.append(rows, -1 - batch_no)
-
-
-def _waiting_orders(settings: StreamSettings) -> Handover:
-    return Handover(settings.checkpoint / "waiting_orders")
+    rows, batch_no = WaitingRoom(settings.checkpoint / _WAITING_FOLDER).close()
+    expired.append(rows.drop("deadline_at"), -1 - batch_no)

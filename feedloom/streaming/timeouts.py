@@ -11,8 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 from feedloom.contracts import STATUSES
 from feedloom.functions.instants import shifted
 from feedloom.storage.tables import Sink
-from feedloom.streaming.handover import Handover
 from feedloom.streaming.runner import MicroBatch, Outputs, StreamSettings, start
+from feedloom.streaming.waiting import WaitingRoom
 
 
 def start_unpaid_alerts(
@@ -22,7 +22,7 @@ def start_unpaid_alerts(
 
     Time is the stream's ``arrived_at``, which every row advances, so an order needs no further row to time out. A
     status that overtook the CREATED row counts however early it came, so the state keeps one small entry per order.
-    Only the orders whose deadline is still open are passed from batch to batch.
+    Of the orders whose deadline is still open, a batch takes up only those that it names or makes overdue.
     """
     created, *follow_ups = STATUSES
     opening = F.struct(shifted("arrived_at", patience).alias("deadline_at"), "record_no", "customer_id")
@@ -33,20 +33,20 @@ def start_unpaid_alerts(
         F.min(F.when(F.col("status").isin(follow_ups), F.col("arrived_at"))).alias("followed_at"),
         F.max("arrived_at").alias("arrived_at"),
     )
-    open_orders = Handover(settings.checkpoint / "open_orders")
+    open_orders = WaitingRoom(settings.checkpoint / "open_orders", patience)
 
     def route(batch: MicroBatch) -> Outputs:
         # An order has just been opened if this batch brought all of its CREATED rows.
         brought = batch["created"].groupBy("order_id").agg(F.count("*").alias("openings"))
         opened = batch["progress"].join(brought, ["order_id", "openings"], "left_semi")
         opened = opened.select("order_id", "opening.record_no", "opening.customer_id", "opening.deadline_at")
-        followed = batch["progress"].selectExpr("order_id AS followed_id", "followed_at")
-        in_time = F.expr("order_id = followed_id AND followed_at <= deadline_at")
-        unpaid = open_orders.joined_by(opened, batch.number).join(followed, in_time, "left_anti")
-        overdue = f"unix_micros(deadline_at) < {batch.clock_micros}"
-        batch.cache(unpaid)
-        yield unpaid.where(overdue), alerts
-        yield unpaid.where(f"NOT {overdue}"), open_orders
+        visit = open_orders.visit(batch)
+        followed = batch["progress"].select("order_id", "followed_at")
+        concerned = visit.joined_by(opened, "order_id", "progress").join(followed, "order_id", "left")
+        is_unpaid = F.expr("followed_at IS NULL OR followed_at > deadline_at")
+        batch.cache(concerned)
+        yield concerned.where(is_unpaid & visit.is_overdue).select(*opened.columns), alerts
+        yield visit.changes(concerned, opened.columns, is_unpaid), visit
 
     inputs = {"progress": progress, "created": orders.where(is_created).select("order_id")}
     return start(inputs, route, settings.without_steps())

@@ -21,7 +21,6 @@ from feedloom.streaming import enrich_logs, landing, windows
 from feedloom.streaming.customer_state import customer_table
 from feedloom.streaming.dedupe import start_dedupe
 from feedloom.streaming.enrich_topics import EnrichedTopic, EnrichmentSinks, start_enrichment
-from feedloom.streaming.handover import Handover
 from feedloom.streaming.runner import STATE_DEFAULTS, StreamSettings, drain
 from feedloom.streaming.tier_changes import start_tier_changes
 from feedloom.streaming.timeouts import start_unpaid_alerts
@@ -161,16 +160,6 @@ def test_an_order_that_was_given_up_is_not_released_later(folder):
     assert rows_of(released.read(), "record_no", "outcome") == [(3, "immediate")]
 
 
-def test_a_handover_frees_only_its_own_spent_parts(spark, folder):
-    Handover(folder).append(spark.range(1), 0)
-    resumed = Handover(folder)
-    for batch_no in (1, 2, 5):
-        resumed.append(spark.range(batch_no, batch_no + 1), batch_no)
-    assert folder.children() == ["batch_no=0", "batch_no=2", "batch_no=5"]
-    assert rows_of(resumed.joined_by(spark.range(0), 5)) == [(2,)]
-    assert rows_of(resumed.joined_by(spark.range(0), 6)) == [(5,)]
-
-
 def test_a_running_job_serves_each_batch_from_the_state_that_the_one_before_left(folder):
     tiers = ["BRONZE", "SILVER", "GOLD", "PLATINUM", "BRONZE"]
     customers = frame(folder.spark, "customer_log", [customer(2 * n + 1, "c-1", tier) for n, tier in enumerate(tiers)])

@@ -18,7 +18,7 @@ from feedloom.operators.validate import DEAD_LETTER_SCHEMA, good_records, screen
 from feedloom.parallel import in_parallel
 from feedloom.sources.feeds import ARRIVAL_SCHEMA, POSITION, TOPIC_ARRIVAL
 from feedloom.storage.files import Location
-from feedloom.storage.scratch import materialize, materialize_all
+from feedloom.storage.scratch import materialize, materialize_all, scratch_scope
 from feedloom.storage.tables import DailyTable
 
 
@@ -37,6 +37,7 @@ class BackfillOutput:
         return DailyTable(self.folder / "dead_letters", DEAD_LETTER_SCHEMA)
 
 
+@scratch_scope()
 def run_backfill(
     order_messages: DataFrame,
     customer_messages: DataFrame,

@@ -14,7 +14,7 @@ from feedloom.operators.latest import latest_by
 from feedloom.operators.running import last_of, sum_of, with_preceding
 from feedloom.sources.feeds import LOG_ARRIVAL
 from feedloom.storage.files import Location
-from feedloom.storage.scratch import materialize
+from feedloom.storage.scratch import materialize, scratch_scope
 from feedloom.storage.tables import UpsertTable
 
 _INSTANT_SCHEMA = (
@@ -53,6 +53,7 @@ class TierHistory:
 
     folder: Location
 
+    @scratch_scope()
     def merge(self, load: DataFrame) -> None:
         table, key = self._table, ["customer_id", "arrived_at"]
         versions = tier_versions(load, LOG_ARRIVAL).where("customer_id IS NOT NULL")

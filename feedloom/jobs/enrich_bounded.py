@@ -8,9 +8,11 @@ from feedloom.operators.enrich import enrich_snapshot, shape_enriched
 from feedloom.operators.screening import screen_feeds
 from feedloom.operators.validate import ErrorPolicy
 from feedloom.sources.feeds import POSITION, TOPIC_ARRIVAL
+from feedloom.storage.scratch import scratch_scope
 from feedloom.storage.tables import SnapshotTable, replace_all
 
 
+@scratch_scope()
 def run_bounded_enrichment(
     order_messages: DataFrame,
     customer_messages: DataFrame,

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedloom.storage.scratch import materialize
+from feedloom.storage.scratch import materialize, materialize_result
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -15,6 +15,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     shrinks by a constant factor in expectation, so even one long chain takes a logarithmic number of steps. No step
     lists a node's neighbours, and each is stored, so plans stay short. Nodes with only self-loops are left out.
     """
+    return materialize_result(lambda: _contract(edges))
+
+
+def _contract(edges: DataFrame) -> DataFrame:
     edges = materialize(edges.where("src != dst"))
     merges = []
     while not edges.isEmpty():
@@ -32,4 +36,4 @@ def connected_components(edges: DataFrame) -> DataFrame:
     for leaders in reversed(merges):
         later = labels.withColumnRenamed("node", "leader")
         labels = leaders.join(later, "leader", "left").selectExpr("node", "coalesce(component, leader) AS component")
-    return materialize(labels)
+    return labels

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -16,8 +17,9 @@ def in_parallel(*actions: Callable[[], T]) -> list[T]:
     """Run each action in a thread of its own, wait for all, and return their results or raise the first error.
 
     The threads inherit the caller's job group and scheduler pool, so stopping a query also cancels these jobs.
+    They also see the caller's context variables.
     """
     inherit = inheritable_thread_target(SparkSession.active())
     with ThreadPoolExecutor(max(1, len(actions))) as pool:
-        futures = [pool.submit(inherit(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inherit(action)) for action in actions]
     return [future.result() for future in futures]

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import partial
 from uuid import uuid4
 
@@ -14,6 +17,7 @@ from feedloom.storage.files import Location
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _run_folders: dict[str, str] = {}
+_scope: ContextVar[list[Location] | None] = ContextVar("scratch_scope", default=None)
 
 
 def scratch_folder(spark: SparkSession, label: str) -> Location:
@@ -31,12 +35,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a scratch table and return that table.
 
     This cuts the lineage like a checkpoint. Being Parquet, the result also has a known size, counts its rows from
-    metadata and lets each reader fetch only the columns it needs.
+    metadata and lets each reader fetch only the columns it needs. It lasts as long as the enclosing
+    :func:`scratch_scope`, or else as the run.
     """
-    spark = rows.sparkSession
-    path = scratch_folder(spark, "stage").path
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _store(rows, _scope.get())
 
 
 def materialize_all(*frames: DataFrame) -> list[DataFrame]:
@@ -44,6 +46,34 @@ def materialize_all(*frames: DataFrame) -> list[DataFrame]:
     return in_parallel(*(partial(materialize, rows) for rows in frames))
 
 
+def materialize_result(compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``compute`` returns, and free the scratch tables that it wrote on the way."""
+    outer = _scope.get()
+    with scratch_scope():
+        return _store(compute(), outer)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the tables that are materialized inside a block, or a decorated function, as soon as it ends."""
+    tables: list[Location] = []
+    token = _scope.set(tables)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        for table in tables:
+            table.remove()
+
+
+def _store(rows: DataFrame, scope: list[Location] | None) -> DataFrame:
+    table = scratch_folder(rows.sparkSession, "stage")
+    rows.write.parquet(table.path)
+    if scope is not None:
+        scope.append(table)
+    return rows.sparkSession.read.schema(rows.schema).parquet(table.path)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()

@@ -8,7 +8,8 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 
 from feedloom.operators.latest import latest_by
-from feedloom.storage.scratch import materialize, scratch_folder
+from feedloom.storage.files import Location
+from feedloom.storage.scratch import materialize, materialize_all, materialize_result, scratch_folder, scratch_scope
 from feedloom.storage.tables import (
     AppendTable,
     ConcurrentWriteError,
@@ -113,3 +114,25 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(cluster, "stage")
+
+
+def test_a_scope_frees_the_tables_written_inside_it_and_no_others(spark):
+    files = {}
+
+    def note(**tables):
+        files.update({name: Location(spark, table.inputFiles()[0]) for name, table in tables.items()})
+
+    def stored():
+        return {name for name, file in files.items() if file.exists()}
+
+    def compute():
+        left, right = materialize_all(outside, spark.range(1, 2))
+        note(left=left, right=right)
+        return left.union(right)
+
+    outside = materialize(spark.range(1))
+    with scratch_scope():
+        result = materialize_result(compute)
+        note(outside=outside, result=result)
+        assert rows_of(result) == [(0,), (1,)] and stored() == {"outside", "result"}
+    assert stored() == {"outside"}

@@ -16,6 +16,7 @@ from feedloom.storage.files import Location
 from feedloom.storage.tables import AppendTable, Sink, SnapshotTable
 from feedloom.streaming.customer_state import customer_table
 from feedloom.streaming.enrich_topics import EnrichedTopic, EnrichmentSinks, start_enrichment
+from feedloom.streaming.live import live_enrichment
 from feedloom.streaming.migration import StateExport, export_state
 from feedloom.streaming.monitor import HealthListener, measured
 from feedloom.streaming.runner import StreamSettings
@@ -32,6 +33,7 @@ def register(commands: common.Commands) -> None:
     options.add_argument("--records", action="store_true", help="stream nested records to a table instead of JSON")
     options.add_argument("--resume-from", help="another job's exported state and read positions to take over")
 
+    commands.add("enrich-live", enrich_live, common.feed_options, common.stream_options, common.kafka_options)
     commands.add("export-state", export).add_argument("--checkpoint", required=True, help="of the stopped job")
 
 
@@ -41,6 +43,19 @@ def enrich(spark: SparkSession, args: Namespace) -> None:
     run(spark, args, Location(spark, args.output))
 
 
+def enrich_live(spark: SparkSession, args: Namespace) -> None:
+    """Publish each order at once with its customer's current tier, which is refreshed at every trigger."""
+    output = Location(spark, args.output)
+    streams = [common.subscribe(spark, args, product) for product in (ORDERS, CUSTOMERS)]
+    messages = common.Shown(common.brokers(args) if args.kafka else AppendTable(output / "messages"), args.show)
+    settings = common.stream_settings(spark, args)
+    with live_enrichment(*streams, messages, AppendTable(output / "bad_customers"), settings) as job:
+        if args.until_idle:
+            job.catch_up()
+        else:
+            job.follow()
+
+
 def export(spark: SparkSession, args: Namespace) -> None:
     """Write the stopped continuous job's customers and read positions as tables."""
     exported = export_state(StreamSettings(Location(spark, args.checkpoint)), Location(spark, args.output))

@@ -8,6 +8,7 @@ from dataclasses import replace
 from datetime import UTC, datetime
 from functools import partial
 from math import ceil
+from time import monotonic
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,11 +39,12 @@ from feedloom.sources.feeds import (
 from feedloom.sources.replay import Replay, consecutive_loads
 from feedloom.storage.files import Location
 from feedloom.storage.scratch import scratch_folder
-from feedloom.storage.tables import AppendTable, SnapshotTable
+from feedloom.storage.tables import AppendTable, SnapshotTable, publishing
 from feedloom.streaming import enrich_logs, landing, monitor, windows
 from feedloom.streaming.customer_state import customer_table
 from feedloom.streaming.dedupe import start_dedupe
 from feedloom.streaming.enrich_topics import EnrichedTopic, EnrichmentSinks, start_enrichment, start_static_enrichment
+from feedloom.streaming.live import live_enrichment
 from feedloom.streaming.lookups import Lookup, LookupChain, start_lookups
 from feedloom.streaming.migration import export_state
 from feedloom.streaming.products import ProductStream
@@ -284,6 +286,37 @@ def live_latency_monitor(spark: SparkSession, data_dir: str, waves: int = 3) ->
     return monitor.health_report(spark, entries, {product: feed.count() for product, feed in feeds.items()})
 
 
+def enrich_low_latency(spark: SparkSession, data_dir: str, waves: int = 6) -> DataFrame:
+    """Publish each order as soon as it arrives, with the tier that a second query keeps current beside it.
+
+    The stored topics are sent to the running job in waves, each with its customers ahead of its orders. ``latency_ms``
+    runs from the moment a wave's orders can be read until the job has published and committed them all.
+    """
+    folder, feeds = scratch_folder(spark, "live"), read_input_topics(spark, data_dir)
+    settings, messages = StreamSettings(folder / "checkpoint", "0 seconds"), AppendTable(folder / "messages")
+    for product in feeds:
+        (folder / product).make_folder()
+    streams = [stream_folder(spark, (folder / product).path) for product in feeds]
+
+    def send(load: DataFrame, wave: int, product: str, query: StreamingQuery) -> int:
+        with publishing(folder / product / f"wave={wave}") as staging:
+            load.where(F.col("feed") == product).write.parquet(staging.path)
+            sent_at = monotonic()
+        query.processAllAvailable()
+        return round(1000 * (monotonic() - sent_at))
+
+    timings = []
+    with live_enrichment(*streams, messages, AppendTable(folder / "bad_customers"), settings) as job:
+        for wave, load in enumerate(consecutive_loads(union_labelled(feeds, "feed"), waves)):
+            send(load, wave, CUSTOMERS.name, job.customers)
+            timings.append((wave, send(load, wave, ORDERS.name, job.orders)))
+    by_wave = local_frame(spark, "batch_no int, latency_ms bigint", timings)
+    published = messages.read().join(F.broadcast(by_wave), "batch_no", "left")
+    tier = F.when(F.col("topic") == ORDERS.topic_out, F.get_json_object("payload", "$.customerTier"))
+    columns = (*POSITION, "topic", "msg_key", "payload", "error_code", "batch_no", "latency_ms")
+    return published.select(*columns, tier.alias("customer_tier"))
+
+
 def enrich_stream_static(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enrich the raw order stream from a stored customer snapshot."""
     run = _delivered(spark, data_dir, "order_topic")

@@ -15,7 +15,7 @@ from feedloom.llm.secret_scan import redact_secrets
 from feedloom.llm.simhash import drop_near_duplicates
 from feedloom.llm.tables import read_table, tokenizer_path
 from feedloom.llm.toxicity import drop_toxic
-from feedloom.storage.scratch import materialize
+from feedloom.storage.scratch import materialize_result
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,8 +53,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the ``documents`` of a corpus folder. Each one's result is stored as Parquet and reread."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    """Apply the stages to the ``documents`` of a corpus folder.
+
+    Each one's result is stored as Parquet and reread. What it read and its own scratch tables are then freed, so no
+    more than two copies of the corpus are stored at a time.
+    """
+
+    def result_of(stages: list) -> DataFrame:
+        if not stages:
+            return read_table(spark, sf_dir, "documents")
+        *earlier, (_, last) = stages
+        return materialize_result(lambda: last(spark, result_of(earlier), sf_dir))
+
+    return result_of(STAGES)

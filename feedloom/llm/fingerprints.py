@@ -11,10 +11,12 @@ Everything here is a column expression or an aggregation in the JVM.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedloom.llm.expressions import let, text_of, unused_name
+from feedloom.llm.expressions import let, text_of, unused_name, with_computed_once
 
 LANES = 128
 
@@ -29,18 +31,7 @@ def fingerprint(text: Column | str) -> Column:
     Paragraphs are the non-empty stretches between line feeds, compared exactly; repeated ones count as often as they
     occur. A text without any, such as a null or empty one, gets all zeros.
     """
-
-    def lane_sums(digests: Column) -> Column:
-        def lane_sum(lane: Column) -> Column:
-            def add_paragraph(total: Column, digest: Column) -> Column:
-                return total + F.shiftright(F.xxhash64(lane, digest), 64 - _PARAGRAPH_BITS)
-
-            return F.aggregate(digests, F.lit(0).cast("long"), add_paragraph, _wrap)
-
-        return F.transform(F.sequence(F.lit(1), F.lit(LANES)), lane_sum)
-
-    paragraphs = F.array_remove(F.split(text_of(text), "\n"), "")
-    return let(F.transform(paragraphs, lambda paragraph: F.unhex(F.sha2(paragraph, 256))), lane_sums)
+    return _sum_of_vectors(_paragraphs(text))
 
 
 def add(first: Column, second: Column) -> Column:
@@ -58,6 +49,22 @@ def after_edit(before: Column, deleted: Column | str, inserted: Column | str) ->
     return add(subtract(before, fingerprint(deleted)), fingerprint(inserted))
 
 
+def after_revision(before: Column, old: Column | str, new: Column | str) -> Column:
+    """Turn the fingerprint of the text ``old`` into that of ``new``. A null text is empty.
+
+    The paragraphs with which both texts begin or end are not hashed again.
+    """
+
+    def from_first_difference_reversed(both: Column) -> Column:
+        same = F.zip_with(both[0], both[1], lambda a, b: a.eqNullSafe(b))
+        first = F.array_position(F.array_append(same, False), False).cast("int")
+        return let(first, lambda at: F.transform(both, lambda one: F.reverse(F.slice(one, at, F.size(one)))))
+
+    without_start = let(F.array(_paragraphs(old), _paragraphs(new)), from_first_difference_reversed)
+    changed = F.transform(let(without_start, from_first_difference_reversed), _sum_of_vectors)
+    return let(changed, lambda went_and_came: add(subtract(before, went_and_came[0]), went_and_came[1]))
+
+
 def likeness(first: Column, second: Column) -> Column:
     """An estimate, from 0 to 1, of the share of paragraphs that two fingerprints have in common (Dice's coefficient).
 
@@ -88,6 +95,21 @@ def from_hex(digits: Column | str) -> Column:
     return F.transform(lanes, lambda lane: _wrap(F.conv(lane, 16, 10).cast("long")))
 
 
+def compare_versions(docs: DataFrame, versions: Mapping[str, str]) -> DataFrame:
+    """Fingerprint each row's ``text`` and measure how much of it other versions, such as later crawls, have kept.
+
+    ``versions`` maps a name to the column with that version's text. The columns ``fingerprint`` and, for each name,
+    ``<name>_fingerprint`` and ``near_<name>`` (its :func:`likeness`) are added, or replace those so named. Null texts
+    are empty. Rows are handled one by one without a shuffle, so repeated rows stay repeated and need no id.
+    """
+    rows = with_computed_once(docs, "fingerprint", fingerprint("text"))
+    for name, text in versions.items():
+        revised = f"{name}_fingerprint"
+        rows = with_computed_once(rows, revised, after_revision(F.col("fingerprint"), "text", text))
+        rows = rows.withColumn(f"near_{name}", likeness(F.col("fingerprint"), F.col(revised)))
+    return rows
+
+
 def collection_fingerprints(docs: DataFrame, *keys: str) -> DataFrame:
     """One ``fingerprint`` for all ``text`` of each group, to compare copies of a corpus however they were re-cut.
 
@@ -100,5 +122,22 @@ def collection_fingerprints(docs: DataFrame, *keys: str) -> DataFrame:
     return vectors.where(F.size(result) > 0)
 
 
+def _paragraphs(text: Column | str) -> Column:
+    return F.array_remove(F.split(text_of(text), "\n"), "")
+
+
+def _sum_of_vectors(paragraphs: Column) -> Column:
+    def lane_sums(digests: Column) -> Column:
+        def lane_sum(lane: Column) -> Column:
+            def add_paragraph(total: Column, digest: Column) -> Column:
+                return total + F.shiftright(F.xxhash64(lane, digest), 64 - _PARAGRAPH_BITS)
+
+            return F.aggregate(digests, F.lit(0).cast("long"), add_paragraph, _wrap)
+
+        return F.transform(F.sequence(F.lit(1), F.lit(LANES)), lane_sum)
+
+    return let(F.transform(paragraphs, lambda paragraph: F.unhex(F.sha2(paragraph, 256))), lane_sums)
+
+
 def _wrap(total: Column) -> Column:
     return (F.pmod(total + _MODULUS // 2, F.lit(_MODULUS)) - _MODULUS // 2).cast("int")

@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+from itertools import product
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,12 +9,14 @@ from feedloom.llm.fingerprints import (
     LANES,
     after_edit,
     collection_fingerprints,
+    compare_versions,
     fingerprint,
     from_hex,
     likeness,
     to_hex,
 )
-from tests.llm.corpus import ODD_TEXTS, documents, values_of
+from feedloom.operators.frames import local_frame
+from tests.llm.corpus import ODD_TEXTS, documents, unruly, values_of
 from tests.support import rows_of
 
 
@@ -27,6 +31,22 @@ def test_an_update_equals_fingerprinting_the_edited_text_and_survives_storage(sp
     assert values_of(spark, ODD_TEXTS, updated) == values_of(spark, ODD_TEXTS, fingerprint(after))
 
 
+def test_a_revised_fingerprint_equals_a_fresh_one_wherever_the_change_lies(spark):
+    texts = [*ODD_TEXTS, "a", "a\na", "a\na\na", "a\nb\na", "a\nb\nc", "a\nx\nc", "b\nc", "c\n\nb\na"]
+    pairs = local_frame(spark, "text string, later string", list(product(texts, texts)))
+    compared = compare_versions(pairs, {"new": "later"}).withColumn("fresh", fingerprint("later"))
+    checks = rows_of(compared, "new_fingerprint = fresh", "(near_new = 1) = (fingerprint = fresh)")
+    assert checks == [(True, True)] * len(texts) ** 2
+
+
+def test_comparing_versions_keeps_odd_rows_and_other_columns(spark):
+    docs = unruly(spark)
+    compared = compare_versions(docs, {"same": "text"})
+    assert compared.columns == [*docs.columns, "same_fingerprint", "near_same"]
+    assert rows_of(compared, "near_same", "size(fingerprint)", "score") == [(1.0, LANES, "mine")] * docs.count()
+    assert compare_versions(docs.limit(0), {"same": "text"}).count() == 0
+
+
 def test_lanes_wrap_around(spark):
     full = F.lit([2**31 - 1] * LANES)
     restored = after_edit(after_edit(full, F.lit(""), "text"), "text", F.lit(""))

@@ -5,12 +5,15 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from feedloom.contracts import ORDERS
 from feedloom.operators.validate import good_records, screen
 from feedloom.plans.catalog import PLANS
+from feedloom.reports import service_levels
 from feedloom.session import session_settings
 from feedloom.sources.feeds import read_table
+from feedloom.storage.scratch import materialize
 from tests.feeds import at
 from tests.support import final_plan
 
@@ -56,3 +59,34 @@ def test_topic_audits_do_not_read_payloads(plan_of, name):
 def test_latest_customers_are_one_scan_without_a_join(plan_of):
     plan = plan_of("latest_customers")
     assert plan.count("FileScan") == 1 and "Join" not in plan
+
+
+def test_ingestion_writes_each_product_once(spark, data_root, monkeypatch):
+    paths = []
+
+    def recording(write):
+        def record(writer, path, *args, **options):
+            paths.append(path)
+            write(writer, path, *args, **options)
+
+        return record
+
+    for name in ("save", "parquet"):
+        monkeypatch.setattr(DataFrameWriter, name, recording(getattr(DataFrameWriter, name)))
+    PLANS["ingest_products_job"](spark, str(data_root / "sf0.001"))
+    assert sorted(path.split("/")[-2] for path in paths) == ["customers", "orders"]
+
+
+def test_the_final_merge_of_lag_sketches_does_not_grow_with_the_tasks(spark, data_root, monkeypatch):
+    summaries = []
+
+    def store(rows):
+        summaries.append(materialize(rows))
+        return summaries[-1]
+
+    monkeypatch.setattr(service_levels, "materialize", store)
+    monkeypatch.setattr(service_levels, "_SKETCH_MERGE_GROUPS", 2)
+    enriched = read_table(spark, str(data_root / "sf0.001"), "enriched_log")
+    for tasks in (4, 16):
+        service_levels.approx_lag_quantiles(enriched.repartition(tasks), accuracy=100)
+    assert [stored.where("size(points) = 100").count() for stored in summaries] == [2 * 3, 2 * 3]

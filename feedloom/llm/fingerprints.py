@@ -95,18 +95,24 @@ def from_hex(digits: Column | str) -> Column:
     return F.transform(lanes, lambda lane: _wrap(F.conv(lane, 16, 10).cast("long")))
 
 
-def compare_versions(docs: DataFrame, versions: Mapping[str, str]) -> DataFrame:
+def compare_versions(
+    docs: DataFrame, versions: Mapping[str, str], unrelated: Mapping[str, str] | None = None
+) -> DataFrame:
     """Fingerprint each row's ``text`` and measure how much of it other versions, such as later crawls, have kept.
 
-    ``versions`` maps a name to the column with that version's text. The columns ``fingerprint`` and, for each name,
-    ``<name>_fingerprint`` and ``near_<name>`` (its :func:`likeness`) are added, or replace those so named. Null texts
-    are empty. Rows are handled one by one without a shuffle, so repeated rows stay repeated and need no id.
+    ``versions`` maps a name to the column with that version's text, whose fingerprint is found by an update.
+    ``unrelated`` names texts that share too little for that to pay, such as controls; they are hashed afresh.
+
+    The columns ``fingerprint`` and, for each name, ``<name>_fingerprint`` and ``near_<name>`` (its :func:`likeness`)
+    are added, or replace those so named. Null texts are empty. Rows are handled one by one without a shuffle, so
+    repeated rows stay repeated and need no id.
     """
+    prints = {name: after_revision(F.col("fingerprint"), "text", text) for name, text in versions.items()}
+    prints |= {name: fingerprint(text) for name, text in (unrelated or {}).items()}
     rows = with_computed_once(docs, "fingerprint", fingerprint("text"))
-    for name, text in versions.items():
-        revised = f"{name}_fingerprint"
-        rows = with_computed_once(rows, revised, after_revision(F.col("fingerprint"), "text", text))
-        rows = rows.withColumn(f"near_{name}", likeness(F.col("fingerprint"), F.col(revised)))
+    for name, lanes in prints.items():
+        rows = with_computed_once(rows, f"{name}_fingerprint", lanes)
+        rows = rows.withColumn(f"near_{name}", likeness(F.col("fingerprint"), F.col(f"{name}_fingerprint")))
     return rows
 
 

@@ -34,8 +34,9 @@ def test_an_update_equals_fingerprinting_the_edited_text_and_survives_storage(sp
 def test_a_revised_fingerprint_equals_a_fresh_one_wherever_the_change_lies(spark):
     texts = [*ODD_TEXTS, "a", "a\na", "a\na\na", "a\nb\na", "a\nb\nc", "a\nx\nc", "b\nc", "c\n\nb\na"]
     pairs = local_frame(spark, "text string, later string", list(product(texts, texts)))
-    compared = compare_versions(pairs, {"new": "later"}).withColumn("fresh", fingerprint("later"))
-    checks = rows_of(compared, "new_fingerprint = fresh", "(near_new = 1) = (fingerprint = fresh)")
+    compared = compare_versions(pairs, {"new": "later"}, unrelated={"fresh": "later"})
+    near_if_equal = "(near_new = 1) = (fingerprint = fresh_fingerprint)"
+    checks = rows_of(compared, "new_fingerprint = fresh_fingerprint", near_if_equal)
     assert checks == [(True, True)] * len(texts) ** 2
 
 

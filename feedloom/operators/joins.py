@@ -10,7 +10,10 @@ from pyspark.sql import functions as F
 from feedloom.operators.running import last_of, with_preceding
 from feedloom.storage.scratch import materialize
 
+# So many keys or narrow rows cost little, even if every batch of a stream broadcasts them.
+FEW_ROWS = 50_000
 _MAX_BROADCAST_KEYS = 2_000_000
+_MIN_TABLE_ROWS_PER_FACT = 4
 
 
 def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -33,13 +36,16 @@ def lookup_stored(facts: DataFrame, table: DataFrame, keys: Sequence[str], how:
 def narrowed_to(table: DataFrame, facts: DataFrame, key: str, fact_count: int) -> DataFrame:
     """At least those rows of a stored table whose ``key`` occurs in ``facts``, so that a join need not move the rest.
 
-    The keys are broadcast as 8-byte hashes and applied while the table is scanned. Facts too many for that are worth
-    a shuffle of the table, which is then returned whole. Key columns must have the same type on both sides.
+    The keys are broadcast as 8-byte hashes and applied while the table is scanned. They are collected anew each
+    time the result is used, which for more than a few facts pays only if the table is several times larger. Otherwise,
+    and for facts too many to broadcast, the table is returned whole. Key columns must have the same type on both sides.
     """
-    if fact_count > _MAX_BROADCAST_KEYS:
-        return table
-    wanted = F.broadcast(facts.select(F.xxhash64(key).alias("_wanted")))
-    return table.join(wanted, F.xxhash64(key) == F.col("_wanted"), "left_semi")
+    wanted = facts.select(F.xxhash64(key).alias("_wanted"))
+    if fact_count > FEW_ROWS:
+        if fact_count > _MAX_BROADCAST_KEYS or table.count() < _MIN_TABLE_ROWS_PER_FACT * fact_count:
+            return table
+        wanted = wanted.distinct()
+    return table.join(F.broadcast(wanted), F.xxhash64(key) == F.col("_wanted"), "left_semi")
 
 
 def asof_join(

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from feedloom.contracts import ORDERS
+from feedloom.operators.joins import narrowed_to
 from feedloom.operators.validate import good_records, screen
 from feedloom.plans.catalog import PLANS
 from feedloom.reports import service_levels
@@ -15,7 +16,7 @@ from feedloom.session import session_settings
 from feedloom.sources.feeds import read_table
 from feedloom.storage.scratch import materialize
 from tests.feeds import at
-from tests.support import final_plan
+from tests.support import final_plan, rows_of
 
 
 @pytest.fixture
@@ -90,3 +91,14 @@ def test_the_final_merge_of_lag_sketches_does_not_grow_with_the_tasks(spark, dat
     for tasks in (4, 16):
         service_levels.approx_lag_quantiles(enriched.repartition(tasks), accuracy=100)
     assert [stored.where("size(points) = 100").count() for stored in summaries] == [2 * 3, 2 * 3]
+
+
+def test_a_large_batch_broadcasts_its_keys_only_once_each_and_against_a_much_larger_table(spark):
+    facts = spark.range(100_000).selectExpr("id % 3 AS id")
+    small = narrowed_to(spark.range(5), facts, "id", 100_000)
+    assert "Broadcast" not in final_plan(small) and {(0,), (1,), (2,)} <= set(rows_of(small))
+
+    large = narrowed_to(spark.range(1_000_000), facts, "id", 100_000)
+    assert re.search(r"BroadcastExchange.*HashAggregate", final_plan(large), re.DOTALL)
+    assert rows_of(large) == [(0,), (1,), (2,)]
+    assert rows_of(narrowed_to(spark.range(5), spark.range(2), "id", 2)) == [(0,), (1,)]

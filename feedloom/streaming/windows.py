@@ -107,5 +107,10 @@ def start_reject_alerts(
 
 
 def _too_late(rows: DataFrame, window_start: Column, touched: DataFrame) -> DataFrame:
-    """A batch's rows whose window is not among those that the batch touched, and so was no longer in the state."""
-    return rows.join(touched.select("window_start"), window_start == F.col("window_start"), "left_anti")
+    """A batch's rows whose window is not among those that the batch touched, and so was no longer in the state.
+
+    One window starts per hour however many rows arrive, so the starts are broadcast and the rows stay where they are.
+    Spark would not choose that itself, since it estimates the windows' size from that of the whole batch.
+    """
+    starts = touched.select(F.unix_micros("window_start").alias("_start")).distinct()
+    return rows.join(F.broadcast(starts), F.unix_micros(window_start) == F.col("_start"), "left_anti")

@@ -15,6 +15,7 @@ from feedloom.operators.enrich import flatten_enriched
 from feedloom.operators.frames import union_all
 from feedloom.operators.validate import ErrorPolicy
 from feedloom.plans.catalog import reference_sql
+from feedloom.session import session_settings
 from feedloom.storage.tables import AppendTable
 from feedloom.streaming import landing, windows
 from feedloom.streaming.customer_state import customer_table
@@ -25,7 +26,7 @@ from feedloom.streaming.runner import StreamSettings
 from feedloom.streaming.timeouts import start_unpaid_alerts
 from tests.feeds import at, awkward_tables, customer_json, message, order, order_json, write_file
 from tests.streams import Stage
-from tests.support import assert_matches_sql, rows_of
+from tests.support import assert_matches_sql, final_plan, rows_of
 
 
 @pytest.mark.parametrize("job", [start_unpaid_alerts, lambda log, *rest: start_dedupe(log, ORDER.columns, *rest)])
@@ -108,3 +109,14 @@ def test_a_backlog_is_committed_in_steps_that_equal_the_backfill(spark, folder,
     assert_matches_sql(flatten_enriched(enriched.read().where("batch_no < 3")), awkward_dir, backfill)
     written = union_all(AppendTable(out / name).read() for name in ("enriched", "unmatched", "dead_letters"))
     assert max(rows_of(written.groupBy("batch_no").count(), "count")) <= (250,)
+
+
+def test_finding_late_messages_does_not_shuffle_the_messages(spark, folder, monkeypatch):
+    plans = []
+    stage = Stage(folder, order_topic=[message(n, "{", at(hours=n)) for n in range(4)])
+    monkeypatch.setattr(type(stage.settings.late_rows), "append", lambda _, rows, __: plans.append(final_plan(rows)))
+    rates = windows.reject_rate_table(folder / "rates")
+    # As for a large batch, Spark's own estimate rules a broadcast out.
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
+        stage.run(partial(windows.start_reject_alerts, stage["order_topic"], rates, stage.settings))
+    assert len(plans) == 1 and "BroadcastHashJoin" in plans[0] and "SortMergeJoin" not in plans[0]

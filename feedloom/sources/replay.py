@@ -8,7 +8,7 @@ from datetime import datetime
 from itertools import pairwise
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedloom.operators.frames import union_all
@@ -17,6 +17,7 @@ from feedloom.storage.files import Location
 
 _MIN_ROWS_PER_FILE = 15_000
 _MAX_ROWS_PER_FILE = 2_000_000
+_MAX_FILES_PER_CORE = 4
 
 
 class Replay:
@@ -25,7 +26,7 @@ class Replay:
     Left to their own pace, two file sources would let orders outrun their customers. So all feeds are cut into the
     same ranges of arrival. Each feed gets exactly one file per range, empty if need be, and each source takes the same
     number of files at a time. On equal times, feeds come in the order in which they are given. A micro-batch holds at
-    most one range of bounded size per core or shuffle partition, so large feeds take more than ``batches`` batches.
+    most a few ranges of bounded size per core, so large feeds take more than ``batches`` batches.
     """
 
     def __init__(self, feeds: Mapping[str, DataFrame], arrival: Sequence[str], folder: Location, batches: int = 3):
@@ -34,9 +35,7 @@ class Replay:
         self._order = [arrival[0], "feed_no", *arrival[1:]]
         self._pending = union_all(feed.selectExpr("*", f"{n} AS feed_no") for n, feed in enumerate(feeds.values()))
         self._pending_rows = self._pending.count()
-        width = max(folder.spark.sparkContext.defaultParallelism, shuffle_partitions(folder.spark))
-        self._rows_per_batch = max(1, min(ceil(self._pending_rows / batches), width * _MAX_ROWS_PER_FILE))
-        self.files_per_batch = min(width, ceil(self._rows_per_batch / _MIN_ROWS_PER_FILE))
+        self._rows_per_batch, self.files_per_batch = _batch_size(folder.spark, self._pending_rows, batches)
         self._deliveries = 0
         self._file_clock = int(time.time())
         # A source can be declared only once its pattern matches something.
@@ -86,3 +85,15 @@ def consecutive_loads(log: DataFrame, count: int) -> list[DataFrame]:
     first, last = (bound or 0 for bound in log.agg(F.min(arrived), F.max(arrived)).first())
     cuts = [F.timestamp_micros(F.lit(first + (last + 1 - first) * n // count)) for n in range(count + 1)]
     return [log.where((F.col("arrived_at") >= start) & (F.col("arrived_at") < end)) for start, end in pairwise(cuts)]
+
+
+def _batch_size(spark: SparkSession, rows: int, batches: int) -> tuple[int, int]:
+    """The rows and the files of one micro-batch.
+
+    Jobs keep one state partition per file, and each of their tasks sends back a metric for every state partition.
+    That traffic is quadratic in the files, so their number follows the cluster's size and not the input's.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    width = min(max(cores, shuffle_partitions(spark)), _MAX_FILES_PER_CORE * cores)
+    rows_per_batch = max(1, min(ceil(rows / batches), width * _MAX_ROWS_PER_FILE))
+    return rows_per_batch, min(width, ceil(rows_per_batch / _MIN_ROWS_PER_FILE))

@@ -57,8 +57,10 @@ def start_dedupe(
         touched, brought = (batch[name].withColumn("_group", group) for name in ("firsts", "records"))
         # A group is new if this batch brought all of its arrivals.
         counts = brought.groupBy("_group").agg(F.count("*").alias("_arrivals"))
-        new = touched.where(after_silence).join(counts, ["_group", "_arrivals"], "left_semi")
+        # There is a group for nearly every record, so neither join may broadcast them.
+        new = touched.where(after_silence).join(counts.hint("merge"), ["_group", "_arrivals"], "left_semi")
+        late = brought.join(touched.select("_group").hint("merge"), "_group", "left_anti")
         yield new.select(*records.columns), kept
-        yield brought.join(touched.select("_group"), "_group", "left_anti").drop("_group"), settings.late_rows
+        yield late.drop("_group"), settings.late_rows
 
     return start({"firsts": firsts, "records": records}, route, settings.without_steps())

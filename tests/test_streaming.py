@@ -14,6 +14,7 @@ from feedloom.operators.enrich import flatten_enriched
 from feedloom.operators.frames import union_all
 from feedloom.operators.validate import ErrorPolicy, InvalidRecordError
 from feedloom.plans.catalog import reference_sql
+from feedloom.session import SHUFFLE_PARTITIONS, session_settings
 from feedloom.sources.feeds import LOG_ARRIVAL
 from feedloom.sources.replay import Replay
 from feedloom.storage.tables import AppendTable
@@ -26,7 +27,7 @@ from feedloom.streaming.tier_changes import start_tier_changes
 from feedloom.streaming.timeouts import start_unpaid_alerts
 from tests.feeds import at, awkward_tables, customer, customer_json, enriched, frame, message, order, order_json
 from tests.streams import Stage, Unreliable, state_rows
-from tests.support import assert_matches_sql, rows_of
+from tests.support import assert_matches_sql, final_plan, rows_of
 
 AWKWARD = awkward_tables()
 
@@ -253,3 +254,21 @@ def test_jobs_checkpoint_every_five_seconds_and_leave_the_session_as_it_was(spar
     query = stage.run(partial(start_unpaid_alerts, stage["order_log"], stage.table("alerts"), stage.settings))
     assert any("rocksdb" in name for name in query.recentProgress[0].stateOperators[0].customMetrics)
     assert all(spark.conf.get(name, None) is None for name in STATE_DEFAULTS)
+
+
+def test_the_width_of_a_replay_stops_growing_with_its_input(spark, folder):
+    cores = spark.sparkContext.defaultParallelism
+
+    def files_per_batch(scale: int) -> int:
+        with session_settings(spark, {SHUFFLE_PARTITIONS: str(10 * cores * scale)}):
+            return Replay({"feed": spark.range(500_000 * cores * scale)}, ["id"], folder / str(scale)).files_per_batch
+
+    assert cores <= files_per_batch(1) == files_per_batch(6)
+
+
+def test_deduplication_broadcasts_no_records(folder, monkeypatch):
+    plans = []
+    monkeypatch.setattr(AppendTable, "append", lambda _, rows, __: plans.append(final_plan(rows)))
+    stage = Stage(folder, order_log=[order(n) for n in range(4)])
+    stage.run(partial(start_dedupe, stage["order_log"], ORDER.columns, stage.table("kept"), stage.settings))
+    assert len(plans) == 2 and not any("Broadcast" in plan for plan in plans)

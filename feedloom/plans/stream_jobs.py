@@ -36,7 +36,7 @@ from feedloom.sources.feeds import (
     stream_folder,
     stream_table,
 )
-from feedloom.sources.replay import Replay, consecutive_loads
+from feedloom.sources.replay import Replay, consecutive_loads, replay_unordered
 from feedloom.storage.files import Location
 from feedloom.storage.scratch import scratch_folder
 from feedloom.storage.tables import AppendTable, SnapshotTable, publishing
@@ -248,10 +248,10 @@ def enrich_declared_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give a stream of line items the attributes of their order, its customer, that one's nation, and their part."""
     folder, chain = scratch_folder(spark, "lookups"), LINE_ITEM_LOOKUPS
     tables = chain.open_tables(Location(spark, data_dir))
-    replay = Replay({chain.stream: tables[chain.stream]}, ["l_orderkey"], folder / "input").deliver()
+    records = replay_unordered(tables[chain.stream], folder / "input")
     enriched, unmatched = AppendTable(folder / "enriched"), AppendTable(folder / "unmatched")
     settings = StreamSettings(folder / "checkpoint", "0 seconds")
-    drain(start_lookups(replay.stream(chain.stream), chain.lookups, tables, enriched, unmatched, settings))
+    drain(start_lookups(records, chain.lookups, tables, enriched, unmatched, settings))
     line = (f"record.{name}" for name in ("l_orderkey", "l_linenumber", "l_partkey", "l_extendedprice"))
     attributes = (name for lookup in chain.lookups for name in lookup.attributes)
     return union_all([enriched.read(), unmatched.read()]).select(*line, *attributes, "missing_source")

@@ -79,6 +79,15 @@ class Replay:
                 file.set_modified(self._file_clock)
 
 
+def replay_unordered(table: DataFrame, folder: Location, batches: int = 3) -> DataFrame:
+    """A table as a stream of bounded batches, for a job to which order means nothing. No row is shuffled."""
+    rows_per_batch, files_per_batch = _batch_size(folder.spark, count := table.count(), batches)
+    table.write.option("maxRecordsPerFile", ceil(rows_per_batch / files_per_batch)).parquet(folder.path)
+    # Each task's last file is a short one, so a batch takes its share of the files that were in fact written.
+    files = ceil(len(folder.children()) / max(1, round(count / rows_per_batch)))
+    return folder.spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files).parquet(folder.path)
+
+
 def consecutive_loads(log: DataFrame, count: int) -> list[DataFrame]:
     """Cut a log into ``count`` loads that cover equal spans of ``arrived_at``, oldest first."""
     arrived = F.unix_micros("arrived_at")

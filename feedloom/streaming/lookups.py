@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from feedloom.operators.joins import lookup_stored, narrowed_to
+from feedloom.operators.joins import FEW_ROWS, lookup_stored, narrowed_to
 from feedloom.storage.files import Location
+from feedloom.storage.scratch import materialize
 from feedloom.storage.tables import Sink
 from feedloom.streaming.runner import MicroBatch, Outputs, StreamSettings, start
 
@@ -66,20 +67,27 @@ def start_lookups(
     """Append each input ``record``, nested, to ``enriched`` with all attributes and ``enriched_at``.
 
     If a lookup finds no row, the record goes to ``unmatched`` with the first such ``missing_source``. The declaration
-    is checked before anything is written. Of each source, a batch moves only the rows that it asks for.
+    is checked before anything is written. Sources that hang on one another are joined once, when the query starts, so
+    a record takes part in one join per lookup on its own columns, however long the chain behind that lookup is.
     """
     _check(records.columns, lookups, sources)
+    chains = [
+        _Chain.store(lookup.key, _chained(number, lookups, sources))
+        for number, lookup in enumerate(lookups)
+        if lookup.key in records.columns
+    ]
+    # Every later join carries along what an earlier one attached.
+    chains.sort(key=lambda chain: len(chain.table.columns))
+    misses = (F.when(F.col(f"found_{number}").isNull(), lookup.source) for number, lookup in enumerate(lookups))
+    missing_source = F.coalesce(*misses, F.lit(None).cast("string"))
+    named = [F.col(column).alias(name) for name, column in _value_columns(lookups).items()]
 
     def route(batch: MicroBatch) -> Outputs:
-        rows = batch["records"].selectExpr("struct(*) AS record", "CAST(NULL AS string) AS missing_source")
-        attributes: dict[str, Column] = {}
-        for number, lookup in enumerate(lookups):
-            found = f"found_{number}"
-            key = attributes.get(lookup.key, F.col("record")[lookup.key])
-            rows = _look_up(rows.withColumn("key", key), sources[lookup.source], lookup, found, batch.size)
-            batch.cache(rows)
-            attributes |= {name: F.col(found)[name] for name in lookup.attributes}
-        named = (value.alias(name) for name, value in attributes.items())
+        rows = batch["records"].selectExpr("struct(*) AS record")
+        for chain in chains:
+            rows = chain.attach(rows, batch)
+        rows = rows.withColumn("missing_source", missing_source)
+        batch.cache(rows)
         clock = F.current_timestamp().alias("enriched_at")
         yield rows.where("missing_source IS NULL").select("record", *named, clock), enriched
         yield rows.where("missing_source IS NOT NULL").select("record", "missing_source"), unmatched
@@ -87,16 +95,54 @@ def start_lookups(
     return start({"records": records}, route, settings)
 
 
-def _look_up(rows: DataFrame, source: DataFrame, lookup: Lookup, found: str, size: int) -> DataFrame:
-    """Replace ``key`` by the struct ``found``, and note the source as missing where it is the first without a match."""
-    row = F.struct("*")
-    wanted = (row[name].alias(name) for name in dict.fromkeys([source.columns[0], *lookup.attributes]))
-    table = source.select(row[source.columns[0]].alias("key"), F.struct(*wanted).alias(found))
-    key = F.col("key").cast(rows.select("key").union(table.select("key")).schema["key"].dataType)
-    rows, table = rows.withColumn("key", key), table.withColumn("key", key)
-    joined = lookup_stored(rows, narrowed_to(table, rows, "key", size), ["key"], "left")
-    missing = F.coalesce("missing_source", F.when(F.col(found).isNull(), lookup.source))
-    return joined.withColumn("missing_source", missing).drop("key")
+@dataclass(frozen=True)
+class _Chain:
+    """A stored ``table`` of ``size`` rows, with all that the stream's column ``key`` leads to."""
+
+    key: str
+    table: DataFrame
+    size: int
+
+    @classmethod
+    def store(cls, key: str, rows: DataFrame) -> _Chain:
+        table = materialize(rows)
+        return cls(key, table, table.count())
+
+    def attach(self, rows: DataFrame, batch: MicroBatch) -> DataFrame:
+        """Add the table's columns to ``rows``, which hold the batch's records."""
+        rows, table = _keyed(rows, F.col("record")[self.key], self.table)
+        asked, _ = _keyed(batch["records"], F.struct("*")[self.key], self.table)
+        table = narrowed_to(table, asked, "key", batch.size)
+        # Spark judges a table by its compressed size, and would broadcast even a long one anew for every batch.
+        if min(self.size, batch.size) > FEW_ROWS:
+            table = table.hint("merge")
+        return lookup_stored(rows, table, ["key"], "left").drop("key")
+
+
+def _chained(number: int, lookups: Sequence[Lookup], sources: Mapping[str, DataFrame]) -> DataFrame:
+    """One lookup's source by ``key``, with the ``found_<n>`` and the values of it and of all that hang on it."""
+    lookup, columns, row = lookups[number], _value_columns(lookups), F.struct("*")
+    source = sources[lookup.source]
+    values = (row[name].alias(columns[name]) for name in lookup.attributes)
+    table = source.select(row[source.columns[0]].alias("own_key"), F.lit(True).alias(f"found_{number}"), *values)
+    for later, dependent in enumerate(lookups):
+        if dependent.key in lookup.attributes:
+            sides = _keyed(table, F.col(columns[dependent.key]), _chained(later, lookups, sources))
+            table = lookup_stored(*sides, ["key"], "left").drop("key")
+    return table.withColumnRenamed("own_key", "key")
+
+
+def _keyed(rows: DataFrame, key: Column, table: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Give ``rows`` the column ``key``, and bring it and the table's to their common type."""
+    rows = rows.withColumn("key", key)
+    common = F.col("key").cast(rows.select("key").union(table.select("key")).schema["key"].dataType)
+    return rows.withColumn("key", common), table.withColumn("key", common)
+
+
+def _value_columns(lookups: Sequence[Lookup]) -> dict[str, str]:
+    """The column under which each attribute travels, so that no declared name can clash with ours."""
+    names = (name for lookup in lookups for name in lookup.attributes)
+    return {name: f"value_{number}" for number, name in enumerate(names)}
 
 
 def _check(columns: Sequence[str], lookups: Sequence[Lookup], sources: Mapping[str, DataFrame]) -> None:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 import shutil
 from functools import partial
 
@@ -15,12 +16,15 @@ from feedloom.jobs.archive import expire_archive, expired_folders, read_archive
 from feedloom.jobs.revisions import RevisedTable
 from feedloom.operators.frames import local_frame
 from feedloom.plans.catalog import PLANS
-from feedloom.sources.feeds import read_tables
+from feedloom.sources.feeds import read_tables, stream_folder
+from feedloom.sources.replay import replay_unordered
 from feedloom.storage.tables import AppendTable
 from feedloom.streaming import landing
+from feedloom.streaming.lookups import Lookup, start_lookups
+from feedloom.streaming.runner import StreamSettings, drain
 from tests.feeds import at, customer_json, frame, message, write_tables
 from tests.streams import Stage
-from tests.support import rows_of
+from tests.support import final_plan, rows_of
 
 PARCELS = [
     message(1, '{"kg":"2","depot":"osl"}'),
@@ -134,3 +138,43 @@ def test_expiry_keeps_each_customers_state_and_needs_the_old_days_no_more(folder
         shutil.rmtree(path)
     assert rows_of(expire_archive(archive, at(days=2)), "removed_count") == [(0,), (0,)]
     assert rows_of(read_archive(archive), "offset_no") == [(1,), (2,), (4,), (6,)]
+
+
+def test_records_are_joined_once_per_chain_and_miss_in_the_declared_order(spark, folder, monkeypatch):
+    sources = {
+        "parcels": local_frame(spark, "id bigint, depot string", [(1, "OSL"), (2, "BGO"), (3, "TRD")]),
+        "vans": local_frame(spark, "id int, key string", [(1, None)]),
+        "depots": local_frame(spark, "id string, city string", [("OSL", "Oslo"), ("BGO", "Bergen")]),
+        "cities": local_frame(spark, "id string, zone int", [("Oslo", 7)]),
+    }
+    lookups = [
+        Lookup("parcels", "parcel", ["depot"]),
+        Lookup("vans", "van", ["key"]),
+        Lookup("depots", "depot", ["city"]),
+        Lookup("cities", "city", ["zone"]),
+    ]
+    scans = local_frame(spark, "parcel int, van int", [(1, 1), (1, 1), (2, 1), (3, 1), (3, 2), (4, 2)])
+    scans.write.parquet((folder / "scans").path)
+    plans, append = [], AppendTable.append
+
+    def record(table, rows, batch_no):
+        append(table, rows, batch_no)
+        plans.append(final_plan(rows))
+
+    monkeypatch.setattr(AppendTable, "append", record)
+    enriched, unmatched = AppendTable(folder / "enriched"), AppendTable(folder / "unmatched")
+    records, settings = stream_folder(spark, (folder / "scans").path, scans.schema), StreamSettings(folder, "0 seconds")
+    drain(start_lookups(records, lookups, sources, enriched, unmatched, settings))
+    found = rows_of(enriched.read(), "record.parcel", "depot", "key", "city", "zone")
+    assert found == [(1, "OSL", None, "Oslo", 7)] * 2
+    missed = rows_of(unmatched.read(), "record.*", "missing_source")
+    assert missed == [(2, 1, "cities"), (3, 1, "depots"), (3, 2, "vans"), (4, 2, "parcels")]
+    assert [len(set(re.findall(r"Join \[.*LeftOuter", plan))) for plan in plans] == [2, 2]
+
+
+@pytest.mark.parametrize(("size", "batches"), [(0, [0]), (90, [0, 1, 2])])
+def test_an_unordered_replay_delivers_every_row_in_batches(spark, folder, size, batches):
+    table, copied = spark.range(size, numPartitions=1).selectExpr("id % 7 AS id"), AppendTable(folder / "copied")
+    records, settings = replay_unordered(table, folder / "input"), StreamSettings(folder / "checkpoint", "0 seconds")
+    drain(start_lookups(records, [], {}, copied, AppendTable(folder / "unmatched"), settings))
+    assert rows_of(copied.read(), "record.id") == rows_of(table) and copied.batches() == batches

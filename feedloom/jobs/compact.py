@@ -9,10 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.functions.instants import utc_day
+from feedloom.operators.frames import local_frame
 from feedloom.storage.files import Location
 from feedloom.storage.tables import SnapshotTable
 
 DEFAULT_FILE_BYTES = 256 << 20
+_SHARED_TASK_ROWS = 500_000
 
 
 class CountMismatchError(RuntimeError):
@@ -38,12 +40,33 @@ def compact_by_day(
         if (actual := written.count()) != expected:
             raise CountMismatchError(f"{source.path} holds {expected} records, but {actual} rows were written")
 
-    # Equal ranges of the sorted rows: a large day spreads over many files and small days share a task.
-    ranges = max(1, ceil(source.size_in_bytes() / target_file_bytes))
-    layout = ("arrival_day", *identity)
     # Grouping by the values themselves would turn -0.0 into 0.0.
     single = rows.withColumn("_content", F.xxhash64("*")).dropDuplicates([*identity, "_content"]).drop("_content")
-    by_day = single.withColumn("arrival_day", utc_day("arrived_at"))
+    day = utc_day("arrived_at")
+    day_sizes = rows.groupBy(F.unix_date(day).alias("_day")).count().orderBy("_day").collect()
+    tasks, shares = _deal_days(day_sizes, source.size_in_bytes() / target_file_bytes)
+    days = F.broadcast(local_frame(source.spark, "_day int, _first_task int, _files int", shares))
+    task = F.col("_first_task") + F.pmod(F.xxhash64(*identity), F.col("_files")).cast("int")
+    dealt = single.join(days, F.unix_date(day).eqNullSafe(F.col("_day"))).repartitionById(max(1, tasks), task)
+    by_day = dealt.drop(*days.columns).withColumn("arrival_day", day)
     table = SnapshotTable(target, partition_by=["arrival_day"], schema=f"{schema}, arrival_day date")
-    table.replace(by_day.repartitionByRange(ranges, *layout).sortWithinPartitions(*layout), verify)
+    table.replace(by_day.sortWithinPartitions("arrival_day", *identity), verify)
     return table
+
+
+def _deal_days(day_sizes: Sequence[tuple[int | None, int]], full_files: float) -> tuple[int, list[tuple]]:
+    """The number of writing tasks, and each day with its first task and its number of files.
+
+    A task sorts all that it writes. So it gets either one file or a few small days, never a file's worth of days.
+    ``full_files`` is the size of all days together, in files of the target size.
+    """
+    total = sum(size for _, size in day_sizes)
+    tasks, room, shares = 0, 0, []
+    for day, size in day_sizes:
+        files = max(1, ceil(full_files * size / total))
+        if files > 1 or size > room:
+            tasks += files
+            room = _SHARED_TASK_ROWS if files == 1 else 0
+        room -= size
+        shares.append((day, tasks - files, files))
+    return tasks, shares

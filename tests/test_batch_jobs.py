@@ -231,3 +231,16 @@ def test_compaction_drops_copies_respects_the_file_size_and_checks_counts(folder
     with pytest.raises(CountMismatchError):
         compact(sink)
     assert rows_of(table.read()) == records
+
+
+def test_compaction_spreads_days_over_tasks_and_still_writes_one_file_a_day(spark, folder):
+    arrived_at = "timestamp_seconds(nullif(id % 4, 3) * 86400) AS arrived_at"
+    spark.range(800_000).selectExpr("id", arrived_at).write.parquet((folder / "sink").path)
+    table = compact_by_day(folder / "sink", "id bigint, arrived_at timestamp", ["id"], folder / "table").read()
+    by_task = table.selectExpr("split(_metadata.file_name, '-')[1] AS task").groupBy("task").count()
+    assert rows_of(by_task, "count") == [(400_000,), (400_000,)] and len(table.inputFiles()) == 4
+
+
+def test_compaction_of_no_rows_gives_an_empty_table(folder):
+    write_file(Path(folder.path, "sink", "part.parquet"), "enriched_log", [])
+    assert compact_by_day(folder / "sink", SCHEMAS["enriched_log"], ["record_no"], folder / "table").read().isEmpty()
